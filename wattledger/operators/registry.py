@@ -7,6 +7,7 @@ last matter, and both are found by aggregation.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.logic import all_of
 from wattledger.operators.frames import highest_id
 from wattledger.operators.ordered import with_serial
 
@@ -16,11 +17,11 @@ _UPDATABLE = ("url_builder_fn", "date_offset", "parser_fn")
 
 
 def _is_complete() -> Column:
-    return F.col("code").isNotNull() & F.col("parser_fn").isNotNull()
+    return all_of(F.col(name).isNotNull() for name in ("change_id", "code", "parser_fn"))
 
 
 def refused_changes(changes: DataFrame) -> DataFrame:
-    """The changes that no merge applies, because they lack a code or a parser."""
+    """The changes that no merge applies, because they lack an id, a code or a parser."""
     return changes.where(~_is_complete()).distinct()
 
 

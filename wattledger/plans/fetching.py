@@ -25,6 +25,8 @@ from wattledger.sources.warehouse import Warehouse
 
 # The UTC time of day under which the daily run's requests are logged.
 DAILY_FETCH_TIME = time(9, 5)
+# How many calls the source gets at a time, from all executors together.
+MAX_IN_FLIGHT = 32
 
 
 def queue_daily_requests(warehouse: Warehouse, run_date: Day | None = None) -> DataFrame:
@@ -89,7 +91,7 @@ def unfetched_requests(warehouse: Warehouse) -> DataFrame:
 
 
 def fetch_responses(
-    warehouse: Warehouse, transport: Transport, max_in_flight: int = 32, wave_size: int = 1_000_000
+    warehouse: Warehouse, transport: Transport, max_in_flight: int = MAX_IN_FLIGHT, wave_size: int = 1_000_000
 ) -> int:
     """Call the source for all :func:`unfetched_requests`, land the answers, and return the number of calls.
 

@@ -64,21 +64,23 @@ def process_responses(
     the stored ones, as when a stream hands over those that just landed.
     """
     finish_interrupted_runs(warehouse)
-    requests = work_queue.unprocessed(warehouse.read(REQUEST_LOG), warehouse.read(ENDPOINTS))
-    if skip_other_parsers:
-        requests = requests.where(F.col("parser_fn").isin([feed.parser for feed in feeds]))
+    requests = work_queue.unprocessed(warehouse.read(REQUEST_LOG), _endpoints(warehouse, feeds, skip_other_parsers))
     if responses is None:
         responses = warehouse.read(RESPONSES)
     return _run(warehouse, requests, responses, feeds, statuses, lineage)
 
 
 def replay_failures(
-    warehouse: Warehouse, feeds: Sequence[Feed] = STANDARD_FEEDS, *, statuses: StatusRange = ONLY_OK
+    warehouse: Warehouse,
+    feeds: Sequence[Feed] = STANDARD_FEEDS,
+    *,
+    skip_other_parsers: bool = False,
+    statuses: StatusRange = ONLY_OK,
 ) -> LoadSummary:
     """Judge failed requests again from the responses still held, as after a fix to a feed's declaration."""
     finish_interrupted_runs(warehouse)
     wiped = REQUEST_LOG.conform(warehouse.read(REQUEST_LOG).drop("note", *LINEAGE_COLUMNS))
-    requests = work_queue.failed(wiped, warehouse.read(ENDPOINTS))
+    requests = work_queue.failed(wiped, _endpoints(warehouse, feeds, skip_other_parsers))
     return _run(warehouse, requests, warehouse.read(RESPONSES), feeds, statuses, lineage=True)
 
 
@@ -96,6 +98,12 @@ def spent_staging_folders(warehouse: Warehouse) -> list[str]:
     return [(staging / name).path for name in staging.subfolders() if name not in needed]
 
 
+def _endpoints(warehouse: Warehouse, feeds: Sequence[Feed], skip_other_parsers: bool) -> DataFrame:
+    endpoints = warehouse.read(ENDPOINTS)
+    parsers = [feed.parser for feed in feeds]
+    return endpoints.where(F.col("parser_fn").isin(parsers)) if skip_other_parsers else endpoints
+
+
 def _unfinished(staging: Folder) -> list[str]:
     finished = staging.subfolders(holding=_FINISHED_FILE)
     return [name for name in staging.subfolders(holding=SUCCESS_FILE) if name not in finished]

@@ -1,6 +1,7 @@
-"""Ready-made queries. Each takes a session and a folder of ``<table>.parquet`` and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a warehouse or table folder, and returns a DataFrame.
 
-The folder is only read. A query that runs a job does so in a new warehouse under ``spark.checkpoint.dir``
-that inherits the folder's tables, and returns what the job stored there. Keyword arguments default to the dates
-of the sample data set; the command line and :mod:`wattledger.plans` run the same jobs on a lasting warehouse.
+That folder is only read. A query that runs a job does so in a new warehouse under ``spark.checkpoint.dir``
+that inherits the folder's tables, and returns what the job stored there, so it doubles as a dry run. Keyword
+arguments default to the dates of the sample data set. To run a job for good, use :mod:`wattledger.plans` or
+the command line.
 """

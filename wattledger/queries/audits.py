@@ -5,48 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.feeds import CAPACITY, FLOW, PRICE, Feed
 from wattledger.operators import batch_audits
 from wattledger.operators.latest import feed_batches, latest_rows, sized_batches
-from wattledger.sources.tables import BATCHES, REQUEST_LOG, TableFolder
+from wattledger.sources.tables import BATCHES, REQUEST_LOG
+from wattledger.sources.warehouse import open_tables
 
 
 def flow_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flow loads and their date range per reporting area."""
-    return batch_audits.area_coverage(feed_batches(TableFolder(spark, data_dir), FLOW))
+    return batch_audits.area_coverage(feed_batches(open_tables(spark, data_dir), FLOW))
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How densely each area's price history is filled."""
-    return batch_audits.row_density(TableFolder(spark, data_dir).read(PRICE.period_table))
+    return batch_audits.row_density(open_tables(spark, data_dir).read(PRICE.period_table))
 
 
 def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each area's served prices cover the delivery day's real length, clock changes included."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return batch_audits.day_completeness(feed_batches(tables, PRICE), tables.read(PRICE.period_table))
 
 
 def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the request log's lineage differs from what the tables really hold."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return batch_audits.lineage_findings(tables.read(REQUEST_LOG), sized_batches(tables))
 
 
 def stale_latest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose served load is older or smaller than one it superseded."""
-    return batch_audits.stale_latest_batches(sized_batches(TableFolder(spark, data_dir)))
+    return batch_audits.stale_latest_batches(sized_batches(open_tables(spark, data_dir)))
 
 
 def redundant_batches(spark: SparkSession, data_dir: str, feed: Feed = PRICE) -> DataFrame:
     """Re-fetches that brought nothing new, as candidates for deletion."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return batch_audits.redundant_batches(feed_batches(tables, feed), tables.read(feed.period_table))
 
 
 def header_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity and flow loads whose published day totals do not match their periods."""
-    inputs = map(TableFolder(spark, data_dir).read, (BATCHES, CAPACITY.period_table, FLOW.period_table))
+    inputs = map(open_tables(spark, data_dir).read, (BATCHES, CAPACITY.period_table, FLOW.period_table))
     return batch_audits.header_total_mismatches(*inputs)
 
 
 def flow_mirror_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both ends of each link report the same flow."""
-    return batch_audits.flow_mirror_gaps(latest_rows(TableFolder(spark, data_dir), FLOW, per=["delivery_area"]))
+    return batch_audits.flow_mirror_gaps(latest_rows(open_tables(spark, data_dir), FLOW, per=["delivery_area"]))

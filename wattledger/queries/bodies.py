@@ -10,14 +10,15 @@ from wattledger.operators.work_queue import ONLY_OK, StatusRange
 from wattledger.queries.workspace import unprocessed_requests, waiting_bodies
 from wattledger.sources.landing import land, read_landed
 from wattledger.sources.scratch import scratch_folder
-from wattledger.sources.tables import ENDPOINTS, REQUEST_LOG, RESPONSES, TableFolder
+from wattledger.sources.tables import ENDPOINTS, REQUEST_LOG, RESPONSES
+from wattledger.sources.warehouse import open_tables
 
 _PERIOD = ["delivery_start", "delivery_end"]
 
 
 def pending_requests(spark: SparkSession, data_dir: str, statuses: StatusRange = ONLY_OK) -> DataFrame:
     """The requests that the next processing run will take, with their parser."""
-    responses = TableFolder(spark, data_dir).read(RESPONSES)
+    responses = open_tables(spark, data_dir).read(RESPONSES)
     pending = work_queue.answered(unprocessed_requests(spark, data_dir), responses, statuses)
     return pending.select("request_id", "endpoint_id", "parser_fn")
 
@@ -64,7 +65,7 @@ def published_block_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level keys and kinds of value that each feed really sends, to notice changes at the source."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     requests = work_queue.with_parser(tables.read(REQUEST_LOG), tables.read(ENDPOINTS))
     return inspection.key_inventory(work_queue.with_response(requests, tables.read(RESPONSES)))
 
@@ -72,7 +73,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as JSON lines, read that folder with the declared schema, and classify each body."""
     landing = scratch_folder(spark, "landing")
-    land(TableFolder(spark, data_dir).read(RESPONSES), (landing / "responses").path)
+    land(open_tables(spark, data_dir).read(RESPONSES), (landing / "responses").path)
     return inspection.describe_bodies(read_landed(spark, landing.path, RESPONSES))
 
 

@@ -9,26 +9,27 @@ from wattledger.feeds import CAPACITY, FLOW, INDEX, PRICE, VOLUME, Feed
 from wattledger.functions.clock import Day, parse_day
 from wattledger.models import backtest, forecasts, shapes
 from wattledger.operators.latest import current_prices, current_values, feed_batches, latest_rows
-from wattledger.sources.tables import REQUEST_LOG, TableFolder
+from wattledger.sources.tables import REQUEST_LOG
+from wattledger.sources.warehouse import open_tables
 
 # Models are fitted on delivery dates before this one and tested from it on.
 FIRST_TEST_DAY = "2025-10-22"
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_prices(TableFolder(spark, data_dir))
+    return current_prices(open_tables(spark, data_dir))
 
 
 def _current(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return current_values(TableFolder(spark, data_dir), feed)
+    return current_values(open_tables(spark, data_dir), feed)
 
 
 def _latest_per_area(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return latest_rows(TableFolder(spark, data_dir), feed, per=["delivery_area"])
+    return latest_rows(open_tables(spark, data_dir), feed, per=["delivery_area"])
 
 
 def _history(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return feed_batches(tables, feed), tables.read(feed.period_table)
 
 
@@ -39,7 +40,7 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_as_of(spark: SparkSession, data_dir: str, cutoff: time = time(12)) -> DataFrame:
     """The prices known at a UTC time on the day before delivery, beside today's values."""
-    log = TableFolder(spark, data_dir).read(REQUEST_LOG)
+    log = open_tables(spark, data_dir).read(REQUEST_LOG)
     return price_history.prices_as_of(*_history(spark, data_dir, PRICE), log, cutoff)
 
 
@@ -75,7 +76,7 @@ def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_in_euro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's daily mean price in euros, at the published rate or else the last known one."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return price_summaries.daily_means_in_euro(current_prices(tables), feed_batches(tables, PRICE))
 
 
@@ -158,4 +159,4 @@ def price_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4)
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five price models refitted and scored week by week in every market, with the best one marked."""
-    return backtest.choose_models(backtest.weekly_scores(TableFolder(spark, data_dir)))
+    return backtest.choose_models(backtest.weekly_scores(open_tables(spark, data_dir)))

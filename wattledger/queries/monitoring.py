@@ -8,15 +8,16 @@ from wattledger.functions.clock import Day
 from wattledger.operators import health, log_audits, messages, work_queue
 from wattledger.plans import monitoring
 from wattledger.queries.workspace import QUEUE_TABLES, workspace
-from wattledger.sources.tables import ALERTS, ENDPOINTS, OUTBOX, REQUEST_LOG, RESPONSES, TableFolder
+from wattledger.sources.tables import ALERTS, ENDPOINTS, OUTBOX, REQUEST_LOG, RESPONSES
+from wattledger.sources.warehouse import open_tables
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read(REQUEST_LOG)
+    return open_tables(spark, data_dir).read(REQUEST_LOG)
 
 
 def _endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read(ENDPOINTS)
+    return open_tables(spark, data_dir).read(ENDPOINTS)
 
 
 def _registered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +62,12 @@ def daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts as one numbered row per issue."""
-    return messages.alert_issues(TableFolder(spark, data_dir).read(ALERTS))
+    return messages.alert_issues(open_tables(spark, data_dir).read(ALERTS))
 
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that each market's stored alerts of a day add up to, with nothing put in the outbox."""
-    return messages.alert_digests(TableFolder(spark, data_dir).read(ALERTS))
+    return messages.alert_digests(open_tables(spark, data_dir).read(ALERTS))
 
 
 def unresolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def unresolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_audit(spark: SparkSession, data_dir: str, unresolved_only: bool = False) -> DataFrame:
     """Each held response with the endpoint that asked for it, marked if its request is unresolved."""
-    responses = TableFolder(spark, data_dir).read(RESPONSES)
+    responses = open_tables(spark, data_dir).read(RESPONSES)
     return log_audits.response_audit(responses, _log(spark, data_dir), unresolved_only)
 
 
@@ -102,7 +103,7 @@ def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate response times per parser and status, to size the buffer between fetching and processing."""
-    responses = TableFolder(spark, data_dir).read(RESPONSES)
+    responses = open_tables(spark, data_dir).read(RESPONSES)
     return log_audits.latency_quantiles(_registered_requests(spark, data_dir), responses)
 
 

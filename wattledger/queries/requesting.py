@@ -18,10 +18,9 @@ from wattledger.sources.tables import (
     REQUEST_LOG,
     RESPONSES,
     URL_BUILDERS,
-    TableFolder,
 )
 from wattledger.sources.transport import ReplayTransport
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import Warehouse, open_tables
 
 RUN_DATE = "2025-11-03"
 BACKFILL_FROM, BACKFILL_TO = "2025-03-29", "2025-06-02"
@@ -72,7 +71,7 @@ def backfill_fetch(
 
 def request_plan_daily(spark: SparkSession, data_dir: str, run_date: Day | None = RUN_DATE) -> DataFrame:
     """What :func:`daily_fetch` would request, with nothing queued or logged."""
-    registry = map(TableFolder(spark, data_dir).read, (ENDPOINTS, URL_BUILDERS))
+    registry = map(open_tables(spark, data_dir).read, (ENDPOINTS, URL_BUILDERS))
     return planning.daily_plan(*registry, day_or_today(run_date)).drop("request_id")
 
 
@@ -84,7 +83,7 @@ def request_plan_backfill(
     last_day: Day = BACKFILL_TO,
 ) -> DataFrame:
     """What :func:`backfill_fetch` would request, with nothing queued or logged."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     chosen = tables.read(ENDPOINTS).where(F.col("parser_fn") == parser)
     days = parse_day(first_day), parse_day(last_day)
     return planning.backfill_plan(chosen, tables.read(URL_BUILDERS), *days).drop("request_id")
@@ -92,7 +91,7 @@ def request_plan_backfill(
 
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every endpoint and delivery day in the log, the URL that would fetch that day again."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     days = tables.read(REQUEST_LOG).select("endpoint_id", "delivery_date").dropna().distinct()
     endpoints = planning.with_url_pattern(tables.read(ENDPOINTS), tables.read(URL_BUILDERS))
     return days.join(endpoints, "endpoint_id").select(*days.columns, planning.built_url("delivery_date").alias("url"))
@@ -100,14 +99,14 @@ def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_gap_plan(spark: SparkSession, data_dir: str, through: Day = "2025-11-01") -> DataFrame:
     """The requests that would close the holes in each active endpoint's history."""
-    inputs = map(TableFolder(spark, data_dir).read, (ENDPOINTS, URL_BUILDERS, REQUEST_LOG, BATCHES))
+    inputs = map(open_tables(spark, data_dir).read, (ENDPOINTS, URL_BUILDERS, REQUEST_LOG, BATCHES))
     return planning.gap_plan(*inputs, parse_day(through))
 
 
 def response_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every unprocessed request, the folder's responses standing in for the source; list what landed."""
     warehouse = workspace(spark, data_dir, REQUEST_LOG, ENDPOINTS)
-    fetching.fetch_responses(warehouse, ReplayTransport(TableFolder(spark, data_dir).path_of(RESPONSES)))
+    fetching.fetch_responses(warehouse, ReplayTransport(open_tables(spark, data_dir).read(RESPONSES)))
     landed = warehouse.read(RESPONSES).withColumn("answered", F.lit(True))
     failed = warehouse.read(FETCH_FAILURES).withColumn("answered", F.lit(False))
     return landed.unionByName(failed, allowMissingColumns=True).select(

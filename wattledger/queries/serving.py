@@ -16,7 +16,8 @@ from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, KEY_COLUMNS,
 from wattledger.plans.exporting import export_views
 from wattledger.sources.csv_files import read_export
 from wattledger.sources.scratch import scratch_folder
-from wattledger.sources.tables import BATCHES, TableFolder
+from wattledger.sources.tables import BATCHES
+from wattledger.sources.warehouse import open_tables
 
 FIRST_PRICES_SQL = """
     SELECT * FROM latest_da_prices
@@ -26,7 +27,7 @@ FIRST_PRICES_SQL = """
 
 
 def _views(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> LatestViews:
-    return LatestViews(TableFolder(spark, data_dir), layout)
+    return LatestViews(open_tables(spark, data_dir), layout)
 
 
 def latest_da_combined(spark: SparkSession, data_dir: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -71,37 +72,37 @@ def sql_view_access(spark: SparkSession, data_dir: str, sql: str = FIRST_PRICES_
 
 def latest_area_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest price, index, volumes and flows in long form, for every area and not just two."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     flows = latest_rows(tables, FLOW, per=["delivery_area"])
     return area_measures(*(latest_rows(tables, feed) for feed in (PRICE, INDEX, VOLUME)), flows)
 
 
 def latest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which load is served for each feed and day, and how many it superseded."""
-    return served_batches(TableFolder(spark, data_dir).read(BATCHES))
+    return served_batches(open_tables(spark, data_dir).read(BATCHES))
 
 
 def latest_batch_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of the last load of each market, delivery day and feed."""
-    return latest_batch(TableFolder(spark, data_dir).read(BATCHES), per=["feed"])
+    return latest_batch(open_tables(spark, data_dir).read(BATCHES), per=["feed"])
 
 
 def latest_batch_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of the last flow load of each market, delivery day and reporting area."""
-    return latest_batch(feed_batches(TableFolder(spark, data_dir), FLOW), per=["delivery_area"])
+    return latest_batch(feed_batches(open_tables(spark, data_dir), FLOW), per=["delivery_area"])
 
 
 def time_window_label(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """Every period that was ever priced, with the wall-clock label that the views give it."""
     bounds = ["delivery_start", "delivery_end"]
-    periods = TableFolder(spark, data_dir).read(PRICE.period_table).select(*bounds).distinct()
+    periods = open_tables(spark, data_dir).read(PRICE.period_table).select(*bounds).distinct()
     return periods.withColumn("time_window_gmt", window_label(*bounds, zone))
 
 
 def view_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five feed views as CSV, read the files back, and sum up what they hold per market and day."""
     folder = scratch_folder(spark, "export").path
-    export_views(TableFolder(spark, data_dir), FEED_VIEWS, folder).raise_failures()
+    export_views(open_tables(spark, data_dir), FEED_VIEWS, folder).raise_failures()
 
     def read_back(view: str) -> DataFrame:
         rows = read_export(spark, folder, DEFAULT_LAYOUT.table(view))

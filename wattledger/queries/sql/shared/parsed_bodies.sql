@@ -11,7 +11,12 @@ layouts(parser_fn, feed, period_list, area_map, members, typed_keys) AS (
 ),
 documents AS MATERIALIZED (
     SELECT request_id, processed_at IS NULL AND status_code = 200 AS is_pending, status_code, created, content,
-           body, e.parser_fn, layouts.* EXCLUDE (parser_fn), json_extract(body, '$.' || period_list) AS periods,
+           body, e.parser_fn, layouts.* EXCLUDE (parser_fn),
+           -- DuckDB reads JSON numbers as doubles, so long ones are carried through as strings marked with #.
+           json_extract(
+               TRY_CAST(regexp_replace(nullif(content, ''), ':\s*(-?[0-9.]{16,})(\s*[,}])', ':"#\1"\2', 'g') AS JSON),
+               '$.' || period_list
+           ) AS periods,
            (body ->> 'market') AS market,
            TRY_CAST(body ->> 'deliveryDateCET' AS DATE) AS delivery_date,
            TRY_CAST(body ->> 'updatedAt' AS TIMESTAMPTZ) AS updated_at,
@@ -46,7 +51,7 @@ entries AS MATERIALIZED (
            CASE WHEN len(members) = 0 THEN [a.value::VARCHAR, x.value::VARCHAR]
                 ELSE [json_extract_string(a.value, '$.' || member) FOR member IN members]
            END AS texts,
-           [TRY_CAST(text AS DECIMAL(18, 6)) FOR text IN texts] AS numbers
+           [TRY_CAST(regexp_replace(text, '^"?#([^"]*)"?$', '\1') AS DECIMAL(18, 6)) FOR text IN texts] AS numbers
     FROM periods,
          json_each(CASE WHEN json_type(areas) = 'OBJECT' THEN areas END) a,
          json_each(CASE WHEN json_type(exports) = 'OBJECT' THEN exports END) x

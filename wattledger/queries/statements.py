@@ -10,9 +10,11 @@ from importlib.resources import files
 _FOLDER = files(__package__) / "sql"
 
 
-def _expanded(text: str) -> str:
+def expand(text: str) -> str:
+    """SQL text with its ``${name}`` markers filled in."""
+
     def shared(marker: re.Match) -> str:
-        return _expanded((_FOLDER / "shared" / f"{marker[1]}.sql").read_text("utf-8")).strip()
+        return expand((_FOLDER / "shared" / f"{marker[1]}.sql").read_text("utf-8")).strip()
 
     return re.sub(r"\$\{(\w+)\}", shared, text)
 
@@ -20,4 +22,4 @@ def _expanded(text: str) -> str:
 def all_statements() -> dict[str, str]:
     """The SQL of every query that has some, by query name."""
     sources = sorted((file for file in _FOLDER.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): _expanded(file.read_text("utf-8")) for file in sources}
+    return {file.name.removesuffix(".sql"): expand(file.read_text("utf-8")) for file in sources}

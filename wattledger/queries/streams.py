@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.feeds import STANDARD_FEEDS
 from wattledger.operators.latest import sized_batches
 from wattledger.queries.workspace import unprocessed_requests, workspace
-from wattledger.sources.tables import BATCHES, ENDPOINTS, REQUEST_LOG, RESPONSES, Table, TableFolder
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.tables import BATCHES, ENDPOINTS, REQUEST_LOG, RESPONSES, Table
+from wattledger.sources.warehouse import Warehouse, open_tables
 from wattledger.streaming import loading, watching
 from wattledger.streaming.replay import replay
 
@@ -23,7 +23,7 @@ def _replayed(
     static: Sequence[Table] = (),
 ) -> Warehouse:
     warehouse = workspace(spark, data_dir, *static)
-    replay(start_job, warehouse, TableFolder(spark, data_dir), streamed)
+    replay(start_job, warehouse, open_tables(spark, data_dir), streamed)
     return warehouse
 
 

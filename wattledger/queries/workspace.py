@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wattledger.feeds import Feed
 from wattledger.operators import work_queue
 from wattledger.sources.scratch import scratch_folder
-from wattledger.sources.tables import ENDPOINTS, REQUEST_LOG, RESPONSES, Table, TableFolder
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.tables import ENDPOINTS, REQUEST_LOG, RESPONSES, Table
+from wattledger.sources.warehouse import Warehouse, open_tables
 
 # What a processing run takes its work from.
 QUEUE_TABLES = (REQUEST_LOG, ENDPOINTS, RESPONSES)
@@ -20,7 +20,7 @@ def workspace(spark: SparkSession, data_dir: str, *inherited: Table) -> Warehous
 
 def unprocessed_requests(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """The folder's unprocessed requests with their parser, for one feed or for all parsers."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     requests = work_queue.unprocessed(tables.read(REQUEST_LOG), tables.read(ENDPOINTS))
     return requests.where(F.col("parser_fn") == feed.parser) if feed else requests
 
@@ -28,5 +28,5 @@ def unprocessed_requests(spark: SparkSession, data_dir: str, feed: Feed | None =
 def waiting_bodies(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """The ``request_id``, ``parser_fn`` and ``content`` of what the next processing run would take."""
     requests = unprocessed_requests(spark, data_dir, feed)
-    answered = work_queue.with_response(requests, TableFolder(spark, data_dir).read(RESPONSES))
+    answered = work_queue.with_response(requests, open_tables(spark, data_dir).read(RESPONSES))
     return answered.select("request_id", "parser_fn", "content")

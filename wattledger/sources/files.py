@@ -23,6 +23,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in full, so that it means the same from any working directory."""
+        file_system, location = self._locate()
+        return file_system.makeQualified(location).toString()
+
     def _locate(self, name: str = ""):
         location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

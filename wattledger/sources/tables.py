@@ -52,11 +52,8 @@ class TableFolder:
     spark: SparkSession
     path: str
 
-    def path_of(self, table: Table) -> str:
-        return f"{self.path}/{table.name}.parquet"
-
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path_of(table))
+        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
 
 
 URL_BUILDERS = Table("url_builder", {"builder_fn": "string", "url_pattern": "string"}, key=("builder_fn",))

@@ -86,16 +86,20 @@ class HttpTransport(Transport):
             return Answer(reply.status, reply.read().decode(reply.headers.get_content_charset("utf-8")))
 
 
-@dataclass(frozen=True)
 class ReplayTransport(Transport):
-    """Answers each request with the response recorded under its id in a Parquet archive, without a network."""
+    """Answers each request with the response recorded under its id, without a network."""
+
+    def __init__(self, recorded: DataFrame):
+        self._answers = recorded.dropDuplicates(["id"]).select(
+            F.col("id").alias("request_id"), F.struct(*Answer._fields).alias("context")
+        )
 
-    archive: str
+    def __getstate__(self) -> dict:
+        """The executors need no state: each request reaches them with its recording joined on."""
+        return {}
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        recorded = requests.sparkSession.read.schema(RESPONSES.ddl).parquet(self.archive).dropDuplicates(["id"])
-        answers = recorded.select(F.col("id").alias("request_id"), F.struct(*Answer._fields).alias("context"))
-        return requests.join(answers.hint("merge"), "request_id", "left")
+        return requests.join(self._answers.hint("merge"), "request_id", "left")
 
     def send(self, request: Request) -> Answer:
         if request.context is None:

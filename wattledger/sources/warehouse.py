@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources.files import MARK_SUCCESS, SUCCESS_FILE, Folder
-from wattledger.sources.tables import Table, TableFolder
+from wattledger.sources.tables import Table, TableFolder, TableReader
 
 _HISTORY_FILE = "_history.json"
 _APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
@@ -59,29 +59,33 @@ class Warehouse:
         self.root = Folder(spark, root)
         if not self.root.has(_HISTORY_FILE):
             raise FileNotFoundError(f"{root} is not a warehouse; create one there first")
-        self._history: dict[str, str] = json.loads(self.root.read_text(_HISTORY_FILE))
+        history = json.loads(self.root.read_text(_HISTORY_FILE))
+        self._inherited: list[str] = history["tables"]
+        self._history = open_tables(spark, history["folder"]) if self._inherited else None
 
     @classmethod
     def create(
         cls, spark: SparkSession, root: str, history: str | None = None, tables: Iterable[Table] = ()
     ) -> "Warehouse":
-        """Set up a warehouse in which ``tables`` start with their rows in the table folder ``history``.
+        """Set up a warehouse in which ``tables`` start with the rows they have in ``history``; others start empty.
 
-        The history is read where it lies and is never copied or written to. Other tables start empty.
+        The history, a table folder or another warehouse, is read where it lies and is never copied or written to.
         """
         folder = Folder(spark, root)
         if folder.has(_HISTORY_FILE) or folder.subfolders():
             raise FileExistsError(f"{root} is already in use")
-        paths = {table.name: TableFolder(spark, history).path_of(table) for table in tables if history}
-        folder.write_text(_HISTORY_FILE, json.dumps(paths, indent=2))
+        names = [table.name for table in tables]
+        if names and not history:
+            raise ValueError("tables can only be inherited from a history")
+        source = Folder(spark, history).uri if history else None
+        folder.write_text(_HISTORY_FILE, json.dumps({"folder": source, "tables": names}, indent=2))
         return cls(spark, root)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as they stand now."""
         writes = _live_writes(self.root / table.name)
         rewritten = any(write.mode == _REWRITE for write in writes)
-        history = None if rewritten else self._history.get(table.name)
-        inherited = self.spark.read.schema(table.ddl).parquet(history) if history else None
+        inherited = self._history.read(table) if table.name in self._inherited and not rewritten else None
         if not writes:
             return inherited or table.empty(self.spark)
 
@@ -143,3 +147,8 @@ class Warehouse:
         number = 1 + max((write.number for write in _writes(folder, finished=False)), default=0)
         target = folder / _Write(number, mode, label).folder_name
         rows.withColumn(_NUMBER, F.lit(number)).write.options(**MARK_SUCCESS).parquet(target.path)
+
+
+def open_tables(spark: SparkSession, path: str) -> TableReader:
+    """The warehouse at a path, or the plain table folder if it holds none."""
+    return Warehouse(spark, path) if Folder(spark, path).has(_HISTORY_FILE) else TableFolder(spark, str(path))

@@ -18,7 +18,7 @@ from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.runner import keep_current, start_stream
 
 # One row per day: the body that landed last, and its figures by area.
-_LAST_PRICE_BODIES = Table(
+DAILY_PRICES = Table(
     "daily_prices",
     {
         "market": "string",
@@ -112,10 +112,10 @@ def start_daily_prices(warehouse: Warehouse, responses: DataFrame, every: str |
         .agg(F.max(F.struct("created", "request_id", "areas")).alias("winner"))
         .select(*DAY, "winner.*")
     )
-    return keep_current(winners, warehouse, _LAST_PRICE_BODIES, every)
+    return keep_current(winners, warehouse, DAILY_PRICES, every)
 
 
 def read_daily_prices(warehouse: Warehouse) -> DataFrame:
     """The figures that :func:`start_daily_prices` has stored, one row per market, day and area."""
-    figures = warehouse.read(_LAST_PRICE_BODIES).select(*DAY, "request_id", F.inline("areas"))
+    figures = warehouse.read(DAILY_PRICES).select(*DAY, "request_id", F.inline("areas"))
     return figures.select(*DAY, "area_code", "request_id", "periods", "avg_price", "min_price", "max_price")

@@ -8,28 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.sources.files import OwnFolder
 from wattledger.sources.landing import stream_landed
 from wattledger.sources.scratch import scratch_folder
-from wattledger.sources.tables import Table, TableFolder
+from wattledger.sources.tables import Table, TableReader
 from wattledger.sources.warehouse import Warehouse
 
 
 def replay(
     start_job: Callable[..., StreamingQuery],
     warehouse: Warehouse,
-    source: TableFolder,
+    source: TableReader,
     tables: Sequence[Table],
     deliveries: int = 3,
 ) -> None:
     """Land the tables in several deliveries, and after each run ``start_job(warehouse, *streams)`` to its end.
 
-    Rows are dealt out by their place in the source files and not by their values. They therefore arrive out of
-    order, copies arrive apart, and the job is stopped and resumed between deliveries. The warehouse must not
-    have run the job before.
+    Every row goes into one delivery, chosen at random. Rows therefore arrive out of order, copies arrive apart,
+    and the job is stopped and resumed between deliveries. The warehouse must not have run the job before.
     """
     scratch = scratch_folder(source.spark, "replay")
     landings = {table: OwnFolder(scratch, "landing") for table in tables}
-    for table in tables:
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        dealt = source.read(table).withColumn("delivery", F.pmod(place, deliveries))
+    for seed, table in enumerate(tables):
+        dealt = source.read(table).withColumn("delivery", F.floor(F.rand(seed) * deliveries))
         dealt.write.partitionBy("delivery").parquet((scratch / table.name).path)
 
     streams = [stream_landed(source.spark, folder.path, table, "parquet") for table, folder in landings.items()]
