@@ -66,3 +66,18 @@ def warehouse_on(spark, tmp_path_factory):
 def warehouse_of(folder_of, warehouse_on):
     """Make a warehouse that starts with rows given by table name."""
     return lambda **rows: warehouse_on(folder_of(**rows).path)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings until the test ends."""
+    earlier = {}
+
+    def change(wanted: dict[str, str]) -> None:
+        for name, value in wanted.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
