@@ -145,7 +145,7 @@ def test_http_transport_retries_what_may_pass(monkeypatch):
         raise script.pop(0)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    transport, request = HttpTransport(pause_seconds=0), Request(1, "https://feeds.example", {"Accept": "x"})
+    transport, request = HttpTransport(pause_seconds=0), Request(1, "https://feeds.example", '{"Accept": "x"}')
 
     script[:] = [TimeoutError(), error(429, "wait"), error(503, "still busy")]
     assert transport.send(request) == Answer(503, "still busy")

@@ -60,14 +60,11 @@ def _month_moments(month: pa.Table) -> pa.Table:
     for area in range(len(areas)):
         own = np.flatnonzero(quoted[:, area])
         partners = area + 1 + np.flatnonzero(quoted[own, area + 1 :].any(axis=0))
-        block = np.ix_(own, partners)
-        names = {
-            "market": pa.repeat(month["market"][0], len(partners)),
-            "area_a": pa.repeat(areas[area], len(partners)),
-            "area_b": areas.take(partners),
-        }
-        parts.append(pa.table(names | _pair_moments(prices[own, area], prices[block], quoted[block])))
-    return pa.concat_tables(parts).combine_chunks()
+        moments = _pair_moments(prices[own, area], prices[own][:, partners], quoted[own][:, partners])
+        parts.append({"area_a": np.full(len(partners), area), "area_b": partners, **moments})
+    pairs = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    pairs |= {side: areas.take(pairs[side]) for side in ("area_a", "area_b")}
+    return pa.table({"market": pa.repeat(month["market"][0], len(pairs["periods"])), **pairs})
 
 
 def area_correlation(prices: DataFrame, min_periods: int = 24) -> DataFrame:

@@ -7,13 +7,16 @@ so no key is hot however much of the data one market or area holds.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.aggregates import varies
+from wattledger.functions.aggregates import exact_mean, varies
 from wattledger.functions.clock import MICROS_PER_HOUR, instant_on, micros_between
 from wattledger.functions.json_values import DECIMAL
 from wattledger.operators.latest import DAY
 
 _CELL = [*DAY, "area_code", "delivery_start"]
 _SPAN = ["delivery_start", "delivery_end"]
+# Join keys start with the instant: a sort compares only its first key cheaply, and that one rarely ties.
+_PERIOD = [*_SPAN, *DAY]
+_AREA_PERIOD = [*_PERIOD, "area_code"]
 
 # Hours, counted from a delivery date's UTC midnight, that its periods can be expected to touch.
 _FIRST_HOUR, _LAST_HOUR = -3, 25
@@ -34,14 +37,16 @@ def _lasting(rows: DataFrame) -> DataFrame:
 
 def area_measures(prices: DataFrame, indices: DataFrame, volumes: DataFrame, flows: DataFrame) -> DataFrame:
     """The combined view in long form: each price row with its area's index, volumes and reported flow."""
-    key = [*_CELL, "delivery_end"]
-    reported = flows.withColumnRenamed("delivery_area", "area_code")
-    return (
-        prices.select(*key, "price")
-        .join(indices.select(*key, "price_index"), key, "left")
-        .join(volumes.select(*key, "buy_mwh", "sell_mwh"), key, "left")
-        .join(reported.select(*key, "flow_import", "flow_export", "net_pos"), key, "left")
-    )
+    others = [
+        (indices, ["price_index"]),
+        (volumes, ["buy_mwh", "sell_mwh"]),
+        (flows.withColumnRenamed("delivery_area", "area_code"), ["flow_import", "flow_export", "net_pos"]),
+    ]
+    rows, columns = prices, [*_CELL, "delivery_end", "price"]
+    for other, measures in others:
+        rows = rows.join(other.select(*_AREA_PERIOD, *measures), _AREA_PERIOD, "left")
+        columns += measures
+    return rows.select(*columns)
 
 
 def _hour_bucket(micros_into_day: Column) -> Column:
@@ -86,10 +91,9 @@ def index_basis(indices: DataFrame, prices: DataFrame) -> DataFrame:
 
 def volume_weighted_prices(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     """Monthly bought energy, turnover and their ratio per area. Volumes are megawatts, so length matters."""
-    key = [*_CELL, "delivery_end"]
     return (
         _lasting(volumes)
-        .join(prices.select(*key, "price"), key)
+        .join(prices.select(*_AREA_PERIOD, "price"), _AREA_PERIOD)
         .withColumn("energy", F.col("buy_mwh") * _exact_length())
         .groupBy("market", "area_code", _month())
         .agg(
@@ -103,20 +107,20 @@ def volume_weighted_prices(prices: DataFrame, volumes: DataFrame) -> DataFrame:
 
 def volume_sensitivity(prices: DataFrame, volumes: DataFrame, min_periods: int = 24) -> DataFrame:
     """Per market and area, the least-squares line of bought volume on price; null if price is constant."""
-    fitted = (
-        volumes.join(prices.select(*_CELL, "price"), _CELL)
+    key = ["delivery_start", *DAY, "area_code"]
+    covariance = F.when(varies("buy_mwh"), F.covar_pop("price", "buy_mwh"))
+    price_variance = F.when(varies("price"), F.var_pop("price"))
+    slope = F.try_divide(F.coalesce(covariance, F.lit(0.0)), price_variance)
+    return (
+        volumes.join(prices.select(*key, "price"), key)
         .groupBy("market", "area_code")
         .agg(
             F.count("*").alias("periods"),
-            F.when(varies("price"), F.regr_slope("buy_mwh", "price")).alias("slope"),
-            F.when(varies("price"), F.regr_intercept("buy_mwh", "price")).alias("intercept"),
-            F.when(varies("buy_mwh"), F.try_divide(F.var_pop("price"), F.var_pop("buy_mwh"))).alias("ratio"),
+            slope.alias("slope"),
+            (exact_mean("buy_mwh") - slope * exact_mean("price")).alias("intercept"),
+            F.try_divide(covariance**2, price_variance * F.var_pop("buy_mwh")).alias("r_squared"),
         )
-    )
-    return (
-        fitted.where(F.col("periods") >= min_periods)
-        .withColumn("r_squared", F.col("slope") ** 2 * F.col("ratio"))
-        .drop("ratio")
+        .where(F.col("periods") >= min_periods)
     )
 
 
@@ -128,7 +132,7 @@ def link_utilisation(flows: DataFrame, capacities: DataFrame) -> DataFrame:
     use = F.greatest("flow_import", "flow_export")
     limit = F.when(importing, F.col("import_value")).otherwise(F.col("export_value"))
     return (
-        flows.join(offered.withColumnRenamed("import_connection_area", "connection_area"), [*link, *_SPAN])
+        flows.join(offered.withColumnRenamed("import_connection_area", "connection_area"), [*_SPAN, *link])
         .dropna(subset=["flow_import", "flow_export", "import_value", "export_value"])
         .groupBy(*link)
         .agg(
@@ -146,7 +150,6 @@ def congestion_rent(flows: DataFrame, prices: DataFrame) -> DataFrame:
 
     A period is adverse if power flowed towards the cheaper end. A link that both ends report appears twice.
     """
-    period = [*DAY, *_SPAN]
     # Each flow asks for the prices of both its ends at once, so the far larger price table is joined once.
     ends = F.array(
         F.struct(F.col("delivery_area").alias("area_code"), F.lit(1).alias("sign")),
@@ -156,9 +159,9 @@ def congestion_rent(flows: DataFrame, prices: DataFrame) -> DataFrame:
         _lasting(flows)
         .withColumn("net_import", F.col("flow_import") - F.col("flow_export"))
         .where(F.col("net_import").isNotNull())
-        .select(*period, "delivery_area", "connection_area", "net_import", F.inline(ends))
-        .join(prices.select(*period, "area_code", "price"), [*period, "area_code"])
-        .groupBy(*period, "delivery_area", "connection_area", "net_import")
+        .select(*_PERIOD, "delivery_area", "connection_area", "net_import", F.inline(ends))
+        .join(prices.select(*_AREA_PERIOD, "price"), _AREA_PERIOD)
+        .groupBy(*_PERIOD, "delivery_area", "connection_area", "net_import")
         .agg(F.count("*").alias("priced_ends"), F.sum(F.col("sign") * F.col("price")).alias("spread"))
         .where(F.col("priced_ends") == 2)
     )

@@ -48,8 +48,10 @@ STORED_TABLES = (
     monitoring.report_table(),
     loading.served_table(),
     loading.DAILY_PRICES,
+    watching.ENDPOINT_STATUS,
     watching.LIVE_STATUS,
     watching.RESPONSE_MATCHES,
+    watching.RESPONSE_SIZES,
     watching.RESPONSE_RATES,
 )
 

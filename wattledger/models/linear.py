@@ -3,8 +3,7 @@
 A fitted model is a few dozen numbers. As an expression it is evaluated in generated code, with no vectors built.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -12,17 +11,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.sources.scratch import cached
 
-@contextmanager
-def _examples(rows: DataFrame, label: Column, features: Mapping[str, Column]) -> Iterator[DataFrame]:
-    """The training set, cached for the passes of one fit. A lost block is recomputed from its lineage."""
+
+def _examples(rows: DataFrame, label: Column, features: Mapping[str, Column]) -> DataFrame:
     columns = (value.cast("double").alias(name) for name, value in {"label": label, **features}.items())
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(rows.select(*columns)).select("label", "features").persist()
-    try:
-        yield examples
-    finally:
-        examples.unpersist()
+    return assembler.transform(rows.select(*columns)).select("label", "features")
 
 
 def _weighted_sum(model, features: Mapping[str, Column]) -> Column:
@@ -32,7 +27,7 @@ def _weighted_sum(model, features: Mapping[str, Column]) -> Column:
 
 def fit_regression(rows: DataFrame, label: Column, features: Mapping[str, Column], ridge: float = 0.002) -> Column:
     """The ridge regression of ``label`` on the features; 0 if there is nothing to learn from."""
-    with _examples(rows, label, features) as examples:
+    with cached(_examples(rows, label, features)) as examples:
         if not examples.count():
             return F.lit(0.0)
         return _weighted_sum(LinearRegression(solver="normal", regParam=ridge).fit(examples), features)
@@ -40,7 +35,7 @@ def fit_regression(rows: DataFrame, label: Column, features: Mapping[str, Column
 
 def fit_probability(rows: DataFrame, event: Column, features: Mapping[str, Column], ridge: float = 0.001) -> Column:
     """The chance of ``event`` by logistic regression on the features; even if there is nothing to learn from."""
-    with _examples(rows, event, features) as examples:
+    with cached(_examples(rows, event, features)) as examples:
         if not examples.count():
             return F.lit(0.5)
         model = LogisticRegression(family="binomial", regParam=ridge, maxIter=50, tol=1e-4).fit(examples)

@@ -54,26 +54,38 @@ def request_issues(log: DataFrame) -> DataFrame:
     )
 
 
-def market_requests(
-    log: DataFrame, endpoints: DataFrame, first_day: date | None = None, last_day: date | None = None
-) -> DataFrame:
-    """Dated requests with their UTC ``request_date`` and their endpoint's ``market``, null if unknown.
-
-    The optional range is applied to ``requested_at`` itself, so it reaches the scan. The log may be a stream.
-    """
-    requests = log.where(F.col("requested_at").isNotNull())
+def requests_between(log: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The requests of a range of UTC days. The bounds apply to ``requested_at`` itself, so they reach the scan."""
     if first_day:
-        requests = requests.where(F.col("requested_at") >= instant_on(F.lit(first_day)))
+        log = log.where(F.col("requested_at") >= instant_on(F.lit(first_day)))
     if last_day:
-        requests = requests.where(F.col("requested_at") < instant_on(F.lit(last_day + timedelta(days=1))))
-    markets = endpoints.select("endpoint_id", "market")
-    return requests.withColumn("request_date", civil_date("requested_at")).join(markets, "endpoint_id", "left")
+        log = log.where(F.col("requested_at") < instant_on(F.lit(last_day + timedelta(days=1))))
+    return log
+
 
+def endpoint_days(log: DataFrame, *more: Column) -> DataFrame:
+    """Per endpoint and UTC day: how many requests were logged, processed, successful and wholly loaded.
 
-def health_counts() -> list[Column]:
-    """Aggregates that count all, processed, successful and wholly loaded requests."""
+    The log may be a stream. ``more`` are further aggregates.
+    """
     counts = F.count("*"), F.count("processed_at"), F.count_if("success"), F.count_if(_is_whole_load())
-    return [count.alias(name) for count, name in zip(counts, HEALTH_COUNTS, strict=True)]
+    return (
+        log.where(F.col("requested_at").isNotNull())
+        .groupBy("endpoint_id", civil_date("requested_at").alias("request_date"))
+        .agg(*(count.alias(name) for count, name in zip(counts, HEALTH_COUNTS, strict=True)), *more)
+    )
+
+
+def market_days(per_endpoint: DataFrame, endpoints: DataFrame, *more: Column) -> DataFrame:
+    """Add up :func:`endpoint_days` by the endpoints' market, which is null where it is unknown.
+
+    The registry is joined to those counts and not to the log, so a busy endpoint brings it one row per day.
+    """
+    return (
+        per_endpoint.join(endpoints.select("endpoint_id", "market"), "endpoint_id", "left")
+        .groupBy(*MARKET_DAY)
+        .agg(*(F.sum(name).alias(name) for name in HEALTH_COUNTS), *more)
+    )
 
 
 def is_healthy(expected: int = EXPECTED_LOADS) -> Column:
@@ -81,22 +93,23 @@ def is_healthy(expected: int = EXPECTED_LOADS) -> Column:
     return F.least(*HEALTH_COUNTS) >= expected
 
 
-def daily_status(requests: DataFrame) -> DataFrame:
-    """Per market and day of :func:`market_requests`: the four counts, and ``problems`` in request order.
+def daily_counts(log: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per market and day with requests: the four counts, and ``issue_count``."""
+    per_endpoint = endpoint_days(log, F.count(_complaint()).alias("issue_count"))
+    return market_days(per_endpoint, endpoints, F.sum("issue_count").alias("issue_count"))
 
-    ``problems`` is null if there are none. Only the texts of troubled requests are gathered; all other rows
-    are counted on the map side.
+
+def daily_status(log: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per market and day with requests: the four counts, and ``problems`` in request order or null if none.
+
+    Only the texts of troubled requests are gathered; all other rows are counted on the map side.
     """
     problem = F.when(_complaint().isNotNull(), F.struct("request_id", _issue_text().alias("text")))
-    status = requests.groupBy(*MARKET_DAY).agg(*health_counts(), F.collect_list(problem).alias("problems"))
+    per_endpoint = endpoint_days(log, F.collect_list(problem).alias("problems"))
+    status = market_days(per_endpoint, endpoints, F.flatten(F.collect_list("problems")).alias("problems"))
     return status.withColumn("problems", F.when(F.size("problems") > 0, F.sort_array("problems")["text"]))
 
 
-def daily_counts(requests: DataFrame) -> DataFrame:
-    """Like :func:`daily_status`, with an ``issue_count`` in place of the texts."""
-    return requests.groupBy(*MARKET_DAY).agg(*health_counts(), F.count(_complaint()).alias("issue_count"))
-
-
 def days_to_check(
     log: DataFrame, endpoints: DataFrame, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
@@ -106,7 +119,7 @@ def days_to_check(
     fetch run that never started would go unnoticed.
     """
     spans = (
-        market_requests(log, endpoints)
+        daily_counts(log, endpoints)
         .where(F.col("market").isNotNull())
         .groupBy("market")
         .agg(F.min("request_date").alias("first"), F.max("request_date").alias("last"))

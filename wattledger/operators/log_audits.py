@@ -100,7 +100,7 @@ def endpoint_outages(log: DataFrame, min_requests: int = 2) -> DataFrame:
         good.cast("int"),
         keys=["endpoint_id"],
         order=["requested_at", "request_id"],
-        block=F.floor(F.unix_seconds("requested_at") / 60),
+        block=F.unix_seconds("requested_at"),
     )
     bad_at = F.when(~good, F.col("requested_at"))
     return (

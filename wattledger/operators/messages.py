@@ -69,15 +69,15 @@ def alert_digests(alerts: DataFrame) -> DataFrame:
     )
 
 
-def clear_days(requests: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The markets and run dates that have requests and no alert at all, not even one without issues."""
-    days = requests.where(F.col("market").isNotNull()).select("market", F.col("request_date").alias("run_date"))
-    return days.distinct().join(_market_alerts(alerts).select(*RUN_DAY).distinct(), RUN_DAY, "left_anti")
+def clear_days(request_days: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Those of the markets' days with requests that have no alert at all, not even one without issues."""
+    days = request_days.select("market", F.col("request_date").alias("run_date")).dropna()
+    return days.join(_market_alerts(alerts).select(*RUN_DAY).distinct(), RUN_DAY, "left_anti")
 
 
-def daily_messages(requests: DataFrame, alerts: DataFrame) -> DataFrame:
+def daily_messages(request_days: DataFrame, alerts: DataFrame) -> DataFrame:
     """One message per market and day with a request or an alert: a digest, or else a success notice."""
-    notices = clear_days(requests, alerts).withColumns(
+    notices = clear_days(request_days, alerts).withColumns(
         {
             "outcome": F.lit(SUCCESS),
             "issue_count": F.lit(0).cast("bigint"),

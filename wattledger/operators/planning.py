@@ -9,6 +9,8 @@ from wattledger.functions.urls import fill_pattern
 from wattledger.operators.ordered import with_serial
 from wattledger.sources.tables import FETCH_QUEUE
 
+_REQUESTS_PER_TASK = 250_000
+
 
 def with_url_pattern(endpoints: DataFrame, builders: DataFrame) -> DataFrame:
     """Endpoints with their builder's ``url_pattern``, null where the builder is missing or unknown."""
@@ -45,12 +47,18 @@ def backfill_plan(
     request's id follows from its endpoint's place and its day.
     """
     day_count = (last_day - first_day).days + 1
-    placed = with_serial(endpoints.where(F.lit(day_count > 0)), "place", order=["endpoint_id"], first=first_id)
+    if day_count < 1:
+        return FETCH_QUEUE.empty(endpoints.sparkSession)
+    placed = with_serial(endpoints, "place", order=["endpoint_id"], first=first_id)
+    endpoint_count = placed.count()
+    # The endpoints alone would fit into far fewer tasks than the requests that they turn into.
+    tasks = 1 + endpoint_count * day_count // _REQUESTS_PER_TASK
     return (
         with_url_pattern(placed, builders)
-        .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(max(day_count - 1, 0)))))
+        .repartition(tasks, "endpoint_id")
+        .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(day_count - 1))))
         .withColumn("target_date", F.date_add(F.lit(first_day), "day_no"))
-        .withColumn("request_id", F.col("place") + F.col("day_no").cast("bigint") * placed.count())
+        .withColumn("request_id", F.col("place") + F.col("day_no").cast("bigint") * endpoint_count)
         .withColumn("url", built_url("target_date"))
         .select(*FETCH_QUEUE.columns)
     )

@@ -12,6 +12,7 @@ from wattledger.functions.clock import HOME_ZONE, Day, day_or_today, parse_day,
 from wattledger.functions.json_values import DECIMAL
 from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY, served_batches
+from wattledger.operators.pruning import BatchSelection, matching_rows, select_batches
 from wattledger.sources.tables import BATCHES, Table, TableReader
 
 FEED_VIEWS = {
@@ -33,6 +34,7 @@ KEY_COLUMNS = {
     "delivery_end": "timestamp",
 }
 _PERIOD = ["delivery_start", "delivery_end"]
+_KEYED_BY_AREA = (PRICE, INDEX, VOLUME)
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,6 @@ class Measure:
     source: str
     area: str | None = None
 
-    def value(self, area_column: str) -> Column:
-        return F.when(F.col(area_column) == self.area, F.col(self.source))
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -82,14 +81,18 @@ class Layout:
 
     def table(self, view: str) -> Table:
         """The declared columns of a view, for storing it or reading an export back."""
-        if view not in VIEW_NAMES:
-            raise ValueError(f"unknown view {view!r}; choose among {', '.join(VIEW_NAMES)}")
         combined = view == COMBINED_VIEW
-        feeds = STANDARD_FEEDS if combined else [FEED_VIEWS[view]]
+        feeds = STANDARD_FEEDS if combined else [_feed_of(view)]
         measures = {item.name: DECIMAL for feed in feeds for item in self.measures(feed, combined)}
         return Table(view, KEY_COLUMNS | measures, key=tuple(DAY))
 
 
+def _feed_of(view: str) -> Feed:
+    if view not in FEED_VIEWS:
+        raise ValueError(f"unknown view {view!r}; choose among {', '.join(VIEW_NAMES)}")
+    return FEED_VIEWS[view]
+
+
 def _prefix(area: str) -> str:
     return re.sub(r"[^a-z0-9]", "_", area.lower())
 
@@ -98,37 +101,31 @@ DEFAULT_LAYOUT = Layout()
 
 
 class LatestViews:
-    """The views over a set of tables. Nothing is converted or resampled, and rows come in no set order.
+    """The views over a set of tables. Nothing is converted or resampled, and rows come in no set order."""
 
-    ``batches`` narrows them to the days of some headers. It must hold all headers of those days.
-    """
-
-    def __init__(
-        self, tables: TableReader, layout: Layout = DEFAULT_LAYOUT, batches: DataFrame | None = None
-    ):
+    def __init__(self, tables: TableReader, layout: Layout = DEFAULT_LAYOUT, only: BatchSelection | None = None):
         self._tables = tables
         self._layout = layout
-        self._narrowed = batches is not None
-        self._batches = batches if self._narrowed else tables.read(BATCHES)
+        self._only = only
 
     def on_date(self, day: Day | None = None, run_date: Day | None = None) -> "LatestViews":
         """The views of one delivery day, by default the day after ``run_date``, which defaults to today."""
         day = day_or_today(run_date) + timedelta(days=1) if day is None else parse_day(day)
-        return LatestViews(self._tables, self._layout, self._batches.where(F.col("delivery_date") == day))
+        return self._narrowed_to(self._winners().where(F.col("delivery_date") == day))
 
     def on_days(self, days: DataFrame) -> "LatestViews":
-        """The views of the given ``market`` and ``delivery_date`` pairs."""
-        return LatestViews(self._tables, self._layout, self._batches.join(days, DAY, "left_semi"))
+        """The views of the given distinct ``market`` and ``delivery_date`` pairs."""
+        return self._narrowed_to(matching_rows(self._winners(), days.select(*DAY), "delivery_date"))
 
     def named(self, view: str) -> DataFrame:
         """One of :data:`VIEW_NAMES`."""
-        name = self._layout.table(view).name
-        return self.combined() if name == COMBINED_VIEW else self.of(FEED_VIEWS[name])
+        return self.combined() if view == COMBINED_VIEW else self.of(_feed_of(view))
 
     def of(self, feed: Feed) -> DataFrame:
         """One feed's latest periods. A period that only other areas report stays, with null measures."""
         measures = self._layout.measures(feed)
-        rows = self._batch_periods(feed, measures).join(self._winners(feed), ["feed", "batch_id"])
+        winners = self._winners().where(F.col("feed") == feed.name)
+        rows = _by_period(feed, self._stored_rows(feed), measures).join(winners, "batch_id")
         if feed is FLOW:
             rows = rows.groupBy(*DAY, *_PERIOD).agg(*_pivot(measures, "flow_area"))
         return self._present(rows, measures)
@@ -140,15 +137,23 @@ class LatestViews:
         Stacking the feeds costs one join and one aggregation, where joining five views would cost nine joins.
         """
         measures = {feed: self._layout.measures(feed, combined=True) for feed in STANDARD_FEEDS}
-        stacked = union_all(self._batch_periods(feed, measures[feed]) for feed in STANDARD_FEEDS)
-        is_price = F.col("feed") == PRICE.name
+
+        def contribution(feed: Feed) -> DataFrame:
+            rows = self._stored_rows(feed)
+            if feed is not PRICE:
+                rows = rows.where(F.col("delivery_end").isNotNull())
+            if feed in (INDEX, VOLUME):
+                rows = rows.where(F.col("area_code").isin(*self._layout.areas))
+            return _by_period(feed, rows, measures[feed]).withColumn("feed", F.lit(feed.name))
+
+        winners = self._winners().where((F.col("feed") != FLOW.name) | F.col("flow_area").isin(*self._layout.areas))
         pivoted = [item for feed in STANDARD_FEEDS if feed is not FLOW for item in measures[feed]]
         rows = (
-            stacked.where(is_price | F.col("delivery_end").isNotNull())
-            .join(self._winners(*STANDARD_FEEDS), ["feed", "batch_id"])
+            union_all(map(contribution, STANDARD_FEEDS))
+            .join(winners, ["batch_id", "feed"])
             .groupBy(*DAY, *_PERIOD)
             .agg(
-                F.bool_or(is_price).alias("priced"),
+                F.bool_or(F.col("feed") == PRICE.name).alias("priced"),
                 *(F.max(item.name).alias(item.name) for item in pivoted),
                 *_pivot(measures[FLOW], "flow_area"),
             )
@@ -165,31 +170,40 @@ class LatestViews:
         self.register()
         return self._tables.spark.sql(text, args=parameters)
 
-    def _winners(self, *feeds: Feed) -> DataFrame:
-        headers = self._batches.where(F.col("feed").isin([feed.name for feed in feeds]))
-        return served_batches(headers).select("feed", "batch_id", *DAY, "flow_area")
+    def _narrowed_to(self, winners: DataFrame) -> "LatestViews":
+        return LatestViews(self._tables, self._layout, select_batches(winners))
 
-    def _batch_periods(self, feed: Feed, measures: list[Measure]) -> DataFrame:
-        """One row per batch and period.
+    def _winners(self) -> DataFrame:
+        if self._only:
+            return self._only.batches
+        return served_batches(self._tables.read(BATCHES)).select("batch_id", "feed", *DAY, "flow_area")
 
-        Areas become columns before the rows meet their headers, so what is shuffled is smaller than the table
-        by its number of areas. A flow's area is in its header, so flows are pivoted afterwards.
-        """
+    def _stored_rows(self, feed: Feed) -> DataFrame:
         rows = self._tables.read(feed.period_table)
-        if feed is FLOW:
-            rows = rows.select("batch_id", *_PERIOD, "flow_export", "flow_import")
-        elif feed is CAPACITY:
-            rows = rows.select("batch_id", *_PERIOD, *(F.col(item.source).alias(item.name) for item in measures))
-        else:
-            if self._narrowed:
-                rows = rows.join(self._winners(*STANDARD_FEEDS), "batch_id", "left_semi")
-            rows = rows.groupBy("batch_id", *_PERIOD).agg(*_pivot(measures, "area_code"))
-        return rows.withColumn("feed", F.lit(feed.name))
+        if not self._only:
+            return rows
+        rows = rows.where(self._only.in_range)
+        # Feeds that are aggregated before they meet their headers shed the other batches in range first.
+        return rows.join(self._only.batches, "batch_id", "left_semi") if feed in _KEYED_BY_AREA else rows
 
     def _present(self, rows: DataFrame, measures: list[Measure]) -> DataFrame:
         labelled = rows.withColumn("time_window_gmt", window_label(*_PERIOD, self._layout.zone))
         return labelled.select(*KEY_COLUMNS, *(item.name for item in measures))
 
 
+def _by_period(feed: Feed, rows: DataFrame, measures: list[Measure]) -> DataFrame:
+    """One row per batch and period.
+
+    Areas become columns before the rows meet their headers, so what is shuffled is smaller than the table by
+    its number of areas. A flow's area is in its header, so flows are pivoted afterwards.
+    """
+    if feed in _KEYED_BY_AREA:
+        return rows.groupBy("batch_id", *_PERIOD).agg(*_pivot(measures, "area_code"))
+    if feed is FLOW:
+        return rows.select("batch_id", *_PERIOD, "flow_export", "flow_import")
+    return rows.select("batch_id", *_PERIOD, *(F.col(item.source).alias(item.name) for item in measures))
+
+
 def _pivot(measures: list[Measure], area_column: str) -> list[Column]:
-    return [F.max(item.value(area_column)).alias(item.name) for item in measures]
+    area = F.col(area_column)
+    return [F.max(F.when(area == item.area, F.col(item.source))).alias(item.name) for item in measures]

@@ -19,7 +19,7 @@ from wattledger.sources.warehouse import Warehouse
 
 
 def purge_superseded(warehouse: Warehouse, before: Day, feeds: Sequence[Feed] = STANDARD_FEEDS) -> None:
-    """Delete the superseded batches of days before a date, and all period rows left without a header.
+    """Delete the superseded batches of days before a date, and the feeds' period rows left without a header.
 
     The served views and the request log stay as they are. A table with nothing to lose is not rewritten.
     """
@@ -27,8 +27,7 @@ def purge_superseded(warehouse: Warehouse, before: Day, feeds: Sequence[Feed] =
     finish_interrupted_runs(warehouse)
     for table in dict.fromkeys(feed.header_table for feed in feeds):
         headers = warehouse.read(table)
-        chosen = headers.where(F.col("feed").isin([feed.name for feed in feeds]))
-        doomed = superseded_batches(chosen, before).select("batch_id")
+        doomed = superseded_batches(headers, before).select("batch_id")
         if not doomed.isEmpty():
             warehouse.rewrite(table, headers.join(doomed, "batch_id", "left_anti"))
 

@@ -38,8 +38,10 @@ def check_health(
     A checked day that has become healthy loses its alerts.
     """
     span = _span(first_day, last_day)
-    days = health.days_to_check(warehouse.read(REQUEST_LOG), warehouse.read(ENDPOINTS), *span)
-    alerts = health.unhealthy_days(days, health.daily_status(_requests(warehouse, *span)), expected)
+    log, endpoints = warehouse.read(REQUEST_LOG), warehouse.read(ENDPOINTS)
+    days = materialize(health.days_to_check(log, endpoints, *span))
+    status = health.daily_status(health.requests_between(log, *span), endpoints)
+    alerts = health.unhealthy_days(days, status, expected)
     first_id = highest_id(warehouse.read(ALERTS).select("alert_id")) + 1
     numbered = with_serial(alerts, "alert_id", order=["alert_date", "market"], first=first_id)
     warehouse.replace(
@@ -57,7 +59,7 @@ def write_outbox(warehouse: Warehouse, first_day: Day | None = None, last_day: D
         alerts = alerts.where(F.col("alert_date") >= first)
     if last:
         alerts = alerts.where(F.col("alert_date") <= last)
-    warehouse.replace(OUTBOX, messages.daily_messages(_requests(warehouse, first, last), alerts))
+    warehouse.replace(OUTBOX, messages.daily_messages(_request_days(warehouse, first, last), alerts))
 
 
 def publish_report(
@@ -67,7 +69,7 @@ def publish_report(
     layout: Layout = DEFAULT_LAYOUT,
 ) -> None:
     """For each market and run day without an alert, put the next day's combined rows into the report."""
-    clear = messages.clear_days(_requests(warehouse, *_span(first_day, last_day)), warehouse.read(ALERTS))
+    clear = messages.clear_days(_request_days(warehouse, *_span(first_day, last_day)), warehouse.read(ALERTS))
     days = materialize(clear.select("market", F.date_add("run_date", 1).alias("delivery_date")))
     combined = LatestViews(warehouse, layout).on_days(days).combined()
     warehouse.replace(report_table(layout), messages.report_rows(combined), vacate=days)
@@ -95,7 +97,7 @@ def run_daily_cycle(
     published = warehouse.read(report_table(layout)).where(next_day).groupBy("market").count()
     published_rows = F.when(F.col("outcome") == messages.SUCCESS, F.col("count"))
     return (
-        health.daily_counts(_requests(warehouse, day, day))
+        _request_days(warehouse, day, day)
         .join(outcomes, "market")
         .join(published, "market", "left")
         .withColumn("published_rows", F.coalesce(published_rows, F.lit(0)))
@@ -108,5 +110,6 @@ def _span(first_day: Day | None, last_day: Day | None) -> tuple[date | None, dat
     return first, last
 
 
-def _requests(warehouse: Warehouse, first: date | None, last: date | None) -> DataFrame:
-    return health.market_requests(warehouse.read(REQUEST_LOG), warehouse.read(ENDPOINTS), first, last)
+def _request_days(warehouse: Warehouse, first: date | None, last: date | None) -> DataFrame:
+    log = health.requests_between(warehouse.read(REQUEST_LOG), first, last)
+    return health.daily_counts(log, warehouse.read(ENDPOINTS))

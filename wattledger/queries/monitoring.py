@@ -57,7 +57,7 @@ def request_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingestion health per market and day: four counts and the list of problems."""
-    return health.daily_status(health.market_requests(_log(spark, data_dir), _endpoints(spark, data_dir)))
+    return health.daily_status(_log(spark, data_dir), _endpoints(spark, data_dir))
 
 
 def alert_issues(spark: SparkSession, data_dir: str) -> DataFrame:

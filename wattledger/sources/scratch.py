@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +33,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint folder and cut their lineage."""
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block uses them repeatedly. Lost parts are recomputed from lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -4,7 +4,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -30,9 +30,14 @@ class Request(NamedTuple):
 
     request_id: int
     url: str
-    headers: Mapping[str, str]
+    http_headers: str | None = None
     context: Any = None
 
+    @property
+    def headers(self) -> dict[str, str]:
+        """The headers to send, read from their stored JSON object."""
+        return {name: str(value) for name, value in json.loads(self.http_headers or "{}").items()}
+
 
 class Answer(NamedTuple):
     """What the source replied. An error status is an answer too."""
@@ -77,7 +82,7 @@ class HttpTransport(Transport):
         return self._get(request)
 
     def _get(self, request: Request) -> Answer:
-        call = urllib.request.Request(request.url, headers=dict(request.headers))
+        call = urllib.request.Request(request.url, headers=request.headers)
         try:
             reply = urllib.request.urlopen(call, timeout=self.timeout_seconds)
         except urllib.error.HTTPError as error_reply:
@@ -122,9 +127,7 @@ def call_all(requests: DataFrame, transport: Transport, max_in_flight: int) -> D
 
     def call(row: dict) -> dict:
         try:
-            headers = {name: str(value) for name, value in json.loads(row["http_headers"] or "{}").items()}
-            answer = transport.send(Request(row["request_id"], row["url"], headers, row.get("context")))
-            outcome = {"answered": True, **answer._asdict()}
+            outcome = {"answered": True, **transport.send(Request(**row))._asdict()}
         except Exception as error:
             outcome = {"answered": False, "error_msg": f"{type(error).__name__}: {error}"}
         return {"id": row["request_id"], "created": datetime.now(UTC), **outcome}

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.feeds import PRICE, STANDARD_FEEDS, Feed
+from wattledger.functions.aggregates import exact_mean
 from wattledger.functions.json_values import DECIMAL
 from wattledger.operators import work_queue
 from wattledger.operators.latest import DAY, placed
@@ -15,22 +16,20 @@ from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, LatestView
 from wattledger.plans.processing import process_responses
 from wattledger.sources.tables import BATCHES, ENDPOINTS, REQUEST_LOG, Table
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.runner import keep_current, start_stream
-
-# One row per day: the body that landed last, and its figures by area.
-DAILY_PRICES = Table(
-    "daily_prices",
-    {
-        "market": "string",
-        "delivery_date": "date",
-        "request_id": "bigint",
-        "areas": (
-            "array<struct<area_code:string, periods:bigint, avg_price:double, "
-            f"min_price:{DECIMAL}, max_price:{DECIMAL}>>"
-        ),
-    },
-    key=tuple(DAY),
-)
+from wattledger.streaming.runner import start_stream
+
+_AREA_FIGURES = {
+    "market": "string",
+    "delivery_date": "date",
+    "area_code": "string",
+    "request_id": "bigint",
+    "periods": "bigint",
+    "avg_price": "double",
+    "min_price": DECIMAL,
+    "max_price": DECIMAL,
+}
+# A winning body without prices is remembered as one row with a null area, so that it keeps older bodies out.
+DAILY_PRICES = Table("daily_prices", {**_AREA_FIGURES, "created": "timestamp"}, key=tuple(DAY))
 
 
 def start_ingest(
@@ -73,49 +72,44 @@ def start_latest_refresh(
     return start_stream(headers, warehouse, "latest_refresh", refresh, every)
 
 
-def _area_figures(entries: Column) -> Column:
-    """Count, mean and extremes per area of one body's price entries."""
-
-    def figures(area: Column) -> Column:
-        prices = F.filter(entries, lambda entry: entry["area_code"] == area)["price"]
-        return F.struct(area.alias("area_code"), prices.alias("prices"))
-
-    def summary(group: Column) -> Column:
-        prices, zero = group["prices"], F.lit(0).cast("decimal(38,6)")
-        total = F.aggregate(prices, zero, lambda so_far, price: so_far + price)
-        return F.struct(
-            group["area_code"].alias("area_code"),
-            F.size(prices).cast("bigint").alias("periods"),
-            (total.cast("double") / F.size(prices)).alias("avg_price"),
-            F.array_min(prices).alias("min_price"),
-            F.array_max(prices).alias("max_price"),
+def _newer_daily_prices(bodies: DataFrame, stored: DataFrame) -> DataFrame:
+    """Figures per area from each day's last accepted price body, unless the stored one landed later still."""
+    landing_order = F.struct("created", "request_id")
+    entries = F.flatten(F.array_compact(F.col(PRICE.period_table_name)[PRICE.area_maps[0].key]))
+    held = stored.groupBy(*DAY).agg(F.max(landing_order).alias("held"))
+    return (
+        parse_bodies(bodies, [PRICE])
+        .where(F.col("error").isNull() & F.col("market").isNotNull())
+        .groupBy(*DAY)
+        .agg(F.max(landing_order).alias("last"), F.max_by(entries, landing_order).alias("entries"))
+        .join(held, DAY, "left")
+        .where(F.col("held").isNull() | (F.col("held") < F.col("last")))
+        .select(*DAY, "last.*", F.inline_outer("entries"))
+        .groupBy(*DAY, "created", "request_id", "area_code")
+        .agg(
+            F.count("price").alias("periods"),
+            exact_mean("price").alias("avg_price"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
         )
-
-    return F.transform(F.transform(F.array_distinct(entries["area_code"]), figures), summary)
+    )
 
 
 def start_daily_prices(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep daily price figures current straight from a stream of responses, ahead of any processing run.
 
-    Per market and day, the accepted body that landed last wins, then the highest id. Bodies are summed up
-    within their row, so the state holds a few figures per area and not the prices.
+    Per market and day, the accepted body that landed last wins, then the highest id, and replaces all areas.
     """
-    requests = work_queue.unprocessed(warehouse.read(REQUEST_LOG), warehouse.read(ENDPOINTS))
-    requests = requests.where(F.col("parser_fn") == PRICE.parser).select("request_id", "parser_fn")
-    parsed = parse_bodies(work_queue.usable(responses).join(requests, "request_id"), [PRICE])
-    entries = F.flatten(F.array_compact(F.col(PRICE.period_table_name)[PRICE.area_maps[0].key]))
-    winners = (
-        parsed.where(F.col("error").isNull() & F.col("market").isNotNull())
-        .withColumn("entries", entries)
-        .withColumn("areas", _area_figures(F.col("entries")))
-        .groupBy(*DAY)
-        .agg(F.max(F.struct("created", "request_id", "areas")).alias("winner"))
-        .select(*DAY, "winner.*")
-    )
-    return keep_current(winners, warehouse, DAILY_PRICES, every)
+
+    def update(landed: DataFrame) -> None:
+        requests = work_queue.unprocessed(warehouse.read(REQUEST_LOG), warehouse.read(ENDPOINTS))
+        for_prices = requests.where(F.col("parser_fn") == PRICE.parser).select("request_id", "parser_fn")
+        bodies = work_queue.with_response(for_prices, landed)
+        warehouse.replace(DAILY_PRICES, _newer_daily_prices(bodies, warehouse.read(DAILY_PRICES)))
+
+    return start_stream(responses, warehouse, DAILY_PRICES.name, update, every)
 
 
 def read_daily_prices(warehouse: Warehouse) -> DataFrame:
     """The figures that :func:`start_daily_prices` has stored, one row per market, day and area."""
-    figures = warehouse.read(DAILY_PRICES).select(*DAY, "request_id", F.inline("areas"))
-    return figures.select(*DAY, "area_code", "request_id", "periods", "avg_price", "min_price", "max_price")
+    return warehouse.read(DAILY_PRICES).where(F.col("area_code").isNotNull()).select(*_AREA_FIGURES)

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.sources.tables import Table
 from wattledger.sources.warehouse import Warehouse
 
 _CHECKPOINTS = "_streams"
@@ -27,12 +26,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def keep_current(aggregate: DataFrame, warehouse: Warehouse, table: Table, every: str | None) -> StreamingQuery:
-    """Mirror a streaming aggregation, grouped by the table's key, in that table.
-
-    A trigger writes only the groups that changed, with their full values, so repeating it does no harm. There
-    is no watermark: backfills arrive months late and must still count.
-    """
-    return start_stream(aggregate, warehouse, table.name, lambda rows: warehouse.replace(table, rows), every)

@@ -1,4 +1,10 @@
-"""Live monitoring tables, kept by stateful streaming aggregations."""
+"""Live monitoring tables.
+
+A trigger writes only the groups that changed, with their full values, so repeating it does no harm. There are
+no watermarks: backfills arrive months late and must still count.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +14,17 @@ from wattledger.functions.clock import MICROS_PER_SECOND, epoch_hour, hour_start
 from wattledger.operators import health
 from wattledger.operators.frames import union_all
 from wattledger.operators.log_audits import FETCH_BUFFER_SECONDS
+from wattledger.operators.pruning import matching_rows
+from wattledger.sources.scratch import cached
 from wattledger.sources.tables import ENDPOINTS, HEALTH_COUNTS, Table
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.runner import keep_current
+from wattledger.streaming.runner import start_stream
+
+ENDPOINT_STATUS = Table(
+    "live_endpoint_status",
+    {"endpoint_id": "bigint", "request_date": "date", **HEALTH_COUNTS},
+    key=("request_date", "endpoint_id"),
+)
 
 LIVE_STATUS = Table(
     "live_status",
@@ -30,6 +44,10 @@ RESPONSE_MATCHES = Table(
     key=("request_id",),
 )
 
+RESPONSE_SIZES = Table(
+    "response_size", {"hour_start": "timestamp", "id": "bigint", "status_code": "int", "size": "int"}
+)
+
 RESPONSE_RATES = Table(
     "response_rate",
     {
@@ -46,10 +64,21 @@ RESPONSE_RATES = Table(
 def start_daily_status(
     warehouse: Warehouse, log: DataFrame, every: str | None = None, expected: int = health.EXPECTED_LOADS
 ) -> StreamingQuery:
-    """Keep each market's daily health counts current from a stream that carries each log row once."""
-    requests = health.market_requests(log, warehouse.read(ENDPOINTS))
-    counts = requests.groupBy(*health.MARKET_DAY).agg(*health.health_counts())
-    return keep_current(counts.withColumn("healthy", health.is_healthy(expected)), warehouse, LIVE_STATUS, every)
+    """Keep each market's daily health counts current from a stream that carries each log row once.
+
+    The stream's state counts per endpoint and day. Markets are added up from those counts for the days that a
+    trigger touched, so the registry never meets the log itself and is read afresh each time.
+    """
+
+    def store(changed: DataFrame) -> None:
+        with cached(changed):
+            warehouse.replace(ENDPOINT_STATUS, changed)
+            days = changed.select("request_date").distinct()
+            per_endpoint = matching_rows(warehouse.read(ENDPOINT_STATUS), days, "request_date")
+            counts = health.market_days(per_endpoint, warehouse.read(ENDPOINTS))
+            warehouse.replace(LIVE_STATUS, counts.withColumn("healthy", health.is_healthy(expected)))
+
+    return start_stream(health.endpoint_days(log), warehouse, LIVE_STATUS.name, store, every)
 
 
 def start_response_match(
@@ -83,27 +112,37 @@ def start_response_match(
         .withColumn("wait_micros", micros_between("requested_at", "created"))
         .withColumn("arrival", arrival)
     )
-    return keep_current(matches, warehouse, RESPONSE_MATCHES, every)
+    store = partial(warehouse.replace, RESPONSE_MATCHES)
+    return start_stream(matches, warehouse, RESPONSE_MATCHES.name, store, every)
 
 
 def start_response_rates(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count a stream of responses and their bytes per UTC hour and status, each id once.
 
-    A body is reduced to its length before anything is shuffled, and only ids are remembered.
+    A body is reduced to its length before anything is shuffled. Copies share their hour, so they are recognised
+    among the stored sizes of the touched hours. Spark's streaming deduplication would keep every id in state
+    for ever, and would send all copies of an id to one task.
     """
     sizes = responses.where(F.col("created").isNotNull()).select(
-        "id",
         hour_start(epoch_hour("created")).alias("hour_start"),
+        "id",
         "status_code",
         F.coalesce(F.octet_length("content"), F.lit(0)).alias("size"),
     )
-    rates = (
-        sizes.dropDuplicates(["id"])
-        .groupBy(*RESPONSE_RATES.key)
-        .agg(
-            F.count("*").alias("responses"),
-            F.sum("size").alias("content_bytes"),
-            F.count_if(F.col("size") == 0).alias("empty_bodies"),
-        )
+
+    def store(landed: DataFrame) -> None:
+        with cached(landed.distinct()) as distinct:
+            seen = matching_rows(warehouse.read(RESPONSE_SIZES), distinct.select("hour_start").distinct(), "hour_start")
+            unseen = distinct.join(seen, "id", "left_anti")
+            warehouse.append(RESPONSE_SIZES, unseen)
+            warehouse.replace(RESPONSE_RATES, _hourly_rates(seen.unionByName(unseen)))
+
+    return start_stream(sizes, warehouse, RESPONSE_RATES.name, store, every)
+
+
+def _hourly_rates(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy(*RESPONSE_RATES.key).agg(
+        F.count("*").alias("responses"),
+        F.sum("size").alias("content_bytes"),
+        F.count_if(F.col("size") == 0).alias("empty_bodies"),
     )
-    return keep_current(rates, warehouse, RESPONSE_RATES, every)
