@@ -23,7 +23,8 @@ def strict_loads(text: str | None):
     def unique(pairs):
         return dict(pairs) if len(dict(pairs)) == len(pairs) else _refuse()
 
-    return json.loads(text or "", parse_float=Decimal, parse_int=Decimal, parse_constant=_refuse, object_pairs_hook=unique)
+    numbers = {"parse_float": Decimal, "parse_int": Decimal, "parse_constant": _refuse}
+    return json.loads(text or "", object_pairs_hook=unique, **numbers)
 
 
 def member(container, key: str, default=None):

@@ -13,22 +13,22 @@ from tests.support.builders import INPUT_TABLES
 from wattledger.queries.statements import expand
 
 
-def _order(row: tuple) -> list:
-    """A sort key that copes with nulls and lists, and that rounding noise cannot upset."""
-    exact = [value for value in row if not isinstance(value, float)]
-    return [(value is None, str(type(value)), repr(value) if isinstance(value, list) else value) for value in exact]
-
-
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     in_utc = pa.timestamp("us", "UTC")
     return table.cast(pa.schema(f.with_type(in_utc) if pa.types.is_timestamp(f.type) else f for f in table.schema))
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    """Rows in order, nulls last. Doubles take no part, so rounding noise cannot upset the order."""
+    exact = [f.name for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
+    return table.sort_by([(name, "ascending") for name in exact]) if exact else table
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples. Instants are in UTC, unlike those that ``collect`` returns."""
-    table = _arrow(result.select(list(columns)) if columns else result)
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_order)
+    table = _sorted(_arrow(result.select(list(columns)) if columns else result))
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def values(result: DataFrame | pa.Table, column: str) -> list:
@@ -52,19 +52,26 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return _database(data_dir).sql(expand(sql)).to_arrow_table()
 
 
-def _close(actual, expected) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
-    return type(actual) is type(expected) and actual == expected
+def _differences(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> list[int]:
+    if got.equals(wanted):
+        return []
+    tolerant = pa.types.is_floating(got.type)
+    return [
+        place
+        for place, pair in enumerate(zip(got.to_pylist(), wanted.to_pylist(), strict=True))
+        if pair[0] != pair[1] and not (tolerant and None not in pair and math.isclose(*pair, abs_tol=1e-9))
+    ]
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Same columns and same rows in any order. Only doubles may differ, in their last digits."""
-    actual, expected = _arrow(actual), _arrow(expected)
-    assert actual.column_names == expected.column_names
-    for got, wanted in zip(rows(actual), rows(expected), strict=False):
-        assert all(map(_close, got, wanted)), f"got {got}\nwanted {wanted}"
+    """Same columns, types and rows, in any row order. Only doubles may differ, in their last digits."""
+    actual, expected = _sorted(_arrow(actual)), _sorted(_arrow(expected))
+    layouts = [[(f.name, f.type) for f in table.schema] for table in (actual, expected)]
+    assert layouts[0] == layouts[1], f"got {layouts[0]}\nwanted {layouts[1]}"
     assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, wanted {expected.num_rows}"
+    for name in actual.column_names:
+        wrong = _differences(actual[name], expected[name])[:3]
+        assert not wrong, f"{name}: got {records(actual.take(wrong))}\nwanted {records(expected.take(wrong))}"
 
 
 def plan_of(result: DataFrame) -> str:

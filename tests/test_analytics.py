@@ -17,7 +17,9 @@ def answer(spark, folder_of):
     return lambda query, **tables: query(spark, folder_of(**tables).path)
 
 
-@pytest.mark.parametrize(("day", "opens", "hours"), [("2025-03-30", "2025-03-29T23", 23), ("2025-10-26", "2025-10-25T22", 25)])
+@pytest.mark.parametrize(
+    ("day", "opens", "hours"), [("2025-03-30", "2025-03-29T23", 23), ("2025-10-26", "2025-10-25T22", 25)]
+)
 def test_days_on_which_the_clocks_change(answer, day, opens, hours):
     tables = {
         "da_batch": [header(1, day=date.fromisoformat(day))],
@@ -39,7 +41,9 @@ def test_constant_series_have_no_correlation_slope_or_volatility(answer):
     prices = {"flat": lambda n: 0.1, "up": lambda n: 10**9 + n / 100, "down": lambda n: -n}
     tables = {
         "da_batch": [header(number, day=day) for number, day in days.items()] + [header(4, "volume")],
-        "da_price_hourly": [hour(b, n, area, price(n)) for b in days for n in range(25) for area, price in prices.items()],
+        "da_price_hourly": [
+            hour(batch, n, area, price(n)) for batch in days for n in range(25) for area, price in prices.items()
+        ],
         "da_vol_hourly": [hour(4, n, area, 0.7) for n in range(25) for area in ("flat", "down")],
     }
     assert rows(answer(market.area_price_correlation, **tables), "area_a", "area_b", "correlation") == [
@@ -54,11 +58,11 @@ def test_constant_series_have_no_correlation_slope_or_volatility(answer):
 
 @pytest.mark.parametrize("sign", [1, -1])
 def test_the_auction_price_of_an_index_rounds_half_away_from_zero(answer, sign):
-    start = at(DAY.isoformat())
+    halves = pairwise(at(DAY.isoformat()) + n * HOUR / 2 for n in range(4))
     basis = answer(
         market.index_price_basis,
         da_batch=[header(1), header(2, "index")],
-        da_price_hourly=[(1, start + n * HOUR / 2, start + (n + 1) * HOUR / 2, "UK", f"{sign * n}e-6") for n in range(3)],
+        da_price_hourly=[(1, *half, "UK", f"{sign * n}e-6") for n, half in enumerate(halves)],
         da_idx_price_hourly=[hour(2, 0, "UK", 0)],
     )
     assert rows(basis, "periods", "auction_price") == [(2, sign * Decimal("0.000001"))]

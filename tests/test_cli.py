@@ -43,7 +43,8 @@ def test_a_day_from_scratch(spark, tmp_path, run):
 
     run("init")
     run("add-builders", json_lines(tmp_path / "builders.json", [builder]))
-    assert run("add-endpoints", json_lines(tmp_path / "changes.json", [*changes, {"change_id": 9}])) == "refused 1 changes"
+    submitted = json_lines(tmp_path / "changes.json", [*changes, {"change_id": 9}])
+    assert run("add-endpoints", submitted) == "refused 1 changes"
     assert run("queue-daily", "--run-date", "2025-06-01") == "queued 6 requests"
     assert run("fetch", "--replay", json_lines(tmp_path / "recorded.json", answers(1, 41.5))) == "made 6 calls"
     assert "success" in run("cycle", "--run-day", "2025-06-01")
@@ -77,7 +78,7 @@ def test_starting_from_history(run, awkward_dir):
     assert "parse_intraday" not in run("query", "pending_requests", "--show", 1000)
 
 
-@pytest.mark.parametrize("arguments", [["day", "x", "--date", "2025-13-01"], ["queue-daily", "x", "--run-date", "today"]])
+@pytest.mark.parametrize("arguments", ["day x --date 2025-13-01", "queue-daily x --run-date today"])
 def test_malformed_dates_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(arguments.split())

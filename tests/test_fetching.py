@@ -90,11 +90,12 @@ def transport_of(answer) -> Transport:
 
 
 def logged(count: int) -> list[dict]:
-    return [{"request_id": number, "endpoint_id": 1, "url": f"https://feeds.example/{number}"} for number in range(count)]
+    return [{"request_id": n, "endpoint_id": 1, "url": f"https://feeds.example/{n}"} for n in range(count)]
 
 
 def test_the_transport_gets_url_and_headers(warehouse_of):
-    warehouse = warehouse_of(api_endpoint=[ENDPOINT], api_request_log=[{"request_id": 1, "url": "https://stray.example"}])
+    without_endpoint = {"request_id": 1, "url": "https://stray.example"}
+    warehouse = warehouse_of(api_endpoint=[ENDPOINT], api_request_log=[without_endpoint])
     fetching.queue_daily_requests(warehouse, "2025-06-01")
     fetching.fetch_responses(warehouse, transport_of(lambda call: Answer(200, json.dumps([call.url, call.headers]))))
     assert list(map(json.loads, values(warehouse.read(RESPONSES), "content"))) == [

@@ -34,7 +34,7 @@ def test_an_interrupted_purge_is_completed_by_the_next(warehouse_of):
 
 
 def test_a_reset_empties_one_feed_and_its_ids_are_not_used_again(warehouse_of):
-    warehouse = warehouse_of(**waiting({number: (feed, document(feed)) for number, feed in enumerate([PRICE, FLOW, FLOW])}))
+    warehouse = warehouse_of(**waiting({n: (feed, document(feed)) for n, feed in enumerate([PRICE, FLOW, FLOW])}))
     process_responses(warehouse, responses=warehouse.read(RESPONSES).where("id < 2"), lineage=False)
     log = rows(warehouse.read(REQUEST_LOG))
 

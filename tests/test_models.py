@@ -20,7 +20,8 @@ CELL = "market, delivery_date, area_code, delivery_start"
 
 def held_out(source: str, measure: str) -> str:
     """SQL for the values from the cutoff on that had one 24 hours earlier, on the previous delivery date."""
-    return f"""WITH ${{latest_rows}}, series AS (SELECT {CELL}, {measure} AS value FROM {source} WHERE value IS NOT NULL)
+    return f"""WITH ${{latest_rows}},
+        series AS (SELECT {CELL}, {measure} AS value FROM {source} WHERE value IS NOT NULL)
         SELECT t.* RENAME (value AS actual), y.value AS naive
         FROM series t JOIN series y USING (market, area_code)
         WHERE y.delivery_date = t.delivery_date - 1 AND y.delivery_start = t.delivery_start - INTERVAL 24 HOUR
@@ -88,8 +89,8 @@ def test_split_risk(spark, data_dir, sample_dir):
 def test_predictions_ignore_their_own_and_later_days(spark, awkward_dir, predict):
     prices, links = current_prices(TableFolder(spark, awkward_dir)), market.link_utilisation(spark, awkward_dir)
     honest = predict(prices, links)
-    day = F.col("delivery_date") == honest.agg(F.min("delivery_date")).first()[0]
-    unknown = F.col("delivery_date") >= honest.agg(F.min("delivery_date")).first()[0]
+    (first,) = honest.agg(F.min("delivery_date")).first()
+    day, unknown = F.col("delivery_date") == first, F.col("delivery_date") >= first
     other_prices = prices.withColumn("price", F.when(unknown, -F.length("area_code")).otherwise(F.col("price")))
     assert_same(predict(other_prices, links.where(~unknown)).where(day), honest.where(day))
 
@@ -155,7 +156,8 @@ def test_backtest_uses_only_what_was_known(folder_of):
             tables["api_request_log"].append(logged)
             tables["da_batch"].append(header(number, day=midnight.date()))
             tables["da_price_hourly"] += [(number, midnight + n * HOUR, None, "UK", 100 + price) for n in range(20)]
-        return frame(backtest.weekly_scores(folder_of(**tables))).pivot(index="week_start", columns="model", values="mae")
+        found = frame(backtest.weekly_scores(folder_of(**tables)))
+        return found.pivot(index="week_start", columns="model", values="mae")
 
     plain, corrected = scores(range(0)), scores(range(14, 21))
     assert list(plain.index) == [monday + timedelta(weeks=week) for week in range(1, 5)]

@@ -64,7 +64,8 @@ def test_checking_a_day_again_replaces_its_alerts_and_its_message(spark, warehou
 
 @pytest.mark.parametrize("is_active", [True, False])
 def test_a_fetch_run_that_never_started_is_noticed_while_the_market_is_active(warehouse_of, is_active):
-    warehouse = warehouse_of(api_endpoint=[ENDPOINT | {"is_active": is_active}], api_request_log=good_requests(range(6)))
+    endpoint = ENDPOINT | {"is_active": is_active}
+    warehouse = warehouse_of(api_endpoint=[endpoint], api_request_log=good_requests(range(6)))
     check_health(warehouse, DAY, DAY)
     assert rows(warehouse.read(ALERTS), "alert_date", "total_logged") == ([(DAY, 0)] if is_active else [])
 

@@ -44,7 +44,7 @@ def without(source: dict, key: str) -> dict:
 
 
 SOUND = json.dumps(document(PRICE))
-ELSEWHERE = {"deliveryStart": "2025-06-02T14:00:00+02:00"}
+NOON_IN_OSLO_TIME = period(PRICE, NOON) | {"deliveryStart": "2025-06-02T14:00:00+02:00"}
 
 # Each case gives a body and its error code, or the number of rows if it is accepted.
 VERDICTS = {
@@ -90,7 +90,7 @@ VERDICTS = {
     "empty object": (PRICE, "{}", "missing_required"),
     "no start": (VOLUME, with_periods(VOLUME, without(period(VOLUME, NOON), "deliveryStart")), "missing_required"),
     "capacity without unit": (CAPACITY, document(CAPACITY, unit=None), "missing_required"),
-    "same instant twice": (PRICE, with_periods(PRICE, period(PRICE, NOON), period(PRICE, NOON) | ELSEWHERE), "duplicate_key"),
+    "same instant twice": (PRICE, with_periods(PRICE, period(PRICE, NOON), NOON_IN_OSLO_TIME), "duplicate_key"),
     "two connections": (FLOW, with_periods(FLOW, period(FLOW, NOON, areas=["A", "B"])), "duplicate_key"),
 }
 
@@ -125,7 +125,8 @@ def test_numbers_keep_all_digits_and_round_half_away_from_zero(spark, feed):
 
 def test_header_values(spark):
     bodies = [document(PRICE, market=" Sør ", currency=7, exchangeRate="0.85"), document(PRICE, market=True, version=3)]
-    found = rows(parse(spark, [(PRICE, body) for body in bodies]), "market", "currency", "exchange_rate", "version", "updated_at")
+    parsed = parse(spark, [(PRICE, body) for body in bodies])
+    found = rows(parsed, "market", "currency", "exchange_rate", "version", "updated_at")
     updated = at("2025-06-01T08:00:00.123456")
     assert found == [(" Sør ", "7", Decimal("0.85"), 1, updated), ("true", None, None, 3, updated)]
 
@@ -202,10 +203,11 @@ def test_preview_shows_every_entry_as_it_was_sent(spark, data_dir):
         except body_model.Rejected:
             return None
 
-    shown = {(row["request_id"], row["period_no"], row["area_code"]): row for row in records(payload_preview(spark, data_dir))}
+    preview = records(payload_preview(spark, data_dir))
+    shown = {(row["request_id"], row["period_no"], row["area_code"]): row for row in preview}
     previewed = """WITH ${parsed_bodies} SELECT request_id, content FROM judged
         WHERE is_pending AND feed = 'volume' AND ifnull(error, '') NOT IN ('invalid_json', 'bad_shape')"""
-    assert shown
+    assert len(shown) == len(preview) > 0
     for request_id, content in rows(run_sql(data_dir, previewed)):
         body = body_model.strict_loads(content)
         for period_no, sent in enumerate(body.get("multiAreaEntries", []), 1):

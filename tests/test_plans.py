@@ -65,7 +65,7 @@ def test_top_prices_are_limited_before_the_shuffle(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("name", ["daily_cycle", "stream_latest_refresh", "stream_response_rates", "price_revisions"])
-def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, settings, monkeypatch, name):
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, settings, monkeypatch, name):
     settings(NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("wattledger.operators.pruning._MAX_BROADCAST_KEYS", 0)
     assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, all_statements()[name]))

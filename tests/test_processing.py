@@ -74,7 +74,8 @@ def test_whole_log_after_a_run(spark, data_dir):
 def test_stored_rows_of_one_feed(spark, data_dir, query, feed):
     stored = query(spark, data_dir)
     headers, periods = (all_statements()[f"{feed.name}_{part}"] for part in ("batches", "hourly"))
-    assert_same(stored.drop("batch_id"), run_sql(data_dir, f"FROM ({headers}) LEFT JOIN ({periods}) USING (request_id)"))
+    expected = run_sql(data_dir, f"FROM ({headers}) LEFT JOIN ({periods}) USING (request_id)")
+    assert_same(stored.drop("batch_id"), expected)
     assert_ids_are_new_and_rising(stored, data_dir)
 
 
@@ -142,7 +143,8 @@ def test_loading_without_lineage_logs_only_the_outcome(warehouse_of):
     warehouse = warehouse_of(**waiting(BODIES))
     process_responses(warehouse, [PRICE], skip_other_parsers=True, lineage=False)
     done = warehouse.read(REQUEST_LOG).where("processed_at IS NOT NULL")
-    assert rows(done, "request_id", "success", "batch_id", "record_count") == [(11, True, None, None), (16, False, None, None)]
+    assert rows(done, "request_id", "success") == [(11, True), (16, False)]
+    assert set(rows(done, "batch_id", "delivery_date", "record_count")) == {(None, None, None)}
 
 
 def test_replay_loads_what_a_newly_registered_feed_can_read(warehouse_of):
@@ -173,5 +175,6 @@ def test_a_feed_with_a_layout_of_its_own(warehouse_of):
     auctions = [{"deliveryStart": "2025-06-02T00:00:00Z", "zones": {"Z": {"up": "3"}}}]
     warehouse = warehouse_of(**waiting({1: (reserves, document(reserves, auctions=auctions))}))
     process_responses(warehouse, [PRICE, reserves])
-    assert rows(warehouse.read(reserves.header_table), "feed", "delivery_date", "product") == [("reserve", DAY, "standard")]
+    headers = warehouse.read(reserves.header_table)
+    assert rows(headers, "feed", "delivery_date", "product") == [("reserve", DAY, "standard")]
     assert rows(warehouse.read(reserves.period_table)) == [(1, at("2025-06-02"), None, "Z", Decimal(3), None)]

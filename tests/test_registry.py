@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.results import records, rows, run_sql
+from tests.support.results import assert_same, records, rows, run_sql
 from wattledger.plans.registering import insert_missing_endpoints, register_url_builders, upsert_endpoints
 from wattledger.queries.requesting import endpoint_insert_missing, endpoint_upsert
 from wattledger.sources.tables import ENDPOINT_CHANGES, ENDPOINTS, URL_BUILDERS
@@ -38,7 +38,7 @@ def test_merging_again_alters_nothing_and_creation_times_stay(warehouse_on, awkw
     merge(warehouse, warehouse.read(ENDPOINT_CHANGES))
     assert rows(warehouse.read(ENDPOINTS)) == once
     assert created < set(rows(warehouse.read(ENDPOINTS), "code", "created_at"))
-    assert rows(refused) == rows(run_sql(awkward_dir, "SELECT DISTINCT * FROM endpoint_change WHERE code || parser_fn IS NULL"))
+    assert_same(refused, run_sql(awkward_dir, "SELECT DISTINCT * FROM endpoint_change WHERE code || parser_fn IS NULL"))
 
 
 def test_a_builder_has_exactly_one_pattern(spark, warehouse_of):

@@ -91,7 +91,8 @@ def test_csv_reads_back_exactly(spark, folder_of, tmp_path):
         ],
     )
     report = export_views(tables, ["latest_da_prices"], str(tmp_path))
-    assert_same(read_export(spark, str(tmp_path), DEFAULT_LAYOUT.table("latest_da_prices")), LatestViews(tables).of(PRICE))
+    read_back = read_export(spark, str(tmp_path), DEFAULT_LAYOUT.table("latest_da_prices"))
+    assert_same(read_back, LatestViews(tables).of(PRICE))
     first_file = next(Path(report.folders["latest_da_prices"]).glob("*.csv"))
     assert first_file.read_text().startswith("market,delivery_date,time_window_gmt,")
 

@@ -93,12 +93,6 @@ def is_healthy(expected: int = EXPECTED_LOADS) -> Column:
     return F.least(*HEALTH_COUNTS) >= expected
 
 
-def daily_counts(log: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Per market and day with requests: the four counts, and ``issue_count``."""
-    per_endpoint = endpoint_days(log, F.count(_complaint()).alias("issue_count"))
-    return market_days(per_endpoint, endpoints, F.sum("issue_count").alias("issue_count"))
-
-
 def daily_status(log: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Per market and day with requests: the four counts, and ``problems`` in request order or null if none.
 
@@ -119,17 +113,23 @@ def days_to_check(
     fetch run that never started would go unnoticed.
     """
     spans = (
-        daily_counts(log, endpoints)
-        .where(F.col("market").isNotNull())
+        log.where(F.col("requested_at").isNotNull())
+        .groupBy("endpoint_id")
+        .agg(F.min("requested_at").alias("first"), F.max("requested_at").alias("last"))
+        .join(endpoints.where(F.col("market").isNotNull()), "endpoint_id", "right")
         .groupBy("market")
-        .agg(F.min("request_date").alias("first"), F.max("request_date").alias("last"))
+        .agg(
+            civil_date(F.min("first")).alias("first"),
+            civil_date(F.max("last")).alias("last"),
+            F.bool_or("is_active").alias("is_active"),
+        )
+        .where(F.col("first").isNotNull())
     )
     if first_day:
         spans = spans.withColumn("first", F.greatest("first", F.lit(first_day)))
     if last_day:
-        active = endpoints.groupBy("market").agg(F.bool_or("is_active").alias("is_active"))
         last = F.when(F.col("is_active"), F.lit(last_day)).otherwise(F.least("last", F.lit(last_day)))
-        spans = spans.join(active, "market").withColumn("last", last)
+        spans = spans.withColumn("last", last)
     days = F.explode(F.sequence(F.unix_date("first"), F.unix_date("last")))
     return (
         spans.where(F.col("first") <= F.col("last"))

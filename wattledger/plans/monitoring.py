@@ -4,6 +4,7 @@ Each job covers one run day, a range of them, or by default the whole log. It re
 those markets and days before, so running it again adds nothing. Messages are stored, never sent.
 """
 
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from wattledger.operators.ordered import with_serial
 from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, KEY_COLUMNS, LatestViews, Layout
 from wattledger.plans.processing import process_responses
 from wattledger.sources.scratch import materialize
-from wattledger.sources.tables import ALERTS, ENDPOINTS, OUTBOX, REQUEST_LOG, Table
+from wattledger.sources.tables import ALERTS, ENDPOINTS, HEALTH_COUNTS, OUTBOX, REQUEST_LOG, Table
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -28,58 +29,29 @@ def report_table(layout: Layout = DEFAULT_LAYOUT) -> Table:
 
 
 def check_health(
-    warehouse: Warehouse,
-    first_day: Day | None = None,
-    last_day: Day | None = None,
-    expected: int = EXPECTED_LOADS,
+    warehouse: Warehouse, first_day: Day | None = None, last_day: Day | None = None, expected: int = EXPECTED_LOADS
 ) -> None:
     """Store an alert for each market and day with fewer good loads than expected.
 
     A checked day that has become healthy loses its alerts.
     """
-    span = _span(first_day, last_day)
-    log, endpoints = warehouse.read(REQUEST_LOG), warehouse.read(ENDPOINTS)
-    days = materialize(health.days_to_check(log, endpoints, *span))
-    status = health.daily_status(health.requests_between(log, *span), endpoints)
-    alerts = health.unhealthy_days(days, status, expected)
-    first_id = highest_id(warehouse.read(ALERTS).select("alert_id")) + 1
-    numbered = with_serial(alerts, "alert_id", order=["alert_date", "market"], first=first_id)
-    warehouse.replace(
-        ALERTS,
-        numbered.withColumn("created_at", F.current_timestamp()),
-        vacate=days.withColumnRenamed("request_date", "alert_date"),
-    )
+    _RunDays.of(warehouse, first_day, last_day).store_alerts(expected)
 
 
 def write_outbox(warehouse: Warehouse, first_day: Day | None = None, last_day: Day | None = None) -> None:
     """Store each market's message of the day: a success notice, a digest of its alerts, or silence."""
-    first, last = _span(first_day, last_day)
-    alerts = warehouse.read(ALERTS)
-    if first:
-        alerts = alerts.where(F.col("alert_date") >= first)
-    if last:
-        alerts = alerts.where(F.col("alert_date") <= last)
-    warehouse.replace(OUTBOX, messages.daily_messages(_request_days(warehouse, first, last), alerts))
+    _RunDays.of(warehouse, first_day, last_day).store_messages()
 
 
 def publish_report(
-    warehouse: Warehouse,
-    first_day: Day | None = None,
-    last_day: Day | None = None,
-    layout: Layout = DEFAULT_LAYOUT,
+    warehouse: Warehouse, first_day: Day | None = None, last_day: Day | None = None, layout: Layout = DEFAULT_LAYOUT
 ) -> None:
     """For each market and run day without an alert, put the next day's combined rows into the report."""
-    clear = messages.clear_days(_request_days(warehouse, *_span(first_day, last_day)), warehouse.read(ALERTS))
-    days = materialize(clear.select("market", F.date_add("run_date", 1).alias("delivery_date")))
-    combined = LatestViews(warehouse, layout).on_days(days).combined()
-    warehouse.replace(report_table(layout), messages.report_rows(combined), vacate=days)
+    _RunDays.of(warehouse, first_day, last_day).store_report(layout)
 
 
 def run_daily_cycle(
-    warehouse: Warehouse,
-    run_day: Day | None = None,
-    expected: int = EXPECTED_LOADS,
-    layout: Layout = DEFAULT_LAYOUT,
+    warehouse: Warehouse, run_day: Day | None = None, expected: int = EXPECTED_LOADS, layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Process the waiting responses, check the run day's health, then publish or raise an alert per market.
 
@@ -88,28 +60,63 @@ def run_daily_cycle(
     """
     day = day_or_today(run_day)
     process_responses(warehouse)
-    check_health(warehouse, day, day, expected)
-    publish_report(warehouse, day, day, layout)
-    write_outbox(warehouse, day, day)
+    run = _RunDays.of(warehouse, day, day)
+    run = replace(run, status=materialize(run.status))
+    run.store_alerts(expected)
+    run.store_report(layout)
+    run.store_messages()
 
     outcomes = warehouse.read(OUTBOX).where(F.col("run_date") == day).select("market", "outcome")
     next_day = F.col("delivery_date") == (day + timedelta(days=1)).isoformat()
     published = warehouse.read(report_table(layout)).where(next_day).groupBy("market").count()
-    published_rows = F.when(F.col("outcome") == messages.SUCCESS, F.col("count"))
     return (
-        _request_days(warehouse, day, day)
-        .join(outcomes, "market")
+        run.status.join(outcomes, "market")
         .join(published, "market", "left")
-        .withColumn("published_rows", F.coalesce(published_rows, F.lit(0)))
-        .drop("request_date", "count")
+        .select(
+            "market",
+            *HEALTH_COUNTS,
+            F.array_size("problems").cast("bigint").alias("issue_count"),
+            "outcome",
+            F.when(F.col("outcome") == messages.SUCCESS, F.col("count")).alias("published_rows"),
+        )
+        .fillna(0, ["issue_count", "published_rows"])
     )
 
 
-def _span(first_day: Day | None, last_day: Day | None) -> tuple[date | None, date | None]:
-    first, last = (None if day is None else parse_day(day) for day in (first_day, last_day))
-    return first, last
-
-
-def _request_days(warehouse: Warehouse, first: date | None, last: date | None) -> DataFrame:
-    log = health.requests_between(warehouse.read(REQUEST_LOG), first, last)
-    return health.daily_counts(log, warehouse.read(ENDPOINTS))
+@dataclass(frozen=True)
+class _RunDays:
+    """A range of run days, open where a bound is ``None``, with the daily status of its markets."""
+
+    warehouse: Warehouse
+    first: date | None
+    last: date | None
+    status: DataFrame
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, first_day: Day | None, last_day: Day | None) -> "_RunDays":
+        first, last = (None if day is None else parse_day(day) for day in (first_day, last_day))
+        log = health.requests_between(warehouse.read(REQUEST_LOG), first, last)
+        return cls(warehouse, first, last, health.daily_status(log, warehouse.read(ENDPOINTS)))
+
+    def store_alerts(self, expected: int) -> None:
+        read = self.warehouse.read
+        days = materialize(health.days_to_check(read(REQUEST_LOG), read(ENDPOINTS), self.first, self.last))
+        alerts = health.unhealthy_days(days, self.status, expected).withColumn("created_at", F.current_timestamp())
+        first_id = highest_id(read(ALERTS).select("alert_id")) + 1
+        numbered = with_serial(alerts, "alert_id", order=["alert_date", "market"], first=first_id)
+        self.warehouse.replace(ALERTS, numbered, vacate=days.withColumnRenamed("request_date", "alert_date"))
+
+    def store_report(self, layout: Layout) -> None:
+        clear = messages.clear_days(self.status, self._alerts())
+        days = materialize(clear.select("market", F.date_add("run_date", 1).alias("delivery_date")))
+        combined = LatestViews(self.warehouse, layout).on_days(days).combined()
+        self.warehouse.replace(report_table(layout), messages.report_rows(combined), vacate=days)
+
+    def store_messages(self) -> None:
+        self.warehouse.replace(OUTBOX, messages.daily_messages(self.status, self._alerts()))
+
+    def _alerts(self) -> DataFrame:
+        alerts = self.warehouse.read(ALERTS)
+        if self.first:
+            alerts = alerts.where(F.col("alert_date") >= self.first)
+        return alerts.where(F.col("alert_date") <= self.last) if self.last else alerts

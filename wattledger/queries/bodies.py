@@ -30,9 +30,9 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the waiting volume bodies, faulty ones included, with their measures left as text."""
-    return inspection.preview_rows(waiting_bodies(spark, data_dir, VOLUME), VOLUME).select(
-        "request_id", "period_no", "area_code", "market", "unit", "delivery_date", *_PERIOD, "buy_text", "sell_text", "period_json"
-    )
+    preview = inspection.preview_rows(waiting_bodies(spark, data_dir, VOLUME), VOLUME)
+    place = ["request_id", "period_no", "area_code"]
+    return preview.select(*place, "market", "unit", "delivery_date", *_PERIOD, "buy_text", "sell_text", "period_json")
 
 
 def _all_connections(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

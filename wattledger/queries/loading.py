@@ -122,7 +122,7 @@ def core_append(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.col("batch_id") > processing.process_responses(warehouse).batch_floor
     headers = warehouse.read(BATCHES).where(is_new).withColumn("raw_bytes", F.octet_length("raw"))
     appended = headers.join(batch_contents(warehouse).where(is_new), ["feed", "batch_id"], "left")
-    return appended.select("request_id", "batch_id", "feed", *DAY, "raw_bytes", "stored_rows").fillna({"stored_rows": 0})
+    return appended.select("request_id", "batch_id", "feed", *DAY, "raw_bytes", "stored_rows").fillna(0)
 
 
 def _processed_now(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,5 +188,5 @@ def batch_purge(spark: SparkSession, data_dir: str, before: Day = "2025-10-20")
     found = stock("found")
     maintenance.purge_superseded(warehouse, before)
     both = join_null_safe(found, stock("kept"), group, "left").fillna(0)
-    removed = [(F.col(f"{what}_found") - F.col(f"{what}_kept")).alias(f"{what}_removed") for what in ("batches", "rows")]
-    return both.select(*group, "batches_kept", "rows_kept", *removed)
+    removed = {f"{what}_removed": F.col(f"{what}_found") - F.col(f"{what}_kept") for what in ("batches", "rows")}
+    return both.withColumns(removed).drop("batches_found", "rows_found")

@@ -3,7 +3,9 @@ hourly AS (
     SELECT market, area_code, epoch_us(delivery_start) // 3600000000 AS hour, avg(price) AS price
     FROM current_price GROUP BY ALL
 ),
-days AS (SELECT DISTINCT market, area_code, timezone('Europe/Oslo', to_timestamp(hour * 3600))::DATE AS day FROM hourly),
+days AS (
+    SELECT DISTINCT market, area_code, timezone('Europe/Oslo', to_timestamp(hour * 3600))::DATE AS day FROM hourly
+),
 grid AS (
     SELECT market, area_code,
            unnest(range(epoch_us(timezone('Europe/Oslo', day::TIMESTAMP)) // 3600000000,
