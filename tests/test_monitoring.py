@@ -1,12 +1,13 @@
 """Alerts, messages, the report and the daily cycle."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from tests.support.builders import DAY, at, document, header, hour, waiting
 from tests.support.results import assert_same, rows, run_sql, values
 from wattledger.feeds import FLOW, PRICE, STANDARD_FEEDS
+from wattledger.operators.health import Rules, request_issues
 from wattledger.plans.drills import stop_before_writing
 from wattledger.plans.monitoring import check_health, publish_report, report_table, run_daily_cycle, write_outbox
 from wattledger.queries.monitoring import daily_alerts
@@ -48,6 +49,15 @@ def test_six_good_loads_make_a_healthy_day(warehouse_of, good, failed, issues):
     assert values(warehouse.read(ALERTS), "issues") == issues
 
 
+@pytest.mark.parametrize(("real_day_length", "flagged"), [(False, [1, 2, 3]), (True, [3, 4])])
+def test_loads_can_be_held_against_the_real_length_of_their_day(folder_of, real_day_length, flagged):
+    loads = [(None, 24), (date(2025, 3, 30), 46), (date(2025, 10, 26), 25), (DAY, 25), (date(2025, 10, 26), 24)]
+    (done,) = good_requests(range(1))
+    log = [done | {"request_id": n, "delivery_date": day, "record_count": size} for n, (day, size) in enumerate(loads)]
+    issues = request_issues(folder_of(api_request_log=log).read(REQUEST_LOG), Rules(real_day_length=real_day_length))
+    assert values(issues, "request_id") == flagged
+
+
 def test_checking_a_day_again_replaces_its_alerts_and_its_message(spark, warehouse_of):
     log = good_requests(range(5)) + good_requests(range(10, 12), DAY)
     warehouse = warehouse_of(api_endpoint=[ENDPOINT], api_request_log=log)

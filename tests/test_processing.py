@@ -82,7 +82,7 @@ def test_stored_rows_of_one_feed(spark, data_dir, query, feed):
 def test_appended_batches_and_their_lineage(spark, data_dir):
     appended, lineage = loading.core_append(spark, data_dir), loading.request_lineage(spark, data_dir)
     expected = """WITH ${parsed_bodies}
-        SELECT request_id, feed, market, delivery_date, strlen(content) AS raw_bytes, row_count AS stored_rows
+        SELECT request_id, feed, market, delivery_date, strlen(content) AS raw_bytes, row_count::BIGINT AS stored_rows
         FROM accepted"""
     assert_same(appended.drop("batch_id"), run_sql(data_dir, expected))
     assert rows(lineage) == rows(appended, "request_id", "batch_id", "delivery_date", "stored_rows")

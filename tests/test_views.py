@@ -41,6 +41,7 @@ def test_a_flow_load_replaces_only_its_area_but_a_capacity_load_any(folder_of):
     views = LatestViews(tables)
     assert rows(views.of(FLOW), "no2_total_import_mwh", "uk_total_import_mwh", "uk_total_export_mwh") == [(1, 3, 30)]
     assert rows(views.of(CAPACITY), "no2_to_uk_mwh", "uk_to_no2_mwh") == [(6, 60)]
+    assert values(LatestViews(tables, Layout(capacity_area="NO2")).of(CAPACITY), "no2_to_uk_mwh") == [4]
 
 
 def test_combined_rows_are_the_price_periods_and_a_null_end_matches_nothing(folder_of):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.feeds import FEEDS_BY_NAME, STANDARD_FEEDS, Feed
 from wattledger.functions.clock import day_or_today, parse_day
-from wattledger.operators.health import EXPECTED_LOADS
+from wattledger.operators.health import DEFAULT_RULES, Rules
 from wattledger.operators.views import FEED_VIEWS, LatestViews
 from wattledger.operators.work_queue import ONLY_OK
 from wattledger.plans import exporting, fetching, maintenance, monitoring, processing, registering
@@ -74,6 +74,10 @@ class Call(argparse.Namespace):
         chosen = [FEEDS_BY_NAME[name] for name in self.only] or STANDARD_FEEDS
         return list(dict.fromkeys([*chosen, *(FEEDS_BY_NAME[name] for name in self.also)]))
 
+    @property
+    def rules(self) -> Rules:
+        return Rules(self.expected, self.real_day_length)
+
     @property
     def span(self) -> tuple:
         """The run days to cover: today, unless the options widen or move that."""
@@ -113,7 +117,10 @@ def command(*options: Option):
 
 
 FORMAT = option("--format", choices=LANDING_FORMATS, default="json", help="json means one record per line")
-EXPECTED = option("--expected", type=int, default=EXPECTED_LOADS, help="good loads a market needs per day")
+RULES = (
+    option("--expected", type=int, default=DEFAULT_RULES.expected_loads, help="good loads a market needs per day"),
+    option("--real-day-length", action="store_true", help="accept 23 and 25 hours when the clocks change"),
+)
 RESULT = (
     option("--output", help="a new folder for the whole result, as Parquet"),
     option("--show", type=int, default=20, help="rows to print without --output"),
@@ -219,10 +226,10 @@ def replay_failures(call: Call) -> None:
     print(f"accepted {summary.accepted}, rejected {summary.rejected}")
 
 
-@command(*SPAN, EXPECTED)
+@command(*SPAN, *RULES)
 def check(call: Call) -> None:
     """Store an alert for every market and day with too few good loads."""
-    monitoring.check_health(call.warehouse, *call.span, call.expected)
+    monitoring.check_health(call.warehouse, *call.span, call.rules)
 
 
 @command(*SPAN)
@@ -237,10 +244,10 @@ def write_outbox(call: Call) -> None:
     monitoring.write_outbox(call.warehouse, *call.span)
 
 
-@command(day_option("--run-day", "default: today in London"), EXPECTED, *RESULT)
+@command(day_option("--run-day", "default: today in London"), *RULES, *RESULT)
 def cycle(call: Call) -> None:
     """Run process, check, publish and write-outbox for one day."""
-    call.emit(monitoring.run_daily_cycle(call.warehouse, call.run_day, call.expected).orderBy("market"))
+    call.emit(monitoring.run_daily_cycle(call.warehouse, call.run_day, call.rules).orderBy("market"))
 
 
 @command(day_option("--date", "default: tomorrow in London"), *RESULT)

@@ -84,6 +84,12 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def day_minutes(day: Column | str, zone: str = MARKET_ZONE) -> Column:
+    """The real length of a civil day, which is an hour more or less when the clocks change."""
+    length = micros_between(instant_on(day, zone=zone), instant_on(F.date_add(day, 1), zone=zone))
+    return (length / MICROS_PER_MINUTE).cast("int")
+
+
 def window_label(start: Column | str, end: Column | str, zone: str = HOME_ZONE) -> Column:
     """``HH:MM - HH:MM`` on the wall clock of ``zone``; null without an end.
 

@@ -5,12 +5,13 @@ again: least squares needs only the Gram matrix of its inputs, and weekly Gram m
 day as it was known when the forecast was due, and are scored against the prices served now.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import time
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class _WithHeaders:
 def _model_inputs() -> dict[str, dict[str, Column]]:
     """The inputs of each fitted model. Every model extends the one before it."""
     autoregression = {"constant": F.lit(1.0), **features.level_features()}
-    calendar = autoregression | features.calendar_features(harmonics=2)
+    calendar = autoregression | features.calendar_features(3)
     market_state = {name: F.coalesce(name, F.lit(0.0)) for name in ("net_demand", "full_share")}
     return {"autoregression": autoregression, "calendar": calendar, "fundamentals": calendar | market_state}
 
@@ -79,22 +80,36 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
-def _gram(week: pa.Table) -> pa.Table:
-    terms = _matrix(week["terms"])
-    return week.select(_WEEK).slice(0, 1).append_column("gram", pa.array([(terms.T @ terms).ravel()]))
+def _partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = np.column_stack([column.to_numpy() for column in batch.drop_columns(_WEEK).columns])
+        places = pa.table(batch.select(_WEEK)).append_column("place", pa.array(np.arange(len(terms))))
+        weeks = places.group_by(_WEEK, use_threads=False).aggregate([("place", "list")])
+        blocks = (terms[chosen.values.to_numpy()] for chosen in weeks["place_list"])
+        grams = pa.array([(block.T @ block).ravel() for block in blocks])
+        yield from weeks.select(_WEEK).append_column("gram", grams).to_batches()
 
 
-def _weekly_weights(cases: DataFrame, names: list[str], widths: list[int]) -> DataFrame:
+def _weekly_grams(cases: DataFrame, columns: list[Column]) -> DataFrame:
+    """Per market and week, the flattened Gram matrix of the columns over the prices that were known in time.
+
+    Tasks reduce their own rows, and only the matrices are shuffled. A week without such prices gets zeros.
+    """
+    terms = (value.alias(f"term_{place}") for place, value in enumerate(columns))
+    layout = "market string, week int, gram array<double>"
+    partial = cases.where(F.col("known").isNotNull()).select(*_WEEK, *terms).mapInArrow(_partial_grams, layout)
+    zeros = cases.select(*_WEEK).distinct().withColumn("gram", F.array_repeat(F.lit(0.0), len(columns) ** 2))
+    total = vector_to_array(Summarizer.sum(array_to_vector("gram")))
+    return partial.unionByName(zeros).groupBy(*_WEEK).agg(total.alias("gram"))
+
+
+def _weekly_weights(cases: DataFrame, columns: list[Column], widths: list[int]) -> DataFrame:
     """Per market and week, each model's ``weights`` as fitted on the weeks before.
 
-    A model uses the first ``width`` of the named columns, which start with the constant and end with the label.
+    A model uses the first ``width`` of the columns, which start with the constant and end with the label.
     """
-    terms = [F.when(F.col("known").isNotNull(), F.col(name)).otherwise(0.0) for name in names]
-    grams = materialize(
-        cases.select(*_WEEK, F.array(*terms).alias("terms"))
-        .groupBy(*_WEEK)
-        .applyInArrow(_gram, "market string, week int, gram array<double>")
-    )
+    size = len(columns)
+    grams = materialize(_weekly_grams(cases, columns))
     # One small matrix per calendar week, whatever the number of markets.
     pooled = grams.groupBy("week").agg(Summarizer.sum(array_to_vector("gram"))).collect()
     pooled_weeks = np.array([week for week, _ in pooled])
@@ -106,7 +121,7 @@ def _weekly_weights(cases: DataFrame, names: list[str], widths: list[int]) -> Da
         for week in weeks:
             prior = pooled_grams[pooled_weeks < week].sum(axis=0)
             gram = own_grams[weeks < week].sum(axis=0) + prior * min(1.0, _POOLED_ROWS / max(prior[0], 1.0))
-            gram = gram.reshape(len(names), len(names)) + _RIDGE * np.eye(len(names))
+            gram = gram.reshape(size, size) + _RIDGE * np.eye(size)
             fitted = [np.linalg.solve(gram[:width, :width], gram[:width, -1]) for width in widths]
             fits.append(fitted if prior[0] else None)
         return market.select(_WEEK).append_column("weights", pa.array(fits, pa.list_(pa.list_(pa.float64()))))
@@ -122,23 +137,22 @@ def weekly_scores(tables: TableReader) -> DataFrame:
     """
     ship_with_tasks()
     models = _model_inputs()
-    columns = {**list(models.values())[-1], "label": features.departure("known")}
-    week = F.unix_date(F.trunc("delivery_date", "week")).alias("week")
-    prices = (F.col(name).cast("double") for name in ("price", "known", "previous", "usual", "scale"))
-    inputs = (value.alias(name) for name, value in columns.items())
-    cases = materialize(_forecast_cases(tables).select("market", week, *prices, *inputs))
-    weights = _weekly_weights(cases, list(columns), [len(names) for names in models.values()])
-
-    forecasts = {"yesterday": F.col("previous"), "like_days": F.col("usual")}
-    for number, (model, names) in enumerate(models.items()):
-        terms = (F.col("weights")[number][place] * F.col(name) for place, name in enumerate(names))
+    columns = [*list(models.values())[-1].values(), features.departure("known")]
+    cases = _forecast_cases(tables).withColumn("week", F.unix_date(F.trunc("delivery_date", "week")))
+    cases = materialize(cases.drop("area_code", "delivery_start", "recent_low", "day_low"))
+    weights = _weekly_weights(cases, columns, [len(inputs) for inputs in models.values()])
+
+    forecasts = {"yesterday": F.col("previous").cast("double"), "like_days": F.col("usual")}
+    for number, (model, inputs) in enumerate(models.items()):
+        terms = (F.col("weights")[number][place] * value for place, value in enumerate(inputs.values()))
         forecasts[model] = features.from_departure(sum(terms))
     errors = [F.avg(F.abs(forecast - F.col("price"))).alias(model) for model, forecast in forecasts.items()]
     return (
         cases.where(F.col("price").isNotNull())
         .join(weights, _WEEK)
-        .groupBy("market", F.date_from_unix_date("week").alias("week_start"))
+        .groupBy(*_WEEK)
         .agg(F.count("*").alias("periods"), *errors)
+        .withColumn("week_start", F.date_from_unix_date("week"))
         .unpivot(["market", "week_start", "periods"], list(forecasts), "model", "mae")
     )
 

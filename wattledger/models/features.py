@@ -91,31 +91,31 @@ def level_features() -> dict[str, Column]:
     return {
         "from_previous": departure("previous", 0.5),
         "from_recent": departure("recent_mean", 0.5),
-        "from_day": departure("day_mean"),
-    }
-
-
-def daily_waves(harmonics: int) -> dict[str, Column]:
-    """Sines and cosines of the hour, from which a linear model builds a smooth daily profile."""
-    # Looked up and not computed: there are only 24 values of each.
-    return {
-        f"{wave.__name__}{order}": F.get(F.lit([wave(order * hour * math.tau / 24) for hour in range(24)]), "hour")
-        for order in range(1, harmonics + 1)
-        for wave in (math.sin, math.cos)
+        "from_day": departure("day_mean", 3.0),
     }
 
 
 def profile_features(days: dict[str, Column], harmonics: int) -> dict[str, Column]:
-    """A level and a daily profile of its own for each named kind of day."""
-    waves = {"level": F.lit(1.0), **daily_waves(harmonics)}
+    """For each named kind of day, sines and cosines of the hour from which a linear model builds its profile."""
+    waves = {"level": F.lit(1.0)}
+    for order in range(1, harmonics + 1):
+        angle = F.col("hour") * (order * math.tau / 24)
+        waves |= {f"sin{order}": F.sin(angle), f"cos{order}": F.cos(angle)}
     return {
-        f"{kind}_{name}": F.when(applies, wave).otherwise(0.0)
+        f"{kind}_{name}": applies.cast("double") * wave
         for kind, applies in days.items()
         for name, wave in waves.items()
     }
 
 
-def calendar_features(harmonics: int = 3) -> dict[str, Column]:
-    """The change of profile for a young series that has yet to see a day like this one."""
+def weekly_profile(harmonics: int) -> dict[str, Column]:
+    """One daily profile for workdays and one for weekends."""
+    return profile_features({"workday": ~is_weekend(), "weekend": is_weekend()}, harmonics)
+
+
+def calendar_features(harmonics: int) -> dict[str, Column]:
+    """The weekly profile, the two days that follow an unlike day, and a young series' first day of its kind."""
     weekend, unseen = is_weekend(), ~F.col("has_like_days")
-    return profile_features({"first_weekend": unseen & weekend, "first_workday": unseen & ~weekend}, harmonics)
+    firsts = {"first_weekend": unseen & weekend, "first_workday": unseen & ~weekend}
+    turns = {"monday": F.weekday("delivery_date") == 0, "saturday": F.weekday("delivery_date") == 5}
+    return weekly_profile(harmonics) | profile_features(turns, 0) | profile_features(firsts, harmonics - 1)

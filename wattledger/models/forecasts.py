@@ -38,7 +38,7 @@ def forecast_values(series: DataFrame, measure: str, cutoff: date, lowest: float
     The model predicts how far the value will lie from what is usual for that time on such a day.
     """
     past, future = _split(series.select(*_CELL, measure), F.col(measure), cutoff)
-    inputs = features.level_features() | features.calendar_features()
+    inputs = features.level_features() | features.calendar_features(4)
     forecast = features.from_departure(fit_regression(past, features.departure(measure), inputs))
     return future.select(
         *_CELL,
@@ -48,15 +48,11 @@ def forecast_values(series: DataFrame, measure: str, cutoff: date, lowest: float
     )
 
 
-def _weekly_profile() -> dict[str, Column]:
-    return features.daily_waves(2) | features.profile_features({"weekend": features.is_weekend()}, 2)
-
-
 def negative_price_risk(prices: DataFrame, cutoff: date) -> DataFrame:
     """The chance that a period clears below zero, from its time of week and how low its area has been lately."""
     past, future = _split(prices.select(*_CELL, "price"), F.col("price"), cutoff)
     levels = ("previous", "usual", "recent_mean", "recent_low", "day_mean", "day_low")
-    inputs = {name: F.asinh(F.col(name) / _NEAR_ZERO_PRICE) for name in levels} | _weekly_profile()
+    inputs = {name: F.asinh(F.col(name) / _NEAR_ZERO_PRICE) for name in levels} | features.weekly_profile(2)
     negative = F.col("price") < 0
     probability = fit_probability(past, negative, inputs)
     return future.select(*_CELL, negative.alias("is_negative"), probability.alias("probability"))
@@ -83,6 +79,6 @@ def split_risk(
     sides = _split(cases, F.col("is_split"), cutoff, ["market"])
     past, future = (features.with_previous_day(side, load, ["market"]) for side in sides)
     inputs = {name: F.col(name) for name in ("previous", "usual", "recent_mean", "day_mean")}
-    inputs |= {"full_share": F.coalesce("full_share", "day_mean"), **_weekly_profile()}
+    inputs |= {"full_share": F.coalesce("full_share", "day_mean"), **features.weekly_profile(2)}
     probability = fit_probability(past, F.col("is_split"), inputs, ridge=0.01)
     return future.select(*DAY, "delivery_start", "is_split", probability.alias("probability"))

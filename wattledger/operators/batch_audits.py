@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.feeds import CAPACITY, FLOW
-from wattledger.functions.clock import MARKET_ZONE, MICROS_PER_MINUTE, civil_date, instant_on, micros_between
+from wattledger.functions.clock import (
+    MARKET_ZONE,
+    MICROS_PER_MINUTE,
+    civil_date,
+    day_minutes,
+    instant_on,
+    micros_between,
+)
 from wattledger.functions.logic import any_of
 from wattledger.operators.frames import join_null_safe, union_all
 from wattledger.operators.latest import DAY, area_of, latest_batch, placed
@@ -77,7 +84,7 @@ def day_completeness(price_batches: DataFrame, prices: DataFrame, zone: str = MA
     )
     ever_quoted = prices.join(placed(price_batches), "batch_id").select(*area_day).distinct()
     return (
-        ever_quoted.withColumn("day_minutes", (micros_between(opens, closes) / MICROS_PER_MINUTE).cast("int"))
+        ever_quoted.withColumn("day_minutes", day_minutes("delivery_date", zone))
         .join(covered, area_day, "left")
         .fillna({"covered_minutes": 0})
         .withColumn("is_complete", F.col("covered_minutes") == F.col("day_minutes"))

@@ -1,19 +1,15 @@
 """Judging each market's daily ingestion from the request log."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.clock import civil_date, instant_on
+from wattledger.functions.clock import civil_date, day_minutes, instant_on
 from wattledger.sources.tables import HEALTH_COUNTS
 
-# A market has six daily feeds: prices, indices, volumes, capacity and the flows of two areas.
-EXPECTED_LOADS = 6
-# A load is taken to be whole if its rows divide by this. Correct 23- and 25-hour days fail the test.
-HOURS_PER_DAY = 24
-
-# The wording of issues, which mail filters match on. The hyphen in PARSER_ERROR is U+2010.
+# The wording of issues. The hyphen in PARSER_ERROR is U+2010.
 NEVER_PROCESSED = "never processed"
 PARSER_ERROR = "parser‐error"
 INSERT_ERROR = "hourly-insert-error"
@@ -22,35 +18,57 @@ NO_NOTE = "no detail"
 MARKET_DAY = ["market", "request_date"]
 
 
-def _complaint() -> Column:
-    def noted(kind: str) -> Column:
-        return F.concat(F.lit(f"{kind} ("), F.coalesce("note", F.lit(NO_NOTE)), F.lit(")"))
+@dataclass(frozen=True)
+class Rules:
+    """What counts as a good load and as a healthy day.
 
-    return (
-        F.when(F.col("processed_at").isNull(), NEVER_PROCESSED)
-        .when(~F.col("success"), noted(PARSER_ERROR))
-        .when(~_is_whole_load(), noted(INSERT_ERROR))
-    )
+    A market has six daily feeds: prices, indices, volumes, capacity and the flows of two areas. A load is taken
+    to be whole if its rows divide by 24. Correct 23- and 25-hour days fail that test, unless
+    ``real_day_length`` has it divide by the hours that the delivery day really has.
+    """
 
+    expected_loads: int = 6
+    real_day_length: bool = False
 
-def _issue_text() -> Column:
-    return F.concat(F.col("endpoint_id").cast("string"), F.lit(": "), _complaint())
+    def is_whole_load(self) -> Column:
+        hours = F.coalesce(day_minutes("delivery_date") / 60, F.lit(24)) if self.real_day_length else 24
+        return F.col("record_count") % hours == 0
 
+    def complaint(self) -> Column:
+        """What is wrong with a log row; null if nothing is."""
+
+        def noted(kind: str) -> Column:
+            return F.concat(F.lit(f"{kind} ("), F.coalesce("note", F.lit(NO_NOTE)), F.lit(")"))
+
+        return (
+            F.when(F.col("processed_at").isNull(), NEVER_PROCESSED)
+            .when(~F.col("success"), noted(PARSER_ERROR))
+            .when(~self.is_whole_load(), noted(INSERT_ERROR))
+        )
 
-def _is_whole_load() -> Column:
-    return F.col("record_count") % HOURS_PER_DAY == 0
+    def is_healthy(self) -> Column:
+        """Whether all four counts reach the expected number. Enough good loads hide any further failures."""
+        return F.least(*HEALTH_COUNTS) >= self.expected_loads
 
 
-def request_issues(log: DataFrame) -> DataFrame:
+DEFAULT_RULES = Rules()
+
+
+def _issue_text(complaint: Column) -> Column:
+    return F.concat(F.col("endpoint_id").cast("string"), F.lit(": "), complaint)
+
+
+def request_issues(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """An issue for each request that is unprocessed, failed or loaded an odd number of rows.
 
     The text starts with the endpoint's id, so it is null for a request without an endpoint.
     """
-    return log.where(_complaint().isNotNull()).select(
+    complaint = rules.complaint()
+    return log.where(complaint.isNotNull()).select(
         "request_id",
         "endpoint_id",
         civil_date("requested_at").alias("request_date"),
-        _issue_text().alias("issue"),
+        _issue_text(complaint).alias("issue"),
     )
 
 
@@ -63,12 +81,12 @@ def requests_between(log: DataFrame, first_day: date | None, last_day: date | No
     return log
 
 
-def endpoint_days(log: DataFrame, *more: Column) -> DataFrame:
+def endpoint_days(log: DataFrame, rules: Rules, *more: Column) -> DataFrame:
     """Per endpoint and UTC day: how many requests were logged, processed, successful and wholly loaded.
 
     The log may be a stream. ``more`` are further aggregates.
     """
-    counts = F.count("*"), F.count("processed_at"), F.count_if("success"), F.count_if(_is_whole_load())
+    counts = F.count("*"), F.count("processed_at"), F.count_if("success"), F.count_if(rules.is_whole_load())
     return (
         log.where(F.col("requested_at").isNotNull())
         .groupBy("endpoint_id", civil_date("requested_at").alias("request_date"))
@@ -88,18 +106,14 @@ def market_days(per_endpoint: DataFrame, endpoints: DataFrame, *more: Column) ->
     )
 
 
-def is_healthy(expected: int = EXPECTED_LOADS) -> Column:
-    """Whether all four counts reach the expected number. Enough good loads hide any further failures."""
-    return F.least(*HEALTH_COUNTS) >= expected
-
-
-def daily_status(log: DataFrame, endpoints: DataFrame) -> DataFrame:
+def daily_status(log: DataFrame, endpoints: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per market and day with requests: the four counts, and ``problems`` in request order or null if none.
 
     Only the texts of troubled requests are gathered; all other rows are counted on the map side.
     """
-    problem = F.when(_complaint().isNotNull(), F.struct("request_id", _issue_text().alias("text")))
-    per_endpoint = endpoint_days(log, F.collect_list(problem).alias("problems"))
+    complaint = rules.complaint()
+    problem = F.when(complaint.isNotNull(), F.struct("request_id", _issue_text(complaint).alias("text")))
+    per_endpoint = endpoint_days(log, rules, F.collect_list(problem).alias("problems"))
     status = market_days(per_endpoint, endpoints, F.flatten(F.collect_list("problems")).alias("problems"))
     return status.withColumn("problems", F.when(F.size("problems") > 0, F.sort_array("problems")["text"]))
 
@@ -138,12 +152,12 @@ def days_to_check(
     )
 
 
-def unhealthy_days(days: DataFrame, status: DataFrame, expected: int = EXPECTED_LOADS) -> DataFrame:
+def unhealthy_days(days: DataFrame, status: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """An alert for each of the days that falls short. ``issues`` is empty if requests are merely missing."""
     return (
         days.join(status, MARKET_DAY, "left")
         .fillna(0, list(HEALTH_COUNTS))
-        .where(~is_healthy(expected))
+        .where(~rules.is_healthy())
         .select(
             "market",
             F.col("request_date").alias("alert_date"),

@@ -15,6 +15,8 @@ from wattledger.operators.frames import union_all
 from wattledger.sources.tables import BATCHES, TableReader
 
 DAY = ["market", "delivery_date"]
+# The key of a table in which a market's delivery day is replaced as a whole.
+DAY_KEY = ("delivery_date", "market")
 
 
 def placed(batches: DataFrame) -> DataFrame:

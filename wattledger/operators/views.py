@@ -11,7 +11,7 @@ from wattledger.feeds import CAPACITY, FLOW, INDEX, PRICE, STANDARD_FEEDS, VOLUM
 from wattledger.functions.clock import HOME_ZONE, Day, day_or_today, parse_day, window_label
 from wattledger.functions.json_values import DECIMAL
 from wattledger.operators.frames import union_all
-from wattledger.operators.latest import DAY, served_batches
+from wattledger.operators.latest import DAY, DAY_KEY, served_batches
 from wattledger.operators.pruning import BatchSelection, matching_rows, select_batches
 from wattledger.sources.tables import BATCHES, Table, TableReader
 
@@ -48,10 +48,14 @@ class Measure:
 
 @dataclass(frozen=True)
 class Layout:
-    """Which areas get columns, the home area and its neighbour first, and whose clock labels the periods."""
+    """Which areas get columns, the home area and its neighbour first, and whose clock labels the periods.
+
+    The last capacity load of a day is served whichever area it reports, unless ``capacity_area`` names one.
+    """
 
     areas: tuple[str, ...] = ("UK", "NO2")
     zone: str = HOME_ZONE
+    capacity_area: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.areas) < 2 or len(set(map(_prefix, self.areas))) < len(self.areas):
@@ -84,7 +88,7 @@ class Layout:
         combined = view == COMBINED_VIEW
         feeds = STANDARD_FEEDS if combined else [_feed_of(view)]
         measures = {item.name: DECIMAL for feed in feeds for item in self.measures(feed, combined)}
-        return Table(view, KEY_COLUMNS | measures, key=tuple(DAY))
+        return Table(view, KEY_COLUMNS | measures, key=DAY_KEY)
 
 
 def _feed_of(view: str) -> Feed:
@@ -176,7 +180,10 @@ class LatestViews:
     def _winners(self) -> DataFrame:
         if self._only:
             return self._only.batches
-        return served_batches(self._tables.read(BATCHES)).select("batch_id", "feed", *DAY, "flow_area")
+        headers = self._tables.read(BATCHES)
+        if (area := self._layout.capacity_area) is not None:
+            headers = headers.where((F.col("feed") != CAPACITY.name) | (F.col("delivery_area") == area))
+        return served_batches(headers).select("batch_id", "feed", *DAY, "flow_area")
 
     def _stored_rows(self, feed: Feed) -> DataFrame:
         rows = self._tables.read(feed.period_table)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import time
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,16 +100,22 @@ def fetch_responses(
     waves of about ``wave_size`` requests, oldest first, so a crash loses one wave's answers at most.
     """
     requests = unfetched_requests(warehouse)
-    count, lowest, highest = requests.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
-    if not count:
-        return 0
-    ids_per_wave = (highest - lowest) // math.ceil(count / wave_size) + 1
-    for start in range(lowest, highest + 1, ids_per_wave):
-        wave = requests.where(F.col("request_id").between(start, min(start + ids_per_wave - 1, highest)))
+    count = requests.count()
+    for wave in _waves(requests, math.ceil(count / wave_size)):
         _land(warehouse, call_all(wave, transport, max_in_flight))
     return count
 
 
+def _waves(requests: DataFrame, count: int) -> list[DataFrame]:
+    """All requests, cut at quantiles of their ids into about ``count`` parts."""
+    if count <= 1:
+        return [requests] * count
+    shares = [number / count for number in range(1, count)]
+    cuts = sorted(set(requests.agg(F.percentile_approx("request_id", shares)).first()[0]))
+    is_past = [F.lit(True), *(F.col("request_id") > cut for cut in cuts), F.lit(False)]
+    return [requests.where(start & ~end) for start, end in pairwise(is_past)]
+
+
 def _land(warehouse: Warehouse, calls: DataFrame) -> None:
     scratch = scratch_folder(warehouse.spark, "fetch")
     calls.write.mode("append").parquet(scratch.path)

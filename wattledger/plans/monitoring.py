@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import Day, day_or_today, parse_day
 from wattledger.operators import health, messages
 from wattledger.operators.frames import highest_id
-from wattledger.operators.health import EXPECTED_LOADS
+from wattledger.operators.health import DEFAULT_RULES, Rules
 from wattledger.operators.ordered import with_serial
 from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, KEY_COLUMNS, LatestViews, Layout
 from wattledger.plans.processing import process_responses
@@ -29,13 +29,13 @@ def report_table(layout: Layout = DEFAULT_LAYOUT) -> Table:
 
 
 def check_health(
-    warehouse: Warehouse, first_day: Day | None = None, last_day: Day | None = None, expected: int = EXPECTED_LOADS
+    warehouse: Warehouse, first_day: Day | None = None, last_day: Day | None = None, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Store an alert for each market and day with fewer good loads than expected.
 
     A checked day that has become healthy loses its alerts.
     """
-    _RunDays.of(warehouse, first_day, last_day).store_alerts(expected)
+    _RunDays.of(warehouse, first_day, last_day, rules).store_alerts()
 
 
 def write_outbox(warehouse: Warehouse, first_day: Day | None = None, last_day: Day | None = None) -> None:
@@ -51,7 +51,7 @@ def publish_report(
 
 
 def run_daily_cycle(
-    warehouse: Warehouse, run_day: Day | None = None, expected: int = EXPECTED_LOADS, layout: Layout = DEFAULT_LAYOUT
+    warehouse: Warehouse, run_day: Day | None = None, rules: Rules = DEFAULT_RULES, layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Process the waiting responses, check the run day's health, then publish or raise an alert per market.
 
@@ -60,9 +60,9 @@ def run_daily_cycle(
     """
     day = day_or_today(run_day)
     process_responses(warehouse)
-    run = _RunDays.of(warehouse, day, day)
+    run = _RunDays.of(warehouse, day, day, rules)
     run = replace(run, status=materialize(run.status))
-    run.store_alerts(expected)
+    run.store_alerts()
     run.store_report(layout)
     run.store_messages()
 
@@ -90,18 +90,21 @@ class _RunDays:
     warehouse: Warehouse
     first: date | None
     last: date | None
+    rules: Rules
     status: DataFrame
 
     @classmethod
-    def of(cls, warehouse: Warehouse, first_day: Day | None, last_day: Day | None) -> "_RunDays":
+    def of(
+        cls, warehouse: Warehouse, first_day: Day | None, last_day: Day | None, rules: Rules = DEFAULT_RULES
+    ) -> "_RunDays":
         first, last = (None if day is None else parse_day(day) for day in (first_day, last_day))
         log = health.requests_between(warehouse.read(REQUEST_LOG), first, last)
-        return cls(warehouse, first, last, health.daily_status(log, warehouse.read(ENDPOINTS)))
+        return cls(warehouse, first, last, rules, health.daily_status(log, warehouse.read(ENDPOINTS), rules))
 
-    def store_alerts(self, expected: int) -> None:
+    def store_alerts(self) -> None:
         read = self.warehouse.read
         days = materialize(health.days_to_check(read(REQUEST_LOG), read(ENDPOINTS), self.first, self.last))
-        alerts = health.unhealthy_days(days, self.status, expected).withColumn("created_at", F.current_timestamp())
+        alerts = health.unhealthy_days(days, self.status, self.rules).withColumn("created_at", F.current_timestamp())
         first_id = highest_id(read(ALERTS).select("alert_id")) + 1
         numbered = with_serial(alerts, "alert_id", order=["alert_date", "market"], first=first_id)
         self.warehouse.replace(ALERTS, numbered, vacate=days.withColumnRenamed("request_date", "alert_date"))

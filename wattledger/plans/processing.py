@@ -65,8 +65,6 @@ def process_responses(
     """
     finish_interrupted_runs(warehouse)
     requests = work_queue.unprocessed(warehouse.read(REQUEST_LOG), _endpoints(warehouse, feeds, skip_other_parsers))
-    if responses is None:
-        responses = warehouse.read(RESPONSES)
     return _run(warehouse, requests, responses, feeds, statuses, lineage)
 
 
@@ -76,12 +74,16 @@ def replay_failures(
     *,
     skip_other_parsers: bool = False,
     statuses: StatusRange = ONLY_OK,
+    responses: DataFrame | None = None,
 ) -> LoadSummary:
-    """Judge failed requests again from the responses still held, as after a fix to a feed's declaration."""
+    """Judge failed requests again from the responses still held, as after a fix to a feed's declaration.
+
+    The options are those of :func:`process_responses`. A replayed request loses its old note and lineage.
+    """
     finish_interrupted_runs(warehouse)
     wiped = REQUEST_LOG.conform(warehouse.read(REQUEST_LOG).drop("note", *LINEAGE_COLUMNS))
     requests = work_queue.failed(wiped, _endpoints(warehouse, feeds, skip_other_parsers))
-    return _run(warehouse, requests, warehouse.read(RESPONSES), feeds, statuses, lineage=True)
+    return _run(warehouse, requests, responses, feeds, statuses, lineage=True)
 
 
 def finish_interrupted_runs(warehouse: Warehouse) -> None:
@@ -112,11 +114,13 @@ def _unfinished(staging: Folder) -> list[str]:
 def _run(
     warehouse: Warehouse,
     requests: DataFrame,
-    responses: DataFrame,
+    responses: DataFrame | None,
     feeds: Sequence[Feed],
     statuses: StatusRange,
     lineage: bool,
 ) -> LoadSummary:
+    if responses is None:
+        responses = warehouse.read(RESPONSES)
     requests = requests.select("request_id", "parser_fn", F.struct(*REQUEST_LOG.columns).alias("logged"))
     waiting = work_queue.answered(requests, responses, statuses)
     ids = union_all([waiting.select("request_id"), _used_batch_ids(warehouse, feeds)])

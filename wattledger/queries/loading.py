@@ -120,7 +120,7 @@ def core_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process all waiting responses, and list the batches appended to the history with what each holds."""
     warehouse = workspace(spark, data_dir, *QUEUE_TABLES, *CORE_TABLES)
     is_new = F.col("batch_id") > processing.process_responses(warehouse).batch_floor
-    headers = warehouse.read(BATCHES).where(is_new).withColumn("raw_bytes", F.octet_length("raw"))
+    headers = warehouse.read(BATCHES).where(is_new).withColumn("raw_bytes", F.octet_length("raw").cast("bigint"))
     appended = headers.join(batch_contents(warehouse).where(is_new), ["feed", "batch_id"], "left")
     return appended.select("request_id", "batch_id", "feed", *DAY, "raw_bytes", "stored_rows").fillna(0)
 

@@ -29,10 +29,10 @@ def daily_cycle(spark: SparkSession, data_dir: str, run_day: Day | None = "2025-
     return monitoring.run_daily_cycle(workspace(spark, data_dir, *QUEUE_TABLES, *CORE_TABLES), run_day)
 
 
-def daily_alerts(spark: SparkSession, data_dir: str, expected: int = health.EXPECTED_LOADS) -> DataFrame:
+def daily_alerts(spark: SparkSession, data_dir: str, rules: health.Rules = health.DEFAULT_RULES) -> DataFrame:
     """Check the whole log, and return the alerts stored for markets and days with too few good loads."""
     warehouse = workspace(spark, data_dir, REQUEST_LOG, ENDPOINTS)
-    monitoring.check_health(warehouse, expected=expected)
+    monitoring.check_health(warehouse, rules=rules)
     return warehouse.read(ALERTS).drop("created_at")
 
 

@@ -1,4 +1,9 @@
 -- Each response once; body is null unless the content is one JSON value without repeated keys.
-lenient AS (SELECT *, TRY_CAST(nullif(content, '') AS JSON) AS body FROM (SELECT DISTINCT * FROM http_response)),
-repeating AS (SELECT r.id FROM lenient r, json_tree(r.body) t GROUP BY r.id, t.parent, t.key HAVING count(*) > 1),
-json_bodies AS (SELECT * REPLACE (CASE WHEN id NOT IN (FROM repeating) THEN body END AS body) FROM lenient)
+-- A variant keeps one value per key, so a body that repeats a key comes back from it with fewer keys.
+json_bodies AS (
+    SELECT * REPLACE (
+        CASE WHEN len(split(json(body), '":')) = len(split(ifnull(body::VARIANT::JSON, 'null'), '":')) THEN body END
+            AS body
+    )
+    FROM (SELECT DISTINCT *, TRY_CAST(nullif(content, '') AS JSON) AS body FROM http_response)
+)

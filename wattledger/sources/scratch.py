@@ -12,26 +12,27 @@ from wattledger.sources.files import Folder, OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="wattledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return Folder(spark, root)
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
+    return Folder(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that setting unset."""
-    return OwnFolder(Folder(spark, _shared_root(spark)), purpose)
+    return OwnFolder(_shared_root(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint folder and cut their lineage."""
-    _shared_root(rows.sparkSession)
+    context, root = rows.sparkSession.sparkContext, _shared_root(rows.sparkSession)
+    # Spark itself reads the setting only when it starts.
+    if not f"{context.getCheckpointDir()}/".startswith(f"{root.uri}/"):
+        context.setCheckpointDir(root.path)
     return rows.checkpoint()
 
 

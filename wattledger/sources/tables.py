@@ -15,7 +15,10 @@ from wattledger.functions.json_values import DECIMAL
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their Spark types, and the key by which its rows are replaced."""
+    """A table's name, its columns with their Spark types, and the key by which its rows are replaced.
+
+    Compaction sorts by the key, so the column that readers filter on comes first in it.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -187,7 +190,7 @@ ALERTS = Table(
         "issues": "array<string>",
         "created_at": "timestamp",
     },
-    key=("market", "alert_date"),
+    key=("alert_date", "market"),
 )
 
 OUTBOX = Table(
@@ -200,5 +203,5 @@ OUTBOX = Table(
         "subject": "string",
         "body": "string",
     },
-    key=("market", "run_date"),
+    key=("run_date", "market"),
 )

@@ -5,7 +5,8 @@ counts once Spark has marked that folder successful. Files are never changed or
 the table it writes, a failed write leaves the table as it was, and a DataFrame keeps showing the state in
 which it was read. Replacing a few days or log rows costs as much as those rows, not as much as the table.
 
-There must be one writer at a time.
+There are no locks. An append may run beside a replace, but a table takes no two writes of one kind at once, and
+no other write during a rewrite.
 """
 
 import json
@@ -42,7 +43,8 @@ class _Write(NamedTuple):
 
 
 def _writes(folder: Folder, finished: bool = True) -> list[_Write]:
-    return sorted(map(_Write.parse, folder.subfolders(holding=SUCCESS_FILE if finished else None)))
+    names = folder.subfolders(holding=SUCCESS_FILE if finished else None)
+    return sorted(_Write.parse(name) for name in names if name[0].isdecimal())
 
 
 def _live_writes(folder: Folder) -> list[_Write]:
@@ -84,15 +86,15 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table's rows as they stand now."""
         writes = _live_writes(self.root / table.name)
-        rewritten = any(write.mode == _REWRITE for write in writes)
-        inherited = self._history.read(table) if table.name in self._inherited and not rewritten else None
+        inherits = table.name in self._inherited and all(write.mode != _REWRITE for write in writes)
         if not writes:
-            return inherited or table.empty(self.spark)
+            return self._history.read(table) if inherits else table.empty(self.spark)
 
         rows = self._scan(table, writes).where(F.col(_VACATED).isNull())
-        if inherited:
-            rows = rows.unionByName(inherited.withColumn(_NUMBER, F.lit(0)), allowMissingColumns=True)
-        replacements = [write for write in (writes if inherited else writes[1:]) if write.mode == _REPLACE]
+        if inherits:
+            rows = rows.unionByName(self._history.read(table).withColumn(_NUMBER, F.lit(0)), allowMissingColumns=True)
+        # A table's very first write has nothing to replace.
+        replacements = [write for write in (writes if inherits else writes[1:]) if write.mode == _REPLACE]
         if replacements:
             newest = self._scan(table, replacements).groupBy(*table.key).agg(F.max(_NUMBER).alias(_NUMBER))
             same_key = [rows[name].eqNullSafe(newest[name]) for name in table.key]

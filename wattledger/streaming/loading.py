@@ -10,7 +10,7 @@ from wattledger.feeds import PRICE, STANDARD_FEEDS, Feed
 from wattledger.functions.aggregates import exact_mean
 from wattledger.functions.json_values import DECIMAL
 from wattledger.operators import work_queue
-from wattledger.operators.latest import DAY, placed
+from wattledger.operators.latest import DAY, DAY_KEY, placed
 from wattledger.operators.payloads import parse_bodies
 from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, LatestViews, Layout
 from wattledger.plans.processing import process_responses
@@ -29,7 +29,7 @@ _AREA_FIGURES = {
     "max_price": DECIMAL,
 }
 # A winning body without prices is remembered as one row with a null area, so that it keeps older bodies out.
-DAILY_PRICES = Table("daily_prices", {**_AREA_FIGURES, "created": "timestamp"}, key=tuple(DAY))
+DAILY_PRICES = Table("daily_prices", {**_AREA_FIGURES, "created": "timestamp"}, key=DAY_KEY)
 
 
 def start_ingest(

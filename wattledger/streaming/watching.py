@@ -29,7 +29,7 @@ ENDPOINT_STATUS = Table(
 LIVE_STATUS = Table(
     "live_status",
     {"market": "string", "request_date": "date", **HEALTH_COUNTS, "healthy": "boolean"},
-    key=("market", "request_date"),
+    key=("request_date", "market"),
 )
 
 RESPONSE_MATCHES = Table(
@@ -62,7 +62,7 @@ RESPONSE_RATES = Table(
 
 
 def start_daily_status(
-    warehouse: Warehouse, log: DataFrame, every: str | None = None, expected: int = health.EXPECTED_LOADS
+    warehouse: Warehouse, log: DataFrame, every: str | None = None, rules: health.Rules = health.DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep each market's daily health counts current from a stream that carries each log row once.
 
@@ -76,9 +76,9 @@ def start_daily_status(
             days = changed.select("request_date").distinct()
             per_endpoint = matching_rows(warehouse.read(ENDPOINT_STATUS), days, "request_date")
             counts = health.market_days(per_endpoint, warehouse.read(ENDPOINTS))
-            warehouse.replace(LIVE_STATUS, counts.withColumn("healthy", health.is_healthy(expected)))
+            warehouse.replace(LIVE_STATUS, counts.withColumn("healthy", rules.is_healthy()))
 
-    return start_stream(health.endpoint_days(log), warehouse, LIVE_STATUS.name, store, every)
+    return start_stream(health.endpoint_days(log, rules), warehouse, LIVE_STATUS.name, store, every)
 
 
 def start_response_match(
