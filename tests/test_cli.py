@@ -20,7 +20,7 @@ def run(spark, tmp_path, capsys):
 
     def call(name: str, *arguments, exit_code: int = 0) -> str:
         assert main([name, str(tmp_path / "warehouse"), *map(str, arguments)], spark) == exit_code
-        return capsys.readouterr().out.strip()
+        return "".join(capsys.readouterr()).strip()
 
     return call
 
@@ -49,6 +49,8 @@ def test_a_day_from_scratch(spark, tmp_path, run):
     assert run("fetch", "--replay", json_lines(tmp_path / "recorded.json", answers(1, 41.5))) == "made 6 calls"
     assert "success" in run("cycle", "--run-day", "2025-06-01")
     assert "41.500000" in run("day", "--date", "2025-06-02")
+    assert "[SUCCESS]" in run("sql", "SELECT subject FROM outbox")
+    assert run("query", "price_spikes", "--set", "top=3").count("41.500000") == 3
 
     backfill = ("--parser", *(feed.parser for feed in FEEDS), "--first-day", "2025-06-02", "--last-day", "2025-06-02")
     assert run("queue-backfill", *backfill) == "queued 6 requests"
@@ -78,6 +80,19 @@ def test_starting_from_history(run, awkward_dir):
     assert "parse_intraday" not in run("query", "pending_requests", "--show", 1000)
 
 
+def test_mistakes_are_explained_in_one_line(run):
+    assert "not a warehouse" in run("process", exit_code=2)
+    run("init")
+    for explanation, *arguments in [
+        ("already in use", "init"),
+        ("--code or --parser", "queue-backfill", "--first-day", "2025-06-01", "--last-day", "2025-06-02"),
+        ("takes top", "query", "price_spikes", "--set", "limit=3"),
+        ("`nope`", "sql", "SELECT nope FROM latest_da_prices"),
+    ]:
+        last_line = run(*arguments, exit_code=2).splitlines()[-1]
+        assert last_line.startswith("wattledger: ") and explanation in last_line
+
+
 @pytest.mark.parametrize("arguments", ["day x --date 2025-13-01", "queue-daily x --run-date today"])
 def test_malformed_dates_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):

@@ -1,6 +1,6 @@
 """The areas as a graph, with interconnectors as its edges."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.json_values import DECIMAL
@@ -85,25 +85,26 @@ def widest_paths(edges: DataFrame, source: str) -> DataFrame:
         F.lit(1).alias("hops"),
         F.lit(True).alias("improved"),
     )
-    while True:
-        frontier = reached.where("improved").withColumnRenamed("area_code", "origin")
-        offers = edges.join(frontier, "origin").select(
-            F.col("target").alias("area_code"),
-            F.least("path_capacity", "capacity").alias("path_capacity"),
-            (F.col("hops") + 1).alias("hops"),
-        )
-        held = reached.withColumns({"held_capacity": F.col("path_capacity"), "held_hops": F.col("hops")})
-        unchanged = (F.max("path_capacity") == F.max("held_capacity")) & (F.min("hops") == F.min("held_hops"))
-        progress = Observation()
-        reached = materialize(
-            union_all([held, offers])
-            .groupBy("area_code")
-            .agg(
-                F.max("path_capacity").alias("path_capacity"),
-                F.min("hops").alias("hops"),
-                (~unchanged.eqNullSafe(True)).alias("improved"),
-            )
-            .observe(progress, F.count_if("improved").alias("improved"))
+    while not reached.where("improved").isEmpty():
+        reached = materialize(_spread(reached, edges))
+    return reached.drop("improved")
+
+
+def _spread(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    frontier = reached.where("improved").withColumnRenamed("area_code", "origin")
+    offers = edges.join(frontier, "origin").select(
+        F.col("target").alias("area_code"),
+        F.least("path_capacity", "capacity").alias("path_capacity"),
+        (F.col("hops") + 1).alias("hops"),
+    )
+    held = reached.withColumns({"held_capacity": F.col("path_capacity"), "held_hops": F.col("hops")})
+    unchanged = (F.max("path_capacity") == F.max("held_capacity")) & (F.min("hops") == F.min("held_hops"))
+    return (
+        union_all([held, offers])
+        .groupBy("area_code")
+        .agg(
+            F.max("path_capacity").alias("path_capacity"),
+            F.min("hops").alias("hops"),
+            (~unchanged.eqNullSafe(True)).alias("improved"),
         )
-        if not progress.get["improved"]:
-            return reached.drop("improved")
+    )

@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from wattledger.operators.health import DEFAULT_RULES, Rules
 from wattledger.operators.views import FEED_VIEWS, LatestViews
 from wattledger.operators.work_queue import ONLY_OK
 from wattledger.plans import exporting, fetching, maintenance, monitoring, processing, registering
-from wattledger.queries.catalog import all_queries
+from wattledger.queries.catalog import all_queries, read_arguments
 from wattledger.session import build_session
 from wattledger.sources import tables
 from wattledger.sources.files import Folder
@@ -179,6 +180,8 @@ def queue_daily(call: Call) -> None:
 )
 def queue_backfill(call: Call) -> None:
     """Queue a request for every chosen endpoint and every day of a range."""
+    if not call.code and not call.parser:
+        raise ValueError("choose the endpoints with --code or --parser")
     chosen = F.col("code").isin(call.code) | F.col("parser_fn").isin(call.parser)
     queued = fetching.queue_backfill(call.warehouse, chosen, call.first_day, call.last_day)
     print(f"queued {queued.count()} requests")
@@ -258,14 +261,23 @@ def day(call: Call) -> None:
 
 @command(option("text"), *RESULT)
 def sql(call: Call) -> None:
-    """Answer SQL over the six latest views."""
+    """Answer SQL over the six latest views and the stored tables, such as outbox or api_request_log."""
+    stored = open_tables(call.spark, call.root)
+    for table in STORED_TABLES:
+        if table.name in call.text.lower():
+            stored.read(table).createOrReplaceTempView(table.name)
     call.emit(call.views.sql(call.text))
 
 
-@command(option("name", choices=all_queries(), metavar="name", help="%(choices)s"), *RESULT)
+@command(
+    option("name", choices=all_queries(), metavar="name", help="%(choices)s"),
+    option("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="override one of its defaults"),
+    *RESULT,
+)
 def query(call: Call) -> None:
     """Run a ready-made query. It changes nothing in the warehouse."""
-    call.emit(all_queries()[call.name](call.spark, call.root))
+    chosen = all_queries()[call.name]
+    call.emit(chosen(call.spark, call.root, **read_arguments(chosen, call.set)))
 
 
 @command(option("folder"), option("--view", nargs="+", default=list(FEED_VIEWS)))
@@ -336,4 +348,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit code. Arguments are checked before a session is started."""
     call = build_parser().parse_args(arguments, Call())
     call.spark = spark or build_session(call.master)
-    return call.run(call) or 0
+    try:
+        return call.run(call) or 0
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as mistake:
+        # Spark appends the whole plan to its message, after a semicolon.
+        print(f"wattledger: {mistake}".partition(";\n")[0], file=sys.stderr)
+        return 2

@@ -202,3 +202,10 @@ FEEDS_BY_NAME = {feed.name: feed for feed in (*STANDARD_FEEDS, INTRADAY)}
 
 # The stored loads of the standard feeds.
 CORE_TABLES = (BATCHES, *(feed.period_table for feed in STANDARD_FEEDS))
+
+
+def feed_named(name: str) -> Feed:
+    """One of the feeds declared here."""
+    if name not in FEEDS_BY_NAME:
+        raise ValueError(f"unknown feed {name!r}; choose among {', '.join(FEEDS_BY_NAME)}")
+    return FEEDS_BY_NAME[name]

@@ -22,16 +22,26 @@ _SPELLINGS = {
 }
 
 
-def strict_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value without repeated keys into a variant; otherwise null.
+def parse_sealed(text: Column) -> Column:
+    """Parse text that is exactly one JSON value without repeated keys, for :func:`unseal`; otherwise null.
 
     The text is parsed as the first element of an array whose second element is the text's own hash. Anything
     after the value either breaks that array or displaces the hash.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    # Filtering an array of one looks at the parsed value and returns it without parsing twice.
+    return F.get(F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal), 0)
+
+
+def unseal(sealed: Column, data_type: str) -> Column:
+    """The value that :func:`parse_sealed` read; null where it, or a part of it, does not fit the type."""
+    return F.try_variant_get(sealed, "$[0]", data_type)
+
+
+def strict_json(text: Column, data_type: str = "variant") -> Column:
+    """Both steps in one, for text that is read as a single type."""
+    return unseal(parse_sealed(text), data_type)
 
 
 def json_kind(value: Column) -> Column:

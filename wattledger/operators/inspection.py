@@ -43,7 +43,7 @@ def describe_bodies(responses: DataFrame) -> DataFrame:
 
 def key_inventory(bodies: DataFrame) -> DataFrame:
     """Per parser, top-level key and kind of value: in how many well-formed objects it came, and when."""
-    members = strict_json(F.col("content")).try_cast("map<string, variant>")
+    members = strict_json(F.col("content"), "map<string, variant>")
     # Every object also yields one entry without a key, so that a single pass counts the bodies too.
     whole_body = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))
     counts = (

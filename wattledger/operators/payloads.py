@@ -7,12 +7,13 @@ leaves the JVM, and a body is accepted or rejected before any of its rows exist.
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wattledger.feeds import STANDARD_FEEDS, AreaMap, Feed, Field
-from wattledger.functions.json_values import DECIMAL, json_number, read_as, strict_json
+from wattledger.functions.json_values import DECIMAL, json_number, parse_sealed, read_as, unseal
 from wattledger.functions.logic import all_of, any_of
 
 # Error codes, in the order in which they are tried.
@@ -35,7 +36,7 @@ def parse_bodies(bodies: DataFrame, feeds: Sequence[Feed] = STANDARD_FEEDS) -> D
     and for each feed a column named like its period table with the periods for :func:`period_rows`. Whatever
     is readable in a rejected body is there too.
     """
-    steps, result = _parsing_steps(tuple(feeds))
+    steps, result = _parsing_steps(tuple(feeds), bodies.sparkSession.sparkContext)
     judged = bodies
     for step in steps:
         judged = judged.withColumns(step)
@@ -55,10 +56,11 @@ def period_rows(parsed: DataFrame, periods: str, keep: Iterable[str]) -> DataFra
 
 
 @lru_cache(maxsize=16)
-def _parsing_steps(feeds: tuple[Feed, ...]) -> tuple[list[dict[str, Column]], Column]:
-    """Projections that build on each other, and the final struct. Cached: a stream needs them per trigger.
+def _parsing_steps(feeds: tuple[Feed, ...], _context: SparkContext) -> tuple[list[dict[str, Column]], Column]:
+    """Projections that build on each other, and the final struct.
 
-    They are separate so that each expensive value is computed once, however often the next step uses it.
+    They are separate so that each expensive value is computed once, however often the next step uses it. Building
+    them takes a second and a stream needs them at every trigger, so they are kept for as long as the context.
     """
     documents = {feed: F.col(f"_{feed.name}") for feed in feeds}
     error = F.when(~F.col("parser_fn").isin([feed.parser for feed in feeds]), UNKNOWN_PARSER)
@@ -66,7 +68,7 @@ def _parsing_steps(feeds: tuple[Feed, ...]) -> tuple[list[dict[str, Column]], Co
     for feed, document in documents.items():
         error = error.when(F.col("parser_fn") == feed.parser, _fault(feed, document))
     steps = [
-        {"_body": strict_json(F.col("content"))},
+        {"_body": parse_sealed(F.col("content"))},
         {f"_{feed.name}": _as_sent(feed, F.col("_body")) for feed in feeds},
         {f"_{feed.name}": _read_body(feed, sent) for feed, sent in documents.items()},
         {"_error": error},
@@ -93,7 +95,7 @@ def _layout(text_keys: Iterable[str], container_keys: Iterable[str] = ()) -> str
 def _as_sent(feed: Feed, body: Column) -> Column:
     """The feed's keys of a body; null for other feeds' bodies and for anything but an object."""
     layout = _layout((item.key for item in feed.header), [feed.period_list])
-    return F.when(F.col("parser_fn") == feed.parser, body.try_cast(layout))
+    return F.when(F.col("parser_fn") == feed.parser, unseal(body, layout))
 
 
 def _read_fields(fields: Iterable[Field], sent: Column) -> list[Column]:

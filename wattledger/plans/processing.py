@@ -8,7 +8,7 @@ and a run that stopped halfway is completed from its staging folder by the next
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -136,16 +136,14 @@ def _run(
         requests = requests.withColumn("batch_id", F.col("request_id") - lowest + (batch_floor + 1))
     else:
         requests = with_serial(waiting, "batch_id", order=["request_id"], first=batch_floor + 1)
-    tally = Observation()
-    parsed = parse_bodies(work_queue.with_response(requests, responses, statuses), feeds).observe(
-        tally, F.count("row_count").alias("accepted"), F.count("error").alias("rejected")
-    )
+    parsed = parse_bodies(work_queue.with_response(requests, responses, statuses), feeds)
 
     stage = OwnFolder(warehouse.root / _STAGING, "load")
     _staged_rows(parsed, feeds, lineage).write.options(**MARK_SUCCESS).mode("append").parquet(stage.path)
     _publish(warehouse, stage)
     stage.remove()
-    return LoadSummary(**tally.get, batch_floor=batch_floor)
+    run = warehouse.read(LOAD_RUNS).where(F.col("run_name") == stage.name).first()
+    return LoadSummary(run.accepted, run.rejected, batch_floor)
 
 
 def _used_batch_ids(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:

@@ -1,12 +1,17 @@
 """Finding the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import time
 
 from pyspark.sql import DataFrame
 
+from wattledger.feeds import Feed, feed_named
 from wattledger.queries import audits, bodies, loading, market, monitoring, requesting, serving, streams
 
+# How text is read for a parameter, by the type of its default.
+_READERS = {str: str, int: int, float: float, time: time.fromisoformat, Feed: feed_named}
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules."""
@@ -16,3 +21,15 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def read_arguments(query: Callable[..., DataFrame], assignments: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments for a query, from texts of the form ``parameter=value``."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    readers = {name: _READERS[type(default)] for name, default in defaults.items() if type(default) in _READERS}
+    arguments = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in readers:
+            raise ValueError(f"cannot set {name!r}; {query.__name__} takes {', '.join(readers) or 'nothing'}")
+        arguments[name] = readers[name](text)
+    return arguments
