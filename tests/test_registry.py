@@ -3,7 +3,13 @@
 import pytest
 
 from tests.support.results import assert_same, records, rows, run_sql
-from wattledger.plans.registering import insert_missing_endpoints, register_url_builders, upsert_endpoints
+from wattledger.plans.fetching import queue_daily_requests
+from wattledger.plans.registering import (
+    insert_missing_endpoints,
+    register_market,
+    register_url_builders,
+    upsert_endpoints,
+)
 from wattledger.queries.requesting import endpoint_insert_missing, endpoint_upsert
 from wattledger.sources.tables import ENDPOINT_CHANGES, ENDPOINTS, URL_BUILDERS
 
@@ -48,3 +54,18 @@ def test_a_builder_has_exactly_one_pattern(spark, warehouse_of):
         with pytest.raises(ValueError):
             register_url_builders(warehouse, spark.createDataFrame(faulty, URL_BUILDERS.ddl))
     assert rows(warehouse.read(URL_BUILDERS)) == [("a", "new"), ("b", "kept")]
+
+
+def test_a_registered_market_asks_for_tomorrow_six_times(warehouse_of):
+    warehouse = warehouse_of()
+    for _ in range(2):
+        register_market(warehouse, "GB", "https://feeds.example/")
+    queued = rows(queue_daily_requests(warehouse, "2025-06-01"), "request_id", "url")
+    assert [url.removeprefix("https://feeds.example/") for _, url in queued] == [
+        "DayAheadPrices?date=2025-06-02&market=GB&currency=GBP&deliveryArea=NO2,UK",
+        "DayAheadPriceIndices?date=2025-06-02&market=GB&indexNames=NO2,UK&currency=GBP&resolutionInMinutes=60",
+        "DayAheadVolumes/multiple?date=2025-06-02&market=GB&deliveryAreas=NO2,UK",
+        "DayAheadCapacities?date=2025-06-02&market=GB&deliveryArea=NO2",
+        "DayAheadFlow?date=2025-06-02&market=GB&deliveryArea=NO2",
+        "DayAheadFlow?date=2025-06-02&market=GB&deliveryArea=UK",
+    ]

@@ -11,11 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.measures import MILLION, millionths
 from wattledger.sources.shipping import ship_with_tasks
 
-# Prices travel as whole millionths, so that equal prices stay equal.
-_UNITS_PER_PRICE = 1_000_000
-
 _PAIR = ["market", "area_a", "area_b"]
 _MOMENTS = (
     "market string, area_a string, area_b string, periods bigint, equal_periods bigint, spread double, "
@@ -80,7 +78,7 @@ def area_correlation(prices: DataFrame, min_periods: int = 24) -> DataFrame:
             F.dayofmonth("delivery_date").alias("day_of_month"),
             F.unix_micros("delivery_start").alias("start"),
             "area_code",
-            (F.col("price") * _UNITS_PER_PRICE).cast("bigint").alias("units"),
+            millionths("price").alias("units"),
         )
         .groupBy("market", "month")
         .applyInArrow(_month_moments, _MOMENTS)
@@ -104,7 +102,7 @@ def area_correlation(prices: DataFrame, min_periods: int = 24) -> DataFrame:
         .agg(
             F.sum(periods).alias("periods"),
             F.sum("equal_periods").alias("equal_periods"),
-            (F.sum("spread") / F.sum(periods) / _UNITS_PER_PRICE).alias("mean_abs_spread"),
+            (F.sum("spread") / F.sum(periods) / MILLION).alias("mean_abs_spread"),
             F.when(moves("a") & moves("b"), correlation).alias("correlation"),
         )
         .where(periods >= min_periods)

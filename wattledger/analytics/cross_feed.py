@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import exact_mean, varies
 from wattledger.functions.clock import MICROS_PER_HOUR, instant_on, micros_between
-from wattledger.functions.json_values import DECIMAL
+from wattledger.functions.measures import DECIMAL
 from wattledger.operators.latest import DAY
 
 _CELL = [*DAY, "area_code", "delivery_start"]

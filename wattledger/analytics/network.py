@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.json_values import DECIMAL
+from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY
 from wattledger.sources.scratch import materialize

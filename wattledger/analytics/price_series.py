@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import exact_mean
 from wattledger.functions.clock import MARKET_ZONE, civil_date, civil_hour, epoch_hour, hour_start, instant_on
+from wattledger.functions.measures import MILLION, millionths
 
 SERIES = ["market", "area_code"]
 
@@ -24,8 +25,10 @@ def hourly_grid(prices: DataFrame, max_age_hours: int = 6, zone: str = MARKET_ZO
     """
     along = Window.partitionBy(*SERIES).orderBy("hour")
     day = civil_date(hour_start(F.col("hour")), zone)
+    # Most periods last an hour, so the means hardly shrink the data. One shuffle serves them and the window.
     priced = (
-        prices.groupBy(*SERIES, epoch_hour("delivery_start").alias("hour"))
+        prices.repartition(*SERIES)
+        .groupBy(*SERIES, epoch_hour("delivery_start").alias("hour"))
         .agg(exact_mean("price").alias("price"))
         .withColumns(
             {
@@ -102,16 +105,13 @@ def rolling_stats(prices: DataFrame, days: int = 7) -> DataFrame:
     return weekly.select(*SERIES, "delivery_date", "day_mean", "previous_mean", "week_periods", "week_mean", stddev)
 
 
-def _with_median(rows: DataFrame, name: str, value: str, group: list[str]) -> DataFrame:
-    """Add each group's exact median of a decimal column, as a decimal. Rows must carry ``group_size``."""
+def _with_twice_the_median(rows: DataFrame, name: str, value: str, group: list[str]) -> DataFrame:
+    """Add ``group_size`` and the sum of each group's middle two values, which unlike their mean is an integer."""
     ranked = Window.partitionBy(*group).orderBy(value)
     whole_group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_the_middle = F.abs(2 * F.col("rank") - F.col("group_size") - 1) <= 1
-    return (
-        rows.withColumn("rank", F.row_number().over(ranked))
-        .withColumn(name, F.avg(F.when(in_the_middle, F.col(value))).over(whole_group))
-        .drop("rank")
-    )
+    middle = F.when(F.abs(2 * F.col("rank") - F.col("group_size") - 1) <= 1, F.col(value))
+    places = {"rank": F.row_number().over(ranked), "group_size": F.count("*").over(whole_group)}
+    return rows.withColumns(places).withColumn(name, F.min(middle).over(whole_group) + F.max(middle).over(whole_group))
 
 
 def anomalies(prices: DataFrame, threshold: float = 3.5, min_prices: int = 14, zone: str = MARKET_ZONE) -> DataFrame:
@@ -121,17 +121,17 @@ def anomalies(prices: DataFrame, threshold: float = 3.5, min_prices: int = 14, z
     do not distort it. Hours with few prices or no spread are not judged.
     """
     group = [*SERIES, "hour"]
-    sized = (
-        prices.withColumn("hour", civil_hour("delivery_start", zone))
-        .withColumn("group_size", F.count("*").over(Window.partitionBy(*group)))
+    exact = prices.withColumns({"hour": civil_hour("delivery_start", zone), "units": millionths("price")})
+    offset_x2 = 2 * F.col("units") - F.col("median_x2")
+    centred = (
+        _with_twice_the_median(exact, "median_x2", "units", group)
         .where(F.col("group_size") >= min_prices)
+        .withColumn("distance_x2", F.abs(offset_x2))
     )
-    offset = F.col("price") - F.col("median")
-    centred = _with_median(sized, "median", "price", group).withColumn("distance", F.abs(offset))
-    score = F.try_divide(_NORMAL_QUARTILE * offset.cast("double"), F.col("spread").cast("double"))
+    score = _NORMAL_QUARTILE * F.try_divide(2 * offset_x2, F.col("spread_x4"))
     return (
-        _with_median(centred, "spread", "distance", group)
-        .withColumns({"median_price": F.col("median").cast("double"), "score": score})
+        _with_twice_the_median(centred, "spread_x4", "distance_x2", group)
+        .withColumns({"median_price": F.col("median_x2") / (2 * MILLION), "score": score})
         .where(F.abs("score") > threshold)
         .select("market", "delivery_date", "area_code", "delivery_start", "price", "median_price", "score")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import exact_mean, quantile_columns
 from wattledger.functions.clock import MARKET_ZONE, civil_hour
-from wattledger.functions.json_values import DECIMAL
+from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import join_null_safe
 from wattledger.operators.latest import DAY, placed
 

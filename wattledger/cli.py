@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.feeds import FEEDS_BY_NAME, STANDARD_FEEDS, Feed
 from wattledger.functions.clock import day_or_today, parse_day
 from wattledger.operators.health import DEFAULT_RULES, Rules
-from wattledger.operators.views import FEED_VIEWS, LatestViews
+from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, LatestViews
 from wattledger.operators.work_queue import ONLY_OK
 from wattledger.plans import exporting, fetching, maintenance, monitoring, processing, registering
 from wattledger.queries.catalog import all_queries, read_arguments
@@ -147,6 +147,16 @@ def init(call: Call) -> None:
     Warehouse.create(call.spark, call.root, call.history, inherited)
 
 
+@command(
+    option("market"),
+    option("--base-url", required=True, help="the source's address; it applies to all standard builders"),
+    option("--areas", nargs=2, default=DEFAULT_LAYOUT.areas, metavar=("HOME", "NEIGHBOUR")),
+)
+def add_market(call: Call) -> None:
+    """Register the six standard endpoints of a market."""
+    registering.register_market(call.warehouse, call.market, call.base_url, *call.areas)
+
+
 @command(option("path", help="records with builder_fn and url_pattern"), FORMAT)
 def add_builders(call: Call) -> None:
     """Register URL patterns."""

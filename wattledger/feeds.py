@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from wattledger.functions.json_values import DECIMAL
+from wattledger.functions.measures import DECIMAL
 from wattledger.sources.tables import BATCHES, Table
 
 

@@ -8,7 +8,7 @@ never fails a job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = "decimal(18,6)"
+from wattledger.functions.measures import DECIMAL
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
 

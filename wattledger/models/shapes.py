@@ -1,35 +1,42 @@
 """Grouping daily price curves into a few typical shapes."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.aggregates import varies
 from wattledger.functions.clock import MARKET_ZONE, civil_hour
+from wattledger.functions.measures import millionths
 from wattledger.operators.latest import DAY
 from wattledger.sources.scratch import materialize
 
 _AREA_DAY = [*DAY, "area_code"]
 
 
+def _total(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _length(vector: Column) -> Column:
+    return F.sqrt(_total(F.transform(vector, lambda value: value * value)))
+
+
 def daily_shapes(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """Each area's day as a ``shape``: its 24 hourly means, standardised. Flat and partial days have none."""
-    days = (
-        prices.groupBy(*_AREA_DAY, civil_hour("delivery_start", zone).alias("hour"))
-        .agg(F.avg("price").cast("double").alias("price"))
+    hourly_means = F.array(*(F.avg(F.when(F.col("hour") == hour, F.col("units"))) for hour in range(24)))
+    level, swing = _total(F.col("curve")) / 24, _length(F.col("centred")) / math.sqrt(24)
+    return (
+        prices.withColumns({"hour": civil_hour("delivery_start", zone), "units": millionths("price")})
         .groupBy(*_AREA_DAY)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("hour", "price")))["price"].alias("curve"),
-            F.avg("price").alias("level"),
-            F.stddev_pop("price").alias("swing"),
-            varies("price").alias("varies"),
-        )
-        .where(F.col("varies") & (F.size("curve") == 24))
+        .agg(F.array_compact(hourly_means).alias("curve"))
+        .where((F.size("curve") == 24) & (F.array_min("curve") < F.array_max("curve")))
+        .withColumn("centred", F.zip_with("curve", F.array_repeat(level, 24), lambda mean, by: mean - by))
+        .withColumn("shape", F.zip_with("centred", F.array_repeat(swing, 24), lambda offset, by: offset / by))
+        .select(*_AREA_DAY, "shape")
     )
-    shape = F.transform("curve", lambda price: (price - F.col("level")) / F.col("swing"))
-    return days.select(*_AREA_DAY, shape.alias("shape"))
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
@@ -43,6 +50,5 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 7) -> DataF
     # The fitted centres lag the final assignment by a step, so the means are taken again.
     means = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
     centres = F.map_from_arrays(F.lit(list(means)), F.array(*(F.lit(mean.tolist()) for mean in means.values())))
-    squares = F.zip_with("shape", centres[F.col("cluster_id")], lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = _length(F.zip_with("shape", centres[F.col("cluster_id")], lambda own, mean: own - mean))
     return assigned.select(*_AREA_DAY, "cluster_id", distance.alias("distance"))

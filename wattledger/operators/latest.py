@@ -81,15 +81,13 @@ def current_prices(tables: TableReader) -> DataFrame:
 
 def batch_contents(tables: TableReader, feeds: Iterable[Feed] = STANDARD_FEEDS) -> DataFrame:
     """Per feed and batch with period rows: ``stored_rows``, and the main measure's ``measure_sum``."""
-    measures = union_all(
-        tables.read(feed.period_table).select(
-            F.lit(feed.name).alias("feed"), "batch_id", F.col(feed.main_measure).alias("measure")
-        )
+    return union_all(
+        tables.read(feed.period_table)
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("stored_rows"), F.sum(feed.main_measure).alias("measure_sum"))
+        .withColumn("feed", F.lit(feed.name))
         for feed in feeds
     )
-    return measures.groupBy("feed", "batch_id").agg(
-        F.count("*").alias("stored_rows"), F.sum("measure").alias("measure_sum")
-    )
 
 
 def sized_batches(tables: TableReader, feeds: Iterable[Feed] = STANDARD_FEEDS) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wattledger.feeds import STANDARD_FEEDS, AreaMap, Feed, Field
-from wattledger.functions.json_values import DECIMAL, json_number, parse_sealed, read_as, unseal
+from wattledger.functions.json_values import json_number, parse_sealed, read_as, unseal
 from wattledger.functions.logic import all_of, any_of
+from wattledger.functions.measures import DECIMAL
 
 # Error codes, in the order in which they are tried.
 UNKNOWN_PARSER = "unknown_parser"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.feeds import CAPACITY, FLOW, INDEX, PRICE, STANDARD_FEEDS, VOLUME, Feed
 from wattledger.functions.clock import HOME_ZONE, Day, day_or_today, parse_day, window_label
-from wattledger.functions.json_values import DECIMAL
+from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY, DAY_KEY, served_batches
 from wattledger.operators.pruning import BatchSelection, matching_rows, select_batches

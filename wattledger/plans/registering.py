@@ -3,10 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.feeds import CAPACITY, FLOW, INDEX, PRICE, VOLUME
 from wattledger.operators import registry
-from wattledger.sources.tables import ENDPOINTS, URL_BUILDERS
+from wattledger.sources.tables import ENDPOINT_CHANGES, ENDPOINTS, URL_BUILDERS
 from wattledger.sources.warehouse import Warehouse
 
+# Each standard feed's URL builder, and the resource that it asks for below the source's base address.
+STANDARD_BUILDERS = {
+    PRICE: ("build_da_prices_url", "DayAheadPrices?date={date}&market={market}&currency=GBP&deliveryArea={areas}"),
+    INDEX: (
+        "build_da_idx_prices_url",
+        "DayAheadPriceIndices?date={date}&market={market}&indexNames={areas}&currency=GBP&resolutionInMinutes=60",
+    ),
+    VOLUME: ("build_da_vol_url", "DayAheadVolumes/multiple?date={date}&market={market}&deliveryAreas={areas}"),
+    CAPACITY: ("build_da_capacity_url", "DayAheadCapacities?date={date}&market={market}&deliveryArea={areas}"),
+    FLOW: ("build_da_flow_url", "DayAheadFlow?date={date}&market={market}&deliveryArea={areas}"),
+}
+
 
 def upsert_endpoints(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Insert unseen codes, update and reactivate known ones, and return the changes that were refused."""
@@ -30,3 +43,27 @@ def register_url_builders(warehouse: Warehouse, builders: DataFrame) -> None:
     if faulty:
         raise ValueError(f"builder {faulty.builder_fn!r} needs a name and exactly one pattern")
     warehouse.replace(URL_BUILDERS, builders)
+
+
+def register_market(warehouse: Warehouse, market: str, base_url: str, home: str = "UK", neighbour: str = "NO2") -> None:
+    """Register the six endpoints that fetch a market's next day, and point the standard builders at a source.
+
+    Capacity is fetched for the neighbour, flows for each area, and the other feeds for both areas at once.
+    """
+    both = ",".join(sorted([home, neighbour]))
+    wanted = [(PRICE, both), (INDEX, both), (VOLUME, both), (CAPACITY, neighbour), (FLOW, neighbour), (FLOW, home)]
+    changes = [
+        {
+            "change_id": number,
+            "code": f"{market}/{feed.name}/{areas}",
+            "market": market,
+            "areas": areas,
+            "url_builder_fn": STANDARD_BUILDERS[feed][0],
+            "date_offset": 1,
+            "parser_fn": feed.parser,
+        }
+        for number, (feed, areas) in enumerate(wanted)
+    ]
+    builders = [(name, f"{base_url.rstrip('/')}/{resource}") for name, resource in STANDARD_BUILDERS.values()]
+    register_url_builders(warehouse, warehouse.spark.createDataFrame(builders, URL_BUILDERS.ddl))
+    upsert_endpoints(warehouse, warehouse.spark.createDataFrame(changes, ENDPOINT_CHANGES.ddl))

@@ -18,12 +18,11 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": INSTANT_FORMAT,
     "timeZone": "UTC",
 }
 # The reader turns empty fields into its null marker, and the marker into null. With the default marker, which
 # is empty text, quoted empty text would become null as well.
-_READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "nullValue": "￿"}
+_READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "nullValue": "\uffff"}
 
 
 def _numbered(exports: Folder, holding: str | None = None) -> list[str]:
@@ -34,7 +33,7 @@ def write_export(rows: DataFrame, folder: str, table: Table) -> str:
     """Make rows the table's current export, and return the folder that holds its files."""
     exports = Folder(rows.sparkSession, folder) / table.name
     target = exports / f"{1 + max(map(int, _numbered(exports)), default=0):06d}"
-    table.conform(rows).write.options(**_DIALECT, **MARK_SUCCESS).csv(target.path)
+    table.conform(rows).write.options(**_DIALECT, **MARK_SUCCESS, timestampFormat=INSTANT_FORMAT).csv(target.path)
     return target.path
 
 

@@ -10,7 +10,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.functions.json_values import DECIMAL
+from wattledger.functions.measures import DECIMAL
 
 
 @dataclass(frozen=True, eq=False)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.feeds import PRICE, STANDARD_FEEDS, Feed
 from wattledger.functions.aggregates import exact_mean
-from wattledger.functions.json_values import DECIMAL
+from wattledger.functions.measures import DECIMAL
 from wattledger.operators import work_queue
 from wattledger.operators.latest import DAY, DAY_KEY, placed
 from wattledger.operators.payloads import parse_bodies
