@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.support.builders import INPUT_TABLES
-from wattledger.queries.statements import expand
+from wattledger.queries.statements import partial_statement
 
 
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
@@ -48,8 +48,13 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Answer SQL over a table folder with DuckDB. The SQL may use the library's shared table expressions."""
-    return _database(data_dir).sql(expand(sql)).to_arrow_table()
+    """Answer SQL over a table folder with DuckDB."""
+    return _database(data_dir).sql(sql).to_arrow_table()
+
+
+def stated(data_dir: str, name: str) -> pa.Table:
+    """The answer to one of the library's partial statements."""
+    return run_sql(data_dir, partial_statement(name))
 
 
 def _differences(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> list[int]:

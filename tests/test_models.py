@@ -8,29 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import HOUR, at, header
-from tests.support.results import assert_same, rows, run_sql
+from tests.support.results import assert_same, rows, stated
 from wattledger.models import backtest, forecasts
 from wattledger.operators.latest import current_prices
 from wattledger.queries import market
 from wattledger.sources.tables import TableFolder
 
 CUTOFF = date(2025, 10, 22)
-CELL = "market, delivery_date, area_code, delivery_start"
-
-
-def held_out(source: str, measure: str) -> str:
-    """SQL for the values from the cutoff on that had one 24 hours earlier, on the previous delivery date."""
-    return f"""WITH ${{latest_rows}},
-        series AS (SELECT {CELL}, {measure} AS value FROM {source} WHERE value IS NOT NULL)
-        SELECT t.* RENAME (value AS actual), y.value AS naive
-        FROM series t JOIN series y USING (market, area_code)
-        WHERE y.delivery_date = t.delivery_date - 1 AND y.delivery_start = t.delivery_start - INTERVAL 24 HOUR
-          AND t.delivery_date >= DATE '{CUTOFF}'"""
-
-
-SPLITS = """(SELECT market, delivery_date, '' AS area_code, delivery_start, a.price <> b.price AS is_split
-    FROM current_price a JOIN current_price b USING (market, delivery_date, delivery_start)
-    WHERE a.area_code = 'UK' AND b.area_code = 'NO2')"""
 
 
 def frame(result) -> pd.DataFrame:
@@ -38,15 +22,15 @@ def frame(result) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize(
-    ("query", "source", "measure", "lowest", "error_ratio"),
+    ("query", "held_out", "lowest", "error_ratio"),
     [
-        (market.price_forecast, "latest_price", "price", -np.inf, 0.9),
-        (market.volume_forecast, "latest_volume", "buy_mwh", 0, 0.6),
+        (market.price_forecast, "held_out_prices", -np.inf, 0.9),
+        (market.volume_forecast, "held_out_volumes", 0, 0.6),
     ],
 )
-def test_value_forecasts(spark, data_dir, sample_dir, query, source, measure, lowest, error_ratio):
+def test_value_forecasts(spark, data_dir, sample_dir, query, held_out, lowest, error_ratio):
     result = query(spark, data_dir)
-    assert_same(result.drop("forecast"), run_sql(data_dir, held_out(source, measure)))
+    assert_same(result.drop("forecast"), stated(data_dir, held_out))
     found = frame(result)[["actual", "naive", "forecast"]].astype(float)
     assert np.isfinite(found.forecast).all() and found.forecast.min() >= lowest
     if data_dir == sample_dir:
@@ -55,8 +39,7 @@ def test_value_forecasts(spark, data_dir, sample_dir, query, source, measure, lo
 
 def test_negative_price_risk(spark, data_dir, sample_dir):
     result = market.negative_price_risk(spark, data_dir)
-    expected = f"SELECT {CELL}, actual < 0 AS is_negative FROM ({held_out('latest_price', 'price')})"
-    assert_same(result.drop("probability"), run_sql(data_dir, expected))
+    assert_same(result.drop("probability"), stated(data_dir, "held_out_negatives"))
     found = frame(result)
     assert found.probability.between(0, 1).all()
     if data_dir == sample_dir:
@@ -67,13 +50,11 @@ def test_negative_price_risk(spark, data_dir, sample_dir):
 
 def test_split_risk(spark, data_dir, sample_dir):
     result = market.congestion_forecast(spark, data_dir)
-    expected = f"SELECT market, delivery_date, delivery_start, actual AS is_split FROM ({held_out(SPLITS, 'is_split')})"
-    assert_same(result.drop("probability"), run_sql(data_dir, expected))
+    assert_same(result.drop("probability"), stated(data_dir, "held_out_splits"))
     found = frame(result)
     assert found.probability.between(0, 1).all()
     if data_dir == sample_dir:
-        earlier = f"WITH ${{latest_rows}} SELECT avg(is_split::INT) FROM {SPLITS} WHERE delivery_date < DATE '{CUTOFF}'"
-        ((share,),) = rows(run_sql(data_dir, earlier))
+        ((share,),) = rows(stated(data_dir, "earlier_split_share"))
         assert ((found.probability - found.is_split) ** 2).mean() < 0.9 * ((share - found.is_split) ** 2).mean()
 
 
@@ -107,15 +88,7 @@ def test_prices_that_were_never_negative_carry_no_risk(spark, awkward_dir):
 
 
 def test_shape_clusters(spark, data_dir, sample_dir):
-    curves = """WITH ${latest_rows},
-        hourly AS (
-            SELECT market, delivery_date, area_code, hour(timezone('Europe/Oslo', delivery_start)) AS hour,
-                   avg(price) AS price
-            FROM current_price GROUP BY ALL
-        )
-        SELECT market, delivery_date, area_code, list(price ORDER BY hour) FROM hourly
-        GROUP BY ALL HAVING count(*) = 24 AND min(price) < max(price)"""
-    expected, found = rows(run_sql(data_dir, curves)), rows(market.price_shape_clusters(spark, data_dir))
+    expected, found = rows(stated(data_dir, "daily_curves")), rows(market.price_shape_clusters(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
 
     shapes = np.array([row[3] for row in expected])

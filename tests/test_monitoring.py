@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support.builders import DAY, at, document, header, hour, waiting
-from tests.support.results import assert_same, rows, run_sql, values
+from tests.support.results import assert_same, rows, stated, values
 from wattledger.feeds import FLOW, PRICE, STANDARD_FEEDS
 from wattledger.operators.health import Rules, request_issues
 from wattledger.plans.drills import stop_before_writing
@@ -24,17 +24,8 @@ def good_requests(ids: range, day=RUN_DAY, **changes) -> list[dict]:
 
 
 def test_alerts_of_the_whole_log(spark, data_dir):
-    expected = """WITH ${status},
-        days AS (
-            SELECT market,
-                   unnest(generate_series(min(request_date), max(request_date), INTERVAL 1 DAY))::DATE AS request_date
-            FROM day_status WHERE market IS NOT NULL GROUP BY market
-        )
-        SELECT market, request_date AS alert_date, coalesce(COLUMNS('^total_'), 0), ifnull(problems, []) AS issues
-        FROM days NATURAL LEFT JOIN day_status
-        WHERE (least(total_logged, total_processed, total_success, total_successful_inserts) >= 6) IS NOT TRUE"""
     alerts = daily_alerts(spark, data_dir)
-    assert_same(alerts.drop("alert_id"), run_sql(data_dir, expected))
+    assert_same(alerts.drop("alert_id"), stated(data_dir, "unhealthy_days"))
     assert values(alerts, "alert_id") == list(range(1, alerts.count() + 1))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import body_model
 from tests.support.builders import HOUR, at, document, period
-from tests.support.results import records, rows, run_sql
+from tests.support.results import records, rows, stated
 from wattledger.feeds import CAPACITY, FLOW, INDEX, MARKET, PRICE, STANDARD_FEEDS, VOLUME, Feed, Field
 from wattledger.operators.payloads import parse_bodies, period_rows
 from wattledger.queries.bodies import payload_preview
@@ -205,10 +205,8 @@ def test_preview_shows_every_entry_as_it_was_sent(spark, data_dir):
 
     preview = records(payload_preview(spark, data_dir))
     shown = {(row["request_id"], row["period_no"], row["area_code"]): row for row in preview}
-    previewed = """WITH ${parsed_bodies} SELECT request_id, content FROM judged
-        WHERE is_pending AND feed = 'volume' AND ifnull(error, '') NOT IN ('invalid_json', 'bad_shape')"""
     assert len(shown) == len(preview) > 0
-    for request_id, content in rows(run_sql(data_dir, previewed)):
+    for request_id, content in rows(stated(data_dir, "previewed_bodies")):
         body = body_model.strict_loads(content)
         for period_no, sent in enumerate(body.get("multiAreaEntries", []), 1):
             for area, entry in body_model.member(sent, "entryPerArea", {}).items():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import DAY, at, document, header, hour, waiting
-from tests.support.results import assert_same, rows, run_sql, values
+from tests.support.results import assert_same, rows, run_sql, stated, values
 from wattledger.feeds import (
     CAPACITY,
     CORE_TABLES,
@@ -51,13 +51,8 @@ def assert_ids_are_new_and_rising(result, data_dir):
 
 def test_whole_log_after_a_run(spark, data_dir):
     log = loading.process_responses(spark, data_dir)
-    accepted = F.col("request_id").isin(values(run_sql(data_dir, "WITH ${parsed_bodies} FROM accepted"), "request_id"))
-    expected = """WITH ${after_processing}
-        SELECT request_id, processed_at IS NOT NULL AS processed, success, note,
-               CASE WHEN a.request_id IS NULL THEN batch_id END AS batch_id,
-               ifnull(a.delivery_date, l.delivery_date) AS delivery_date, record_count
-        FROM api_request_log l LEFT JOIN accepted a USING (request_id)"""
-    assert_same(log.withColumn("batch_id", F.when(~accepted, F.col("batch_id"))), run_sql(data_dir, expected))
+    accepted = F.col("request_id").isin(values(stated(data_dir, "appended_batches"), "request_id"))
+    assert_same(log.withColumn("batch_id", F.when(~accepted, F.col("batch_id"))), stated(data_dir, "processed_log"))
     assert_ids_are_new_and_rising(log.where(accepted), data_dir)
 
 
@@ -81,10 +76,7 @@ def test_stored_rows_of_one_feed(spark, data_dir, query, feed):
 
 def test_appended_batches_and_their_lineage(spark, data_dir):
     appended, lineage = loading.core_append(spark, data_dir), loading.request_lineage(spark, data_dir)
-    expected = """WITH ${parsed_bodies}
-        SELECT request_id, feed, market, delivery_date, strlen(content) AS raw_bytes, row_count::BIGINT AS stored_rows
-        FROM accepted"""
-    assert_same(appended.drop("batch_id"), run_sql(data_dir, expected))
+    assert_same(appended.drop("batch_id"), stated(data_dir, "appended_batches"))
     assert rows(lineage) == rows(appended, "request_id", "batch_id", "delivery_date", "stored_rows")
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from tests.support.builders import at
-from tests.support.results import rows, run_sql
+from tests.support.results import rows, stated
 from wattledger.operators import log_audits
 from wattledger.queries import market, monitoring
 
@@ -22,30 +22,24 @@ def assert_quantiles(found: list, shares: list[float], ordered: list) -> None:
 
 
 def test_price_quantiles(spark, data_dir):
-    exact = "WITH ${latest_rows} SELECT area_code, currency, list_sort(list(price)) FROM current_price GROUP BY ALL"
-    pairs = zip(rows(market.price_quantiles(spark, data_dir)), rows(run_sql(data_dir, exact)), strict=True)
+    exact = rows(stated(data_dir, "sorted_prices"))
+    pairs = zip(rows(market.price_quantiles(spark, data_dir)), exact, strict=True)
     for (area, currency, periods, *quantiles), (*key, prices) in pairs:
         assert [area, currency, periods] == [*key, len(prices)]
         assert_quantiles(quantiles, [0.01, 0.1, 0.5, 0.9, 0.99], prices)
 
 
 def test_latency_quantiles(spark, data_dir):
-    exact = """SELECT parser_fn, status_code, list_sort(list(epoch_us(created) - epoch_us(requested_at)))
-        FROM api_request_log JOIN api_endpoint USING (endpoint_id)
-        JOIN (SELECT DISTINCT * FROM http_response) ON id = request_id
-        WHERE created >= requested_at GROUP BY ALL"""
-    pairs = zip(rows(monitoring.latency_quantiles(spark, data_dir)), rows(run_sql(data_dir, exact)), strict=True)
+    exact = rows(stated(data_dir, "sorted_latencies"))
+    pairs = zip(rows(monitoring.latency_quantiles(spark, data_dir)), exact, strict=True)
     for (parser, status, responses, over_buffer, *quantiles), (*key, waits) in pairs:
         assert [parser, status, responses, over_buffer] == [*key, len(waits), sum(wait > 3e8 for wait in waits)]
         assert_quantiles(quantiles, [0.5, 0.95, 0.99], waits)
 
 
 def test_distinct_urls(spark, data_dir):
-    exact = """SELECT parser_fn, month, count(*) AS requests, count(DISTINCT url) AS urls
-        FROM (SELECT *, date_trunc('month', timezone('UTC', requested_at))::DATE AS month FROM api_request_log)
-        JOIN api_endpoint USING (endpoint_id)
-        WHERE url IS NOT NULL AND month IS NOT NULL GROUP BY parser_fn, ROLLUP (month)"""
-    pairs = zip(rows(monitoring.distinct_urls(spark, data_dir)), rows(run_sql(data_dir, exact)), strict=True)
+    exact = rows(stated(data_dir, "exact_url_counts"))
+    pairs = zip(rows(monitoring.distinct_urls(spark, data_dir)), exact, strict=True)
     for (*found, estimate), (*expected, truth) in pairs:
         assert found == expected
         assert abs(estimate - truth) <= max(2, 0.05 * truth)

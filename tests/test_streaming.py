@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.builders import at, document, header, hour, period, waiting, write_file
-from tests.support.results import assert_same, rows, run_sql, values
+from tests.support.results import assert_same, rows, stated, values
 from wattledger.feeds import PRICE
 from wattledger.plans.drills import stop_before_writing
 from wattledger.queries.streams import stream_ingest
@@ -42,13 +42,8 @@ def crash_before_writing(table: Table, start_job, warehouse, *streams) -> None:
 
 
 def test_replayed_responses_are_each_loaded_once(spark, data_dir):
-    expected = """WITH ${parsed_bodies}
-        SELECT request_id, true AS success, NULL::VARCHAR AS note, delivery_date, row_count AS record_count, measure_sum
-        FROM accepted
-        UNION ALL BY NAME
-        SELECT request_id, false AS success, error AS note FROM judged WHERE is_pending AND error IS NOT NULL"""
     loaded = stream_ingest(spark, data_dir)
-    assert_same(loaded.drop("batch_id"), run_sql(data_dir, expected))
+    assert_same(loaded.drop("batch_id"), stated(data_dir, "streamed_outcomes"))
     batch_ids = values(loaded.where("success"), "batch_id")
     assert None not in batch_ids and len(set(batch_ids)) == len(batch_ids)
 

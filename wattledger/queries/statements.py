@@ -1,7 +1,8 @@
 """What the queries return, stated a second time as plain DuckDB SQL, for the tests to compare against.
 
 ``sql/<query>.sql`` reads the tables as views of their own names. ``${name}`` in it stands for the common table
-expressions in ``sql/shared/<name>.sql``.
+expressions in ``sql/shared/<name>.sql``. Where a result holds new ids, estimates or predictions, ``sql/partial``
+states the rest of it.
 """
 
 import re
@@ -10,11 +11,11 @@ from importlib.resources import files
 _FOLDER = files(__package__) / "sql"
 
 
-def expand(text: str) -> str:
+def _expand(text: str) -> str:
     """SQL text with its ``${name}`` markers filled in."""
 
     def shared(marker: re.Match) -> str:
-        return expand((_FOLDER / "shared" / f"{marker[1]}.sql").read_text("utf-8")).strip()
+        return _expand((_FOLDER / "shared" / f"{marker[1]}.sql").read_text("utf-8")).strip()
 
     return re.sub(r"\$\{(\w+)\}", shared, text)
 
@@ -22,4 +23,9 @@ def expand(text: str) -> str:
 def all_statements() -> dict[str, str]:
     """The SQL of every query that has some, by query name."""
     sources = sorted((file for file in _FOLDER.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): expand(file.read_text("utf-8")) for file in sources}
+    return {file.name.removesuffix(".sql"): _expand(file.read_text("utf-8")) for file in sources}
+
+
+def partial_statement(name: str) -> str:
+    """The SQL of ``sql/partial/<name>.sql``."""
+    return _expand((_FOLDER / "partial" / f"{name}.sql").read_text("utf-8"))
