@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import time
 import urllib.error
 import urllib.request
@@ -11,6 +12,7 @@ from itertools import accumulate
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.builders import at
@@ -121,6 +123,18 @@ def test_a_restart_fetches_only_what_has_not_landed(warehouse_of):
     assert warehouse.read(FETCH_FAILURES).isEmpty()
 
 
+def test_each_answer_lands_once_although_workers_die(warehouse_of):
+    def dying(request: Request) -> Answer:
+        if request.request_id >= 35 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return Answer(200, f"attempt {TaskContext.get().attemptNumber()}")
+
+    warehouse = warehouse_of(api_endpoint=[ENDPOINT], api_request_log=logged(40))
+    fetching.fetch_responses(warehouse, transport_of(dying))
+    assert values(warehouse.read(RESPONSES), "id") == list(range(40))
+    assert "attempt 1" in values(warehouse.read(RESPONSES), "content")
+
+
 @pytest.mark.parametrize("limit", [1, 3, 20])
 def test_calls_in_flight_stay_within_the_limit(warehouse_of, limit):
     def timed(_: Request) -> Answer:

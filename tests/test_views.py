@@ -1,5 +1,7 @@
 """Which load is served, and how it is laid out, fetched by day and exported."""
 
+import csv
+import io
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -91,11 +93,15 @@ def test_csv_reads_back_exactly(spark, folder_of, tmp_path):
             for number in range(len(markets))
         ],
     )
-    report = export_views(tables, ["latest_da_prices"], str(tmp_path))
+    report = export_views(tables, ["latest_da_prices"], str(tmp_path), sort=True)
     read_back = read_export(spark, str(tmp_path), DEFAULT_LAYOUT.table("latest_da_prices"))
     assert_same(read_back, LatestViews(tables).of(PRICE))
-    first_file = next(Path(report.folders["latest_da_prices"]).glob("*.csv"))
-    assert first_file.read_text().startswith("market,delivery_date,time_window_gmt,")
+
+    # Any other CSV reader sees the same text, under a header and in order of delivery.
+    files = sorted(Path(report.folders["latest_da_prices"]).glob("*.csv"))
+    lines = [line for file in files for line in csv.DictReader(io.StringIO(file.read_bytes().decode(), newline=""))]
+    assert [line["market"] for line in lines] == markets
+    assert list(lines[0]) == read_back.columns
 
 
 def test_a_failing_view_does_not_stop_the_rest_and_a_new_export_replaces_the_old(spark, folder_of, tmp_path):

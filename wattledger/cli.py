@@ -290,10 +290,14 @@ def query(call: Call) -> None:
     call.emit(chosen(call.spark, call.root, **read_arguments(chosen, call.set)))
 
 
-@command(option("folder"), option("--view", nargs="+", default=list(FEED_VIEWS)))
+@command(
+    option("folder"),
+    option("--view", nargs="+", default=list(FEED_VIEWS), help="default: the five feed views"),
+    option("--sort", action="store_true", help="write rows in order of delivery"),
+)
 def export(call: Call) -> int:
     """Export views as CSV. The exit code is 1 if any of them failed."""
-    report = exporting.export_views(open_tables(call.spark, call.root), call.view, call.folder)
+    report = exporting.export_views(open_tables(call.spark, call.root), call.view, call.folder, sort=call.sort)
     for view, folder in sorted(report.folders.items()):
         print(f"{view}: {folder}")
     for view, error in sorted(report.failures.items()):

@@ -69,8 +69,11 @@ def read_as(text: Column, data_type: str) -> Column:
 
 
 def json_number(value: Column, data_type: str = DECIMAL) -> Column:
-    """A variant's value if it is a JSON number that fits the type; a quoted number gives null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(data_type))
+    """A variant's value if it is a JSON number that fits the type.
+
+    Going through its JSON text keeps the quotes on a quoted number, and keeps ``true`` from becoming 1.
+    """
+    return F.to_json(value).try_cast(data_type)
 
 
 def json_string(value: Column) -> Column:

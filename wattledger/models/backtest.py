@@ -21,7 +21,7 @@ from wattledger.analytics.price_history import known_by
 from wattledger.feeds import CAPACITY, FLOW, PRICE, VOLUME
 from wattledger.models import features
 from wattledger.operators.latest import DAY, current_values, latest_rows
-from wattledger.sources.scratch import materialize
+from wattledger.sources.scratch import materialize, scratch_folder, written
 from wattledger.sources.shipping import ship_with_tasks
 from wattledger.sources.tables import BATCHES, REQUEST_LOG, Table, TableReader
 
@@ -139,7 +139,7 @@ def weekly_scores(tables: TableReader) -> DataFrame:
     models = _model_inputs()
     columns = [*list(models.values())[-1].values(), features.departure("known")]
     cases = _forecast_cases(tables).withColumn("week", F.unix_date(F.trunc("delivery_date", "week")))
-    cases = materialize(cases.drop("area_code", "delivery_start", "recent_low", "day_low"))
+    cases = written(cases.drop("delivery_start", "recent_low", "day_low"), scratch_folder(tables.spark, "backtest"))
     weights = _weekly_weights(cases, columns, [len(inputs) for inputs in models.values()])
 
     forecasts = {"yesterday": F.col("previous").cast("double"), "like_days": F.col("usual")}

@@ -25,15 +25,19 @@ class ExportReport:
 
 
 def export_views(
-    tables: TableReader, view_names: Iterable[str], folder: str, layout: Layout = DEFAULT_LAYOUT
+    tables: TableReader, view_names: Iterable[str], folder: str, layout: Layout = DEFAULT_LAYOUT, sort: bool = False
 ) -> ExportReport:
-    """Export each view under ``<folder>/<view name>``. A view that fails does not stop the others."""
+    """Export each view under ``<folder>/<view name>``. A view that fails does not stop the others.
+
+    With ``sort``, which costs a further shuffle, the files follow each other in order of delivery.
+    """
     views = LatestViews(tables, layout)
     report = ExportReport()
 
     def export(name: str) -> None:
         try:
-            report.folders[name] = write_export(views.named(name), folder, layout.table(name))
+            rows = views.named(name).orderBy("delivery_start", "market") if sort else views.named(name)
+            report.folders[name] = write_export(rows, folder, layout.table(name))
         except Exception as error:
             _log.exception("could not export %s", name)
             report.failures[name] = error

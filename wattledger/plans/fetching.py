@@ -11,7 +11,7 @@ from wattledger.functions.clock import Day, day_or_today, instant_on, parse_day
 from wattledger.operators import planning
 from wattledger.operators.frames import highest_id
 from wattledger.operators.ordered import with_serial
-from wattledger.sources.scratch import scratch_folder
+from wattledger.sources.scratch import scratch_folder, written
 from wattledger.sources.tables import (
     BATCHES,
     ENDPOINTS,
@@ -118,8 +118,7 @@ def _waves(requests: DataFrame, count: int) -> list[DataFrame]:
 
 def _land(warehouse: Warehouse, calls: DataFrame) -> None:
     scratch = scratch_folder(warehouse.spark, "fetch")
-    calls.write.mode("append").parquet(scratch.path)
-    made = warehouse.spark.read.schema(calls.schema).parquet(scratch.path)
+    made = written(calls, scratch)
     warehouse.append(RESPONSES, made.where("answered"))
     warehouse.replace(FETCH_FAILURES, made.where(~F.col("answered")), vacate=made.where("answered"))
     scratch.remove()

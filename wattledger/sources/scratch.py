@@ -36,6 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet in a scratch folder, which suits large results better."""
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them repeatedly. Lost parts are recomputed from lineage."""

@@ -131,9 +131,9 @@ def start_response_rates(warehouse: Warehouse, responses: DataFrame, every: str
     )
 
     def store(landed: DataFrame) -> None:
-        with cached(landed.distinct()) as distinct:
-            seen = matching_rows(warehouse.read(RESPONSE_SIZES), distinct.select("hour_start").distinct(), "hour_start")
-            unseen = distinct.join(seen, "id", "left_anti")
+        with cached(landed):
+            seen = matching_rows(warehouse.read(RESPONSE_SIZES), landed.select("hour_start").distinct(), "hour_start")
+            unseen = landed.distinct().join(seen, "id", "left_anti")
             warehouse.append(RESPONSE_SIZES, unseen)
             warehouse.replace(RESPONSE_RATES, _hourly_rates(seen.unionByName(unseen)))
 
