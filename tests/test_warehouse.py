@@ -1,5 +1,7 @@
 """Appending, replacing and rewriting stored tables."""
 
+import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.builders import write_file
-from tests.support.results import rows
+from tests.support.results import plan_of, rows
 from wattledger.sources.tables import Table, TableFolder
 from wattledger.sources.warehouse import Warehouse, open_tables
 
@@ -38,6 +40,15 @@ def test_writes_apply_in_order(warehouse, notes):
     assert rows(warehouse.read(NOTES)) == [("a", 6), ("a", 7), ("b", 8), (None, 4)]
 
 
+def test_a_filter_on_a_key_that_is_never_null_reaches_every_scan(warehouse, notes):
+    table = replace(NOTES, never_null=NOTES.key)
+    warehouse.replace(table, notes(("a", 5), ("b", 6)))
+    wanted = warehouse.read(table).where("topic = 'a'")
+    pushed = re.findall("PushedFilters: .*", plan_of(wanted))
+    assert len(pushed) > 2 and all("EqualTo(topic,a)" in filters for filters in pushed)
+    assert rows(wanted) == [("a", 5)]
+
+
 def test_a_labelled_append_happens_once(warehouse, notes):
     for _ in range(2):
         warehouse.append(NOTES, notes(("c", 5)), label="run-1")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import exact_mean, varies
 from wattledger.functions.clock import MICROS_PER_HOUR, instant_on, micros_between
+from wattledger.functions.logic import filled
 from wattledger.functions.measures import DECIMAL
 from wattledger.operators.latest import DAY
 
@@ -133,7 +134,7 @@ def link_utilisation(flows: DataFrame, capacities: DataFrame) -> DataFrame:
     limit = F.when(importing, F.col("import_value")).otherwise(F.col("export_value"))
     return (
         flows.join(offered.withColumnRenamed("import_connection_area", "connection_area"), [*_SPAN, *link])
-        .dropna(subset=["flow_import", "flow_export", "import_value", "export_value"])
+        .where(filled("flow_import", "flow_export", "import_value", "export_value"))
         .groupBy(*link)
         .agg(
             F.count("*").alias("periods"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import instant_on
+from wattledger.functions.logic import filled
+from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY, placed
 from wattledger.operators.ordered import with_previous_id
 
@@ -39,7 +41,7 @@ def _side_by_side(pairs: DataFrame, prices: DataFrame, old_id: str, new_id: str)
 def price_revisions(price_batches: DataFrame, prices: DataFrame) -> DataFrame:
     """Every price that a batch added, removed or changed against the batch before it, empty ones included."""
     batches = placed(price_batches).select("batch_id", *DAY)
-    pairs = with_previous_id(batches, "previous_batch_id", "batch_id", keys=DAY).dropna()
+    pairs = with_previous_id(batches, "previous_batch_id", "batch_id", keys=DAY).where(filled("previous_batch_id"))
     change_kind = (
         F.when(~F.col("in_old"), "added")
         .when(~F.col("in_new"), "removed")
@@ -67,18 +69,18 @@ def prices_as_of(price_batches: DataFrame, prices: DataFrame, log: DataFrame, cu
         known_by(placed(price_batches), log, cutoff)
         .groupBy(*DAY)
         .agg(known_id.alias("batch_id"), F.max("batch_id").alias("latest_id"))
-        .dropna()
     )
-    return (
-        _side_by_side(pairs, prices, "batch_id", "latest_id")
-        .where("in_old")
-        .select(
-            *DAY,
-            "area_code",
-            "delivery_start",
-            "batch_id",
-            F.col("old_price").alias("known_price"),
-            F.col("new_price").alias("latest_price"),
-            (~F.col("old_price").eqNullSafe(F.col("new_price"))).alias("revised"),
-        )
+    # Most days were not fetched again after the cutoff. Their rows have nothing to be lined up with.
+    still_served = F.col("batch_id") == F.col("latest_id")
+    unchanged = prices.join(pairs.where(still_served), "batch_id")
+    unchanged = unchanged.withColumns(dict.fromkeys(["old_price", "new_price"], F.col("price")))
+    compared = _side_by_side(pairs.where(~still_served), prices, "batch_id", "latest_id").where("in_old")
+    return union_all([unchanged, compared]).select(
+        *DAY,
+        "area_code",
+        "delivery_start",
+        "batch_id",
+        F.col("old_price").alias("known_price"),
+        F.col("new_price").alias("latest_price"),
+        (~F.col("old_price").eqNullSafe(F.col("new_price"))).alias("revised"),
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wattledger.functions.aggregates import exact_mean
 from wattledger.functions.clock import MARKET_ZONE, civil_date, civil_hour, epoch_hour, hour_start, instant_on
 from wattledger.functions.measures import MILLION, millionths
+from wattledger.operators.latest import daily_price_figures
+from wattledger.sources.tables import TableReader
 
 SERIES = ["market", "area_code"]
 
@@ -71,13 +73,14 @@ def negative_episodes(prices: DataFrame) -> DataFrame:
     )
 
 
-def rolling_stats(prices: DataFrame, days: int = 7) -> DataFrame:
+def rolling_stats(tables: TableReader, days: int = 7) -> DataFrame:
     """Each day's mean, the day before's, and level and volatility over the trailing calendar days.
 
     The window runs over daily summaries. Their squared deviations are pooled around the week's mean, which
     keeps precision where subtracting two sums of squares would lose it.
     """
-    daily = prices.groupBy(*SERIES, "delivery_date").agg(
+    daily = daily_price_figures(
+        tables,
         F.count("*").alias("periods"),
         F.sum("price").alias("total"),
         exact_mean("price").alias("day_mean"),

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.feeds import PRICE
 from wattledger.functions.aggregates import exact_mean, quantile_columns
 from wattledger.functions.clock import MARKET_ZONE, civil_hour
 from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import join_null_safe
-from wattledger.operators.latest import DAY, placed
+from wattledger.operators.latest import DAY, daily_price_figures, feed_batches, placed
+from wattledger.sources.tables import TableReader
 
 # Traded blocks as hours of the Central European day, first bound included and second not.
 BLOCK_HOURS = {
@@ -45,7 +47,7 @@ def _merged_figures() -> list[Column]:
 
 
 def block_prices(
-    prices: DataFrame, blocks: Mapping[str, tuple[int, int]] = BLOCK_HOURS, zone: str = MARKET_ZONE
+    tables: TableReader, blocks: Mapping[str, tuple[int, int]] = BLOCK_HOURS, zone: str = MARKET_ZONE
 ) -> DataFrame:
     """Each area's daily mean and extremes per block. Both passes of a repeated autumn hour count.
 
@@ -54,9 +56,9 @@ def block_prices(
     bounds = {0, *(hour for hours in blocks.values() for hour in hours)}
     stretch_starts = F.lit([max(bound for bound in bounds if bound <= hour) for hour in range(24)])
     holding = [F.when(F.col("stretch").between(first, end - 1), name) for name, (first, end) in blocks.items()]
+    stretch = F.get(stretch_starts, civil_hour("delivery_start", zone)).alias("stretch")
     return (
-        prices.groupBy(*_AREA_DAY, F.get(stretch_starts, civil_hour("delivery_start", zone)).alias("stretch"))
-        .agg(*_partial_figures())
+        daily_price_figures(tables, *_partial_figures(), by=[stretch])
         .withColumn("block_name", F.explode(F.array(*holding)))
         .where(F.col("block_name").isNotNull())
         .groupBy(*_AREA_DAY, "block_name")
@@ -64,15 +66,14 @@ def block_prices(
     )
 
 
-def monthly_rollup(prices: DataFrame) -> DataFrame:
+def monthly_rollup(tables: TableReader) -> DataFrame:
     """Figures by market, area and month with subtotals. Markets are never mixed, since currencies differ."""
     keys = ["market", "area_code", "month_start"]
-    finest = prices.groupBy("market", "area_code", F.trunc("delivery_date", "month").alias("month_start")).agg(
-        *_partial_figures(), F.count_if(F.col("price") < 0).alias("negative_periods")
-    )
+    daily = daily_price_figures(tables, *_partial_figures(), F.count_if(F.col("price") < 0).alias("negative_periods"))
+    daily = daily.withColumn("month_start", F.trunc("delivery_date", "month"))
     # In the order of grouping_id, whose two low bits say that area and month are summed over.
     grains = {"area_month": keys, "area": keys[:2], "month": ["market", "month_start"], "market": keys[:1]}
-    summed = finest.groupingSets(list(grains.values()), *keys).agg(
+    summed = daily.groupingSets(list(grains.values()), *keys).agg(
         F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain"),
         F.sum("periods").alias("periods"),
         F.sum("negative_periods").alias("negative_periods"),
@@ -81,7 +82,7 @@ def monthly_rollup(prices: DataFrame) -> DataFrame:
     return summed.select("grain", *summed.drop("grain").columns)
 
 
-def daily_means_in_euro(prices: DataFrame, price_batches: DataFrame) -> DataFrame:
+def daily_means_in_euro(tables: TableReader) -> DataFrame:
     """Each area's daily mean price, converted with the last rate that its market published for the currency.
 
     Rates come from any batch, superseded or not, of that day or an earlier one.
@@ -90,15 +91,15 @@ def daily_means_in_euro(prices: DataFrame, price_batches: DataFrame) -> DataFram
     quote = F.struct(F.col("delivery_date").alias("date"), "batch_id", "exchange_rate")
     so_far = Window.partitionBy("market", "currency").orderBy("delivery_date")
     quotes = (
-        placed(price_batches)
+        placed(feed_batches(tables, PRICE))
         .groupBy(*DAY, "currency")
         .agg(F.max(F.when(has_rate, quote)).alias("quote"))
         .withColumn("quote", F.max("quote").over(so_far))
     )
-    means = prices.groupBy(*_AREA_DAY, "currency").agg(exact_mean("price").alias("avg_price"))
+    means = daily_price_figures(tables, exact_mean("price").alias("avg_price"))
     in_euro = F.col("currency") == "EUR"
     return (
-        join_null_safe(means, quotes, [*DAY, "currency"])
+        join_null_safe(means.select(*_AREA_DAY, "currency", "avg_price"), quotes, [*DAY, "currency"])
         .withColumn("rate", F.when(in_euro, 1).otherwise(F.col("quote.exchange_rate")).cast(DECIMAL))
         .withColumn("rate_date", F.when(in_euro, F.col("delivery_date")).otherwise(F.col("quote.date")))
         .withColumn("avg_price_eur", F.col("avg_price") / F.col("rate").cast("double"))

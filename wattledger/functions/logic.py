@@ -16,3 +16,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """SQL ``AND`` over the conditions; true if there are none."""
     return reduce(and_, list(conditions) or [F.lit(True)])
+
+
+def filled(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed into the scan."""
+    return all_of(F.col(name).isNotNull() for name in columns)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wattledger.analytics.cross_feed import link_utilisation
 from wattledger.analytics.price_history import known_by
 from wattledger.feeds import CAPACITY, FLOW, PRICE, VOLUME
+from wattledger.functions.logic import filled
 from wattledger.models import features
 from wattledger.operators.latest import DAY, current_values, latest_rows
 from wattledger.sources.scratch import materialize, scratch_folder, written
@@ -127,7 +128,7 @@ def _weekly_weights(cases: DataFrame, columns: list[Column], widths: list[int])
         return market.select(_WEEK).append_column("weights", pa.array(fits, pa.list_(pa.list_(pa.float64()))))
 
     weights = grams.groupBy("market").applyInArrow(refit, "market string, week int, weights array<array<double>>")
-    return weights.dropna()
+    return weights.where(filled("weights"))
 
 
 def weekly_scores(tables: TableReader) -> DataFrame:

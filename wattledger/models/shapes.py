@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.clock import MARKET_ZONE, civil_hour
 from wattledger.functions.measures import millionths
-from wattledger.operators.latest import DAY
+from wattledger.operators.latest import DAY, daily_price_figures
 from wattledger.sources.scratch import materialize
+from wattledger.sources.tables import TableReader
 
 _AREA_DAY = [*DAY, "area_code"]
 
@@ -24,14 +25,13 @@ def _length(vector: Column) -> Column:
     return F.sqrt(_total(F.transform(vector, lambda value: value * value)))
 
 
-def daily_shapes(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+def daily_shapes(tables: TableReader, zone: str = MARKET_ZONE) -> DataFrame:
     """Each area's day as a ``shape``: its 24 hourly means, standardised. Flat and partial days have none."""
-    hourly_means = F.array(*(F.avg(F.when(F.col("hour") == hour, F.col("units"))) for hour in range(24)))
+    own_hour = civil_hour("delivery_start", zone)
+    hourly_means = F.array(*(F.avg(F.when(own_hour == hour, millionths("price"))) for hour in range(24)))
     level, swing = _total(F.col("curve")) / 24, _length(F.col("centred")) / math.sqrt(24)
     return (
-        prices.withColumns({"hour": civil_hour("delivery_start", zone), "units": millionths("price")})
-        .groupBy(*_AREA_DAY)
-        .agg(F.array_compact(hourly_means).alias("curve"))
+        daily_price_figures(tables, F.array_compact(hourly_means).alias("curve"))
         .where((F.size("curve") == 24) & (F.array_min("curve") < F.array_max("curve")))
         .withColumn("centred", F.zip_with("curve", F.array_repeat(level, 24), lambda mean, by: mean - by))
         .withColumn("shape", F.zip_with("centred", F.array_repeat(swing, 24), lambda offset, by: offset / by))

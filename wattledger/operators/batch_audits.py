@@ -15,7 +15,7 @@ from wattledger.functions.clock import (
     instant_on,
     micros_between,
 )
-from wattledger.functions.logic import any_of
+from wattledger.functions.logic import any_of, filled
 from wattledger.operators.frames import join_null_safe, union_all
 from wattledger.operators.latest import DAY, area_of, latest_batch, placed
 
@@ -70,7 +70,7 @@ def day_completeness(price_batches: DataFrame, prices: DataFrame, zone: str = MA
     closes = instant_on(F.date_add("delivery_date", 1), zone=zone)
     served = latest_batch(price_batches).withColumns({"opens": opens, "closes": closes})
     spans = (
-        prices.dropna(subset=["price", "delivery_end"])
+        prices.where(filled("price", "delivery_end"))
         .join(served, "batch_id")
         .withColumns({"start": F.greatest("delivery_start", "opens"), "end": F.least("delivery_end", "closes")})
         .where(F.col("start") < F.col("end"))
@@ -82,7 +82,8 @@ def day_completeness(price_batches: DataFrame, prices: DataFrame, zone: str = MA
         .groupBy(*area_day)
         .agg(F.floor(F.sum("micros") / MICROS_PER_MINUTE).cast("int").alias("covered_minutes"))
     )
-    ever_quoted = prices.join(placed(price_batches), "batch_id").select(*area_day).distinct()
+    batch_areas = prices.select("batch_id", "area_code").distinct()
+    ever_quoted = batch_areas.join(placed(price_batches), "batch_id").select(*area_day).distinct()
     return (
         ever_quoted.withColumn("day_minutes", day_minutes("delivery_date", zone))
         .join(covered, area_day, "left")
@@ -195,7 +196,7 @@ def flow_mirror_gaps(flows: DataFrame) -> DataFrame:
     from_a = F.col("delivery_area") < F.col("connection_area")
     reports = (
         flows.where(F.col("delivery_area") != F.col("connection_area"))
-        .dropna(subset=["flow_import", "flow_export"])
+        .where(filled("flow_import", "flow_export"))
         .withColumns(
             {
                 "area_a": F.least("delivery_area", "connection_area"),

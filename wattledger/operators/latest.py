@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.feeds import FLOW, PRICE, STANDARD_FEEDS, Feed
+from wattledger.functions.logic import filled
 from wattledger.operators.frames import union_all
 from wattledger.sources.tables import BATCHES, TableReader
 
@@ -21,7 +22,7 @@ DAY_KEY = ("delivery_date", "market")
 
 def placed(batches: DataFrame) -> DataFrame:
     """Batches with a market and a delivery date. Others belong to no day and are never served."""
-    return batches.where(F.col("market").isNotNull() & F.col("delivery_date").isNotNull())
+    return batches.where(filled(*DAY))
 
 
 def feed_batches(tables: TableReader, feed: Feed) -> DataFrame:
@@ -79,6 +80,17 @@ def current_prices(tables: TableReader) -> DataFrame:
     return current_values(tables, PRICE, carry=["currency"])
 
 
+def daily_price_figures(tables: TableReader, *aggregates: Column, by: Sequence[Column] = ()) -> DataFrame:
+    """Aggregates of the :func:`current_prices` per market, day, area and the further keys in ``by``.
+
+    Prices are aggregated per batch where they are read, and only those figures are shuffled to find out which
+    batches are served.
+    """
+    prices = tables.read(PRICE.period_table).where(filled("price"))
+    winners = latest_batch(feed_batches(tables, PRICE), carry=["currency"])
+    return prices.groupBy("batch_id", "area_code", *by).agg(*aggregates).join(winners, "batch_id").drop("batch_id")
+
+
 def batch_contents(tables: TableReader, feeds: Iterable[Feed] = STANDARD_FEEDS) -> DataFrame:
     """Per feed and batch with period rows: ``stored_rows``, and the main measure's ``measure_sum``."""
     return union_all(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import quantile_columns
 from wattledger.functions.clock import MICROS_PER_SECOND, civil_date, micros_between
+from wattledger.functions.logic import filled
 from wattledger.functions.urls import requested_area, requested_day
 from wattledger.operators.ordered import exact_medians, with_total_before
 
@@ -60,7 +61,7 @@ def endpoint_reliability(log: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Per endpoint and month: outcomes, late loads, the exact median delay and the commonest failure note."""
     month = ["endpoint_id", "month_start"]
     delay = F.when(F.col("success"), micros_between("requested_at", "processed_at"))
-    requests = log.dropna(subset=["endpoint_id", "requested_at"]).select(
+    requests = log.where(filled("endpoint_id", "requested_at")).select(
         "endpoint_id", _request_month(), "success", "note", delay.alias("delay")
     )
     outcomes = requests.groupBy(*month).agg(
@@ -90,7 +91,7 @@ def endpoint_outages(log: DataFrame, min_requests: int = 2) -> DataFrame:
 
     The requests of a run, and the success that ends it, all have the same number of successes before them.
     """
-    requests = log.dropna(subset=["endpoint_id", "requested_at"]).select(
+    requests = log.where(filled("endpoint_id", "requested_at")).select(
         "endpoint_id", "requested_at", "request_id", "success"
     )
     good = F.col("success").eqNullSafe(True)
@@ -148,7 +149,7 @@ def distinct_urls(requests: DataFrame) -> DataFrame:
     the sketch would skip an empty string.
     """
     monthly = (
-        requests.dropna(subset=["url", "requested_at"])
+        requests.where(filled("url", "requested_at"))
         .groupBy("parser_fn", _request_month())
         .agg(F.count("*").alias("requests"), F.hll_sketch_agg(F.xxhash64("url"), _SKETCH_BITS).alias("urls"))
     )

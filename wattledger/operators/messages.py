@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import utc_text
+from wattledger.functions.logic import filled
 from wattledger.operators.ordered import id_block, with_total_before
 
 SUCCESS, ALERT, SILENT = "success", "alert", "silent"
@@ -71,7 +72,7 @@ def alert_digests(alerts: DataFrame) -> DataFrame:
 
 def clear_days(request_days: DataFrame, alerts: DataFrame) -> DataFrame:
     """Those of the markets' days with requests that have no alert at all, not even one without issues."""
-    days = request_days.select("market", F.col("request_date").alias("run_date")).dropna()
+    days = request_days.select("market", F.col("request_date").alias("run_date")).where(filled("market"))
     return days.join(_market_alerts(alerts).select(*RUN_DAY).distinct(), RUN_DAY, "left_anti")
 
 

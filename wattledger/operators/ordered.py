@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.logic import filled
 from wattledger.operators.frames import join_null_safe
 from wattledger.sources.scratch import materialize
 
@@ -62,17 +63,28 @@ def with_previous_id(rows: DataFrame, name: str, unique_id: str, *, keys: Sequen
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, block_bits: int = 20) -> DataFrame:
     """The ``median`` of an integer column per key; for an even number, the mean of the middle two.
 
-    Equal values are counted first, so a block of ``2 ** block_bits`` consecutive values is also the most
-    that one task has to sort for a key.
+    Counts per block of ``2 ** block_bits`` consecutive values tell which one or two blocks hold a key's middle.
+    Only those are sorted, after equal values have been counted, so no task sorts more than a block per key.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_times"))
-    sizes = counts.groupBy(*keys).agg(F.sum("_times").alias("_size"))
-    ranked = with_total_before(
-        counts, "_below", F.col("_times"), keys=keys, order=[value], block=F.shiftright(value, block_bits)
+    rows = rows.where(filled(value)).withColumn("_block", F.shiftright(value, block_bits))
+    holds_middle = F.col("_size").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("count")))
+    by_block = Window.partitionBy(*keys).orderBy("_block")
+    middle_blocks = (
+        rows.groupBy(*keys, "_block")
+        .count()
+        .withColumn("_below", F.sum("count").over(by_block) - F.col("count"))
+        .withColumn("_size", F.sum("count").over(Window.partitionBy(*keys)))
+        .where(holds_middle)
+        .drop("count")
+    )
+    by_value = Window.partitionBy(*keys, "_block").orderBy(value)
+    return (
+        join_null_safe(rows.groupBy(*keys, "_block", value).count(), middle_blocks, [*keys, "_block"])
+        .withColumn("_below", F.col("_below") + F.sum("count").over(by_value) - F.col("count"))
+        .where(holds_middle)
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"))
     )
-    in_the_middle = F.col("_size").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("_times")))
-    middles = join_null_safe(ranked, sizes, keys).where(in_the_middle)
-    return middles.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
 def with_serial(rows: DataFrame, name: str, *, order: Sequence[str], first: int = 1) -> DataFrame:

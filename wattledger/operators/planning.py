@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.logic import filled
 from wattledger.functions.urls import fill_pattern
 from wattledger.operators.ordered import with_serial
 from wattledger.sources.tables import FETCH_QUEUE
@@ -82,9 +83,7 @@ def gap_plan(
     next_loaded = F.lead("delivery_date").over(Window.partitionBy("endpoint_id").orderBy("delivery_date"))
     gap_end = F.coalesce(F.date_sub(next_loaded, 1), F.lit(through))
     gaps = loaded.withColumn("gap_days", F.datediff(gap_end, "delivery_date")).where(F.col("gap_days") > 0)
-    askable = with_url_pattern(endpoints.where("is_active"), builders).dropna(
-        subset=["url_pattern", "market", "areas"]
-    )
+    askable = with_url_pattern(endpoints.where("is_active"), builders).where(filled("url_pattern", "market", "areas"))
     missing = F.sequence(F.lit(1), F.col("gap_days"))
     return (
         gaps.join(askable, "endpoint_id")

@@ -7,7 +7,7 @@ last matter, and both are found by aggregation.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.logic import all_of
+from wattledger.functions.logic import filled
 from wattledger.operators.frames import highest_id
 from wattledger.operators.ordered import with_serial
 
@@ -17,7 +17,7 @@ _UPDATABLE = ("url_builder_fn", "date_offset", "parser_fn")
 
 
 def _is_complete() -> Column:
-    return all_of(F.col(name).isNotNull() for name in ("change_id", "code", "parser_fn"))
+    return filled("change_id", "code", "parser_fn")
 
 
 def refused_changes(changes: DataFrame) -> DataFrame:

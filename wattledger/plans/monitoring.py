@@ -25,7 +25,7 @@ from wattledger.sources.warehouse import Warehouse
 def report_table(layout: Layout = DEFAULT_LAYOUT) -> Table:
     """The cumulative report: the combined view with its key columns as text."""
     combined = layout.table(COMBINED_VIEW)
-    return Table("daily_report", {**combined.columns, **dict.fromkeys(KEY_COLUMNS, "string")}, combined.key)
+    return replace(combined, name="daily_report", columns={**combined.columns, **dict.fromkeys(KEY_COLUMNS, "string")})
 
 
 def check_health(

@@ -56,7 +56,7 @@ def negative_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day price level and volatility of every area."""
-    return price_series.rolling_stats(_prices(spark, data_dir))
+    return price_series.rolling_stats(open_tables(spark, data_dir))
 
 
 def price_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
@@ -66,18 +66,17 @@ def price_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5)
 
 def price_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily base, peak and other block prices of every area."""
-    return price_summaries.block_prices(_prices(spark, data_dir))
+    return price_summaries.block_prices(open_tables(spark, data_dir))
 
 
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price summary for dashboards by market, area and month, with subtotals."""
-    return price_summaries.monthly_rollup(_prices(spark, data_dir))
+    return price_summaries.monthly_rollup(open_tables(spark, data_dir))
 
 
 def prices_in_euro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's daily mean price in euros, at the published rate or else the last known one."""
-    tables = open_tables(spark, data_dir)
-    return price_summaries.daily_means_in_euro(current_prices(tables), feed_batches(tables, PRICE))
+    return price_summaries.daily_means_in_euro(open_tables(spark, data_dir))
 
 
 def price_spikes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -154,7 +153,7 @@ def congestion_forecast(spark: SparkSession, data_dir: str, first_test_day: Day
 
 def price_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Daily price curves grouped into a few typical shapes."""
-    return shapes.cluster_shapes(shapes.daily_shapes(_prices(spark, data_dir)), clusters)
+    return shapes.cluster_shapes(shapes.daily_shapes(open_tables(spark, data_dir)), clusters)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.feeds import FLOW
 from wattledger.functions.clock import Day, day_or_today, parse_day
+from wattledger.functions.logic import filled
 from wattledger.operators import planning
 from wattledger.plans import fetching, registering
 from wattledger.queries.workspace import QUEUE_TABLES, workspace
@@ -92,9 +93,10 @@ def request_plan_backfill(
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every endpoint and delivery day in the log, the URL that would fetch that day again."""
     tables = open_tables(spark, data_dir)
-    days = tables.read(REQUEST_LOG).select("endpoint_id", "delivery_date").dropna().distinct()
+    key = "endpoint_id", "delivery_date"
+    days = tables.read(REQUEST_LOG).where(filled(*key)).select(*key).distinct()
     endpoints = planning.with_url_pattern(tables.read(ENDPOINTS), tables.read(URL_BUILDERS))
-    return days.join(endpoints, "endpoint_id").select(*days.columns, planning.built_url("delivery_date").alias("url"))
+    return days.join(endpoints, "endpoint_id").select(*key, planning.built_url("delivery_date").alias("url"))
 
 
 def backfill_gap_plan(spark: SparkSession, data_dir: str, through: Day = "2025-11-01") -> DataFrame:

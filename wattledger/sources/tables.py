@@ -17,12 +17,14 @@ from wattledger.functions.measures import DECIMAL
 class Table:
     """A table's name, its columns with their Spark types, and the key by which its rows are replaced.
 
-    Compaction sorts by the key, so the column that readers filter on comes first in it.
+    Compaction sorts by the key, so the column that readers filter on comes first in it. Null is a key value
+    like any other. Naming the key columns that are ``never_null`` makes reads that filter on them cheaper.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    never_null: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -109,6 +111,7 @@ REQUEST_LOG = Table(
         **LINEAGE_COLUMNS,
     },
     key=("request_id",),
+    never_null=("request_id",),
 )
 
 FETCH_QUEUE = Table(
@@ -159,6 +162,7 @@ BATCHES = Table(
         "raw": "string",
     },
     key=("batch_id",),
+    never_null=("batch_id",),
 )
 
 LOAD_RUNS = Table(
@@ -191,6 +195,7 @@ ALERTS = Table(
         "created_at": "timestamp",
     },
     key=("alert_date", "market"),
+    never_null=("alert_date",),
 )
 
 OUTBOX = Table(
@@ -204,4 +209,5 @@ OUTBOX = Table(
         "body": "string",
     },
     key=("run_date", "market"),
+    never_null=("run_date", "market"),
 )

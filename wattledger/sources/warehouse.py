@@ -97,7 +97,11 @@ class Warehouse:
         replacements = [write for write in (writes if inherits else writes[1:]) if write.mode == _REPLACE]
         if replacements:
             newest = self._scan(table, replacements).groupBy(*table.key).agg(F.max(_NUMBER).alias(_NUMBER))
-            same_key = [rows[name].eqNullSafe(newest[name]) for name in table.key]
+            # Only through a plain equality does Catalyst carry a reader's filter over to the replaced keys.
+            same_key = [
+                rows[name] == newest[name] if name in table.never_null else rows[name].eqNullSafe(newest[name])
+                for name in table.key
+            ]
             rows = rows.join(newest, [*same_key, rows[_NUMBER] < newest[_NUMBER]], "left_anti")
         return rows.drop(_NUMBER, _VACATED)
 

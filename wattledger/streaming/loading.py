@@ -29,7 +29,7 @@ _AREA_FIGURES = {
     "max_price": DECIMAL,
 }
 # A winning body without prices is remembered as one row with a null area, so that it keeps older bodies out.
-DAILY_PRICES = Table("daily_prices", {**_AREA_FIGURES, "created": "timestamp"}, key=DAY_KEY)
+DAILY_PRICES = Table("daily_prices", {**_AREA_FIGURES, "created": "timestamp"}, key=DAY_KEY, never_null=DAY_KEY)
 
 
 def start_ingest(

@@ -24,6 +24,7 @@ ENDPOINT_STATUS = Table(
     "live_endpoint_status",
     {"endpoint_id": "bigint", "request_date": "date", **HEALTH_COUNTS},
     key=("request_date", "endpoint_id"),
+    never_null=("request_date",),
 )
 
 LIVE_STATUS = Table(
@@ -42,6 +43,7 @@ RESPONSE_MATCHES = Table(
         "wait_micros": "bigint",
     },
     key=("request_id",),
+    never_null=("request_id",),
 )
 
 RESPONSE_SIZES = Table(
