@@ -87,6 +87,11 @@ def test_prices_that_were_never_negative_carry_no_risk(spark, awkward_dir):
     assert frame(forecasts.negative_price_risk(prices, CUTOFF)).probability.between(0, 0.01).all()
 
 
+def test_absurd_prices_still_give_probabilities(spark, awkward_dir):
+    prices = current_prices(TableFolder(spark, awkward_dir)).withColumn("price", F.col("price") * 10**9)
+    assert frame(forecasts.negative_price_risk(prices, CUTOFF)).probability.between(0, 1).all()
+
+
 def test_shape_clusters(spark, data_dir, sample_dir):
     expected, found = rows(stated(data_dir, "daily_curves")), rows(market.price_shape_clusters(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in expected]

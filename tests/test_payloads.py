@@ -13,6 +13,7 @@ from tests.support import body_model
 from tests.support.builders import HOUR, at, document, period
 from tests.support.results import records, rows, stated
 from wattledger.feeds import CAPACITY, FLOW, INDEX, MARKET, PRICE, STANDARD_FEEDS, VOLUME, Feed, Field
+from wattledger.functions.json_values import MAX_DEPTH
 from wattledger.operators.payloads import parse_bodies, period_rows
 from wattledger.queries.bodies import payload_preview
 
@@ -59,6 +60,10 @@ VERDICTS = {
     "no imports": (CAPACITY, with_periods(CAPACITY, period(CAPACITY, NOON, "x") | {"importsByConnection": {}}), 0),
     "quoted version": (PRICE, document(PRICE, version="4"), 2),
     "version in a feed without one": (CAPACITY, document(CAPACITY, version="second"), 2),
+    "as deep as allowed": (PRICE, SOUND.replace('"M"', "[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1)), 2),
+    "too deep": (PRICE, SOUND.replace('"M"', "[" * MAX_DEPTH + "]" * MAX_DEPTH), "invalid_json"),
+    "escaped pair": (PRICE, SOUND.replace('"M"', r'"😀 \\ud800"'), 2),
+    "escaped half of a pair": (PRICE, SOUND.replace('"M"', r'"\\\ud83d"'), "invalid_json"),
     "null body": (PRICE, None, "invalid_json"),
     "empty body": (PRICE, "", "invalid_json"),
     "cut off": (PRICE, SOUND[:-5], "invalid_json"),

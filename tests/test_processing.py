@@ -1,5 +1,6 @@
 """The processing run: what it stores, and that it stores it exactly once."""
 
+import json
 from decimal import Decimal
 from pathlib import Path
 
@@ -27,6 +28,7 @@ from wattledger.operators.latest import sized_batches
 from wattledger.plans.drills import stop_before_writing
 from wattledger.plans.processing import LoadSummary, process_responses, replay_failures, spent_staging_folders
 from wattledger.queries import loading
+from wattledger.queries.bodies import payload_preview, payload_schema_drift, published_block_audit, response_scan
 from wattledger.queries.statements import all_statements
 from wattledger.sources.tables import BATCHES, LOAD_RUNS, REQUEST_LOG, RESPONSES
 
@@ -170,3 +172,33 @@ def test_a_feed_with_a_layout_of_its_own(warehouse_of):
     headers = warehouse.read(reserves.header_table)
     assert rows(headers, "feed", "delivery_date", "product") == [("reserve", DAY, "standard")]
     assert rows(warehouse.read(reserves.period_table)) == [(1, at("2025-06-02"), None, "Z", Decimal(3), None)]
+
+
+def test_no_body_however_hostile_fails_a_job(spark, folder_of):
+    # Values that are made up to break parsers, each put into every place of a body that is read.
+    hostile = [
+        "[" * 990 + "]" * 990,
+        '{"a":' * 990 + "1" + "}" * 990,
+        '{"a":' * 190 + "1" + "}" * 190,
+        "9" * 5_000,
+        "1e-999999999",
+        '"' + "9" * 100_000 + '"',
+        '"\\u0000\\ud800"',
+        '{"\\ud800": 1, "\\ud801": 2}',
+        '"0000-01-01"',
+        '"1582-10-10T00:00:00Z"',
+        '"9999-12-31T23:59:59-18:00"',
+        '"2025-06-02T00:00:00+99:99"',
+    ]
+    bodies = []
+    for feed in (PRICE, VOLUME):
+        sound = document(feed, hours=1)
+        (first,) = sound[feed.period_list]
+        marked = [sound | {key: "@"} for key in (*sound, "version", "blockPriceAggregates")]
+        marked += [sound | {feed.period_list: [first | {key: "@"}]} for key in first] + [document(feed, value="@")]
+        bodies += [(feed, json.dumps(body).replace('"@"', value)) for body in marked for value in hostile]
+    folder = folder_of(**waiting(dict(enumerate(bodies)))).path
+
+    assert values(loading.process_responses(spark, folder), "processed") == [True] * len(bodies)
+    for query in (payload_preview, payload_schema_drift, published_block_audit, response_scan):
+        query(spark, folder).write.format("noop").mode("append").save()

@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import date
 from itertools import count
 
 import pytest
@@ -74,6 +75,13 @@ def test_served_table_follows_each_delivery(warehouse_of, landing):
     assert values(warehouse.read(BATCHES), "batch_id") == [1, 2, 3, 4, 5]
 
 
+def test_dates_at_the_ends_of_the_calendar_do_not_jam_the_refresh(warehouse_of, landing):
+    warehouse, headers = warehouse_of(da_price_hourly=[hour(n, 0, "UK", n) for n in (1, 2)]), landing(BATCHES)
+    headers.deliver(header(1, day=date.min), header(2, day=date.max))
+    loading.start_latest_refresh(warehouse, headers.stream).awaitTermination()
+    assert values(warehouse.read(loading.served_table()), "delivery_date") == [date.min, date.max]
+
+
 def test_the_price_body_that_landed_last_replaces_its_day(warehouse_of, landing):
     def answer(request_id: int, minute: int | None, *areas: str) -> tuple:
         body = document(PRICE, multiAreaEntries=[period(PRICE, NINE, request_id, areas)])

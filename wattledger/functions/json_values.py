@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.measures import DECIMAL
 
+# Spark copies variants recursively, and nesting that its JSON parser still accepts can overflow an executor's stack.
+MAX_DEPTH = 200
+_PARSER_MAX_DEPTH = 1_000
+
 _DATE = r"\d{4}-\d{2}-\d{2}"
 
 # How the text of a value must look before it is cast to each type. Exponents are kept short because
@@ -22,6 +26,18 @@ _SPELLINGS = {
 }
 
 
+def _is_shallow(text: Column) -> Column:
+    """Whether the text nests no deeper than ``MAX_DEPTH``: wrapped in the parser's spare depth, it still scans."""
+    spare = _PARSER_MAX_DEPTH - MAX_DEPTH
+    return F.json_array_length(F.concat(F.repeat(F.lit("["), spare), text, F.repeat(F.lit("]"), spare))).isNotNull()
+
+
+def _escapes_half_a_character(text: Column) -> Column:
+    """Whether the text escapes a lone surrogate. Two keys that differ only in those make Spark's casts raise."""
+    whole_escapes = r"\\\\|\\u(?i:d[89ab]..)\\u(?i:d[c-f]..)"
+    return text.contains("\\u") & F.regexp_replace(text, whole_escapes, "").rlike(r"\\u(?i:d[89a-f])")
+
+
 def parse_sealed(text: Column) -> Column:
     """Parse text that is exactly one JSON value without repeated keys, for :func:`unseal`; otherwise null.
 
@@ -29,7 +45,8 @@ def parse_sealed(text: Column) -> Column:
     after the value either breaks that array or displaces the hash.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.when(_is_shallow(text) & ~_escapes_half_a_character(text), F.try_parse_json(wrapped))
     # Filtering an array of one looks at the parsed value and returns it without parsing twice.
     return F.get(F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal), 0)
 

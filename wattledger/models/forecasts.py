@@ -52,7 +52,8 @@ def negative_price_risk(prices: DataFrame, cutoff: date) -> DataFrame:
     """The chance that a period clears below zero, from its time of week and how low its area has been lately."""
     past, future = _split(prices.select(*_CELL, "price"), F.col("price"), cutoff)
     levels = ("previous", "usual", "recent_mean", "recent_low", "day_mean", "day_low")
-    inputs = {name: F.asinh(F.col(name) / _NEAR_ZERO_PRICE) for name in levels} | features.weekly_profile(2)
+    inputs = {name: F.signum(name) * F.asinh(F.abs(name) / _NEAR_ZERO_PRICE) for name in levels}
+    inputs |= features.weekly_profile(2)
     negative = F.col("price") < 0
     probability = fit_probability(past, negative, inputs)
     return future.select(*_CELL, negative.alias("is_negative"), probability.alias("probability"))

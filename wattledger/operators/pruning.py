@@ -18,16 +18,20 @@ _MAX_RANGES = 16
 # A key takes about 100 bytes, so this bounds a broadcast at some 20 MB.
 _MAX_BROADCAST_KEYS = 200_000
 
+_EPOCH_CONVERSIONS = {"date": (F.unix_date, F.date_from_unix_date), "timestamp": (F.unix_micros, F.timestamp_micros)}
+
 
 def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
 
 
 def matching_rows(rows: DataFrame, keys: DataFrame, ranged: str) -> DataFrame:
-    """The rows that agree with one of the distinct ``keys``. The span of the ``ranged`` column is pushed down."""
-    # Through Arrow, instants keep their zone; collect would turn them into this machine's wall clock.
-    count, span = keys.agg(F.count("*"), F.array(F.min(ranged), F.max(ranged))).toArrow().to_pylist()[0].values()
-    return rows.where(F.col(ranged).between(*span)).join(_broadcast_if_few(keys, count), keys.columns, "left_semi")
+    """The rows that agree with one of the distinct ``keys``, whose span of ``ranged`` times is pushed down."""
+    # The bounds travel as numbers, which no time zone or calendar change can shift on their way through Python.
+    to_number, from_number = _EPOCH_CONVERSIONS[dict(keys.dtypes)[ranged]]
+    count, *span = keys.agg(F.count("*"), to_number(F.min(ranged)), to_number(F.max(ranged))).first()
+    in_span = F.col(ranged).between(*(from_number(F.lit(bound)) for bound in span))
+    return rows.where(in_span).join(_broadcast_if_few(keys, count), keys.columns, "left_semi")
 
 
 @dataclass(frozen=True)
