@@ -54,7 +54,10 @@ def test_a_day_from_scratch(spark, tmp_path, run):
 
     backfill = ("--parser", *(feed.parser for feed in FEEDS), "--first-day", "2025-06-02", "--last-day", "2025-06-02")
     assert run("queue-backfill", *backfill) == "queued 6 requests"
-    run("stream", "ingest", json_lines(tmp_path / "landing" / "again.json", answers(7, 43.25)).parent)
+    landing = json_lines(tmp_path / "landing" / "streamed.json", answers(7, 43.25)[:4]).parent
+    run("stream", "ingest", landing)
+    json_lines(landing / "late.json", answers(7, 43.25)[4:])
+    assert run("process", "--landing", landing) == "accepted 2, rejected 0"
     assert run("process") == run("replay-failures", "--also", "intraday") == "accepted 0, rejected 0"
     assert "43.250000" in run("sql", "SELECT max(uk_gbp) FROM latest_da_combined")
     assert run("queue-gaps", "--through", "2025-06-04") == "queued 12 requests"

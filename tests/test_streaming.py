@@ -27,9 +27,8 @@ class Landing:
         self.stream = stream_landed(spark, str(folder), table, "parquet")
 
     def deliver(self, *given):
-        path = self.folder / f"{next(self.numbers)}.parquet"
-        write_file(path, self.table, given)
-        return path
+        write_file(self.folder / "_arriving", self.table, given)
+        return (self.folder / "_arriving").rename(self.folder / f"{next(self.numbers)}.parquet")
 
 
 @pytest.fixture
@@ -63,6 +62,20 @@ def test_ingest_resumes_after_a_crash_and_ignores_later_copies(warehouse_of, lan
     assert warehouse.read(PRICE.period_table).count() == 4
 
 
+def test_a_running_ingest_sees_requests_logged_after_its_start(spark, warehouse_of, landing):
+    tables = waiting({number: (PRICE, document(PRICE)) for number in (1, 2)})
+    warehouse, responses = warehouse_of(api_endpoint=tables["api_endpoint"]), landing(RESPONSES)
+    running = loading.start_ingest(warehouse, responses.stream, every="100 milliseconds", feeds=(PRICE,))
+    try:
+        for request, response in zip(tables["api_request_log"], tables["http_response"], strict=True):
+            warehouse.append(REQUEST_LOG, spark.createDataFrame([request[:2]], "request_id long, endpoint_id long"))
+            responses.deliver(response)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.read(REQUEST_LOG), "success") == [True, True]
+
+
 def test_served_table_follows_each_delivery(warehouse_of, landing):
     warehouse = warehouse_of(da_price_hourly=[hour(number, number, "UK", number) for number in (1, 2, 3, 5)])
     headers = landing(BATCHES)

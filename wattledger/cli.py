@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.feeds import FEEDS_BY_NAME, STANDARD_FEEDS, Feed
+from wattledger.feeds import FEEDS_BY_NAME, STANDARD_FEEDS
 from wattledger.functions.clock import day_or_today, parse_day
 from wattledger.operators.health import DEFAULT_RULES, Rules
 from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, LatestViews
@@ -71,9 +71,15 @@ class Call(argparse.Namespace):
         return LatestViews(open_tables(self.spark, self.root))
 
     @property
-    def feeds(self) -> list[Feed]:
+    def load_options(self) -> dict:
+        """The arguments that processing and replaying have in common."""
         chosen = [FEEDS_BY_NAME[name] for name in self.only] or STANDARD_FEEDS
-        return list(dict.fromkeys([*chosen, *(FEEDS_BY_NAME[name] for name in self.also)]))
+        return {
+            "feeds": list(dict.fromkeys([*chosen, *(FEEDS_BY_NAME[name] for name in self.also)])),
+            "skip_other_parsers": bool(self.only),
+            "statuses": tuple(self.statuses),
+            "responses": self.landed(self.landing, tables.RESPONSES) if self.landing else None,
+        }
 
     @property
     def rules(self) -> Rules:
@@ -87,6 +93,9 @@ class Call(argparse.Namespace):
         last_day = day_or_today(self.last_day)
         return self.first_day or last_day, last_day
 
+    def landed(self, path: str, table: tables.Table) -> DataFrame:
+        return read_landed(self.spark, path, table, self.format)
+
     def emit(self, rows: DataFrame) -> None:
         """Write a result into the ``--output`` folder, which must be new, or else print its first rows."""
         if self.output:
@@ -126,9 +135,12 @@ RESULT = (
     option("--output", help="a new folder for the whole result, as Parquet"),
     option("--show", type=int, default=20, help="rows to print without --output"),
 )
-FEEDS = (
+LOADING = (
     option("--only", nargs="+", choices=FEEDS_BY_NAME, default=[], help="leave other feeds' requests alone"),
     option("--also", nargs="+", choices=FEEDS_BY_NAME, default=[], help="feeds beyond the standard five"),
+    option("--statuses", nargs=2, type=int, default=ONLY_OK, metavar=("LOWEST", "HIGHEST"), help="default: 200 only"),
+    option("--landing", help="take the responses from this folder and not from the warehouse"),
+    FORMAT,
 )
 SPAN = (
     day_option("--first-day", "default: the last day"),
@@ -160,7 +172,7 @@ def add_market(call: Call) -> None:
 @command(option("path", help="records with builder_fn and url_pattern"), FORMAT)
 def add_builders(call: Call) -> None:
     """Register URL patterns."""
-    builders = read_landed(call.spark, call.path, tables.URL_BUILDERS, call.format)
+    builders = call.landed(call.path, tables.URL_BUILDERS)
     registering.register_url_builders(call.warehouse, builders)
 
 
@@ -172,7 +184,7 @@ def add_builders(call: Call) -> None:
 def add_endpoints(call: Call) -> None:
     """Merge endpoint definitions into the registry."""
     merge = registering.insert_missing_endpoints if call.only_missing else registering.upsert_endpoints
-    refused = merge(call.warehouse, read_landed(call.spark, call.path, tables.ENDPOINT_CHANGES, call.format))
+    refused = merge(call.warehouse, call.landed(call.path, tables.ENDPOINT_CHANGES))
     print(f"refused {refused.count()} changes")
 
 
@@ -210,32 +222,21 @@ def queue_gaps(call: Call) -> None:
 )
 def fetch(call: Call) -> None:
     """Call the source for every queued request that has no answer yet."""
-    recorded = call.replay and read_landed(call.spark, call.replay, tables.RESPONSES, call.format)
-    transport = ReplayTransport(recorded) if call.replay else HttpTransport()
+    transport = ReplayTransport(call.landed(call.replay, tables.RESPONSES)) if call.replay else HttpTransport()
     print(f"made {fetching.fetch_responses(call.warehouse, transport, call.max_in_flight)} calls")
 
 
-@command(
-    *FEEDS,
-    option("--statuses", nargs=2, type=int, default=ONLY_OK, metavar=("LOWEST", "HIGHEST")),
-    option("--no-lineage", action="store_true", help="log the outcome alone"),
-)
+@command(*LOADING, option("--no-lineage", action="store_true", help="log the outcome alone"))
 def process(call: Call) -> None:
     """Validate and load the waiting responses."""
-    summary = processing.process_responses(
-        call.warehouse,
-        call.feeds,
-        skip_other_parsers=bool(call.only),
-        statuses=tuple(call.statuses),
-        lineage=not call.no_lineage,
-    )
+    summary = processing.process_responses(call.warehouse, lineage=not call.no_lineage, **call.load_options)
     print(f"accepted {summary.accepted}, rejected {summary.rejected}")
 
 
-@command(*FEEDS)
+@command(*LOADING)
 def replay_failures(call: Call) -> None:
     """Give failed requests a second try from the responses still held."""
-    summary = processing.replay_failures(call.warehouse, call.feeds, skip_other_parsers=bool(call.only))
+    summary = processing.replay_failures(call.warehouse, **call.load_options)
     print(f"accepted {summary.accepted}, rejected {summary.rejected}")
 
 

@@ -40,6 +40,12 @@ class BatchSelection:
 
     batches: DataFrame
     in_range: Column
+    count: int
+
+    def thin_out(self, periods: DataFrame) -> DataFrame:
+        """Drop as many period rows of other batches as is possible without a shuffle."""
+        periods = periods.where(self.in_range)
+        return periods.join(self.batches, "batch_id", "left_semi") if self.count <= _MAX_BROADCAST_KEYS else periods
 
 
 def covering_ranges(spans: list[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
@@ -61,8 +67,8 @@ def select_batches(batches: DataFrame) -> BatchSelection:
     span = F.min("batch_id"), F.max("batch_id")
     count, lowest, highest = batches.agg(F.count("*"), *span).first()
     if not count:
-        return BatchSelection(batches, F.lit(False))
+        return BatchSelection(batches, F.lit(False), count)
     bucket = F.floor(F.col("batch_id") / ((highest - lowest) // _BUCKETS + 1))
     spans = [(first, last) for _, first, last in batches.groupBy(bucket).agg(*span).collect()]
     in_range = any_of(F.col("batch_id").between(*bounds) for bounds in covering_ranges(spans, _MAX_RANGES))
-    return BatchSelection(_broadcast_if_few(batches, count), in_range)
+    return BatchSelection(_broadcast_if_few(batches, count), in_range, count)

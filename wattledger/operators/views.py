@@ -34,7 +34,6 @@ KEY_COLUMNS = {
     "delivery_end": "timestamp",
 }
 _PERIOD = ["delivery_start", "delivery_end"]
-_KEYED_BY_AREA = (PRICE, INDEX, VOLUME)
 
 
 @dataclass(frozen=True)
@@ -187,11 +186,7 @@ class LatestViews:
 
     def _stored_rows(self, feed: Feed) -> DataFrame:
         rows = self._tables.read(feed.period_table)
-        if not self._only:
-            return rows
-        rows = rows.where(self._only.in_range)
-        # Feeds that are aggregated before they meet their headers shed the other batches in range first.
-        return rows.join(self._only.batches, "batch_id", "left_semi") if feed in _KEYED_BY_AREA else rows
+        return self._only.thin_out(rows) if self._only else rows
 
     def _present(self, rows: DataFrame, measures: list[Measure]) -> DataFrame:
         labelled = rows.withColumn("time_window_gmt", window_label(*_PERIOD, self._layout.zone))
@@ -204,7 +199,7 @@ def _by_period(feed: Feed, rows: DataFrame, measures: list[Measure]) -> DataFram
     Areas become columns before the rows meet their headers, so what is shuffled is smaller than the table by
     its number of areas. A flow's area is in its header, so flows are pivoted afterwards.
     """
-    if feed in _KEYED_BY_AREA:
+    if feed in (PRICE, INDEX, VOLUME):
         return rows.groupBy("batch_id", *_PERIOD).agg(*_pivot(measures, "area_code"))
     if feed is FLOW:
         return rows.select("batch_id", *_PERIOD, "flow_export", "flow_import")

@@ -42,7 +42,7 @@ def start_ingest(
 
     Each trigger is an ordinary processing run. The log says which requests are done, so neither a later copy
     of a response nor a repeated trigger loads anything twice, and the stream needs no state of its own. A
-    request must be logged before its response lands.
+    response that lands before its request is logged is passed over; a batch run over the folder picks it up.
     """
     return start_stream(
         responses, warehouse, "ingest", lambda landed: process_responses(warehouse, feeds, responses=landed), every
