@@ -1,28 +1,54 @@
 """Analyses that set the latest loads of different feeds against each other.
 
-Inputs are rows from :mod:`wattledger.operators.latest`. Every join key holds a market, a day and a period,
-so no key is hot however much of the data one market or area holds.
+The loads of a day are paired among the headers, which are few. The rows of one feed then carry the id of their
+partner batch and meet the other feed's table on it directly. That table, usually the far larger one of the prices,
+is thus shuffled once and on numbers. No key is hot, however much of the data one market or area holds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.feeds import CAPACITY, FLOW, INDEX, PRICE, VOLUME, Feed
 from wattledger.functions.aggregates import exact_mean, varies
 from wattledger.functions.clock import MICROS_PER_HOUR, instant_on, micros_between
 from wattledger.functions.logic import filled
 from wattledger.functions.measures import DECIMAL
-from wattledger.operators.latest import DAY
+from wattledger.operators.latest import DAY, current_values, feed_batches, latest_batch, latest_rows
+from wattledger.sources.tables import TableReader
 
 _CELL = [*DAY, "area_code", "delivery_start"]
 _SPAN = ["delivery_start", "delivery_end"]
-# Join keys start with the instant: a sort compares only its first key cheaply, and that one rarely ties.
-_PERIOD = [*_SPAN, *DAY]
-_AREA_PERIOD = [*_PERIOD, "area_code"]
+_PRICE_KEY = ["partner_id", *_SPAN, "area_code"]
+_PER_AREA = ["delivery_area"]
 
 # Hours, counted from a delivery date's UTC midnight, that its periods can be expected to touch.
 _FIRST_HOUR, _LAST_HOUR = -3, 25
 
 
+def _paired_rows(
+    tables: TableReader, feed: Feed, partner: Feed = PRICE, per: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """A feed's latest rows with ``partner_id``, the partner feed's latest batch of that day and ``per`` columns."""
+    own = latest_batch(feed_batches(tables, feed), _PER_AREA if feed is FLOW else ())
+    partners = latest_batch(feed_batches(tables, partner), per).withColumnRenamed("batch_id", "partner_id")
+    return tables.read(feed.period_table).join(own.join(partners, [*DAY, *per], how), "batch_id")
+
+
+def _as_partner(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("batch_id", "partner_id")
+
+
+def _partner_table(tables: TableReader, feed: Feed) -> DataFrame:
+    """All rows of a feed. The hint keeps Spark from broadcasting a table that only looks small on disk."""
+    return _as_partner(tables.read(feed.period_table)).hint("merge")
+
+
+def _prices(tables: TableReader) -> DataFrame:
+    return _partner_table(tables, PRICE).where(filled("price"))
+
+
 def _month() -> Column:
     return F.trunc("delivery_date", "month").alias("month_start")
 
@@ -36,16 +62,13 @@ def _lasting(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("delivery_end") > F.col("delivery_start"))
 
 
-def area_measures(prices: DataFrame, indices: DataFrame, volumes: DataFrame, flows: DataFrame) -> DataFrame:
+def area_measures(tables: TableReader) -> DataFrame:
     """The combined view in long form: each price row with its area's index, volumes and reported flow."""
-    others = [
-        (indices, ["price_index"]),
-        (volumes, ["buy_mwh", "sell_mwh"]),
-        (flows.withColumnRenamed("delivery_area", "area_code"), ["flow_import", "flow_export", "net_pos"]),
-    ]
-    rows, columns = prices, [*_CELL, "delivery_end", "price"]
-    for other, measures in others:
-        rows = rows.join(other.select(*_AREA_PERIOD, *measures), _AREA_PERIOD, "left")
+    rows, columns = _as_partner(latest_rows(tables, PRICE)), [*_CELL, "delivery_end", "price"]
+    for feed in (INDEX, VOLUME, FLOW):
+        measures = feed.area_maps[0].measures
+        other = _paired_rows(tables, feed).withColumnRenamed("delivery_area", "area_code")
+        rows = rows.join(other.select(*_PRICE_KEY, *measures), _PRICE_KEY, "left")
         columns += measures
     return rows.select(*columns)
 
@@ -62,24 +85,23 @@ def _per_hour_touched(rows: DataFrame) -> DataFrame:
     return rows.withColumn("first_bucket", _hour_bucket(start)).withColumn("bucket", F.explode_outer(buckets))
 
 
-def index_basis(indices: DataFrame, prices: DataFrame) -> DataFrame:
+def index_basis(tables: TableReader) -> DataFrame:
     """Each index against the auction prices that its period overlaps, weighted by the overlap.
 
     Periods meet in hour buckets and not all against all. A pair counts in the first bucket that both touch.
     """
-    quoted = _per_hour_touched(_lasting(prices)).select(
-        *DAY,
-        "area_code",
-        "bucket",
-        F.struct("first_bucket", "price", *_SPAN).alias("quote"),
-    )
+    key = ["partner_id", "bucket", "area_code"]
+    quotes = _per_hour_touched(_lasting(_as_partner(current_values(tables, PRICE))))
+    quotes = quotes.select(*key, F.struct("first_bucket", "price", *_SPAN).alias("quote"))
+    # A day without prices takes its own batch id, which matches no price either but is not one hot null key.
+    indices = _paired_rows(tables, INDEX, how="left").withColumn("partner_id", F.coalesce("partner_id", "batch_id"))
     overlap = _exact_length(
         F.greatest("delivery_start", "quote.delivery_start"), F.least("delivery_end", "quote.delivery_end")
     )
     counts_here = F.col("quote").isNotNull() & (F.col("bucket") == F.greatest("first_bucket", "quote.first_bucket"))
     return (
-        _per_hour_touched(indices)
-        .join(quoted, [*DAY, "area_code", "bucket"], "left")
+        _per_hour_touched(indices.where(filled("price_index")))
+        .join(quotes, key, "left")
         .withColumn("weight", F.when(counts_here & (overlap > 0), overlap))
         .groupBy(*_CELL, "price_index")
         .agg(
@@ -90,11 +112,12 @@ def index_basis(indices: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def volume_weighted_prices(prices: DataFrame, volumes: DataFrame) -> DataFrame:
+def volume_weighted_prices(tables: TableReader) -> DataFrame:
     """Monthly bought energy, turnover and their ratio per area. Volumes are megawatts, so length matters."""
     return (
-        _lasting(volumes)
-        .join(prices.select(*_AREA_PERIOD, "price"), _AREA_PERIOD)
+        _lasting(_paired_rows(tables, VOLUME))
+        .where(filled("buy_mwh"))
+        .join(_prices(tables), _PRICE_KEY)
         .withColumn("energy", F.col("buy_mwh") * _exact_length())
         .groupBy("market", "area_code", _month())
         .agg(
@@ -106,14 +129,15 @@ def volume_weighted_prices(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     )
 
 
-def volume_sensitivity(prices: DataFrame, volumes: DataFrame, min_periods: int = 24) -> DataFrame:
+def volume_sensitivity(tables: TableReader, min_periods: int = 24) -> DataFrame:
     """Per market and area, the least-squares line of bought volume on price; null if price is constant."""
-    key = ["delivery_start", *DAY, "area_code"]
     covariance = F.when(varies("buy_mwh"), F.covar_pop("price", "buy_mwh"))
     price_variance = F.when(varies("price"), F.var_pop("price"))
     slope = F.try_divide(F.coalesce(covariance, F.lit(0.0)), price_variance)
     return (
-        volumes.join(prices.select(*key, "price"), key)
+        _paired_rows(tables, VOLUME)
+        .where(filled("buy_mwh"))
+        .join(_prices(tables), ["partner_id", "delivery_start", "area_code"])
         .groupBy("market", "area_code")
         .agg(
             F.count("*").alias("periods"),
@@ -125,17 +149,21 @@ def volume_sensitivity(prices: DataFrame, volumes: DataFrame, min_periods: int =
     )
 
 
-def link_utilisation(flows: DataFrame, capacities: DataFrame) -> DataFrame:
+def link_utilisation(tables: TableReader) -> DataFrame:
     """Per link and day: how much of the capacity offered in the flow's main direction was used."""
-    link = [*DAY, "delivery_area", "connection_area"]
-    offered = capacities.where(F.col("import_connection_area") == F.col("export_connection_area"))
+    offered = (
+        _partner_table(tables, CAPACITY)
+        .where(F.col("import_connection_area") == F.col("export_connection_area"))
+        .withColumnRenamed("import_connection_area", "connection_area")
+    )
     importing = F.col("flow_import") >= F.col("flow_export")
     use = F.greatest("flow_import", "flow_export")
     limit = F.when(importing, F.col("import_value")).otherwise(F.col("export_value"))
     return (
-        flows.join(offered.withColumnRenamed("import_connection_area", "connection_area"), [*_SPAN, *link])
+        _paired_rows(tables, FLOW, CAPACITY, _PER_AREA)
+        .join(offered, ["partner_id", *_SPAN, "connection_area"])
         .where(filled("flow_import", "flow_export", "import_value", "export_value"))
-        .groupBy(*link)
+        .groupBy(*DAY, "delivery_area", "connection_area")
         .agg(
             F.count("*").alias("periods"),
             F.count_if((limit > 0) & (use >= limit)).alias("full_periods"),
@@ -146,29 +174,19 @@ def link_utilisation(flows: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
-def congestion_rent(flows: DataFrame, prices: DataFrame) -> DataFrame:
+def congestion_rent(tables: TableReader) -> DataFrame:
     """Monthly value of each link's net import at the price difference between its ends.
 
     A period is adverse if power flowed towards the cheaper end. A link that both ends report appears twice.
     """
-    # Each flow asks for the prices of both its ends at once, so the far larger price table is joined once.
-    ends = F.array(
-        F.struct(F.col("delivery_area").alias("area_code"), F.lit(1).alias("sign")),
-        F.struct(F.col("connection_area").alias("area_code"), F.lit(-1).alias("sign")),
-    )
-    priced = (
-        _lasting(flows)
-        .withColumn("net_import", F.col("flow_import") - F.col("flow_export"))
-        .where(F.col("net_import").isNotNull())
-        .select(*_PERIOD, "delivery_area", "connection_area", "net_import", F.inline(ends))
-        .join(prices.select(*_AREA_PERIOD, "price"), _AREA_PERIOD)
-        .groupBy(*_PERIOD, "delivery_area", "connection_area", "net_import")
-        .agg(F.count("*").alias("priced_ends"), F.sum(F.col("sign") * F.col("price")).alias("spread"))
-        .where(F.col("priced_ends") == 2)
-    )
-    energy = F.col("net_import").cast("double") * (micros_between(*_SPAN) / MICROS_PER_HOUR)
-    rent = energy * F.col("spread").cast("double")
-    return priced.groupBy("market", "delivery_area", "connection_area", _month()).agg(
+    flows = _lasting(_paired_rows(tables, FLOW)).where(filled("flow_import", "flow_export"))
+    # Both joins read the prices from one and the same shuffle.
+    for end, price in (("delivery_area", "own_price"), ("connection_area", "other_price")):
+        at_end = _prices(tables).withColumnsRenamed({"area_code": end, "price": price})
+        flows = flows.join(at_end, ["partner_id", *_SPAN, end])
+    energy = (F.col("flow_import") - F.col("flow_export")).cast("double") * (micros_between(*_SPAN) / MICROS_PER_HOUR)
+    rent = energy * (F.col("own_price") - F.col("other_price")).cast("double")
+    return flows.groupBy("market", "delivery_area", "connection_area", _month()).agg(
         F.count("*").alias("periods"),
         F.sum(energy).alias("net_import_mwh"),
         F.sum(rent).alias("rent"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.clock import instant_on
 from wattledger.functions.logic import filled
-from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY, placed
 from wattledger.operators.ordered import with_previous_id
 
@@ -27,7 +26,7 @@ def _side_by_side(pairs: DataFrame, prices: DataFrame, old_id: str, new_id: str)
     is_new = F.col("is_new")
     return (
         prices.withColumnRenamed("batch_id", "source_id")
-        .join(pairs.select("*", F.inline(sides)), "source_id")
+        .join(pairs.select("*", F.inline(sides)).hint("shuffle_hash"), "source_id")
         .groupBy(*pairs.columns, *_CELL)
         .agg(
             F.max(F.when(~is_new, F.col("price"))).alias("old_price"),
@@ -62,20 +61,24 @@ def known_by(batches: DataFrame, log: DataFrame, cutoff: time, days_before: int
     return batches.join(logged, "batch_id", "left").withColumn("is_known", in_time.eqNullSafe(True))
 
 
-def prices_as_of(price_batches: DataFrame, prices: DataFrame, log: DataFrame, cutoff: time = time(12)) -> DataFrame:
-    """The prices known at a UTC time on the day before delivery, beside those served now."""
+def known_and_served(price_batches: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each day's cells with ``old_price`` from its last known batch and ``new_price`` from its served one.
+
+    The batches come from :func:`known_by`. ``in_old`` marks the cells of the known batch, which ``batch_id`` names.
+    """
     known_id = F.max(F.when(F.col("is_known"), F.col("batch_id")))
-    pairs = (
-        known_by(placed(price_batches), log, cutoff)
-        .groupBy(*DAY)
-        .agg(known_id.alias("batch_id"), F.max("batch_id").alias("latest_id"))
-    )
+    pairs = placed(price_batches).groupBy(*DAY).agg(known_id.alias("batch_id"), F.max("batch_id").alias("latest_id"))
     # Most days were not fetched again after the cutoff. Their rows have nothing to be lined up with.
-    still_served = F.col("batch_id") == F.col("latest_id")
-    unchanged = prices.join(pairs.where(still_served), "batch_id")
-    unchanged = unchanged.withColumns(dict.fromkeys(["old_price", "new_price"], F.col("price")))
-    compared = _side_by_side(pairs.where(~still_served), prices, "batch_id", "latest_id").where("in_old")
-    return union_all([unchanged, compared]).select(
+    still_served = F.col("batch_id").eqNullSafe(F.col("latest_id"))
+    same = {"old_price": F.col("price"), "new_price": F.col("price"), "in_old": F.lit(True), "in_new": F.lit(True)}
+    unchanged = prices.join(pairs.where(still_served), "batch_id").withColumns(same).drop("price", "delivery_end")
+    return unchanged.unionByName(_side_by_side(pairs.where(~still_served), prices, "batch_id", "latest_id"))
+
+
+def prices_as_of(price_batches: DataFrame, prices: DataFrame, log: DataFrame, cutoff: time = time(12)) -> DataFrame:
+    """The prices known at a UTC time on the day before delivery, beside those served now."""
+    cells = known_and_served(known_by(price_batches, log, cutoff), prices)
+    return cells.where("in_old").select(
         *DAY,
         "area_code",
         "delivery_start",

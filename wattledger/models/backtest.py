@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.analytics.cross_feed import link_utilisation
-from wattledger.analytics.price_history import known_by
-from wattledger.feeds import CAPACITY, FLOW, PRICE, VOLUME
+from wattledger.analytics.price_history import known_and_served, known_by
+from wattledger.feeds import PRICE, VOLUME
 from wattledger.functions.logic import filled
 from wattledger.models import features
-from wattledger.operators.latest import DAY, current_values, latest_rows
+from wattledger.operators.latest import DAY, latest_rows
 from wattledger.sources.scratch import materialize, scratch_folder, written
 from wattledger.sources.shipping import ship_with_tasks
 from wattledger.sources.tables import BATCHES, REQUEST_LOG, Table, TableReader
@@ -60,16 +60,16 @@ def _model_inputs() -> dict[str, dict[str, Column]]:
 def _forecast_cases(tables: TableReader) -> DataFrame:
     """Cells with their ``price`` as served now, their ``known`` price, and what was known the day before."""
     headers = known_by(tables.read(BATCHES), tables.read(REQUEST_LOG), FORECAST_TIME, days_before=0)
-    headers = materialize(headers.where("is_known").select("batch_id", "feed", *DAY, "delivery_area"))
-    then = _WithHeaders(tables.spark, tables, headers)
-    known = current_values(then, PRICE).select(*_CELL, F.col("price").alias("known"))
-    cells = current_values(tables, PRICE).select(*_CELL, "price").join(known, _CELL, "full")
+    headers = materialize(headers.select("batch_id", "feed", *DAY, "delivery_area", "is_known"))
+    then = _WithHeaders(tables.spark, tables, headers.where("is_known"))
+    cells = known_and_served(headers.where(F.col("feed") == PRICE.name), tables.read(PRICE.period_table))
+    cells = cells.select(*_CELL, F.col("new_price").alias("price"), F.col("old_price").alias("known"))
 
     bought, sold = F.col("buy_mwh").cast("double"), F.col("sell_mwh").cast("double")
     net_demand = F.try_divide(F.sum(bought - sold), F.sum(F.abs(bought) + F.abs(sold)))
     demand = latest_rows(then, VOLUME).groupBy(*DAY, "area_code").agg(net_demand.alias("net_demand"))
     congestion = (
-        link_utilisation(*(latest_rows(then, feed, per=["delivery_area"]) for feed in (FLOW, CAPACITY)))
+        link_utilisation(then)
         .groupBy(*DAY, F.col("delivery_area").alias("area_code"))
         .agg((F.sum("full_periods") / F.sum("periods")).alias("full_share"))
     )

@@ -5,10 +5,10 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.analytics import correlation, cross_feed, network, price_history, price_series, price_summaries
-from wattledger.feeds import CAPACITY, FLOW, INDEX, PRICE, VOLUME, Feed
+from wattledger.feeds import CAPACITY, FLOW, PRICE, VOLUME, Feed
 from wattledger.functions.clock import Day, parse_day
 from wattledger.models import backtest, forecasts, shapes
-from wattledger.operators.latest import current_prices, current_values, feed_batches, latest_rows
+from wattledger.operators.latest import current_prices, current_values, feed_batches
 from wattledger.sources.tables import REQUEST_LOG
 from wattledger.sources.warehouse import open_tables
 
@@ -20,14 +20,6 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_prices(open_tables(spark, data_dir))
 
 
-def _current(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return current_values(open_tables(spark, data_dir), feed)
-
-
-def _latest_per_area(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return latest_rows(open_tables(spark, data_dir), feed, per=["delivery_area"])
-
-
 def _history(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
     tables = open_tables(spark, data_dir)
     return feed_batches(tables, feed), tables.read(feed.period_table)
@@ -96,27 +88,27 @@ def area_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_price_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly index against the auction prices it spans, whatever their period length."""
-    return cross_feed.index_basis(_current(spark, data_dir, INDEX), _prices(spark, data_dir))
+    return cross_feed.index_basis(open_tables(spark, data_dir))
 
 
 def volume_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bought energy, turnover and volume-weighted price per area."""
-    return cross_feed.volume_weighted_prices(_prices(spark, data_dir), _current(spark, data_dir, VOLUME))
+    return cross_feed.volume_weighted_prices(open_tables(spark, data_dir))
 
 
 def price_volume_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bought volume moves with price in every area."""
-    return cross_feed.volume_sensitivity(_prices(spark, data_dir), _current(spark, data_dir, VOLUME))
+    return cross_feed.volume_sensitivity(open_tables(spark, data_dir))
 
 
 def link_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each interconnector's offered capacity was used, and how often it was full."""
-    return cross_feed.link_utilisation(*(_latest_per_area(spark, data_dir, feed) for feed in (FLOW, CAPACITY)))
+    return cross_feed.link_utilisation(open_tables(spark, data_dir))
 
 
 def congestion_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly value of each link's flows at the price difference between its ends."""
-    return cross_feed.congestion_rent(_latest_per_area(spark, data_dir, FLOW), _prices(spark, data_dir))
+    return cross_feed.congestion_rent(open_tables(spark, data_dir))
 
 
 def price_coupled_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +128,7 @@ def price_forecast(spark: SparkSession, data_dir: str, first_test_day: Day = FIR
 
 def volume_forecast(spark: SparkSession, data_dir: str, first_test_day: Day = FIRST_TEST_DAY) -> DataFrame:
     """Day-ahead forecasts of bought volume for the last days, beside the actual and the previous day's."""
-    volumes = _current(spark, data_dir, VOLUME)
+    volumes = current_values(open_tables(spark, data_dir), VOLUME)
     return forecasts.forecast_values(volumes, "buy_mwh", parse_day(first_test_day), lowest=0.0)
 
 

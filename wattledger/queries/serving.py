@@ -11,7 +11,7 @@ from wattledger.feeds import CAPACITY, FLOW, INDEX, PRICE, VOLUME
 from wattledger.functions.aggregates import wide_sum
 from wattledger.functions.clock import HOME_ZONE, Day, window_label
 from wattledger.operators.frames import union_all
-from wattledger.operators.latest import DAY, feed_batches, latest_batch, latest_rows, served_batches
+from wattledger.operators.latest import DAY, feed_batches, latest_batch, served_batches
 from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, KEY_COLUMNS, LatestViews, Layout
 from wattledger.plans.exporting import export_views
 from wattledger.sources.csv_files import read_export
@@ -72,9 +72,7 @@ def sql_view_access(spark: SparkSession, data_dir: str, sql: str = FIRST_PRICES_
 
 def latest_area_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest price, index, volumes and flows in long form, for every area and not just two."""
-    tables = open_tables(spark, data_dir)
-    flows = latest_rows(tables, FLOW, per=["delivery_area"])
-    return area_measures(*(latest_rows(tables, feed) for feed in (PRICE, INDEX, VOLUME)), flows)
+    return area_measures(open_tables(spark, data_dir))
 
 
 def latest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
