@@ -59,7 +59,7 @@ def test_a_day_from_scratch(spark, tmp_path, run):
     json_lines(landing / "late.json", answers(7, 43.25)[4:])
     assert run("process", "--landing", landing) == "accepted 2, rejected 0"
     assert run("process") == run("replay-failures", "--also", "intraday") == "accepted 0, rejected 0"
-    assert "43.250000" in run("sql", "SELECT max(uk_gbp) FROM latest_da_combined")
+    assert "43.250000" in run("sql", "SELECT max(uk_gbp) FROM latest_da_combined", "--date", "2025-06-02")
     assert run("queue-gaps", "--through", "2025-06-04") == "queued 12 requests"
 
     run("query", "price_revisions", "--output", tmp_path / "revisions")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import body_model
 from tests.support.builders import HOUR, at, document, period
 from tests.support.results import records, rows, stated
-from wattledger.feeds import CAPACITY, FLOW, INDEX, MARKET, PRICE, STANDARD_FEEDS, VOLUME, Feed, Field
+from wattledger.feeds import CAPACITY, FLOW, INDEX, MARKET, PRICE, STANDARD_FEEDS, VOLUME, AreaMap, Feed, Field
 from wattledger.functions.json_values import MAX_DEPTH
 from wattledger.operators.payloads import parse_bodies, period_rows
 from wattledger.queries.bodies import payload_preview
@@ -137,6 +137,10 @@ def test_header_values(spark):
 
 
 def test_feed_declarations_are_checked():
+    with pytest.raises(ValueError, match="one of the types"):
+        Field("a", "a", "float")
+    with pytest.raises(ValueError, match="either a number or members"):
+        AreaMap("areas", "area")
     with pytest.raises(ValueError, match="delivery_date"):
         Feed("x", "parse_x", (MARKET,), "periods", PRICE.area_maps, "x_hourly")
     with pytest.raises(ValueError, match="header table of its own"):

@@ -100,8 +100,9 @@ def test_a_warehouse_can_inherit_from_another_without_changing_it(spark, tmp_pat
 def test_opening_and_creating(spark, tmp_path, warehouse):
     assert open_tables(spark, warehouse.root.path).read(NOTES).count() == 4
     assert isinstance(open_tables(spark, str(tmp_path / "history")), TableFolder)
-    with pytest.raises(FileExistsError):
-        Warehouse.create(spark, warehouse.root.path)
+    for taken in (warehouse.root.path, str(tmp_path / "history")):
+        with pytest.raises(FileExistsError):
+            Warehouse.create(spark, taken)
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path / "nowhere"))
     with pytest.raises(ValueError, match="no key"):

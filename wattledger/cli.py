@@ -270,14 +270,15 @@ def day(call: Call) -> None:
     call.emit(call.views.on_date(call.date).combined().orderBy("market", "delivery_start"))
 
 
-@command(option("text"), *RESULT)
+@command(option("text"), day_option("--date", "narrow the views to one day, reading far less than WHERE"), *RESULT)
 def sql(call: Call) -> None:
     """Answer SQL over the six latest views and the stored tables, such as outbox or api_request_log."""
     stored = open_tables(call.spark, call.root)
     for table in STORED_TABLES:
         if table.name in call.text.lower():
             stored.read(table).createOrReplaceTempView(table.name)
-    call.emit(call.views.sql(call.text))
+    views = call.views.on_date(call.date) if call.date else call.views
+    call.emit(views.sql(call.text))
 
 
 @command(

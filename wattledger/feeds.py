@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
+from wattledger.functions.json_values import READABLE_TYPES
 from wattledger.functions.measures import DECIMAL
 from wattledger.sources.tables import BATCHES, Table
 
@@ -21,6 +22,10 @@ class Field:
     required: bool = False
     default: int | str | None = None
 
+    def __post_init__(self) -> None:
+        if self.data_type not in READABLE_TYPES:
+            raise ValueError(f"field {self.key!r} needs one of the types {', '.join(READABLE_TYPES)}")
+
 
 def required(optional: Field) -> Field:
     """The same field, for a feed that rejects bodies without it."""
@@ -40,6 +45,10 @@ class AreaMap:
     number: str | None = None
     members: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if bool(self.number) == bool(self.members):
+            raise ValueError(f"area map {self.key!r} needs either a number or members")
+
     @property
     def measures(self) -> list[str]:
         return [self.number] if self.number else list(self.members.values())

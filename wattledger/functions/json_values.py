@@ -24,6 +24,7 @@ _SPELLINGS = {
     "int": r"\s*[+-]?\d+\s*",
     DECIMAL: r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*",
 }
+READABLE_TYPES = ("string", *_SPELLINGS)
 
 
 def _is_shallow(text: Column) -> Column:

@@ -63,15 +63,15 @@ def _parsing_steps(feeds: tuple[Feed, ...], _context: SparkContext) -> tuple[lis
     They are separate so that each expensive value is computed once, however often the next step uses it. Building
     them takes a second and a stream needs them at every trigger, so they are kept for as long as the context.
     """
-    documents = {feed: F.col(f"_{feed.name}") for feed in feeds}
+    documents = {feed: F.col(f"_as_{feed.name}") for feed in feeds}
     error = F.when(~F.col("parser_fn").isin([feed.parser for feed in feeds]), UNKNOWN_PARSER)
     error = error.when(F.col("_body").isNull(), INVALID_JSON)
     for feed, document in documents.items():
         error = error.when(F.col("parser_fn") == feed.parser, _fault(feed, document))
     steps = [
         {"_body": parse_sealed(F.col("content"))},
-        {f"_{feed.name}": _as_sent(feed, F.col("_body")) for feed in feeds},
-        {f"_{feed.name}": _read_body(feed, sent) for feed, sent in documents.items()},
+        {f"_as_{feed.name}": _as_sent(feed, F.col("_body")) for feed in feeds},
+        {f"_as_{feed.name}": _read_body(feed, sent) for feed, sent in documents.items()},
         {"_error": error},
     ]
 

@@ -64,7 +64,7 @@ class Layout:
         """A feed's columns in its own view, or in the combined one."""
         if feed is CAPACITY:
             # Capacity is fetched for the neighbour, so its imports really run from home to neighbour and
-            # these names read the wrong way round. Reports depend on them as they are.
+            # these names read backwards. They are kept as they are, for the sake of existing SQL.
             home, neighbour = map(_prefix, self.areas[:2])
             return [
                 Measure(f"{neighbour}_to_{home}_mwh", "import_value"),

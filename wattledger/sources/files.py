@@ -38,6 +38,11 @@ class Folder:
         file_system, location = self._locate(name)
         return file_system.exists(location)
 
+    def is_empty(self) -> bool:
+        """Whether the folder holds nothing, or does not exist."""
+        file_system, pattern = self._locate("*")
+        return not file_system.globStatus(pattern)
+
     def subfolders(self, holding: str | None = None) -> list[str]:
         """Sorted names of the folders in this one; with ``holding``, of those that hold such a file."""
         file_system, pattern = self._locate(f"*/{holding}" if holding else "*")

@@ -74,7 +74,7 @@ class Warehouse:
         The history, a table folder or another warehouse, is read where it lies and is never copied or written to.
         """
         folder = Folder(spark, root)
-        if folder.has(_HISTORY_FILE) or folder.subfolders():
+        if not folder.is_empty():
             raise FileExistsError(f"{root} is already in use")
         names = [table.name for table in tables]
         if names and not history:
