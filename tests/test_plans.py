@@ -60,6 +60,12 @@ def test_ranges_keep_the_widest_gaps_open():
     assert covering_ranges(spans, 9) == sorted(spans)
 
 
+@pytest.mark.parametrize("name", ["alert_issues", "endpoint_outages", "endpoint_reliability", "price_revisions"])
+def test_windows_over_keys_that_may_be_hot_run_within_or_across_blocks(spark, awkward_dir, name):
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(QUERIES[name](spark, awkward_dir)))
+    assert windows and all("_block" in window for window in windows)
+
+
 def test_top_prices_are_limited_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["price_spikes"](spark, awkward_dir))
 

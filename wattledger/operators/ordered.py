@@ -69,11 +69,12 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, block_bits:
     rows = rows.where(filled(value)).withColumn("_block", F.shiftright(value, block_bits))
     holds_middle = F.col("_size").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("count")))
     by_block = Window.partitionBy(*keys).orderBy("_block")
+    all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     middle_blocks = (
         rows.groupBy(*keys, "_block")
         .count()
         .withColumn("_below", F.sum("count").over(by_block) - F.col("count"))
-        .withColumn("_size", F.sum("count").over(Window.partitionBy(*keys)))
+        .withColumn("_size", F.sum("count").over(all_blocks))
         .where(holds_middle)
         .drop("count")
     )

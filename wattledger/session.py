@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise a long-running stream would pile up the checkpoints of all its triggers.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream repeats the same plans at every trigger, and they hold more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
