@@ -53,6 +53,9 @@ def test_checking_a_day_again_replaces_its_alerts_and_its_message(spark, warehou
     log = good_requests(range(5)) + good_requests(range(10, 12), DAY)
     warehouse = warehouse_of(api_endpoint=[ENDPOINT], api_request_log=log)
     check_health(warehouse)
+    first_alerts = rows(warehouse.read(ALERTS))
+    check_health(warehouse)
+    assert rows(warehouse.read(ALERTS)) == first_alerts
     write_outbox(warehouse)
     assert rows(warehouse.read(OUTBOX), "run_date", "outcome") == [(RUN_DAY, "silent"), (DAY, "silent")]
 

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.feeds import FEEDS_BY_NAME, STANDARD_FEEDS
+from wattledger.feeds import FEEDS_BY_NAME, STANDARD_FEEDS, Feed
 from wattledger.functions.clock import day_or_today, parse_day
 from wattledger.operators.health import DEFAULT_RULES, Rules
 from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, LatestViews
@@ -73,9 +73,8 @@ class Call(argparse.Namespace):
     @property
     def load_options(self) -> dict:
         """The arguments that processing and replaying have in common."""
-        chosen = [FEEDS_BY_NAME[name] for name in self.only] or STANDARD_FEEDS
         return {
-            "feeds": list(dict.fromkeys([*chosen, *(FEEDS_BY_NAME[name] for name in self.also)])),
+            "feeds": self.feeds(self.only),
             "skip_other_parsers": bool(self.only),
             "statuses": tuple(self.statuses),
             "responses": self.landed(self.landing, tables.RESPONSES) if self.landing else None,
@@ -93,6 +92,10 @@ class Call(argparse.Namespace):
         last_day = day_or_today(self.last_day)
         return self.first_day or last_day, last_day
 
+    def feeds(self, only: Sequence[str] = ()) -> list[Feed]:
+        names = [*(only or (feed.name for feed in STANDARD_FEEDS)), *self.also]
+        return [FEEDS_BY_NAME[name] for name in dict.fromkeys(names)]
+
     def landed(self, path: str, table: tables.Table) -> DataFrame:
         return read_landed(self.spark, path, table, self.format)
 
@@ -135,9 +138,10 @@ RESULT = (
     option("--output", help="a new folder for the whole result, as Parquet"),
     option("--show", type=int, default=20, help="rows to print without --output"),
 )
+ALSO = option("--also", nargs="+", choices=FEEDS_BY_NAME, default=[], help="feeds beyond the standard five")
 LOADING = (
     option("--only", nargs="+", choices=FEEDS_BY_NAME, default=[], help="leave other feeds' requests alone"),
-    option("--also", nargs="+", choices=FEEDS_BY_NAME, default=[], help="feeds beyond the standard five"),
+    ALSO,
     option("--statuses", nargs=2, type=int, default=ONLY_OK, metavar=("LOWEST", "HIGHEST"), help="default: 200 only"),
     option("--landing", help="take the responses from this folder and not from the warehouse"),
     FORMAT,
@@ -258,10 +262,11 @@ def write_outbox(call: Call) -> None:
     monitoring.write_outbox(call.warehouse, *call.span)
 
 
-@command(day_option("--run-day", "default: today in London"), *RULES, *RESULT)
+@command(day_option("--run-day", "default: today in London"), ALSO, *RULES, *RESULT)
 def cycle(call: Call) -> None:
     """Run process, check, publish and write-outbox for one day."""
-    call.emit(monitoring.run_daily_cycle(call.warehouse, call.run_day, call.rules).orderBy("market"))
+    summary = monitoring.run_daily_cycle(call.warehouse, call.run_day, call.rules, feeds=call.feeds())
+    call.emit(summary.orderBy("market"))
 
 
 @command(day_option("--date", "default: tomorrow in London"), *RESULT)

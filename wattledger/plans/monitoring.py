@@ -4,12 +4,14 @@ Each job covers one run day, a range of them, or by default the whole log. It re
 those markets and days before, so running it again adds nothing. Messages are stored, never sent.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.feeds import STANDARD_FEEDS, Feed
 from wattledger.functions.clock import Day, day_or_today, parse_day
 from wattledger.operators import health, messages
 from wattledger.operators.frames import highest_id
@@ -33,7 +35,7 @@ def check_health(
 ) -> None:
     """Store an alert for each market and day with fewer good loads than expected.
 
-    A checked day that has become healthy loses its alerts.
+    A checked day that has become healthy loses its alerts. One that has not keeps its alert's id and creation time.
     """
     _RunDays.of(warehouse, first_day, last_day, rules).store_alerts()
 
@@ -51,7 +53,11 @@ def publish_report(
 
 
 def run_daily_cycle(
-    warehouse: Warehouse, run_day: Day | None = None, rules: Rules = DEFAULT_RULES, layout: Layout = DEFAULT_LAYOUT
+    warehouse: Warehouse,
+    run_day: Day | None = None,
+    rules: Rules = DEFAULT_RULES,
+    layout: Layout = DEFAULT_LAYOUT,
+    feeds: Sequence[Feed] = STANDARD_FEEDS,
 ) -> DataFrame:
     """Process the waiting responses, check the run day's health, then publish or raise an alert per market.
 
@@ -59,7 +65,7 @@ def run_daily_cycle(
     market with requests that day, its counts, its outcome and how many rows it published.
     """
     day = day_or_today(run_day)
-    process_responses(warehouse)
+    process_responses(warehouse, feeds)
     run = _RunDays.of(warehouse, day, day, rules)
     run = replace(run, status=materialize(run.status))
     run.store_alerts()
@@ -104,10 +110,16 @@ class _RunDays:
     def store_alerts(self) -> None:
         read = self.warehouse.read
         days = materialize(health.days_to_check(read(REQUEST_LOG), read(ENDPOINTS), self.first, self.last))
-        alerts = health.unhealthy_days(days, self.status, self.rules).withColumn("created_at", F.current_timestamp())
         first_id = highest_id(read(ALERTS).select("alert_id")) + 1
-        numbered = with_serial(alerts, "alert_id", order=["alert_date", "market"], first=first_id)
-        self.warehouse.replace(ALERTS, numbered, vacate=days.withColumnRenamed("request_date", "alert_date"))
+        unhealthy = health.unhealthy_days(days, self.status, self.rules)
+        found = with_serial(unhealthy, "new_id", order=ALERTS.key, first=first_id)
+        earlier = self._alerts().groupBy(*ALERTS.key).agg(F.min(F.struct("alert_id", "created_at")).alias("earlier"))
+        identity = {
+            "alert_id": F.coalesce("earlier.alert_id", "new_id"),
+            "created_at": F.coalesce("earlier.created_at", F.current_timestamp()),
+        }
+        alerts = found.join(earlier, list(ALERTS.key), "left").withColumns(identity)
+        self.warehouse.replace(ALERTS, alerts, vacate=days.withColumnRenamed("request_date", "alert_date"))
 
     def store_report(self, layout: Layout) -> None:
         clear = messages.clear_days(self.status, self._alerts())
