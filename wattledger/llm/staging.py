@@ -1,0 +1,21 @@
+"""Intermediate tables of one operator run, kept in the shared checkpoint folder so that they outlive executors."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattledger.sources.files import OwnFolder
+from wattledger.sources.scratch import scratch_folder, written
+
+Stage = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """Yield a function that writes rows as Parquet and reads them back. Its tables are removed after the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: written(rows, OwnFolder(folder, "table"))
+    finally:
+        folder.remove()
