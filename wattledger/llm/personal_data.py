@@ -39,7 +39,7 @@ _GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name
 _GIVEN, _TITLE = "|".join(_GENDERS), "|".join(TITLES)
 _SURNAME = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 _PERSON = regex.compile(
-    rf"\b(?:(?:(?:{_TITLE})\.? )+|(?=(?:{_GIVEN}) ))(?:(?P<name>{_GIVEN}) )*(?!(?:{_TITLE})\b)(?P<name>{_SURNAME})\b"
+    rf"\b(?:(?:(?:{_TITLE})\.? )+|(?P<name>{_GIVEN}) )(?:(?P<name>{_GIVEN}) )*(?!(?:{_TITLE})\b)(?P<name>{_SURNAME})\b"
 )
 _CAPITALISED = regex.compile(r"\b(?:O['’])?\p{Lu}\pL*(?:-\p{Lu}\pL+)?\b")
 
