@@ -61,8 +61,9 @@ def test_nystroem_features_reproduce_the_kernel_among_landmarks():
 
 
 def test_texts_are_cut_into_normalised_sentences():
-    sentences = Sentences(pa.array(["Oh, D-O-L-T! So\nn i t w i t then", None, "...", "word " * 40]))
-    assert sentences.word_lists().to_pylist() == [["oh", "dolt"], ["so"], ["nitwit", "then"], ["word"] * 32, ["word"] * 8]
+    sentences = Sentences(pa.array(["Oh, D-O-L-T! Soooo oo\nn i t w i t then", None, "...", "word " * 40]))
+    expected = [["oh", "dolt"], ["soo", "oo"], ["nitwit", "then"], ["word"] * 32, ["word"] * 8]
+    assert sentences.word_lists().to_pylist() == expected
     assert sentences.rows.tolist() == [0, 0, 0, 3, 3]
 
 

@@ -27,16 +27,18 @@ def squared_hinge_loss(margins: np.ndarray, targets: np.ndarray) -> tuple[np.nda
     return slack**2, -2 * signs * slack, 2.0 * (slack > 0)
 
 
-def fit_linear(features: np.ndarray, targets: np.ndarray, loss: Loss, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and the bias that minimise the summed loss plus ``penalty / 2`` times their squares."""
+def fit_linear(
+    features: np.ndarray, targets: np.ndarray, loss: Loss, penalty: float, counts: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, float]:
+    """The weights and the bias that minimise the rows' loss, times their ``counts``, plus a ridge ``penalty``."""
     design = np.hstack([features, np.ones((len(features), 1))], dtype=np.float64)
     weights = np.zeros(design.shape[1])
 
     def cost(trial: np.ndarray) -> float:
-        return loss(design @ trial, targets)[0].sum() + penalty / 2 * trial @ trial
+        return (counts * loss(design @ trial, targets)[0]).sum() + penalty / 2 * trial @ trial
 
     for _ in range(_MAX_STEPS):
-        _, slopes, curvatures = loss(design @ weights, targets)
+        _, slopes, curvatures = counts * np.array(loss(design @ weights, targets))
         gradient = design.T @ slopes + penalty * weights
         curved = design[curvatures > 0]
         curved *= np.sqrt(curvatures[curvatures > 0, None])

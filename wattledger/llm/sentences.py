@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from wattledger.llm.arrays import changes, offsets_of, sorted_distinct
+from wattledger.llm.arrays import binary_array, changes, offsets_of, sorted_distinct, string_bytes
 from wattledger.llm.words import Words
 
 # Text without full stops is read as sentences of this many words, and text without spaces as overlapping words.
@@ -27,7 +27,7 @@ class Sentences:
 
     def __init__(self, texts: pa.Array):
         words = Words(pc.replace_substring(_rewritten(texts.fill_null("")), "\n", " . "))
-        plain = _letters_only(pc.utf8_lower(words.spellings))
+        plain = _unstretched(_letters_only(pc.utf8_lower(words.spellings)))
         after_stop = words.previous(words.each(pc.match_substring_regex(words.spellings, r"[.!?。][\"')»”]*$")))
         filled = np.flatnonzero(words.each(pc.not_equal(plain, "")))
         opens = changes(np.cumsum(after_stop | changes(words.rows))[filled])
@@ -71,3 +71,12 @@ def _letters_only(spellings: pa.Array) -> pa.Array:
     others = pc.invert(pc.utf8_is_alnum(trimmed))
     cleaned = pc.replace_substring_regex(trimmed.filter(others), r"[^\pL\pM\pN]+", "")
     return pc.replace_with_mask(trimmed, others, cleaned)
+
+
+def _unstretched(spellings: pa.Array) -> pa.Array:
+    """Cut runs of one ASCII letter down to two, however loooong they are."""
+    data, offsets = string_bytes(spellings)
+    repeats = ~changes(data) & (data < 0x80)
+    repeats[offsets[offsets < len(data)]] = False
+    surplus = np.flatnonzero(repeats[1:] & repeats[:-1]) + 1
+    return binary_array(np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets)).cast(spellings.type)

@@ -31,6 +31,8 @@ _SIGNIFICANT = 12
 _TOXIC_SENTENCES, _CLEAN_SENTENCES, _HARD_SENTENCES = 1500, 1500, 1500
 _CUE_LANDMARKS, _HARD_LANDMARKS = 256, 96
 _SEARCHES = 2
+# A made-up disguise counts for less than a real sentence, and so gives way where a clean word looks like it.
+_DISGUISED_WEIGHT = 0.3
 _SENTENCES_AT_ONCE = 1000
 # The slope of the logistic curve that maps margins to scores.
 _STEEPNESS = 2.5
@@ -81,20 +83,26 @@ def fit_toxicity(examples: DataFrame, penalty: float = 0.1) -> ToxicityModel:
         toxic = _some(_toxic_sentences(texts, stage), _TOXIC_SENTENCES)
         clean = texts.where("toxic = 0").select(F.explode("sentences").alias("words"))
         clean = clean.select(F.array_join("words", " ").alias("text"))
-        negatives = [row.text for row in _some(clean, _CLEAN_SENTENCES)]
-        if not toxic or not negatives:
+        training = [(row.text, 0, 1.0) for row in _some(clean, _CLEAN_SENTENCES)]
+        if not toxic or not training:
             return ToxicityModel(Landmarks([]), np.zeros(0), -1.0)
 
         random = Random(0)
-        positives = [row.text for row in toxic] + [_with_insertion(row.text, row.word, random) for row in toxic]
+        training += [(row.text, 1, 1.0) for row in toxic]
+        training += [(_with_insertion(row.text, row.word, random), 1, _DISGUISED_WEIGHT) for row in toxic]
         words = list(dict.fromkeys(row.word for row in toxic))[:_CUE_LANDMARKS]
         for _ in range(_SEARCHES):
-            scored = _train(words, positives, negatives, penalty).score(clean, carry=())
-            hardest = scored.groupBy("worst_word").agg(F.max(F.struct("score", "worst_sentence")).alias("worst"))
-            hard = hardest.orderBy(F.desc("worst")).limit(_HARD_SENTENCES).collect()
-            negatives += [row.worst.worst_sentence for row in hard]
+            hard = (
+                _train(words, training, penalty)
+                .score(clean, carry=())
+                .groupBy("worst_word")
+                .agg(F.max(F.struct("score", "worst_sentence")).alias("worst"), F.count("*").alias("sentences"))
+                .orderBy(F.desc("worst"))
+                .take(_HARD_SENTENCES)
+            )
+            training += [(row.worst.worst_sentence, 0, row.sentences) for row in hard]
             words += [row.worst_word for row in hard if row.worst_word not in words][:_HARD_LANDMARKS]
-        return _train(words, positives, negatives, penalty)
+        return _train(words, training, penalty)
 
 
 def _judge(landmarks: Landmarks, coefficients: np.ndarray, bias: float, texts: pa.Array) -> dict[str, object]:
@@ -144,23 +152,34 @@ def _cues(word: Column) -> Column:
     return F.transform(starts, lambda start: F.substring(marked, start, _CUE_CHARS))
 
 
-def _rate_cues(texts: DataFrame) -> DataFrame:
-    """The cues that toxic texts favour, with their ``suspicion`` and whether a G-test finds that ``significant``."""
-    toxic_share = texts.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic, clean = (F.count_if(F.col("toxic") == label) for label in (1, 0))
+def _rate_words(texts: DataFrame, stage: Stage) -> DataFrame:
+    """Each word that more toxic texts hold than clean ones, with its ``best`` cue.
+
+    A cue's ``suspicion`` pools the counts of all words that hold it, so a family of rare words stands out together.
+    It is ``significant`` by a G-test.
+    """
+    counted = stage(
+        texts.select("toxic", F.explode(F.array_distinct(F.flatten("sentences"))).alias("word"))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    )
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    toxic_share = counted.agg(toxic / (toxic + clean)).first()[0] or 0.0
 
     def surprise(count: Column, share: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (F.count("*") * share))).otherwise(0)
+        return F.when(count > 0, count * F.log(count / ((toxic + clean) * share))).otherwise(0)
 
-    cues = F.array_distinct(F.flatten(F.transform(F.array_distinct(F.flatten("sentences")), _cues)))
-    return (
-        texts.select("toxic", F.explode(cues).alias("cue"))
-        .groupBy("cue")
-        .agg(
-            F.when(toxic > F.count("*") * toxic_share, toxic / (clean + 1)).alias("suspicion"),
-            (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= _SIGNIFICANT).alias("significant"),
-        )
-        .where("suspicion IS NOT NULL")
+    cues = counted.withColumn("cue", F.explode(F.array_distinct(_cues(F.col("word")))))
+    rated = cues.groupBy("cue").agg(
+        (toxic / (clean + 1)).alias("suspicion"),
+        (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= _SIGNIFICANT).alias("significant"),
+        (toxic > (toxic + clean) * toxic_share).alias("is_favoured"),
+    )
+    return stage(
+        cues.where("toxic > clean")
+        .join(rated.where("is_favoured"), "cue")
+        .groupBy("word")
+        .agg(F.max(F.struct("suspicion", "cue", "significant")).alias("best"))
     )
 
 
@@ -177,15 +196,7 @@ def _toxic_sentences(texts: DataFrame, stage: Stage) -> DataFrame:
         .select("example", F.array_join("words", " ").alias("text"), "words")
         .select("example", "text", F.explode("words").alias("word"))
     )
-    rated_words = stage(
-        words.select("word")
-        .distinct()
-        .withColumn("cue", F.explode(_cues(F.col("word"))))
-        .join(_rate_cues(texts), "cue")
-        .groupBy("word")
-        .agg(F.max(F.struct("suspicion", "cue", "significant")).alias("best"))
-    )
-    suspects = words.join(rated_words, "word")
+    suspects = words.join(_rate_words(texts, stage), "word")
     choice = F.dense_rank().over(Window.partitionBy("example").orderBy(F.desc("best")))
     named = suspects.select("example", "best", choice.alias("choice")).where(F.col("choice") <= _NAMED_CUES).distinct()
     accepted = named.groupBy("best").agg(F.count_if(F.col("choice") == 1).alias("firsts"))
@@ -197,18 +208,19 @@ def _toxic_sentences(texts: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _with_insertion(sentence: str, word: str, random: Random) -> str:
-    """The sentence with one of its letters slipped into ``word``, so that the margin leaves room for such disguises."""
-    place = random.randint(1, max(1, len(word) - 1))
-    disguised = word[:place] + random.choice(sentence.replace(" ", "")) + word[place:]
+    """The sentence with a letter slipped into the middle of ``word``, where it breaks the most subsequences."""
+    middle = len(word) // 2
+    disguised = word[:middle] + random.choice(sentence.replace(" ", "")) + word[middle:]
     return " ".join(disguised if other == word else other for other in sentence.split(" "))
 
 
-def _train(words: list[str], positives: list[str], negatives: list[str], penalty: float) -> ToxicityModel:
-    landmarks, texts = Landmarks(words), pa.array(positives + negatives)
-    kernels = np.zeros((len(texts), len(words)), np.float32)
+def _train(words: list[str], training: list[tuple[str, int, float]], penalty: float) -> ToxicityModel:
+    """Fit on sentences, each with its label and the number of sentences that it stands for."""
+    texts, labels, counts = zip(*training, strict=True)
+    landmarks, kernels = Landmarks(words), np.zeros((len(texts), len(words)), np.float32)
     for start in range(0, len(texts), _SENTENCES_AT_ONCE):
-        sentences = Sentences(texts[start : start + _SENTENCES_AT_ONCE])
+        sentences = Sentences(pa.array(texts[start : start + _SENTENCES_AT_ONCE]))
         kernels[start + sentences.rows] = landmarks.sentence_kernels(sentences)
-    whitening, is_toxic = landmarks.whitening(), np.arange(len(texts)) < len(positives)
-    weights, bias = fit_linear(kernels @ whitening, is_toxic, squared_hinge_loss, penalty)
+    whitening = landmarks.whitening()
+    weights, bias = fit_linear(kernels @ whitening, np.array(labels), squared_hinge_loss, penalty, np.array(counts))
     return ToxicityModel(landmarks, whitening @ weights, bias)
