@@ -57,6 +57,12 @@ def folder_of(spark, tmp_path_factory):
     return lambda **rows: TableFolder(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
 
 
+@pytest.fixture
+def answer(spark, folder_of):
+    """Run a ready-made query on rows given by table name."""
+    return lambda query, *arguments, **rows: query(spark, folder_of(**rows).path, *arguments)
+
+
 @pytest.fixture
 def warehouse_on(spark, tmp_path_factory):
     """Make a warehouse that inherits all tables of a table folder."""

@@ -7,7 +7,7 @@ import pytest
 from tests.support.builders import document
 from tests.support.results import rows
 from wattledger.cli import main
-from wattledger.feeds import FLOW, STANDARD_FEEDS
+from wattledger.feeds import FLOW, INTRADAY, PRICE, STANDARD_FEEDS
 from wattledger.sources.tables import BATCHES, OUTBOX
 from wattledger.sources.warehouse import Warehouse
 
@@ -77,6 +77,43 @@ def test_a_day_from_scratch(spark, tmp_path, run):
     assert rows(warehouse.read(OUTBOX), "outcome") == [("silent",), ("success",)]
 
 
+def test_a_market_with_other_areas_and_a_further_feed(tmp_path, run):
+    def response(number: int, feed, value: float) -> dict:
+        body = json.dumps(document(feed, hours=24, value=value)).replace("UK", "NL")
+        return {"id": number, "status_code": 200, "content": body}
+
+    layout, day = ("--areas", "NL", "BE", "--zone", "Europe/Amsterdam"), ("--last-day", "2025-06-01")
+    intraday = {"change_id": 1, "code": "ID", "url_builder_fn": "build_da_vol_url", "parser_fn": INTRADAY.parser}
+    run("init")
+    run("add-market", "M", "--base-url", "https://feeds.example", "--areas", "NL", "BE")
+    run("add-endpoints", json_lines(tmp_path / "changes.json", [intraday]))
+    for count in (1, 0):
+        assert run("configure-endpoints", "--code", "ID", "--no-active") == f"changed {count} endpoints"
+    assert "JSON object" in run("configure-endpoints", "--code", "ID", "--headers", "[]", exit_code=2)
+    recorded = json_lines(tmp_path / "recorded.json", [response(n, feed, 41.5) for n, feed in enumerate(FEEDS, 1)])
+    assert "success" in run("schedule", *day, "--replay", recorded, *layout)
+
+    backfill = "--first-day", "2025-06-02", "--last-day", "2025-06-03"
+    assert run("queue-backfill", "--parser", PRICE.parser, INTRADAY.parser, *backfill) == "queued 4 requests"
+    late = [response(7, PRICE, 43.25), response(8, INTRADAY, 1), response(10, INTRADAY, 2)]
+    landing = json_lines(tmp_path / "landing" / "late.json", [*late, {"id": "no number"}]).parent
+    run("stream", "ingest-to-served", landing, "--also", "intraday", *layout)
+    assert "no number" in run("damaged", landing)
+    first = run("sql", "SELECT time_window_gmt, nl_gbp FROM served_combined ORDER BY delivery_start LIMIT 1", *layout)
+    assert "02:00 - 03:00" in first and "43.250000" in first
+    assert run("restate", *day, *layout, "--show", 50).count("nl_gbp") == 24
+    run("purge", "--before", "2025-07-01", "--also", "intraday")
+    assert "48.000000" in run("sql", "SELECT sum(intraday_price) FROM intraday_price_hourly")
+
+
+def test_importing_a_history(run, awkward_dir):
+    run("init", "--history", awkward_dir, "--without-loads")
+    assert "2025-10-26" not in run("day", "--date", "2025-10-26")
+    run("import-history", awkward_dir)
+    run("backfill-states")
+    assert "2025-10-26" in run("day", "--date", "2025-10-26")
+
+
 def test_starting_from_history(run, awkward_dir):
     run("init", "--history", awkward_dir)
     assert run("process", "--only", "intraday", "--statuses", 200, 299) != "accepted 0, rejected 0"

@@ -54,11 +54,12 @@ def test_backfill(spark, data_dir):
     assert_ids_follow_on(queued, data_dir)
 
 
-def test_gaps_are_queued_as_planned(warehouse_on, awkward_dir):
-    queued = fetching.queue_gap_requests(warehouse_on(awkward_dir), "2025-11-01")
-    planned = run_sql(awkward_dir, all_statements()["backfill_gap_plan"])
-    assert rows(queued, "endpoint_id", "target_date", "url") == rows(planned, "endpoint_id", "missing_date", "url")
-    assert_ids_follow_on(queued, awkward_dir)
+def test_gaps_are_queued_as_planned(spark, data_dir):
+    queued = requesting.gap_backfill_fetch(spark, data_dir)
+    planned = f"({all_statements()['backfill_gap_plan']}) JOIN api_endpoint USING (endpoint_id)"
+    expected = run_sql(data_dir, f"SELECT endpoint_id, missing_date, url, http_headers FROM {planned}")
+    assert_same(queued.drop("request_id"), expected)
+    assert_ids_follow_on(queued, data_dir)
 
 
 def test_appending_leaves_the_old_log_alone_and_outcomes_open(spark, data_dir):

@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out days, and never see what they could not have known."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -111,6 +112,7 @@ def test_shape_clusters(spark, data_dir, sample_dir):
 
 def test_backtest_chooses_each_markets_best_model(spark, data_dir, sample_dir):
     scores = frame(market.forecast_backtest(spark, data_dir))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("backtest_*"))
     assert np.isfinite(scores.mae).all()
     assert (scores.groupby(["market", "week_start"]).model.nunique() == 5).all()
     assert (scores[scores.is_chosen].groupby("market").model.nunique() == 1).all()

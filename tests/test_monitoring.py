@@ -2,16 +2,27 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.builders import DAY, at, document, header, hour, waiting
 from tests.support.results import assert_same, rows, stated, values
+from tests.support.storage import spoil_other_days
 from wattledger.feeds import FLOW, PRICE, STANDARD_FEEDS
 from wattledger.operators.health import Rules, request_issues
 from wattledger.plans.drills import stop_before_writing
-from wattledger.plans.monitoring import check_health, publish_report, report_table, run_daily_cycle, write_outbox
+from wattledger.plans.monitoring import (
+    CORRECTIONS,
+    check_health,
+    publish_report,
+    report_table,
+    restate_report,
+    run_daily_cycle,
+    write_outbox,
+)
 from wattledger.queries.monitoring import daily_alerts
-from wattledger.sources.tables import ALERTS, BATCHES, OUTBOX, REQUEST_LOG
+from wattledger.queries.workspace import workspace
+from wattledger.sources.tables import ALERTS, BATCHES, ENDPOINTS, OUTBOX, REQUEST_LOG
 
 RUN_DAY = DAY - timedelta(days=1)
 ENDPOINT = {"endpoint_id": 1, "code": "E", "market": "M", "parser_fn": "parse_da_price", "is_active": True}
@@ -71,9 +82,30 @@ def test_a_fetch_run_that_never_started_is_noticed_while_the_market_is_active(wa
     endpoint = ENDPOINT | {"is_active": is_active}
     warehouse = warehouse_of(api_endpoint=[endpoint], api_request_log=good_requests(range(6)))
     check_health(warehouse, DAY, DAY)
+    assert warehouse.read(ALERTS).isEmpty()
+    check_health(warehouse, DAY, DAY, Rules(watch_active=True))
     assert rows(warehouse.read(ALERTS), "alert_date", "total_logged") == ([(DAY, 0)] if is_active else [])
 
 
+def test_checking_one_day_gives_that_day_of_the_whole_check(spark, sample_dir):
+    warehouse = workspace(spark, sample_dir, REQUEST_LOG, ENDPOINTS)
+    check_health(warehouse, "2025-11-02", "2025-11-02")
+    whole = daily_alerts(spark, sample_dir).where("alert_date = '2025-11-02'").drop("alert_id")
+    assert not whole.isEmpty()
+    assert_same(warehouse.read(ALERTS).drop("alert_id", "created_at"), whole)
+
+
+def test_checking_a_day_reads_only_that_day_of_the_log(spark, warehouse_of):
+    warehouse = warehouse_of(api_endpoint=[ENDPOINT])
+    days = [DAY + timedelta(days=number) for number in (-9, -5, 0, 7)]
+    for number, day in enumerate(days):
+        warehouse.replace(REQUEST_LOG, spark.createDataFrame(good_requests([number], day), REQUEST_LOG.ddl))
+    check_health(warehouse, days[0], days[0])
+    assert spoil_other_days(warehouse, REQUEST_LOG, DAY) == 3
+    check_health(warehouse, RUN_DAY, DAY)
+    assert rows(warehouse.read(ALERTS), "alert_date", "total_logged") == [(days[0], 1), (RUN_DAY, 0), (DAY, 1)]
+
+
 def test_digest_numbers_issues_across_alerts(warehouse_of):
     alert = {"market": "M", "alert_date": RUN_DAY}
     alerts = [alert | {"alert_id": 10, "issues": ["b", None]}, alert | {"alert_id": 9, "issues": ["b"]}]
@@ -104,6 +136,31 @@ def test_publishing_a_day_again_replaces_it_and_keeps_the_others(spark, warehous
     assert values(warehouse.read(report_table()), "delivery_date") == ["2025-06-03"]
 
 
+def test_a_restatement_rewrites_only_differing_days_in_delivery_order(spark, warehouse_of):
+    warehouse = warehouse_of(
+        api_endpoint=[ENDPOINT],
+        api_request_log=good_requests(range(1)) + good_requests(range(1, 2), DAY),
+        da_batch=[header(1), header(2, day=DAY + timedelta(days=1))],
+        da_price_hourly=[hour(1, 0, "UK", 1), hour(1, 1, "UK", 2), hour(1, 2, "UK", 3), hour(2, 24, "UK", 4)]
+        + [hour(3, 2, "UK", 5), hour(3, 1, "UK", 2), hour(3, 23, "UK", 6)]
+        + [hour(3, number, "X", 1) for number in range(22, 2, -1)],
+    )
+    publish_report(warehouse)
+    earlier_files = set(warehouse.read(report_table()).inputFiles())
+    warehouse.append(BATCHES, spark.createDataFrame([header(3)], BATCHES.ddl))
+
+    assert stop_before_writing(report_table(), restate_report, warehouse)
+    changes = "row_change", "row_no", "old_value", "new_value"
+    expected = [("added", 23, None, 6), ("changed", 2, 3, 5), ("removed", None, 1, None)]
+    assert rows(restate_report(warehouse), *changes) == expected
+    assert restate_report(warehouse).isEmpty()
+    assert rows(warehouse.read(CORRECTIONS), *changes) == expected
+
+    (file,) = set(warehouse.read(report_table()).inputFiles()) - earlier_files
+    starts = pq.read_table(file)["delivery_start"].drop_null().to_pylist()
+    assert starts == [f"2025-06-02 {number:02d}:00:00+00:00" for number in range(1, 24)]
+
+
 def a_days_responses(price_body) -> dict:
     bodies = [(feed, price_body if feed is PRICE else document(feed, hours=24)) for feed in (*STANDARD_FEEDS, FLOW)]
     return waiting(dict(enumerate(bodies)), requested_at=at(f"{RUN_DAY}T09:05"))

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import body_model
-from tests.support.builders import HOUR, at, document, period
+from tests.support.builders import HOUR, at, document, period, waiting
 from tests.support.results import records, rows, stated
 from wattledger.feeds import CAPACITY, FLOW, INDEX, MARKET, PRICE, STANDARD_FEEDS, VOLUME, AreaMap, Feed, Field
-from wattledger.functions.json_values import MAX_DEPTH
+from wattledger.functions.json_reader import MAX_DEPTH
+from wattledger.functions.json_values import json_part, with_json
 from wattledger.operators.payloads import parse_bodies, period_rows
 from wattledger.queries.bodies import payload_preview
 
@@ -44,6 +45,10 @@ def without(source: dict, key: str) -> dict:
     return {name: value for name, value in source.items() if name != key}
 
 
+def with_member(key: str, value: str) -> str:
+    return f"{SOUND[:-1]}, {key}: {value}}}"
+
+
 SOUND = json.dumps(document(PRICE))
 NOON_IN_OSLO_TIME = period(PRICE, NOON) | {"deliveryStart": "2025-06-02T14:00:00+02:00"}
 
@@ -60,8 +65,14 @@ VERDICTS = {
     "no imports": (CAPACITY, with_periods(CAPACITY, period(CAPACITY, NOON, "x") | {"importsByConnection": {}}), 0),
     "quoted version": (PRICE, document(PRICE, version="4"), 2),
     "version in a feed without one": (CAPACITY, document(CAPACITY, version="second"), 2),
-    "as deep as allowed": (PRICE, SOUND.replace('"M"', "[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1)), 2),
-    "too deep": (PRICE, SOUND.replace('"M"', "[" * MAX_DEPTH + "]" * MAX_DEPTH), "invalid_json"),
+    "as deep as Spark can hold": (PRICE, SOUND.replace('"M"', "[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1)), 2),
+    "deeper": (PRICE, SOUND.replace('"M"', "[" * MAX_DEPTH + "]" * MAX_DEPTH), 2),
+    "far deeper": (PRICE, with_member('"x"', '{"a":[' * 50_000 + "]}" * 50_000), 2),
+    "repeated key far down": (PRICE, with_member('"x"', "[" * 2_000 + '{"a":1,"a":1}' + "]" * 2_000), "invalid_json"),
+    "long notice": (PRICE, with_member('"notice"', '"' + "x" * 20_100_000 + '"'), 2),
+    "long key": (PRICE, with_member('"' + "k" * 60_000 + '"', "1"), 2),
+    "long number": (PRICE, with_member('"x"', "7" * 5_000), 2),
+    "version with an exponent": (PRICE, with_member('"version"', "20e-1"), 2),
     "escaped pair": (PRICE, SOUND.replace('"M"', r'"😀 \\ud800"'), 2),
     "escaped half of a pair": (PRICE, SOUND.replace('"M"', r'"\\\ud83d"'), "invalid_json"),
     "null body": (PRICE, None, "invalid_json"),
@@ -90,7 +101,8 @@ VERDICTS = {
     "true volume": (VOLUME, spelt(VOLUME, "true"), "bad_value"),
     "rounds into overflow": (PRICE, spelt(PRICE, "999999999999.9999995"), "bad_value"),
     "infinite": (PRICE, spelt(PRICE, "1e999"), "bad_value"),
-    "endless exponent": (VOLUME, spelt(VOLUME, '"1e-999999999"'), "bad_value"),
+    "endless exponent": (VOLUME, spelt(VOLUME, '"1e99999999999999999999"'), "bad_value"),
+    "quoted price with an exponent": (PRICE, spelt(PRICE, '"1e-99"'), "bad_value"),
     "value before missing": (PRICE, {"version": "x"}, "bad_value"),
     "empty object": (PRICE, "{}", "missing_required"),
     "no start": (VOLUME, with_periods(VOLUME, without(period(VOLUME, NOON), "deliveryStart")), "missing_required"),
@@ -122,7 +134,18 @@ def test_numbers_keep_all_digits_and_round_half_away_from_zero(spark, feed):
         "1.25e2": "125",
         "4.9E-7": "0",
         "-7": "-7",
+        "1.23456789012345678e11": "123456789012.345678",
+        "9.99999999999999999e11": "999999999999.999999",
+        "1.00000049999999999e0": "1",
+        "1e0002": "100",
+        "-1e-99999999999999999999": "0",
+        "0e40": "0",
+        "0e999999999": "0",
+        "2.0000004" + "9" * 1_500: "2",
+        "25" + "0" * 1_200 + "e-1201": "2.5",
     }
+    if feed in (VOLUME, FLOW):
+        expected |= {f'"{number}"': value for number, value in expected.items()}
     parsed = parse(spark, [(feed, spelt(feed, number)) for number in expected])
     found = rows(period_rows(parsed, feed.period_table_name, ["request_id"]), "request_id", feed.main_measure)
     assert found == list(enumerate(map(Decimal, expected.values())))
@@ -136,6 +159,46 @@ def test_header_values(spark):
     assert found == [(" Sør ", "7", Decimal("0.85"), 1, updated), ("true", None, None, 3, updated)]
 
 
+def test_both_readers_agree_on_sound_and_corrupted_text(spark):
+    dice = Random(1)
+    sound = json.dumps({"a": [1, -0.5, True, None, {}, []], "b": {"a": 'é\n"😀', "c": False}, "": 10**20})
+    texts = [sound]
+    for _ in range(3_000):
+        place = dice.randrange(len(sound))
+        texts.append(sound[:place] + dice.choice(['', *'[]{},:"\\ \t\x0b0-.a٣']) + sound[place + dice.randint(0, 2) :])
+
+    def read(padding: str) -> list:
+        bodies = pa.table({"id": range(len(texts)), "content": [f'{{"x": {padding}, "v": {text}}}' for text in texts]})
+        return rows(with_json(spark.createDataFrame(bodies), ["v"]).select("id", F.to_json(json_part(key="v"))))
+
+    def is_json(text: str) -> bool:
+        try:
+            value = body_model.strict_loads(f'{{"v": {text}}}')
+            return bool(json.dumps(value, ensure_ascii=False, default=str).encode())
+        except ValueError:
+            return False
+
+    # The exponent sends a text to the second reader.
+    by_spark, by_python = read("1"), read("1e0")
+    assert by_spark == by_python
+    assert [value is not None for _, value in by_python] == [is_json(text) for text in texts]
+
+
+def test_values_beyond_a_variant_are_shown_and_stored_as_they_were_sent(spark, folder_of):
+    deep = '{"k\\"":[' * 150 + '"\\n"' + "]}" * 150
+    sent = ["1e999", "1.23456789012345678e11", "0." + "3" * 60, deep]
+    folder = folder_of(**waiting({number: (VOLUME, spelt(VOLUME, value)) for number, value in enumerate(sent)}))
+    for number, buy, whole in rows(payload_preview(spark, folder.path), "request_id", "buy_text", "period_json"):
+        value = body_model.strict_loads(sent[number])
+        assert body_model.strict_loads(buy) == value == body_model.strict_loads(whole)["entryPerArea"]["UK"]["buy"]
+
+    long_text, long_area = "m" * 20_100_000, "A" * 60_000
+    bodies = [SOUND.replace('"M"', deep), SOUND.replace('"M"', f'"{long_text}"').replace("UK", long_area)]
+    parsed = parse(spark, [(PRICE, body) for body in bodies])
+    stored = period_rows(parsed, PRICE.period_table_name, ["market"]).where("period_no = 1")
+    assert rows(stored, "market", "area_code") == [(long_text, long_area), (deep, "UK")]
+
+
 def test_feed_declarations_are_checked():
     with pytest.raises(ValueError, match="one of the types"):
         Field("a", "a", "float")

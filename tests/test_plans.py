@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.builders import HOUR, at
 from tests.support.results import assert_same, plan_of, run_sql
+from wattledger.operators import ordered
 from wattledger.operators.pruning import covering_ranges
 from wattledger.queries.catalog import all_queries
 from wattledger.queries.statements import all_statements
@@ -31,7 +34,7 @@ def whole_plans(settings):
 def test_no_cross_join_single_task_or_python_per_row(spark, awkward_dir, settings, name):
     settings(NO_BROADCAST)
     plan = plan_of(QUERIES[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython", plan)
     # Only the batches of one day are broadcast without Spark's own size check, and those are counted first.
     assert "BroadcastExchange" not in plan or name == "combined_for_date"
 
@@ -41,6 +44,12 @@ def test_a_filter_on_parsed_values_does_not_parse_again(spark, awkward_dir):
     assert plan_of(headers).count("parseJson") == 1
 
 
+@pytest.mark.parametrize("name", ["payload_validation", "payload_preview", "published_block_audit", "response_scan"])
+def test_a_body_is_parsed_and_hashed_once(spark, awkward_dir, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert (plan.count("parseJson"), plan.count("xxhash64"), plan.count("read_unusual(")) == (1, 1, 1)
+
+
 def test_listing_pending_requests_reads_no_bodies(spark, awkward_dir):
     plan = plan_of(QUERIES["pending_requests"](spark, awkward_dir))
     assert "content" not in scan_of(plan, "http_response")
@@ -66,6 +75,14 @@ def test_windows_over_keys_that_may_be_hot_run_within_or_across_blocks(spark, aw
     assert windows and all("_block" in window for window in windows)
 
 
+def test_a_hot_endpoint_carries_one_row_per_day_through_its_window(answer):
+    log = [(number, 1, at("2025-06-01") + number * HOUR / 50) for number in range(3 * 24 * 50)]
+    with patch.object(ordered, "join_null_safe", wraps=ordered.join_null_safe) as join:
+        assert answer(QUERIES["endpoint_outages"], api_request_log=log).first().requests == len(log)
+    _, carried, _ = join.call_args.args
+    assert carried.count() == 3
+
+
 def test_top_prices_are_limited_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["price_spikes"](spark, awkward_dir))
 

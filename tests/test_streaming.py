@@ -2,20 +2,26 @@
 
 import json
 import os
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support.builders import at, document, header, hour, period, waiting, write_file
+from tests.support.builders import DAY, at, document, header, hour, period, waiting, write_file
 from tests.support.results import assert_same, rows, stated, values
+from tests.support.storage import spoil_other_days
 from wattledger.feeds import PRICE
 from wattledger.plans.drills import stop_before_writing
+from wattledger.plans.processing import OPEN_REQUESTS, process_responses
+from wattledger.queries.bodies import response_scan
+from wattledger.queries.loading import ingest_to_combined
 from wattledger.queries.streams import stream_ingest
-from wattledger.sources.landing import land, read_landed, stream_landed
+from wattledger.sources.landing import damaged_lines, land, read_landed, stream_landed
 from wattledger.sources.tables import BATCHES, REQUEST_LOG, RESPONSES, Table, TableFolder
 from wattledger.streaming import loading, watching
+from wattledger.streaming.replay import replay
 
 NINE = at("2025-06-01T09:00")
 
@@ -88,6 +94,44 @@ def test_served_table_follows_each_delivery(warehouse_of, landing):
     assert values(warehouse.read(BATCHES), "batch_id") == [1, 2, 3, 4, 5]
 
 
+def test_a_streamed_header_erases_no_raw_body_and_its_id_is_not_used_again(warehouse_of, landing):
+    warehouse, headers = warehouse_of(**waiting({n: (PRICE, document(PRICE)) for n in (7, 8)})), landing(BATCHES)
+    process_responses(warehouse, responses=warehouse.read(RESPONSES).where("id = 7"))
+    headers.deliver(header(1), header(20))
+    loading.start_latest_refresh(warehouse, headers.stream).awaitTermination()
+    process_responses(warehouse)
+    raw, stored = json.dumps(document(PRICE)), rows(warehouse.read(BATCHES), "batch_id", "request_id", "raw")
+    assert stored == [(1, 7, raw), (20, None, None), (21, 8, raw)]
+
+
+def test_deliveries_in_request_order_serve_what_one_run_would(spark, awkward_dir, warehouse_on):
+    warehouse, source = warehouse_on(awkward_dir), TableFolder(spark, awkward_dir)
+    is_later = F.col("id") > source.read(RESPONSES).agg(F.median("id")).first()[0]
+    replay(loading.start_ingest_to_served, warehouse, source, [RESPONSES], 2, is_later.cast("int"))
+    assert_same(warehouse.read(loading.served_table()), ingest_to_combined(spark, awkward_dir))
+
+
+def test_a_delivery_reads_only_its_days_and_the_open_requests(spark, warehouse_of, landing, monkeypatch):
+    monkeypatch.setattr("wattledger.sources.warehouse.EXTRACT_LAG", 1)
+    days = [DAY + timedelta(days=number) for number in (*range(30), 2, 30)]
+    tables = waiting({number: (PRICE, document(PRICE, 1, number, day=day)) for number, day in enumerate(days)})
+    log = [(*request[:2], at(f"{day}T09:05")) for request, day in zip(tables["api_request_log"], days, strict=True)]
+    warehouse, responses = warehouse_of(api_endpoint=tables["api_endpoint"]), landing(RESPONSES)
+    warehouse.append(REQUEST_LOG, spark.createDataFrame(log, ["request_id", "endpoint_id", "requested_at"]))
+    responses.deliver(*tables["http_response"][:30])
+    loading.start_ingest_to_served(warehouse, responses.stream).awaitTermination()
+
+    assert values(warehouse.read_extract(OPEN_REQUESTS), "request_id") == [30, 31]
+    assert spoil_other_days(warehouse, REQUEST_LOG) > 30
+    assert [spoil_other_days(warehouse, table, days[2]) for table in (BATCHES, PRICE.period_table)] == [29, 29]
+    responses.deliver(*tables["http_response"][29:])
+    crash_before_writing(loading.served_table(), loading.start_ingest_to_served, warehouse, responses.stream)
+    loading.start_ingest_to_served(warehouse, responses.stream).awaitTermination()
+    served = dict(rows(warehouse.read(loading.served_table()), "delivery_date", "uk_gbp"))
+    assert served == {day: number for number, day in enumerate(days)}
+    assert None not in values(warehouse.read(BATCHES).where(F.col("delivery_date") == days[2]), "raw")
+
+
 def test_dates_at_the_ends_of_the_calendar_do_not_jam_the_refresh(warehouse_of, landing):
     warehouse, headers = warehouse_of(da_price_hourly=[hour(n, 0, "UK", n) for n in (1, 2)]), landing(BATCHES)
     headers.deliver(header(1, day=date.min), header(2, day=date.max))
@@ -122,9 +166,26 @@ def test_either_side_of_a_match_may_come_after_a_restart(warehouse_of, landing):
     log.deliver((1, 7, NINE))
     responses.deliver((2, 200, "", None, NINE.replace(minute=5)))
     assert matches() == [(1, "missing")]
+    assert values(warehouse.read(watching.UNMATCHED), "request_id") == [1, 2]
     log.deliver((2, 7, NINE))
     responses.deliver((1, 200, "", None, NINE.replace(year=2026)))
+    crash_before_writing(watching.UNMATCHED, watching.start_response_match, warehouse, log.stream, responses.stream)
+    responses.deliver((2, 200, "", None, NINE.replace(minute=5)))
     assert matches() == [(1, "late"), (2, "on_time")]
+    assert warehouse.read(watching.UNMATCHED).isEmpty()
+
+
+def test_live_counts_read_only_the_touched_days_and_count_a_repeated_trigger_once(warehouse_of, landing):
+    warehouse, log = warehouse_of(), landing(REQUEST_LOG)
+    first, middle, last = (NINE + timedelta(days=number) for number in range(3))
+    log.deliver((1, 7, first), (2, 7, middle))
+    watching.start_daily_status(warehouse, log.stream).awaitTermination()
+    assert spoil_other_days(warehouse, watching.ENDPOINT_STATUS, first.date()) == 1
+    log.deliver((3, 7, first), (4, 7, last))
+    crash_before_writing(watching.LIVE_STATUS, watching.start_daily_status, warehouse, log.stream)
+    watching.start_daily_status(warehouse, log.stream).awaitTermination()
+    logged = rows(warehouse.read(watching.LIVE_STATUS), "request_date", "total_logged")
+    assert logged == [(first.date(), 2), (middle.date(), 1), (last.date(), 1)]
 
 
 def test_a_repeated_trigger_is_not_counted_twice(warehouse_of, landing):
@@ -142,4 +203,13 @@ def test_json_lines_keep_every_value_and_a_damaged_line_stops_nothing(spark, awk
     land(responses, str(tmp_path / "first"))
     # A line cut off on purpose.
     (tmp_path / "damaged.json").write_text('{"content": "cut o\n')
-    assert_same(read_landed(spark, str(tmp_path), RESPONSES).where("id IS NOT NULL"), responses)
+    assert_same(read_landed(spark, str(tmp_path), RESPONSES), responses)
+    assert read_landed(spark, str(tmp_path), RESPONSES).count() == responses.count()
+    (damaged,) = damaged_lines(spark, str(tmp_path), RESPONSES).collect()
+    assert damaged.line == '{"content": "cut o' and damaged.file.endswith("damaged.json")
+
+
+def test_a_very_long_body_survives_json_lines(spark, folder_of):
+    body = json.dumps({"market": "M", "notice": "x" * 20_100_000})
+    scanned = response_scan(spark, folder_of(http_response=[(7, 200, body)]).path)
+    assert rows(scanned) == [(7, 200, len(body), "object", "M", None)]

@@ -192,3 +192,43 @@ def congestion_rent(tables: TableReader) -> DataFrame:
         F.sum(rent).alias("rent"),
         F.count_if(rent < 0).alias("adverse_periods"),
     )
+
+
+def energy_balance(tables: TableReader) -> DataFrame:
+    """Per area and day: the energy bought beyond its sales, its net import, and their widest gap in megawatts.
+
+    An area counts its own report of a link, or failing that the opposite of what the other end reports.
+    """
+    inflow = F.col("flow_import") - F.col("flow_export")
+
+    def end(area: str, other: str, is_own: bool) -> Column:
+        report = F.struct(F.lit(is_own).alias("is_own"), (inflow if is_own else -inflow).alias("inflow"))
+        return F.struct(F.col(area).alias("area_code"), F.col(other).alias("other"), report.alias("report"))
+
+    ends = F.array(end("delivery_area", "connection_area", True), end("connection_area", "delivery_area", False))
+    inflows = (
+        _paired_rows(tables, FLOW, VOLUME)
+        .where(filled("flow_import", "flow_export") & (F.col("connection_area") != F.col("delivery_area")))
+        .select("partner_id", *DAY, *_SPAN, F.inline(ends))
+        .groupBy(*_PRICE_KEY, *DAY, "other")
+        .agg(F.max_by("report.inflow", "report.is_own").alias("inflow"))
+        .groupBy(*_PRICE_KEY, *DAY)
+        .agg(F.sum("inflow").alias("inflow"))
+    )
+    bought = F.col("buy_mwh") - F.col("sell_mwh")
+
+    def energy(power: Column) -> Column:
+        return (F.sum(power * _exact_length()) / MICROS_PER_HOUR).cast("decimal(38,6)")
+
+    return (
+        _lasting(_partner_table(tables, VOLUME))
+        .where(filled("buy_mwh", "sell_mwh"))
+        .join(inflows, _PRICE_KEY)
+        .groupBy(*DAY, "area_code")
+        .agg(
+            F.count("*").alias("periods"),
+            energy(bought).alias("net_bought_mwh"),
+            energy(F.col("inflow")).alias("net_import_mwh"),
+            F.max(F.abs(bought - F.col("inflow"))).cast("decimal(38,6)").alias("max_gap"),
+        )
+    )

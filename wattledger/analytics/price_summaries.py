@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.feeds import PRICE
-from wattledger.functions.aggregates import exact_mean, quantile_columns
+from wattledger.functions.aggregates import exact_mean
 from wattledger.functions.clock import MARKET_ZONE, civil_hour
 from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import join_null_safe
 from wattledger.operators.latest import DAY, daily_price_figures, feed_batches, placed
+from wattledger.operators.ordered import exact_quantiles
 from wattledger.sources.tables import TableReader
 
 # Traded blocks as hours of the Central European day, first bound included and second not.
@@ -122,7 +123,9 @@ def dearest_periods(prices: DataFrame, top: int = 10) -> DataFrame:
 
 
 def duration_curves(prices: DataFrame, shares: Mapping[str, float] = DURATION_CURVE) -> DataFrame:
-    """Approximate price quantiles of each area and currency, across markets and dates."""
-    return prices.groupBy("area_code", "currency").agg(
-        F.count("*").alias("periods"), *quantile_columns("price", shares)
-    )
+    """Price quantiles of each area and currency, across markets and dates.
+
+    They are exact. Spark's sketch works on doubles, which cannot hold every price.
+    """
+    curves = exact_quantiles(prices, ["area_code", "currency"], "price", F.floor("price"), shares)
+    return curves.withColumnRenamed("count", "periods")

@@ -1,31 +1,34 @@
 """The command line: ``wattledger <command> <warehouse> ...``, one command per job, for a scheduler to call."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.feeds import FEEDS_BY_NAME, STANDARD_FEEDS, Feed
-from wattledger.functions.clock import day_or_today, parse_day
+from wattledger.feeds import CORE_TABLES, FEEDS_BY_NAME, STANDARD_FEEDS, Feed
+from wattledger.functions.clock import day_or_today, days_between, parse_day
 from wattledger.operators.health import DEFAULT_RULES, Rules
-from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, LatestViews
+from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, LatestViews, Layout
 from wattledger.operators.work_queue import ONLY_OK
-from wattledger.plans import exporting, fetching, maintenance, monitoring, processing, registering
+from wattledger.plans import exporting, fetching, history, maintenance, monitoring, processing, registering
+from wattledger.plans.schedule import run_schedule
 from wattledger.queries.catalog import all_queries, read_arguments
 from wattledger.session import build_session
 from wattledger.sources import tables
 from wattledger.sources.files import Folder
-from wattledger.sources.landing import LANDING_FORMATS, read_landed, stream_landed
-from wattledger.sources.transport import HttpTransport, ReplayTransport
+from wattledger.sources.landing import LANDING_FORMATS, damaged_lines, read_landed, stream_landed
+from wattledger.sources.transport import HttpTransport, ReplayTransport, Transport
 from wattledger.sources.warehouse import Warehouse, open_tables
 from wattledger.streaming import loading, watching
 
 # Each streaming job, with the tables of the landing folders that it reads.
 STREAMS = {
     "ingest": (loading.start_ingest, [tables.RESPONSES]),
+    "ingest-to-served": (loading.start_ingest_to_served, [tables.RESPONSES]),
     "latest-refresh": (loading.start_latest_refresh, [tables.BATCHES]),
     "daily-prices": (loading.start_daily_prices, [tables.RESPONSES]),
     "daily-status": (watching.start_daily_status, [tables.REQUEST_LOG]),
@@ -33,28 +36,34 @@ STREAMS = {
     "response-rates": (watching.start_response_rates, [tables.RESPONSES]),
 }
 
-STORED_TABLES = (
-    tables.URL_BUILDERS,
-    tables.ENDPOINTS,
-    tables.ENDPOINT_CHANGES,
-    tables.REQUEST_LOG,
-    tables.FETCH_QUEUE,
-    tables.FETCH_FAILURES,
-    tables.RESPONSES,
-    tables.LOAD_RUNS,
-    *dict.fromkeys(feed.header_table for feed in FEEDS_BY_NAME.values()),
-    *(feed.period_table for feed in FEEDS_BY_NAME.values()),
-    tables.ALERTS,
-    tables.OUTBOX,
-    monitoring.report_table(),
-    loading.served_table(),
-    loading.DAILY_PRICES,
-    watching.ENDPOINT_STATUS,
-    watching.LIVE_STATUS,
-    watching.RESPONSE_MATCHES,
-    watching.RESPONSE_SIZES,
-    watching.RESPONSE_RATES,
-)
+
+def stored_tables(layout: Layout = DEFAULT_LAYOUT) -> list[tables.Table]:
+    """Every table that some command writes."""
+    return [
+        tables.URL_BUILDERS,
+        tables.ENDPOINTS,
+        tables.ENDPOINT_CHANGES,
+        tables.REQUEST_LOG,
+        tables.FETCH_QUEUE,
+        tables.FETCH_FAILURES,
+        tables.RESPONSES,
+        tables.LOAD_RUNS,
+        *dict.fromkeys(feed.header_table for feed in FEEDS_BY_NAME.values()),
+        *(feed.period_table for feed in FEEDS_BY_NAME.values()),
+        *map(history.quarantine_of, CORE_TABLES),
+        tables.ALERTS,
+        tables.OUTBOX,
+        monitoring.report_table(layout),
+        monitoring.CORRECTIONS,
+        loading.served_table(layout),
+        loading.DAILY_PRICES,
+        watching.ENDPOINT_STATUS,
+        watching.LIVE_STATUS,
+        watching.RESPONSE_MATCHES,
+        watching.UNMATCHED,
+        watching.RESPONSE_SIZES,
+        watching.RESPONSE_RATES,
+    ]
 
 
 class Call(argparse.Namespace):
@@ -68,7 +77,21 @@ class Call(argparse.Namespace):
 
     @property
     def views(self) -> LatestViews:
-        return LatestViews(open_tables(self.spark, self.root))
+        return LatestViews(open_tables(self.spark, self.root), self.layout)
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(tuple(self.areas), self.zone)
+
+    @property
+    def chosen_endpoints(self) -> Column:
+        if not self.code and not self.parser:
+            raise ValueError("choose the endpoints with --code or --parser")
+        return F.col("code").isin(self.code) | F.col("parser_fn").isin(self.parser)
+
+    @property
+    def transport(self) -> Transport:
+        return ReplayTransport(self.landed(self.replay, tables.RESPONSES)) if self.replay else HttpTransport()
 
     @property
     def load_options(self) -> dict:
@@ -82,7 +105,7 @@ class Call(argparse.Namespace):
 
     @property
     def rules(self) -> Rules:
-        return Rules(self.expected, self.real_day_length)
+        return Rules(self.expected, self.real_day_length, self.watch_active)
 
     @property
     def span(self) -> tuple:
@@ -133,6 +156,20 @@ FORMAT = option("--format", choices=LANDING_FORMATS, default="json", help="json
 RULES = (
     option("--expected", type=int, default=DEFAULT_RULES.expected_loads, help="good loads a market needs per day"),
     option("--real-day-length", action="store_true", help="accept 23 and 25 hours when the clocks change"),
+    option("--watch-active", action="store_true", help="check active markets beyond their last request"),
+)
+LAYOUT = (
+    option("--areas", nargs="+", default=DEFAULT_LAYOUT.areas, help="areas with columns; home and neighbour first"),
+    option("--zone", default=DEFAULT_LAYOUT.zone, help="the clock that labels the periods"),
+)
+ENDPOINT_CHOICE = (
+    option("--code", nargs="+", default=[], help="endpoints by code"),
+    option("--parser", nargs="+", default=[], help="endpoints by parser"),
+)
+FETCHING = (
+    option("--max-in-flight", type=int, default=fetching.MAX_IN_FLIGHT, help="calls at a time, in all"),
+    option("--replay", help="recorded responses to answer from, in place of the network"),
+    FORMAT,
 )
 RESULT = (
     option("--output", help="a new folder for the whole result, as Parquet"),
@@ -153,16 +190,26 @@ SPAN = (
 )
 
 
-@command(option("--history", help="a folder of <table>.parquet to start from; it is read in place"))
+@command(
+    option("--history", help="a folder of <table>.parquet to start from; it is read in place"),
+    option("--without-loads", action="store_true", help="leave the history's batches to import-history"),
+)
 def init(call: Call) -> None:
     """Set up a warehouse."""
-    history = Folder(call.spark, call.history) if call.history else None
-    inherited = [table for table in STORED_TABLES if history and history.has(f"{table.name}.parquet")]
-    if history and not inherited:
+    folder = Folder(call.spark, call.history) if call.history else None
+    found = [table for table in stored_tables() if folder and folder.has(f"{table.name}.parquet")]
+    if folder and not found:
         raise FileNotFoundError(f"{call.history} holds no known table")
+    inherited = [table for table in found if not (call.without_loads and table in CORE_TABLES)]
     Warehouse.create(call.spark, call.root, call.history, inherited)
 
 
+@command(option("history", help="a folder of <table>.parquet, or another warehouse"))
+def import_history(call: Call) -> None:
+    """Copy a history's batches into tables by delivery day."""
+    history.import_history(open_tables(call.spark, call.history), call.warehouse)
+
+
 @command(
     option("market"),
     option("--base-url", required=True, help="the source's address; it applies to all standard builders"),
@@ -192,6 +239,17 @@ def add_endpoints(call: Call) -> None:
     print(f"refused {refused.count()} changes")
 
 
+@command(
+    *ENDPOINT_CHOICE,
+    option("--active", action=argparse.BooleanOptionalAction, help="switch them on or off"),
+    option("--headers", help="a JSON object of HTTP headers, in place of their own"),
+)
+def configure_endpoints(call: Call) -> None:
+    """Retire or revive endpoints, or set their HTTP headers."""
+    changes = {"is_active": call.active, "http_headers": call.headers}
+    print(f"changed {registering.reconfigure_endpoints(call.warehouse, call.chosen_endpoints, **changes)} endpoints")
+
+
 @command(day_option("--run-date", "default: today in London"))
 def queue_daily(call: Call) -> None:
     """Queue the day's request of every active endpoint."""
@@ -199,17 +257,13 @@ def queue_daily(call: Call) -> None:
 
 
 @command(
-    option("--code", nargs="+", default=[], help="endpoints by code"),
-    option("--parser", nargs="+", default=[], help="endpoints by parser"),
+    *ENDPOINT_CHOICE,
     day_option("--first-day", "first delivery day", required=True),
     day_option("--last-day", "last delivery day", required=True),
 )
 def queue_backfill(call: Call) -> None:
     """Queue a request for every chosen endpoint and every day of a range."""
-    if not call.code and not call.parser:
-        raise ValueError("choose the endpoints with --code or --parser")
-    chosen = F.col("code").isin(call.code) | F.col("parser_fn").isin(call.parser)
-    queued = fetching.queue_backfill(call.warehouse, chosen, call.first_day, call.last_day)
+    queued = fetching.queue_backfill(call.warehouse, call.chosen_endpoints, call.first_day, call.last_day)
     print(f"queued {queued.count()} requests")
 
 
@@ -219,15 +273,16 @@ def queue_gaps(call: Call) -> None:
     print(f"queued {fetching.queue_gap_requests(call.warehouse, day_or_today(call.through)).count()} requests")
 
 
-@command(
-    option("--max-in-flight", type=int, default=fetching.MAX_IN_FLIGHT, help="calls at a time, in all"),
-    option("--replay", help="recorded responses to answer from, in place of the network"),
-    FORMAT,
-)
+@command(*FETCHING)
 def fetch(call: Call) -> None:
     """Call the source for every queued request that has no answer yet."""
-    transport = ReplayTransport(call.landed(call.replay, tables.RESPONSES)) if call.replay else HttpTransport()
-    print(f"made {fetching.fetch_responses(call.warehouse, transport, call.max_in_flight)} calls")
+    print(f"made {fetching.fetch_responses(call.warehouse, call.transport, call.max_in_flight)} calls")
+
+
+@command(option("landing", help="a folder of responses as JSON lines"), *RESULT)
+def damaged(call: Call) -> None:
+    """Show the lines of a landing folder that are no response, and that every job therefore passes over."""
+    call.emit(damaged_lines(call.spark, call.landing, tables.RESPONSES))
 
 
 @command(*LOADING, option("--no-lineage", action="store_true", help="log the outcome alone"))
@@ -250,10 +305,16 @@ def check(call: Call) -> None:
     monitoring.check_health(call.warehouse, *call.span, call.rules)
 
 
-@command(*SPAN)
+@command(*SPAN, *LAYOUT)
 def publish(call: Call) -> None:
     """Add the next day's rows to the report for every market and day without an alert."""
-    monitoring.publish_report(call.warehouse, *call.span)
+    monitoring.publish_report(call.warehouse, *call.span, call.layout)
+
+
+@command(*SPAN, *LAYOUT, *RESULT)
+def restate(call: Call) -> None:
+    """Bring the report up to date after late loads, and list the corrected values."""
+    call.emit(monitoring.restate_report(call.warehouse, *call.span, call.layout))
 
 
 @command(*SPAN)
@@ -262,24 +323,33 @@ def write_outbox(call: Call) -> None:
     monitoring.write_outbox(call.warehouse, *call.span)
 
 
-@command(day_option("--run-day", "default: today in London"), ALSO, *RULES, *RESULT)
+@command(day_option("--run-day", "default: today in London"), ALSO, *RULES, *LAYOUT, *RESULT)
 def cycle(call: Call) -> None:
     """Run process, check, publish and write-outbox for one day."""
-    summary = monitoring.run_daily_cycle(call.warehouse, call.run_day, call.rules, feeds=call.feeds())
+    summary = monitoring.run_daily_cycle(call.warehouse, call.run_day, call.rules, call.layout, call.feeds())
     call.emit(summary.orderBy("market"))
 
 
-@command(day_option("--date", "default: tomorrow in London"), *RESULT)
+@command(*SPAN[:2], *FETCHING, ALSO, *RULES, *LAYOUT, *RESULT)
+def schedule(call: Call) -> None:
+    """Run queue-daily, fetch and cycle, for one day or for several in turn."""
+    last_day = day_or_today(call.last_day)
+    options = {"rules": call.rules, "layout": call.layout, "feeds": call.feeds(), "max_in_flight": call.max_in_flight}
+    days = days_between(call.first_day or last_day, last_day)
+    call.emit(run_schedule(call.warehouse, days, call.transport, **options).orderBy("run_date", "market"))
+
+
+@command(day_option("--date", "default: tomorrow in London"), *LAYOUT, *RESULT)
 def day(call: Call) -> None:
     """Show one delivery day of the combined view."""
     call.emit(call.views.on_date(call.date).combined().orderBy("market", "delivery_start"))
 
 
-@command(option("text"), day_option("--date", "narrow the views to one day, reading far less than WHERE"), *RESULT)
+@command(option("text"), day_option("--date", "narrow the views to one day, inherited rows too"), *LAYOUT, *RESULT)
 def sql(call: Call) -> None:
     """Answer SQL over the six latest views and the stored tables, such as outbox or api_request_log."""
     stored = open_tables(call.spark, call.root)
-    for table in STORED_TABLES:
+    for table in stored_tables(call.layout):
         if table.name in call.text.lower():
             stored.read(table).createOrReplaceTempView(table.name)
     views = call.views.on_date(call.date) if call.date else call.views
@@ -301,10 +371,11 @@ def query(call: Call) -> None:
     option("folder"),
     option("--view", nargs="+", default=list(FEED_VIEWS), help="default: the five feed views"),
     option("--sort", action="store_true", help="write rows in order of delivery"),
+    *LAYOUT,
 )
 def export(call: Call) -> int:
     """Export views as CSV. The exit code is 1 if any of them failed."""
-    report = exporting.export_views(open_tables(call.spark, call.root), call.view, call.folder, sort=call.sort)
+    report = exporting.export_views(open_tables(call.spark, call.root), call.view, call.folder, call.layout, call.sort)
     for view, folder in sorted(report.folders.items()):
         print(f"{view}: {folder}")
     for view, error in sorted(report.failures.items()):
@@ -317,6 +388,9 @@ def export(call: Call) -> int:
     option("landing", nargs="+", help="the landing folder; for response-match, the log's and the responses'"),
     option("--every", help="keep running at an interval such as '1 minute'; default: stop once caught up"),
     FORMAT,
+    ALSO,
+    *RULES,
+    *LAYOUT,
 )
 def stream(call: Call) -> None:
     """Run a streaming job, resuming where it last stopped."""
@@ -325,13 +399,15 @@ def stream(call: Call) -> None:
         raise ValueError(f"{call.job} needs a folder for each of {[table.name for table in layouts]}")
     sources = zip(call.landing, layouts, strict=True)
     streams = [stream_landed(call.spark, folder, table, call.format) for folder, table in sources]
-    start(call.warehouse, *streams, every=call.every).awaitTermination()
+    offered = {"every": call.every, "feeds": call.feeds(), "rules": call.rules, "layout": call.layout}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(start).parameters}
+    start(call.warehouse, *streams, **taken).awaitTermination()
 
 
-@command(day_option("--before", "the first delivery day that keeps all its batches", required=True))
+@command(day_option("--before", "the first delivery day that keeps all its batches", required=True), ALSO)
 def purge(call: Call) -> None:
     """Delete old superseded batches with their period rows."""
-    maintenance.purge_superseded(call.warehouse, call.before)
+    maintenance.purge_superseded(call.warehouse, call.before, call.feeds())
 
 
 @command(option("feed", choices=FEEDS_BY_NAME))
@@ -340,10 +416,16 @@ def reset(call: Call) -> None:
     maintenance.reset_feed(call.warehouse, FEEDS_BY_NAME[call.feed])
 
 
-@command(option("--min-writes", type=int, default=50, help="skip tables spread over fewer writes"))
+@command()
+def backfill_states(call: Call) -> None:
+    """Add each area's preliminary or final state to the stored rows, from the kept raw bodies."""
+    history.backfill_area_states(call.warehouse)
+
+
+@command(option("--min-writes", type=int, default=50, help="skip tables spread over fewer writes"), *LAYOUT)
 def compact(call: Call) -> None:
     """Merge each table's many writes into one."""
-    print(*maintenance.compact(call.warehouse, STORED_TABLES, call.min_writes), sep="\n")
+    print(*maintenance.compact(call.warehouse, stored_tables(call.layout), call.min_writes), sep="\n")
 
 
 @command()

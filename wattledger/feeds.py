@@ -112,14 +112,15 @@ class Feed:
             return BATCHES
         fields = {item.column: item.data_type for item in self.header}
         columns = {"batch_id": "bigint", "feed": "string", **fields, "request_id": "bigint", "raw": "string"}
-        return Table(self.header_table_name, columns, key=("batch_id",))
+        return Table(self.header_table_name, columns, key=("batch_id",), day=DELIVERY_DATE.column)
 
     @cached_property
     def period_table(self) -> Table:
         columns = {"batch_id": "bigint", **{item.column: item.data_type for item in self.period_fields}}
         for area_map in self.area_maps:
             columns |= {area_map.area_column: "string", **dict.fromkeys(area_map.measures, DECIMAL)}
-        return Table(self.period_table_name, columns)
+        annotations = {"area_state": "string"} if "area_code" in columns else {}
+        return Table(self.period_table_name, columns, day=DELIVERY_DATE.column, annotations=annotations)
 
 
 PRICE = Feed(

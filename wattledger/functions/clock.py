@@ -6,7 +6,7 @@ helpers work on epoch seconds instead.
 """
 
 import re
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -39,6 +39,12 @@ def day_or_today(day: Day | None) -> date:
     return datetime.now(ZoneInfo(HOME_ZONE)).date() if day is None else parse_day(day)
 
 
+def days_between(first_day: Day, last_day: Day) -> list[date]:
+    """The days of a range, both ends included."""
+    first, last = parse_day(first_day), parse_day(last_day)
+    return [first + timedelta(days=number) for number in range((last - first).days + 1)]
+
+
 def _wall_seconds(instant: Column | str, zone: str) -> Column:
     return F.unix_seconds(instant if zone == UTC else F.from_utc_timestamp(instant, zone))
 

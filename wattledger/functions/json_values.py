@@ -5,61 +5,97 @@ Spark's parsers and casts are forgiving: they ignore text after the first JSON v
 never fails a job.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType
+
+from wattledger.functions.json_reader import (
+    MAX_DEPTH,
+    MAX_DIGITS,
+    SOURCE_BACKSLASH,
+    SOURCE_END,
+    SOURCE_QUOTE,
+    SOURCE_START,
+    read_variant,
+)
 from wattledger.functions.measures import DECIMAL
+from wattledger.sources.shipping import ship_with_tasks
 
-# Spark copies variants recursively, and nesting that its JSON parser still accepts can overflow an executor's stack.
-MAX_DEPTH = 200
 _PARSER_MAX_DEPTH = 1_000
 
+# What Spark's parser would read wrongly: a number with an exponent or too many digits, and an escaped surrogate.
+_MISREAD = rf"\d(?:[eE][+-]?\d++\s*+(?:[,\]}}]|\z)|[\d.]{{{MAX_DIGITS - 1}}})"
+_ESCAPED_SURROGATE = r"\\u(?i:d[89a-f])"
+
 _DATE = r"\d{4}-\d{2}-\d{2}"
+_MANTISSA = r"\s*[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 
-# How the text of a value must look before it is cast to each type. Exponents are kept short because
-# rounding a number such as 1e-999999999 would tie up an executor.
+# How the text of a value must look before it is cast to each type.
 _SPELLINGS = {
     "date": _DATE,
     "timestamp": _DATE + r"T\d{2}:\d{2}:\d{2}(\.\d{1,7})?(Z|[+-]\d{2}(:?\d{2})?)",
     "int": r"\s*[+-]?\d+\s*",
-    DECIMAL: r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\s*",
+    DECIMAL: _MANTISSA + r"\s*",
 }
 READABLE_TYPES = ("string", *_SPELLINGS)
 
 
-def _is_shallow(text: Column) -> Column:
-    """Whether the text nests no deeper than ``MAX_DEPTH``: wrapped in the parser's spare depth, it still scans."""
-    spare = _PARSER_MAX_DEPTH - MAX_DEPTH
-    return F.json_array_length(F.concat(F.repeat(F.lit("["), spare), text, F.repeat(F.lit("]"), spare))).isNotNull()
+def with_json(rows: DataFrame, wanted: Iterable[str] = ()) -> DataFrame:
+    """Add ``json``, for :func:`json_part`: the ``content`` if it is one JSON value without repeated keys, else null.
 
+    Only the top-level members that are ``wanted`` are sure to keep more than their kind. An ordinary text is parsed
+    once, in the JVM. Any other goes to :mod:`wattledger.functions.json_reader`, so no parser limit decides a verdict.
 
-def _escapes_half_a_character(text: Column) -> Column:
-    """Whether the text escapes a lone surrogate. Two keys that differ only in those make Spark's casts raise."""
-    whole_escapes = r"\\\\|\\u(?i:d[89ab]..)\\u(?i:d[c-f]..)"
-    return text.contains("\\u") & F.regexp_replace(text, whole_escapes, "").rlike(r"\\u(?i:d[89a-f])")
+    To catch text after the value, it is parsed as the first element of an array whose second is the text's own hash.
+    Anything in between either breaks that array or displaces the hash.
+    """
+    wanted, arrow_type = frozenset(wanted), to_arrow_type(VariantType())
+
+    def read_unusual(texts: pa.Array) -> pa.Array:
+        return pa.array([read_variant(text, wanted) if text else None for text in texts.to_pylist()], arrow_type)
+
+    ship_with_tasks()
+    text, seal, parsed = F.col("content"), F.col("_seal"), F.col("json")
+    is_ordinary = ~text.rlike(_MISREAD) & ~(text.contains("\\u") & text.rlike(_ESCAPED_SURROGATE)) & _is_shallow(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_read = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
+    second_reading = F.arrow_udf(read_unusual, VariantType())(F.when(~is_read, text))
+    return (
+        rows.withColumn("_seal", F.xxhash64(text))
+        .withColumn("json", F.when(is_ordinary, F.try_parse_json(sealed)))
+        .select(*rows.columns, F.when(is_read, parsed).otherwise(second_reading).alias("json"))
+    )
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse text that is exactly one JSON value without repeated keys, for :func:`unseal`; otherwise null.
+def _is_shallow(text: Column) -> Column:
+    """Whether the text nests no deeper than ``MAX_DEPTH``: wrapped in the parser's spare depth, it still scans.
 
-    The text is parsed as the first element of an array whose second element is the text's own hash. Anything
-    after the value either breaks that array or displaces the hash.
+    That scan is skipped where there are too few brackets. One that directly follows a sibling adds no depth.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    sealed = F.when(_is_shallow(text) & ~_escapes_half_a_character(text), F.try_parse_json(wrapped))
-    # Filtering an array of one looks at the parsed value and returns it without parsing twice.
-    return F.get(F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal), 0)
+
+    def occurrences(part: str) -> Column:
+        return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))) / len(part)
+
+    deepening = occurrences("[") + occurrences("{") - occurrences("},{")
+    spare = _PARSER_MAX_DEPTH - MAX_DEPTH
+    wrapped = F.concat(F.repeat(F.lit("["), spare), text, F.repeat(F.lit("]"), spare))
+    return (deepening <= MAX_DEPTH) | F.json_array_length(wrapped).isNotNull()
 
 
-def unseal(sealed: Column, data_type: str) -> Column:
-    """The value that :func:`parse_sealed` read; null where it, or a part of it, does not fit the type."""
-    return F.try_variant_get(sealed, "$[0]", data_type)
+def json_part(data_type: str = "variant", key: str | None = None) -> Column:
+    """The value that :func:`with_json` read, or one of its members; null where that does not fit the type."""
+    return F.try_variant_get("json", "$[0]" if key is None else f"$[0]['{key}']", data_type)
 
 
-def strict_json(text: Column, data_type: str = "variant") -> Column:
-    """Both steps in one, for text that is read as a single type."""
-    return unseal(parse_sealed(text), data_type)
+def source_text(text: Column) -> Column:
+    """The text of a parsed value, with whatever a variant could not hold written as it was sent."""
+    unmarked = F.regexp_replace(text, f'"?{SOURCE_START}|{SOURCE_END}"?', "")
+    restored = F.replace(F.replace(unmarked, F.lit(SOURCE_QUOTE), F.lit('"')), F.lit(SOURCE_BACKSLASH), F.lit("\\"))
+    return F.when(text.contains(SOURCE_START), restored).otherwise(text)
 
 
 def json_kind(value: Column) -> Column:
@@ -69,7 +105,7 @@ def json_kind(value: Column) -> Column:
     return (
         F.when(value.try_cast("struct<any:binary>").isNotNull(), "object")
         .when(value.try_cast("array<binary>").isNotNull(), "array")
-        .when(spark_type == "STRING", "string")
+        .when(json_string(value).isNotNull(), "string")
         .when(spark_type == "BOOLEAN", "boolean")
         .when(spark_type == "VOID", "null")
         .when(value.isNotNull(), "number")
@@ -82,18 +118,34 @@ def read_as(text: Column, data_type: str) -> Column:
     Decimals round half away from zero and instants are cut to microseconds.
     """
     if data_type == "string":
-        return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+        return source_text(text)
+    plain = F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+    return plain.otherwise(_unusual_decimal(text)) if data_type == DECIMAL else plain
+
+
+def _unusual_decimal(text: Column) -> Column:
+    """A number with an exponent, or marked as source text.
+
+    Rounding 1e-999999999 would tie up an executor, so an exponent that moves all digits out of range decides alone.
+    """
+    pattern = rf"\A(?:{SOURCE_START})?({_MANTISSA}(?:[eE]([+-]?\d++))?)\s*(?:{SOURCE_END})?\z"
+    number, exponent = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2).try_cast("double")
+    reach = F.length(text) + MAX_DIGITS
+    vanishes = (exponent < -reach) | (exponent.isNotNull() & ~text.rlike(r"\A[^eE]*[1-9]"))
+    return F.when(vanishes, "0").when(exponent > reach, None).otherwise(number).try_cast(DECIMAL)
 
 
 def json_number(value: Column, data_type: str = DECIMAL) -> Column:
-    """A variant's value if it is a JSON number that fits the type.
+    """A variant's value if it is a JSON number that fits the type, which is the measures' decimal or ``double``.
 
     Going through its JSON text keeps the quotes on a quoted number, and keeps ``true`` from becoming 1.
     """
-    return F.to_json(value).try_cast(data_type)
+    text = value.try_cast("string")
+    from_source = _unusual_decimal(text) if data_type == DECIMAL else source_text(text).try_cast(data_type)
+    return F.coalesce(F.to_json(value).try_cast(data_type), F.when(text.startswith(SOURCE_START), from_source))
 
 
 def json_string(value: Column) -> Column:
     """A variant's characters if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    text = value.try_cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(SOURCE_START), text)

@@ -22,7 +22,7 @@ from wattledger.feeds import PRICE, VOLUME
 from wattledger.functions.logic import filled
 from wattledger.models import features
 from wattledger.operators.latest import DAY, latest_rows
-from wattledger.sources.scratch import materialize, scratch_folder, written
+from wattledger.sources.scratch import materialize, staging
 from wattledger.sources.shipping import ship_with_tasks
 from wattledger.sources.tables import BATCHES, REQUEST_LOG, Table, TableReader
 
@@ -137,10 +137,14 @@ def weekly_scores(tables: TableReader) -> DataFrame:
     Two models need no fitting: ``yesterday`` repeats the previous day and ``like_days`` the usual price.
     """
     ship_with_tasks()
+    cases = _forecast_cases(tables).withColumn("week", F.unix_date(F.trunc("delivery_date", "week")))
+    with staging(tables.spark, "backtest") as stage:
+        return materialize(_score_weeks(stage(cases.drop("delivery_start", "recent_low", "day_low"))))
+
+
+def _score_weeks(cases: DataFrame) -> DataFrame:
     models = _model_inputs()
     columns = [*list(models.values())[-1].values(), features.departure("known")]
-    cases = _forecast_cases(tables).withColumn("week", F.unix_date(F.trunc("delivery_date", "week")))
-    cases = written(cases.drop("delivery_start", "recent_low", "day_low"), scratch_folder(tables.spark, "backtest"))
     weights = _weekly_weights(cases, columns, [len(inputs) for inputs in models.values()])
 
     forecasts = {"yesterday": F.col("previous").cast("double"), "like_days": F.col("usual")}

@@ -24,11 +24,13 @@ class Rules:
 
     A market has six daily feeds: prices, indices, volumes, capacity and the flows of two areas. A load is taken
     to be whole if its rows divide by 24. Correct 23- and 25-hour days fail that test, unless
-    ``real_day_length`` has it divide by the hours that the delivery day really has.
+    ``real_day_length`` has it divide by the hours that the delivery day really has. With ``watch_active``, a market
+    that has an active endpoint is checked beyond its last request, so that a fetch run that never started is noticed.
     """
 
     expected_loads: int = 6
     real_day_length: bool = False
+    watch_active: bool = False
 
     def is_whole_load(self) -> Column:
         hours = F.coalesce(day_minutes("delivery_date") / 60, F.lit(24)) if self.real_day_length else 24
@@ -73,14 +75,26 @@ def request_issues(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def requests_between(log: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
-    """The requests of a range of UTC days. The bounds apply to ``requested_at`` itself, so they reach the scan."""
+    """The stored log's requests of a range of UTC days.
+
+    The bounds apply to its partitions, and to ``requested_at`` itself for the sake of inherited files.
+    """
+    day, instant = F.col("request_date"), F.col("requested_at")
     if first_day:
-        log = log.where(F.col("requested_at") >= instant_on(F.lit(first_day)))
+        log = log.where((day >= first_day) & (instant >= instant_on(F.lit(first_day))))
     if last_day:
-        log = log.where(F.col("requested_at") < instant_on(F.lit(last_day + timedelta(days=1))))
+        log = log.where((day <= last_day) & (instant < instant_on(F.lit(last_day + timedelta(days=1)))))
     return log
 
 
+def first_and_last_requests(log: DataFrame) -> DataFrame:
+    """Each endpoint's earliest and latest request, which is all that :func:`days_to_check` needs of the log."""
+    names = ["requested_at", "request_id", "request_date"]
+    ends = F.array_distinct(F.array(F.min(F.struct(*names)), F.max(F.struct(*names))))
+    spans = log.where(F.col("requested_at").isNotNull()).groupBy("endpoint_id").agg(ends.alias("ends"))
+    return spans.select("endpoint_id", F.inline("ends"))
+
+
 def endpoint_days(log: DataFrame, rules: Rules, *more: Column) -> DataFrame:
     """Per endpoint and UTC day: how many requests were logged, processed, successful and wholly loaded.
 
@@ -119,13 +133,13 @@ def daily_status(log: DataFrame, endpoints: DataFrame, rules: Rules = DEFAULT_RU
 
 
 def days_to_check(
-    log: DataFrame, endpoints: DataFrame, first_day: date | None = None, last_day: date | None = None
+    log: DataFrame,
+    endpoints: DataFrame,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each market's days from its first request to its last, quiet days included, within the range.
-
-    Given a ``last_day``, a market that still has an active endpoint is checked up to that day. Otherwise a
-    fetch run that never started would go unnoticed.
-    """
+    """Each market's days from its first request to its last, quiet days included, within the range."""
     spans = (
         log.where(F.col("requested_at").isNotNull())
         .groupBy("endpoint_id")
@@ -142,7 +156,8 @@ def days_to_check(
     if first_day:
         spans = spans.withColumn("first", F.greatest("first", F.lit(first_day)))
     if last_day:
-        last = F.when(F.col("is_active"), F.lit(last_day)).otherwise(F.least("last", F.lit(last_day)))
+        is_watched = F.col("is_active") & F.lit(rules.watch_active)
+        last = F.when(is_watched, F.lit(last_day)).otherwise(F.least("last", F.lit(last_day)))
         spans = spans.withColumn("last", last)
     days = F.explode(F.sequence(F.unix_date("first"), F.unix_date("last")))
     return (

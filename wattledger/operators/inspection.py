@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.feeds import PRICE, VOLUME, Feed
+from wattledger.feeds import DELIVERY_DATE, MARKET, PRICE, VOLUME, Feed
 from wattledger.functions.aggregates import exact_mean
-from wattledger.functions.json_values import json_kind, json_number, json_string, read_as, strict_json
+from wattledger.functions.json_values import json_kind, json_number, json_part, json_string, read_as, with_json
 from wattledger.functions.logic import all_of
 from wattledger.operators.payloads import BAD_SHAPE, DUPLICATE_KEY, INVALID_JSON, parse_bodies, period_rows
 from wattledger.sources.scratch import materialize
@@ -13,29 +13,36 @@ from wattledger.sources.scratch import materialize
 # Published block prices have two decimals, so they may be off by a rounding step.
 BLOCK_TOLERANCE = 0.0101
 
+_STATES_KEY = "areaStates"
+_BLOCKS_KEY = "blockPriceAggregates"
+_BLOCKS_LAYOUT = (
+    "array<struct<blockName:string, deliveryStart:string, deliveryEnd:string, "
+    "averagePricePerArea:map<string, struct<average:variant, min:variant, max:variant>>>>"
+)
+
 
 def describe_bodies(responses: DataFrame) -> DataFrame:
     """Per response id: the body's size and kind and, for an object, the market and date that it names.
 
     Bodies shrink to these few values where they are read, before copies are removed.
     """
-    body, kind = F.col("body"), F.col("kind")
+    kind = F.col("kind")
     body_kind = (
         F.when(F.coalesce("content_bytes", F.lit(0)) == 0, "none")
-        .when(body.isNull(), "invalid")
+        .when(kind.isNull(), "invalid")
         .when(kind.isin("object", "array"), kind)
         .otherwise("scalar")
     )
     return (
-        responses.withColumns({"content_bytes": F.octet_length("content"), "body": strict_json(F.col("content"))})
-        .withColumn("kind", json_kind(body))
+        with_json(responses, [MARKET.key, DELIVERY_DATE.key])
+        .withColumns({"content_bytes": F.octet_length("content"), "kind": json_kind(json_part())})
         .select(
             "id",
             "status_code",
             F.col("content_bytes").cast("bigint"),
             body_kind.alias("body_kind"),
-            json_string(F.try_variant_get(body, "$.market", "variant")).alias("market"),
-            json_string(F.try_variant_get(body, "$.deliveryDateCET", "variant")).alias("delivery_date_text"),
+            json_string(json_part(key=MARKET.key)).alias("market"),
+            json_string(json_part(key=DELIVERY_DATE.key)).alias("delivery_date_text"),
         )
         .distinct()
     )
@@ -43,11 +50,12 @@ def describe_bodies(responses: DataFrame) -> DataFrame:
 
 def key_inventory(bodies: DataFrame) -> DataFrame:
     """Per parser, top-level key and kind of value: in how many well-formed objects it came, and when."""
-    members = strict_json(F.col("content"), "map<string, variant>")
+    members = json_part("map<string, variant>")
     # Every object also yields one entry without a key, so that a single pass counts the bodies too.
     whole_body = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))
     counts = (
-        bodies.select("parser_fn", "created", F.inline(F.concat(F.array(whole_body), F.map_entries(members))))
+        with_json(bodies)
+        .select("parser_fn", "created", F.inline(F.concat(F.array(whole_body), F.map_entries(members))))
         .groupBy("parser_fn", F.col("key").alias("json_key"), json_kind(F.col("value")).alias("value_kind"))
         .agg(
             F.count("*").alias("bodies"),
@@ -71,11 +79,10 @@ def preview_rows(bodies: DataFrame, feed: Feed = VOLUME) -> DataFrame:
     have a single area map.
     """
     (areas,) = feed.area_maps
-    parsed = parse_bodies(bodies, [feed])
+    parsed = parse_bodies(bodies, [feed], {feed.period_list: "array<variant>"})
     readable = parsed.where(F.col("error").isNull() | ~F.col("error").isin(INVALID_JSON, BAD_SHAPE))
-    period_list = F.try_variant_get(F.try_parse_json("content"), f"$.{feed.period_list}", "array<variant>")
     periods = readable.select(
-        "request_id", *feed.header_columns, F.posexplode(period_list).alias("place", "period")
+        "request_id", *feed.header_columns, F.posexplode(feed.period_list).alias("place", "period")
     ).withColumns(
         {
             "period_no": F.col("place") + 1,
@@ -83,12 +90,14 @@ def preview_rows(bodies: DataFrame, feed: Feed = VOLUME) -> DataFrame:
                 item.column: read_as(F.try_variant_get("period", f"$.{item.key}", "string"), item.data_type)
                 for item in feed.period_fields
             },
-            "period_json": F.to_json("period"),
+            "period_json": read_as(F.to_json("period"), "string"),
         }
     )
     entries = F.explode(F.try_variant_get("period", f"$.{areas.key}", "map<string, variant>"))
     paths = {areas.number: "$"} if areas.number else {key: f"$.{key}" for key in areas.members}
-    texts = {f"{name}_text": F.try_variant_get("entry", path, "string") for name, path in paths.items()}
+    texts = {
+        f"{name}_text": read_as(F.try_variant_get("entry", path, "string"), "string") for name, path in paths.items()
+    }
     rows = periods.select("*", entries.alias(areas.area_column, "entry"))
     return rows.withColumns(texts).drop("place", "period", "entry")
 
@@ -100,12 +109,18 @@ def all_connection_rows(bodies: DataFrame, feed: Feed) -> DataFrame:
     return period_rows(sound, feed.period_table_name, ["request_id", *feed.header_columns])
 
 
-def _published_blocks() -> Column:
-    layout = (
-        "array<struct<blockName:string, deliveryStart:string, deliveryEnd:string, "
-        "averagePricePerArea:map<string, struct<average:variant, min:variant, max:variant>>>>"
+def area_states(headers: DataFrame) -> DataFrame:
+    """Per ``batch_id`` and ``area_code``, the ``area_state`` of the first entry in the raw body that lists the area."""
+    bodies = headers.where(F.col("raw").isNotNull()).select("batch_id", F.col("raw").alias("content"))
+    state = json_string(F.try_variant_get("entry", "$.state", "variant"))
+    return (
+        with_json(bodies, [_STATES_KEY])
+        .select("batch_id", F.posexplode(json_part("array<variant>", _STATES_KEY)).alias("place", "entry"))
+        .withColumn("state", state)
+        .withColumn("area", F.explode(F.try_variant_get("entry", "$.areas", "array<variant>")))
+        .groupBy("batch_id", json_string(F.col("area")).alias("area_code"))
+        .agg(F.min_by("state", "place").alias("area_state"))
     )
-    return F.try_variant_get(F.try_parse_json("content"), "$.blockPriceAggregates", layout)
 
 
 def block_disagreements(bodies: DataFrame, tolerance: float = BLOCK_TOLERANCE) -> DataFrame:
@@ -116,9 +131,9 @@ def block_disagreements(bodies: DataFrame, tolerance: float = BLOCK_TOLERANCE) -
     """
     figures = ("average", "min", "max")
     blocks = (
-        parse_bodies(bodies, [PRICE])
+        parse_bodies(bodies, [PRICE], {_BLOCKS_KEY: _BLOCKS_LAYOUT})
         .where(F.col("error").isNull())
-        .select("request_id", PRICE.period_table_name, F.posexplode(_published_blocks()).alias("place", "block"))
+        .select("request_id", PRICE.period_table_name, F.posexplode(_BLOCKS_KEY).alias("place", "block"))
         .withColumn("opens", read_as(F.col("block.deliveryStart"), "timestamp"))
         .withColumn("closes", read_as(F.col("block.deliveryEnd"), "timestamp"))
     )
@@ -140,7 +155,7 @@ def block_disagreements(bodies: DataFrame, tolerance: float = BLOCK_TOLERANCE) -
         blocks.select(
             "request_id",
             (F.col("place") + 1).alias("block_no"),
-            F.col("block.blockName").alias("block_name"),
+            read_as(F.col("block.blockName"), "string").alias("block_name"),
             F.inline(F.concat(claims, F.coalesce(prices, F.array()))),
         )
         .groupBy("request_id", "block_no", "area_code", "block_name")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattledger.feeds import FLOW, PRICE, STANDARD_FEEDS, Feed
 from wattledger.functions.logic import filled
 from wattledger.operators.frames import union_all
-from wattledger.sources.tables import BATCHES, TableReader
+from wattledger.sources.tables import TableReader
 
 DAY = ["market", "delivery_date"]
 # The key of a table in which a market's delivery day is replaced as a whole.
@@ -30,6 +30,14 @@ def feed_batches(tables: TableReader, feed: Feed) -> DataFrame:
     return tables.read(feed.header_table).where(F.col("feed") == feed.name)
 
 
+def dated_periods(tables: TableReader, feed: Feed) -> DataFrame:
+    """A feed's period rows with all stored columns. Inherited ones take their day from their header, if any."""
+    rows = tables.read_stored(feed.period_table)
+    if "delivery_date" in rows.columns:
+        return rows
+    return rows.join(feed_batches(tables, feed).select("batch_id", "delivery_date"), "batch_id", "left")
+
+
 def area_of(*feeds: Feed) -> Column:
     """A header's ``delivery_area`` if it belongs to one of the feeds, else null."""
     return F.when(F.col("feed").isin([feed.name for feed in feeds]), F.col("delivery_area"))
@@ -102,7 +110,8 @@ def batch_contents(tables: TableReader, feeds: Iterable[Feed] = STANDARD_FEEDS)
     )
 
 
-def sized_batches(tables: TableReader, feeds: Iterable[Feed] = STANDARD_FEEDS) -> DataFrame:
+def sized_batches(tables: TableReader, feeds: Sequence[Feed] = STANDARD_FEEDS) -> DataFrame:
     """Every header with its :func:`batch_contents`. An empty batch has 0 ``stored_rows``."""
-    sized = tables.read(BATCHES).join(batch_contents(tables, feeds), ["feed", "batch_id"], "left")
+    headers = union_all(map(tables.read, dict.fromkeys(feed.header_table for feed in feeds)))
+    sized = headers.join(batch_contents(tables, feeds), ["feed", "batch_id"], "left")
     return sized.fillna({"stored_rows": 0})

@@ -42,12 +42,16 @@ def url_parameters(log: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def request_coverage(log: DataFrame) -> DataFrame:
-    """Backfill progress: how many requests ask for which range of days, by outcome and area."""
+def request_coverage(log: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Backfill progress of some endpoints: how many requests ask for which range of days, by outcome and area.
+
+    Requests are counted before they meet the endpoints, so a busy one brings the join a row per day.
+    """
     return (
-        url_parameters(log, "success")
-        .groupBy("success", "delivery_area", "delivery_date")
+        url_parameters(log, "endpoint_id", "success")
+        .groupBy("endpoint_id", "success", "delivery_area", "delivery_date")
         .count()
+        .join(endpoints.select("endpoint_id"), "endpoint_id")
         .groupBy("success", "delivery_area")
         .agg(
             F.sum("count").alias("request_count"),
@@ -101,7 +105,7 @@ def endpoint_outages(log: DataFrame, min_requests: int = 2) -> DataFrame:
         good.cast("int"),
         keys=["endpoint_id"],
         order=["requested_at", "request_id"],
-        block=F.unix_seconds("requested_at"),
+        block=civil_date("requested_at"),
     )
     bad_at = F.when(~good, F.col("requested_at"))
     return (

@@ -5,12 +5,12 @@ each block is windowed on its own, and a second window over one summary row per
 across blocks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.logic import filled
+from wattledger.functions.logic import any_of, filled
 from wattledger.operators.frames import join_null_safe
 from wattledger.sources.scratch import materialize
 
@@ -60,32 +60,48 @@ def with_previous_id(rows: DataFrame, name: str, unique_id: str, *, keys: Sequen
     return parts.withColumn(name, F.coalesce("_within", "_before")).drop("_before", "_within")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, block_bits: int = 20) -> DataFrame:
-    """The ``median`` of an integer column per key; for an even number, the mean of the middle two.
+def _holds(share: float) -> Column:
+    return (F.col("_size") * share).between(F.col("_below"), F.col("_below") + F.col("count"))
+
+
+def _ranked_near(rows: DataFrame, keys: Sequence[str], value: str, block: Column, shares: Iterable[float]) -> DataFrame:
+    """The values near some quantiles of each key, with their ``count``, the rows ``_below`` and the key's ``_size``.
 
-    Counts per block of ``2 ** block_bits`` consecutive values tell which one or two blocks hold a key's middle.
-    Only those are sorted, after equal values have been counted, so no task sorts more than a block per key.
+    Counts per block of values tell which blocks hold a quantile. Only those are sorted, after equal values have been
+    counted, so no task sorts more than a block per key.
     """
-    rows = rows.where(filled(value)).withColumn("_block", F.shiftright(value, block_bits))
-    holds_middle = F.col("_size").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("count")))
+    rows = rows.where(filled(value)).withColumn("_block", block)
     by_block = Window.partitionBy(*keys).orderBy("_block")
     all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle_blocks = (
+    wanted_blocks = (
         rows.groupBy(*keys, "_block")
         .count()
         .withColumn("_below", F.sum("count").over(by_block) - F.col("count"))
         .withColumn("_size", F.sum("count").over(all_blocks))
-        .where(holds_middle)
+        .where(any_of(map(_holds, shares)))
         .drop("count")
     )
     by_value = Window.partitionBy(*keys, "_block").orderBy(value)
-    return (
-        join_null_safe(rows.groupBy(*keys, "_block", value).count(), middle_blocks, [*keys, "_block"])
-        .withColumn("_below", F.col("_below") + F.sum("count").over(by_value) - F.col("count"))
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"))
-    )
+    counted = join_null_safe(rows.groupBy(*keys, "_block", value).count(), wanted_blocks, [*keys, "_block"])
+    return counted.withColumn("_below", F.col("_below") + F.sum("count").over(by_value) - F.col("count"))
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, block_bits: int = 20) -> DataFrame:
+    """The ``median`` of an integer column per key; for an even number, the mean of the middle two."""
+    ranked = _ranked_near(rows, keys, value, F.shiftright(value, block_bits), [0.5])
+    return ranked.where(_holds(0.5)).groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, block: Column, shares: Mapping[str, float]
+) -> DataFrame:
+    """Per key, the ``count`` of its values and, by name, the least value with each share at or below it.
+
+    ``block`` must never decrease along the values.
+    """
+    quantiles = (F.min(F.when(_holds(share), F.col(value))).alias(name) for name, share in shares.items())
+    ranked = _ranked_near(rows, keys, value, block, shares.values())
+    return ranked.groupBy(*keys).agg(F.max("_size").alias("count"), *quantiles)
 
 
 def with_serial(rows: DataFrame, name: str, *, order: Sequence[str], first: int = 1) -> DataFrame:

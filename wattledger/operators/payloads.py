@@ -1,10 +1,10 @@
 """Validating and flattening response bodies.
 
-Bodies of all feeds are parsed once, in one pass, and judged within their own row. Nothing here shuffles or
-leaves the JVM, and a body is accepted or rejected before any of its rows exist.
+Bodies of all feeds are parsed once, in one pass, and judged within their own row. Nothing here shuffles,
+and a body is accepted or rejected before any of its rows exist.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wattledger.feeds import STANDARD_FEEDS, AreaMap, Feed, Field
-from wattledger.functions.json_values import json_number, parse_sealed, read_as, unseal
+from wattledger.functions.json_values import json_number, json_part, read_as, with_json
 from wattledger.functions.logic import all_of, any_of
 from wattledger.functions.measures import DECIMAL
 
@@ -30,18 +30,23 @@ DUPLICATE_KEY = "duplicate_key"
 _SENT = "_sent"
 
 
-def parse_bodies(bodies: DataFrame, feeds: Sequence[Feed] = STANDARD_FEEDS) -> DataFrame:
+def parse_bodies(
+    bodies: DataFrame, feeds: Sequence[Feed] = STANDARD_FEEDS, members: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read and judge the ``content`` of each row by the feed that its ``parser_fn`` names.
 
     Adds ``feed``, ``error`` (null if accepted), ``row_count`` (null if rejected), the feeds' header columns,
     and for each feed a column named like its period table with the periods for :func:`period_rows`. Whatever
-    is readable in a rejected body is there too.
+    is readable in a rejected body is there too. ``members`` adds top-level keys as columns of the given types.
     """
-    steps, result = _parsing_steps(tuple(feeds), bodies.sparkSession.sparkContext)
-    judged = bodies
+    steps, results = _parsing_steps(tuple(feeds), bodies.sparkSession.sparkContext)
+    members = members or {}
+    keys = [key for feed in feeds for key in (feed.period_list, *(item.key for item in feed.header))]
+    judged = with_json(bodies, [*keys, *members])
     for step in steps:
         judged = judged.withColumns(step)
-    # A generator keeps Catalyst from pushing a caller's filter down, which would parse every body again.
+    result = F.struct(*results, *(json_part(data_type, key).alias(key) for key, data_type in members.items()))
+    # A generator keeps Catalyst from pushing a caller's filter down, which would judge every body again.
     return judged.select(*bodies.columns, F.inline(F.array(result)))
 
 
@@ -57,20 +62,19 @@ def period_rows(parsed: DataFrame, periods: str, keep: Iterable[str]) -> DataFra
 
 
 @lru_cache(maxsize=16)
-def _parsing_steps(feeds: tuple[Feed, ...], _context: SparkContext) -> tuple[list[dict[str, Column]], Column]:
-    """Projections that build on each other, and the final struct.
+def _parsing_steps(feeds: tuple[Feed, ...], _context: SparkContext) -> tuple[list[dict[str, Column]], list[Column]]:
+    """Projections that build on each other, and the final columns.
 
     They are separate so that each expensive value is computed once, however often the next step uses it. Building
     them takes a second and a stream needs them at every trigger, so they are kept for as long as the context.
     """
     documents = {feed: F.col(f"_as_{feed.name}") for feed in feeds}
     error = F.when(~F.col("parser_fn").isin([feed.parser for feed in feeds]), UNKNOWN_PARSER)
-    error = error.when(F.col("_body").isNull(), INVALID_JSON)
+    error = error.when(F.col("json").isNull(), INVALID_JSON)
     for feed, document in documents.items():
         error = error.when(F.col("parser_fn") == feed.parser, _fault(feed, document))
     steps = [
-        {"_body": parse_sealed(F.col("content"))},
-        {f"_as_{feed.name}": _as_sent(feed, F.col("_body")) for feed in feeds},
+        {f"_as_{feed.name}": _as_sent(feed) for feed in feeds},
         {f"_as_{feed.name}": _read_body(feed, sent) for feed, sent in documents.items()},
         {"_error": error},
     ]
@@ -79,13 +83,13 @@ def _parsing_steps(feeds: tuple[Feed, ...], _context: SparkContext) -> tuple[lis
         return F.coalesce(*(F.when(doc.isNotNull(), value(feed, doc)) for feed, doc in documents.items()))
 
     header_names = dict.fromkeys(name for feed in feeds for name in feed.header_columns)
-    return steps, F.struct(
+    return steps, [
         by_feed(lambda feed, _: F.lit(feed.name)).alias("feed"),
         F.col("_error").alias("error"),
         F.when(F.col("_error").isNull(), by_feed(_row_count)).alias("row_count"),
         *(_header_value(name, documents).alias(name) for name in header_names),
         *(_periods(feed, document).alias(feed.period_table_name) for feed, document in documents.items()),
-    )
+    ]
 
 
 def _layout(text_keys: Iterable[str], container_keys: Iterable[str] = ()) -> str:
@@ -93,10 +97,10 @@ def _layout(text_keys: Iterable[str], container_keys: Iterable[str] = ()) -> str
     return f"struct<{', '.join(members)}>"
 
 
-def _as_sent(feed: Feed, body: Column) -> Column:
+def _as_sent(feed: Feed) -> Column:
     """The feed's keys of a body; null for other feeds' bodies and for anything but an object."""
     layout = _layout((item.key for item in feed.header), [feed.period_list])
-    return F.when(F.col("parser_fn") == feed.parser, unseal(body, layout))
+    return F.when(F.col("parser_fn") == feed.parser, json_part(layout))
 
 
 def _read_fields(fields: Iterable[Field], sent: Column) -> list[Column]:

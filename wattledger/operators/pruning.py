@@ -1,7 +1,7 @@
 """Reading the rows of a few days, hours or batches without scanning the whole table.
 
-A join cannot skip files, but a literal range reaches the Parquet reader, which then skips every row group
-outside it. So the wanted keys are looked at first, and their ranges go into a filter beside the join.
+A join cannot skip files, but literals reach the Parquet reader, which then skips every other day's partition and
+every row group outside a range. So the wanted keys are looked at first, and go into a filter beside the join.
 """
 
 from dataclasses import dataclass
@@ -18,20 +18,20 @@ _MAX_RANGES = 16
 # A key takes about 100 bytes, so this bounds a broadcast at some 20 MB.
 _MAX_BROADCAST_KEYS = 200_000
 
-_EPOCH_CONVERSIONS = {"date": (F.unix_date, F.date_from_unix_date), "timestamp": (F.unix_micros, F.timestamp_micros)}
-
 
 def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
 
 
-def matching_rows(rows: DataFrame, keys: DataFrame, ranged: str) -> DataFrame:
-    """The rows that agree with one of the distinct ``keys``, whose span of ``ranged`` times is pushed down."""
-    # The bounds travel as numbers, which no time zone or calendar change can shift on their way through Python.
-    to_number, from_number = _EPOCH_CONVERSIONS[dict(keys.dtypes)[ranged]]
-    count, *span = keys.agg(F.count("*"), to_number(F.min(ranged)), to_number(F.max(ranged))).first()
-    in_span = F.col(ranged).between(*(from_number(F.lit(bound)) for bound in span))
-    return rows.where(in_span).join(_broadcast_if_few(keys, count), keys.columns, "left_semi")
+def on_days_of(rows: DataFrame, day: str) -> Column:
+    """A condition that the date column ``day`` has one of the values, null included, that it has in ``rows``.
+
+    One number per calendar day is collected. Unlike dates, numbers are not shifted on their way through Python.
+    """
+    numbers = [number for (number,) in rows.select(F.unix_date(day)).distinct().collect()]
+    listed = ", ".join(f"date_from_unix_date({number})" for number in sorted(set(numbers) - {None}))
+    conditions = [F.expr(f"{day} IN ({listed})")] if listed else []
+    return any_of([*conditions, F.col(day).isNull()] if None in numbers else conditions)
 
 
 @dataclass(frozen=True)
@@ -57,18 +57,26 @@ def covering_ranges(spans: list[tuple[int, int]], limit: int) -> list[tuple[int,
     return list(zip(bounds[::2], bounds[1::2], strict=True))
 
 
+def near_ids_of(rows: DataFrame, name: str) -> tuple[Column, int]:
+    """A few ranges of the id column ``name`` that hold all its values in ``rows``, and the number of those rows.
+
+    The rows are read twice. At most one row per bucket of ids is collected.
+    """
+    span = F.min(name), F.max(name)
+    count, lowest, highest = rows.agg(F.count(name), *span).first()
+    if not count:
+        return F.lit(False), count
+    bucket = F.floor(F.col(name) / ((highest - lowest) // _BUCKETS + 1))
+    spans = [(first, last) for _, first, last in rows.groupBy(bucket).agg(*span).dropna().collect()]
+    return any_of(F.col(name).between(*bounds) for bounds in covering_ranges(spans, _MAX_RANGES)), count
+
+
 def select_batches(batches: DataFrame) -> BatchSelection:
-    """Compute the batches once and find their id ranges. At most one row per bucket of ids is collected.
+    """Compute the batches once and find their id ranges.
 
-    Period rows name their batch but not their day. Ids rise with load order, however, so the batches of a day
-    lie in one cluster of ids for each run that loaded it.
+    Inherited period rows name their batch but not their day. Ids rise with load order, however, so the batches of a
+    day lie in one cluster of ids for each run that loaded it.
     """
     batches = materialize(batches)
-    span = F.min("batch_id"), F.max("batch_id")
-    count, lowest, highest = batches.agg(F.count("*"), *span).first()
-    if not count:
-        return BatchSelection(batches, F.lit(False), count)
-    bucket = F.floor(F.col("batch_id") / ((highest - lowest) // _BUCKETS + 1))
-    spans = [(first, last) for _, first, last in batches.groupBy(bucket).agg(*span).collect()]
-    in_range = any_of(F.col("batch_id").between(*bounds) for bounds in covering_ranges(spans, _MAX_RANGES))
+    in_range, count = near_ids_of(batches, "batch_id")
     return BatchSelection(_broadcast_if_few(batches, count), in_range, count)

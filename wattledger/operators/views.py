@@ -1,6 +1,7 @@
 """The six served views: the latest load of each feed with a column per area, and all of them side by side."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,7 +13,7 @@ from wattledger.functions.clock import HOME_ZONE, Day, day_or_today, parse_day,
 from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY, DAY_KEY, served_batches
-from wattledger.operators.pruning import BatchSelection, matching_rows, select_batches
+from wattledger.operators.pruning import BatchSelection, on_days_of, select_batches
 from wattledger.sources.tables import BATCHES, Table, TableReader
 
 FEED_VIEWS = {
@@ -90,6 +91,12 @@ class Layout:
         return Table(view, KEY_COLUMNS | measures, key=DAY_KEY, never_null=DAY_KEY)
 
 
+def measure_total(rows: DataFrame) -> Column:
+    """The sum of a view row's measures; null if it has none."""
+    measures = [F.col(name) for name in rows.columns if name not in KEY_COLUMNS]
+    return F.when(F.coalesce(*measures).isNotNull(), sum(F.coalesce(value, F.lit(0)) for value in measures))
+
+
 def _feed_of(view: str) -> Feed:
     if view not in FEED_VIEWS:
         raise ValueError(f"unknown view {view!r}; choose among {', '.join(VIEW_NAMES)}")
@@ -103,22 +110,30 @@ def _prefix(area: str) -> str:
 DEFAULT_LAYOUT = Layout()
 
 
+@dataclass(eq=False)
 class LatestViews:
-    """The views over a set of tables. Nothing is converted or resampled, and rows come in no set order."""
+    """The views over a set of tables. Nothing is converted or resampled, and rows come in no set order.
+
+    Period rows that are stored by day meet their headers on day and batch, so any filter on ``delivery_date`` reaches
+    the partitions of every table. Inherited rows without a day are skipped only through :meth:`on_date` and
+    :meth:`on_days`, by their batch ids.
+    """
 
-    def __init__(self, tables: TableReader, layout: Layout = DEFAULT_LAYOUT, only: BatchSelection | None = None):
-        self._tables = tables
-        self._layout = layout
-        self._only = only
+    _tables: TableReader
+    _layout: Layout = DEFAULT_LAYOUT
+    # What the views are narrowed to: a condition on the delivery date, and within it some markets' days.
+    _dates: Column | None = None
+    _market_days: DataFrame | None = None
+    _selection: BatchSelection | None = None
 
     def on_date(self, day: Day | None = None, run_date: Day | None = None) -> "LatestViews":
         """The views of one delivery day, by default the day after ``run_date``, which defaults to today."""
         day = day_or_today(run_date) + timedelta(days=1) if day is None else parse_day(day)
-        return self._narrowed_to(self._winners().where(F.col("delivery_date") == day))
+        return LatestViews(self._tables, self._layout, F.col("delivery_date") == day)
 
     def on_days(self, days: DataFrame) -> "LatestViews":
         """The views of the given distinct ``market`` and ``delivery_date`` pairs."""
-        return self._narrowed_to(matching_rows(self._winners(), days.select(*DAY), "delivery_date"))
+        return LatestViews(self._tables, self._layout, on_days_of(days, "delivery_date"), days.select(*DAY))
 
     def named(self, view: str) -> DataFrame:
         """One of :data:`VIEW_NAMES`."""
@@ -127,8 +142,8 @@ class LatestViews:
     def of(self, feed: Feed) -> DataFrame:
         """One feed's latest periods. A period that only other areas report stays, with null measures."""
         measures = self._layout.measures(feed)
-        winners = self._winners().where(F.col("feed") == feed.name)
-        rows = _by_period(feed, self._stored_rows(feed), measures).join(winners, "batch_id")
+        winners, stored, batch = self._sources([feed])
+        rows = _by_period(feed, stored[feed], batch, measures).join(winners.where(F.col("feed") == feed.name), batch)
         if feed is FLOW:
             rows = rows.groupBy(*DAY, *_PERIOD).agg(*_pivot(measures, "flow_area"))
         return self._present(rows, measures)
@@ -140,20 +155,21 @@ class LatestViews:
         Stacking the feeds costs one join and one aggregation, where joining five views would cost nine joins.
         """
         measures = {feed: self._layout.measures(feed, combined=True) for feed in STANDARD_FEEDS}
+        winners, stored, batch = self._sources(STANDARD_FEEDS)
 
         def contribution(feed: Feed) -> DataFrame:
-            rows = self._stored_rows(feed)
+            rows = stored[feed]
             if feed is not PRICE:
                 rows = rows.where(F.col("delivery_end").isNotNull())
             if feed in (INDEX, VOLUME):
                 rows = rows.where(F.col("area_code").isin(*self._layout.areas))
-            return _by_period(feed, rows, measures[feed]).withColumn("feed", F.lit(feed.name))
+            return _by_period(feed, rows, batch, measures[feed]).withColumn("feed", F.lit(feed.name))
 
-        winners = self._winners().where((F.col("feed") != FLOW.name) | F.col("flow_area").isin(*self._layout.areas))
+        winners = winners.where((F.col("feed") != FLOW.name) | F.col("flow_area").isin(*self._layout.areas))
         pivoted = [item for feed in STANDARD_FEEDS if feed is not FLOW for item in measures[feed]]
         rows = (
             union_all(map(contribution, STANDARD_FEEDS))
-            .join(winners, ["batch_id", "feed"])
+            .join(winners, [*batch, "feed"])
             .groupBy(*DAY, *_PERIOD)
             .agg(
                 F.bool_or(F.col("feed") == PRICE.name).alias("priced"),
@@ -173,37 +189,45 @@ class LatestViews:
         self.register()
         return self._tables.spark.sql(text, args=parameters)
 
-    def _narrowed_to(self, winners: DataFrame) -> "LatestViews":
-        return LatestViews(self._tables, self._layout, select_batches(winners))
-
     def _winners(self) -> DataFrame:
-        if self._only:
-            return self._only.batches
-        headers = self._tables.read(BATCHES)
+        headers = self._tables.read_stored(BATCHES, self._dates)
+        if self._market_days is not None:
+            headers = headers.join(self._market_days, DAY, "left_semi")
         if (area := self._layout.capacity_area) is not None:
             headers = headers.where((F.col("feed") != CAPACITY.name) | (F.col("delivery_area") == area))
         return served_batches(headers).select("batch_id", "feed", *DAY, "flow_area")
 
-    def _stored_rows(self, feed: Feed) -> DataFrame:
-        rows = self._tables.read(feed.period_table)
-        return self._only.thin_out(rows) if self._only else rows
+    def _sources(self, feeds: Sequence[Feed]) -> tuple[DataFrame, dict[Feed, DataFrame], list[str]]:
+        """The served batches, the feeds' period rows, and the columns on which the two meet.
+
+        Headers are read first. A load stores them last, so their rows are then sure to be there.
+        """
+        winners = self._winners()
+        stored = {feed: self._tables.read_stored(feed.period_table, self._dates) for feed in feeds}
+        if all("delivery_date" in rows.columns for rows in stored.values()):
+            return winners, stored, ["batch_id", "delivery_date"]
+        if self._dates is None:
+            return winners, stored, ["batch_id"]
+        self._selection = self._selection or select_batches(winners)
+        thinned = {feed: self._selection.thin_out(rows) for feed, rows in stored.items()}
+        return self._selection.batches, thinned, ["batch_id"]
 
     def _present(self, rows: DataFrame, measures: list[Measure]) -> DataFrame:
         labelled = rows.withColumn("time_window_gmt", window_label(*_PERIOD, self._layout.zone))
         return labelled.select(*KEY_COLUMNS, *(item.name for item in measures))
 
 
-def _by_period(feed: Feed, rows: DataFrame, measures: list[Measure]) -> DataFrame:
+def _by_period(feed: Feed, rows: DataFrame, batch: list[str], measures: list[Measure]) -> DataFrame:
     """One row per batch and period.
 
     Areas become columns before the rows meet their headers, so what is shuffled is smaller than the table by
     its number of areas. A flow's area is in its header, so flows are pivoted afterwards.
     """
     if feed in (PRICE, INDEX, VOLUME):
-        return rows.groupBy("batch_id", *_PERIOD).agg(*_pivot(measures, "area_code"))
+        return rows.groupBy(*batch, *_PERIOD).agg(*_pivot(measures, "area_code"))
     if feed is FLOW:
-        return rows.select("batch_id", *_PERIOD, "flow_export", "flow_import")
-    return rows.select("batch_id", *_PERIOD, *(F.col(item.source).alias(item.name) for item in measures))
+        return rows.select(*batch, *_PERIOD, "flow_export", "flow_import")
+    return rows.select(*batch, *_PERIOD, *(F.col(item.source).alias(item.name) for item in measures))
 
 
 def _pivot(measures: list[Measure], area_column: str) -> list[Column]:

@@ -8,13 +8,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import functions as F
 
-from wattledger.feeds import STANDARD_FEEDS, Feed
+from wattledger.feeds import FEEDS_BY_NAME, STANDARD_FEEDS, Feed
 from wattledger.functions.clock import Day, parse_day
 from wattledger.operators.batch_audits import superseded_batches
-from wattledger.operators.latest import feed_batches
+from wattledger.operators.latest import dated_periods, feed_batches
 from wattledger.plans.parallel import side_by_side
 from wattledger.plans.processing import finish_interrupted_runs, spent_staging_folders
-from wattledger.sources.tables import Table
+from wattledger.sources.tables import BATCHES, Table
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -27,14 +27,15 @@ def purge_superseded(warehouse: Warehouse, before: Day, feeds: Sequence[Feed] =
     finish_interrupted_runs(warehouse)
     for table in dict.fromkeys(feed.header_table for feed in feeds):
         headers = warehouse.read(table)
-        doomed = superseded_batches(headers, before).select("batch_id")
+        doomed = superseded_batches(BATCHES.conform(headers), before).select("batch_id")
         if not doomed.isEmpty():
             warehouse.rewrite(table, headers.join(doomed, "batch_id", "left_anti"))
 
     def sweep(feed: Feed) -> None:
-        rows, kept = warehouse.read(feed.period_table), feed_batches(warehouse, feed).select("batch_id")
+        rows = warehouse.read_stored(feed.period_table).drop("delivery_date")
+        kept = feed_batches(warehouse, feed).select("batch_id", "delivery_date")
         if not rows.select("batch_id").distinct().join(kept, "batch_id", "left_anti").isEmpty():
-            warehouse.rewrite(feed.period_table, rows.join(kept, "batch_id", "left_semi"))
+            warehouse.rewrite(feed.period_table, rows.join(kept, "batch_id"))
 
     side_by_side(warehouse.spark, sweep, feeds)
 
@@ -43,20 +44,24 @@ def reset_feed(warehouse: Warehouse, feed: Feed) -> None:
     """Delete every batch of a feed. The log is left alone, so processed requests are not loaded again."""
     finish_interrupted_runs(warehouse)
     warehouse.rewrite(feed.header_table, warehouse.read(feed.header_table).where(F.col("feed") != feed.name))
-    warehouse.rewrite(feed.period_table, feed.period_table.empty(warehouse.spark))
+    warehouse.rewrite(feed.period_table, feed.period_table.stored.empty(warehouse.spark))
 
 
-def compact(warehouse: Warehouse, tables: Iterable[Table], min_writes: int = 2) -> list[str]:
+def compact(
+    warehouse: Warehouse, tables: Iterable[Table], min_writes: int = 2, feeds: Iterable[Feed] = FEEDS_BY_NAME.values()
+) -> list[str]:
     """Rewrite each table that is spread over ``min_writes`` writes or more as one; return their names.
 
-    Rows are sorted by the table's key, or else by its first column, so that lookups skip most files.
+    A table that is not partitioned by day is sorted by its key, or else by its first column, so that lookups skip
+    most files. Inherited period rows of the ``feeds`` get their day on the way.
     """
     finish_interrupted_runs(warehouse)
     scattered = [table for table in tables if warehouse.write_count(table) >= min_writes]
+    owners = {feed.period_table_name: feed for feed in feeds}
 
     def rewrite(table: Table) -> None:
-        order = table.key or list(table.columns)[:1]
-        warehouse.rewrite(table, warehouse.read(table).orderBy(*order))
+        rows = dated_periods(warehouse, owners[table.name]) if table.name in owners else warehouse.read_stored(table)
+        warehouse.rewrite(table, rows if table.day else rows.orderBy(*table.key or list(table.columns)[:1]))
 
     side_by_side(warehouse.spark, rewrite, scattered)
     return [table.name for table in scattered]

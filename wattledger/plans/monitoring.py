@@ -8,26 +8,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.feeds import STANDARD_FEEDS, Feed
+from wattledger.functions.aggregates import wide_sum
 from wattledger.functions.clock import Day, day_or_today, parse_day
-from wattledger.operators import health, messages
+from wattledger.operators import health, messages, restatement
 from wattledger.operators.frames import highest_id
 from wattledger.operators.health import DEFAULT_RULES, Rules
+from wattledger.operators.latest import DAY
 from wattledger.operators.ordered import with_serial
-from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, KEY_COLUMNS, LatestViews, Layout
+from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, KEY_COLUMNS, LatestViews, Layout, measure_total
 from wattledger.plans.processing import process_responses
 from wattledger.sources.scratch import materialize
 from wattledger.sources.tables import ALERTS, ENDPOINTS, HEALTH_COUNTS, OUTBOX, REQUEST_LOG, Table
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import Extract, Warehouse
+
+# With this, checking one day reads only that day of the log.
+REQUEST_SPANS = Extract("request_span", REQUEST_LOG, health.first_and_last_requests)
+
+CORRECTIONS = Table("report_correction", {**restatement.CORRECTION_COLUMNS, "restated_at": "timestamp"})
 
 
 def report_table(layout: Layout = DEFAULT_LAYOUT) -> Table:
-    """The cumulative report: the combined view with its key columns as text."""
+    """The cumulative report: the combined view with its key columns as text, each market's day in delivery order."""
     combined = layout.table(COMBINED_VIEW)
-    return replace(combined, name="daily_report", columns={**combined.columns, **dict.fromkeys(KEY_COLUMNS, "string")})
+    columns = {**combined.columns, **dict.fromkeys(KEY_COLUMNS, "string")}
+    return replace(combined, name="daily_report", columns=columns, order=("delivery_start", "delivery_end"))
 
 
 def check_health(
@@ -52,6 +60,25 @@ def publish_report(
     _RunDays.of(warehouse, first_day, last_day).store_report(layout)
 
 
+def restate_report(
+    warehouse: Warehouse, first_day: Day | None = None, last_day: Day | None = None, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Make the report what :func:`publish_report` would publish now; store and return every value that changes.
+
+    Only the markets' days that differ are written. The corrections are stored first, so none is ever made unnoticed.
+    """
+    run, table = _RunDays.of(warehouse, first_day, last_day), report_table(layout)
+    old = run.within(warehouse.read(table), F.date_sub(F.col("delivery_date").cast("date"), 1))
+    compared = materialize(restatement.differing_days(old, run.report(layout)[1]))
+    corrections = restatement.corrections(compared)
+    if not compared.isEmpty():
+        dated = corrections.withColumn("restated_at", F.current_timestamp())
+        warehouse.append(CORRECTIONS, dated, label=warehouse.version(table))
+        restated = compared.where(F.col("new").isNotNull()).select("new.*")
+        warehouse.replace(table, restated, vacate=compared.select(*DAY).distinct())
+    return corrections
+
+
 def run_daily_cycle(
     warehouse: Warehouse,
     run_day: Day | None = None,
@@ -62,7 +89,7 @@ def run_daily_cycle(
     """Process the waiting responses, check the run day's health, then publish or raise an alert per market.
 
     The report is written before the outbox, so a success notice never precedes its rows. Returns, for each
-    market with requests that day, its counts, its outcome and how many rows it published.
+    market with requests that day, its counts, its outcome, and the number and sum of the rows it published.
     """
     day = day_or_today(run_day)
     process_responses(warehouse, feeds)
@@ -74,7 +101,9 @@ def run_daily_cycle(
 
     outcomes = warehouse.read(OUTBOX).where(F.col("run_date") == day).select("market", "outcome")
     next_day = F.col("delivery_date") == (day + timedelta(days=1)).isoformat()
-    published = warehouse.read(report_table(layout)).where(next_day).groupBy("market").count()
+    report = warehouse.read(report_table(layout)).where(next_day)
+    figures = {"published_rows": F.count("*"), "published_sum": wide_sum(measure_total(report))}
+    published = report.groupBy("market").agg(*(value.alias(name) for name, value in figures.items()))
     return (
         run.status.join(outcomes, "market")
         .join(published, "market", "left")
@@ -83,7 +112,7 @@ def run_daily_cycle(
             *HEALTH_COUNTS,
             F.array_size("problems").cast("bigint").alias("issue_count"),
             "outcome",
-            F.when(F.col("outcome") == messages.SUCCESS, F.col("count")).alias("published_rows"),
+            *(F.when(F.col("outcome") == messages.SUCCESS, F.col(name)).alias(name) for name in figures),
         )
         .fillna(0, ["issue_count", "published_rows"])
     )
@@ -104,12 +133,12 @@ class _RunDays:
         cls, warehouse: Warehouse, first_day: Day | None, last_day: Day | None, rules: Rules = DEFAULT_RULES
     ) -> "_RunDays":
         first, last = (None if day is None else parse_day(day) for day in (first_day, last_day))
-        log = health.requests_between(warehouse.read(REQUEST_LOG), first, last)
+        log = health.requests_between(warehouse.read_stored(REQUEST_LOG), first, last)
         return cls(warehouse, first, last, rules, health.daily_status(log, warehouse.read(ENDPOINTS), rules))
 
     def store_alerts(self) -> None:
-        read = self.warehouse.read
-        days = materialize(health.days_to_check(read(REQUEST_LOG), read(ENDPOINTS), self.first, self.last))
+        read, spans = self.warehouse.read, self.warehouse.read_extract(REQUEST_SPANS)
+        days = materialize(health.days_to_check(spans, read(ENDPOINTS), self.first, self.last, self.rules))
         first_id = highest_id(read(ALERTS).select("alert_id")) + 1
         unhealthy = health.unhealthy_days(days, self.status, self.rules)
         found = with_serial(unhealthy, "new_id", order=ALERTS.key, first=first_id)
@@ -121,17 +150,23 @@ class _RunDays:
         alerts = found.join(earlier, list(ALERTS.key), "left").withColumns(identity)
         self.warehouse.replace(ALERTS, alerts, vacate=days.withColumnRenamed("request_date", "alert_date"))
 
-    def store_report(self, layout: Layout) -> None:
+    def report(self, layout: Layout) -> tuple[DataFrame, DataFrame]:
+        """The markets' delivery days that may be published, and their rows."""
         clear = messages.clear_days(self.status, self._alerts())
         days = materialize(clear.select("market", F.date_add("run_date", 1).alias("delivery_date")))
-        combined = LatestViews(self.warehouse, layout).on_days(days).combined()
-        self.warehouse.replace(report_table(layout), messages.report_rows(combined), vacate=days)
+        return days, messages.report_rows(LatestViews(self.warehouse, layout).on_days(days).combined())
+
+    def store_report(self, layout: Layout) -> None:
+        days, rows = self.report(layout)
+        self.warehouse.replace(report_table(layout), rows, vacate=days)
 
     def store_messages(self) -> None:
         self.warehouse.replace(OUTBOX, messages.daily_messages(self.status, self._alerts()))
 
-    def _alerts(self) -> DataFrame:
-        alerts = self.warehouse.read(ALERTS)
+    def within(self, rows: DataFrame, run_day: Column) -> DataFrame:
         if self.first:
-            alerts = alerts.where(F.col("alert_date") >= self.first)
-        return alerts.where(F.col("alert_date") <= self.last) if self.last else alerts
+            rows = rows.where(run_day >= self.first)
+        return rows.where(run_day <= self.last) if self.last else rows
+
+    def _alerts(self) -> DataFrame:
+        return self.within(self.warehouse.read(ALERTS), F.col("alert_date"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wattledger.feeds import CORE_TABLES, STANDARD_FEEDS, Feed
 from wattledger.operators import work_queue
-from wattledger.operators.frames import union_all
+from wattledger.operators.frames import highest_id, union_all
 from wattledger.operators.ordered import with_serial
 from wattledger.operators.payloads import parse_bodies, period_rows
 from wattledger.operators.work_queue import ONLY_OK, StatusRange
@@ -29,14 +29,14 @@ from wattledger.sources.tables import (
     RESPONSES,
     Table,
 )
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import Extract, Warehouse
 
 _STAGING = "_loads"
 _FINISHED_FILE = "_FINISHED"
+_BATCH = ["batch_id", "delivery_date"]
 
-# Batch ids are request ids shifted above all earlier batch ids, which needs no sort. Where request ids lie
-# further apart than this, shifting would use up too much of the id range and they are numbered instead.
-_WIDEST_SHIFTED_RANGE = 2**40
+# A run finds its work here, and so never reads the requests that earlier runs have finished.
+OPEN_REQUESTS = Extract("open_request", REQUEST_LOG, lambda log: log.where(F.col("processed_at").isNull()))
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,8 @@ def process_responses(
     the stored ones, as when a stream hands over those that just landed.
     """
     finish_interrupted_runs(warehouse)
-    requests = work_queue.unprocessed(warehouse.read(REQUEST_LOG), _endpoints(warehouse, feeds, skip_other_parsers))
+    endpoints = _endpoints(warehouse, feeds, skip_other_parsers)
+    requests = work_queue.with_parser(warehouse.read_extract(OPEN_REQUESTS), endpoints)
     return _run(warehouse, requests, responses, feeds, statuses, lineage)
 
 
@@ -100,6 +101,17 @@ def spent_staging_folders(warehouse: Warehouse) -> list[str]:
     return [(staging / name).path for name in staging.subfolders() if name not in needed]
 
 
+def reserve_batch_ids(warehouse: Warehouse, name: str, batches: DataFrame) -> None:
+    """Keep later runs from using the ids of batches that are stored by other means than a run."""
+    highest = highest_id(_used_batch_ids(warehouse, STANDARD_FEEDS), batches.select("batch_id"))
+    warehouse.append(LOAD_RUNS, _run_record(warehouse, name, highest_batch_id=highest))
+
+
+def _run_record(warehouse: Warehouse, name: str, **figures: int) -> DataFrame:
+    values = {column: F.lit(value) for column, value in {"run_name": name, **figures}.items()}
+    return warehouse.spark.range(1, numPartitions=1).withColumns(values | {"processed_at": F.current_timestamp()})
+
+
 def _endpoints(warehouse: Warehouse, feeds: Sequence[Feed], skip_other_parsers: bool) -> DataFrame:
     endpoints = warehouse.read(ENDPOINTS)
     parsers = [feed.parser for feed in feeds]
@@ -122,41 +134,35 @@ def _run(
     if responses is None:
         responses = warehouse.read(RESPONSES)
     requests = requests.select("request_id", "parser_fn", F.struct(*REQUEST_LOG.columns).alias("logged"))
+    batch_floor = highest_id(_used_batch_ids(warehouse, feeds))
     waiting = work_queue.answered(requests, responses, statuses)
-    ids = union_all([waiting.select("request_id"), _used_batch_ids(warehouse, feeds)])
-    lowest, highest, batch_floor = ids.agg(
-        F.min("request_id"), F.max("request_id"), F.greatest(F.max("batch_id"), F.lit(0))
-    ).first()
+    waiting = with_serial(waiting, "batch_id", order=["request_id"], first=batch_floor + 1)
+    lowest, highest = waiting.agg(F.min("request_id"), F.max("request_id")).first()
     if lowest is None:
         return LoadSummary(0, 0, batch_floor)
 
-    if highest - lowest < _WIDEST_SHIFTED_RANGE:
-        # Through the join, the range also lets the scan skip the bodies of earlier runs.
-        requests = requests.where(F.col("request_id").between(lowest, highest))
-        requests = requests.withColumn("batch_id", F.col("request_id") - lowest + (batch_floor + 1))
-    else:
-        requests = with_serial(waiting, "batch_id", order=["request_id"], first=batch_floor + 1)
-    parsed = parse_bodies(work_queue.with_response(requests, responses, statuses), feeds)
-
+    # The range lets the scan skip the bodies of earlier runs.
+    bodies = work_queue.with_response(waiting, responses.where(F.col("id").between(lowest, highest)), statuses)
+    staged = _staged_rows(parse_bodies(bodies, feeds), feeds, lineage)
     stage = OwnFolder(warehouse.root / _STAGING, "load")
-    _staged_rows(parsed, feeds, lineage).write.options(**MARK_SUCCESS).mode("append").parquet(stage.path)
-    _publish(warehouse, stage)
+    staged.write.options(**MARK_SUCCESS).mode("append").parquet(stage.path)
+    accepted, rejected = _publish(warehouse, stage)
     stage.remove()
-    run = warehouse.read(LOAD_RUNS).where(F.col("run_name") == stage.name).first()
-    return LoadSummary(run.accepted, run.rejected, batch_floor)
+    return LoadSummary(accepted, rejected, batch_floor)
 
 
 def _used_batch_ids(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """Enough ``batch_id`` values to find the highest one ever used.
 
-    Inherited period rows may have lost their header, so the first run looks through the period tables as
-    well. Later runs rely on the highest id that earlier runs recorded.
+    Later runs rely on what earlier ones recorded. The first looks through the tables, the period tables too, since
+    inherited rows may have lost their header.
     """
-    tables = [REQUEST_LOG, BATCHES, *(feed.header_table for feed in feeds)]
-    if not warehouse.write_count(LOAD_RUNS):
-        tables += [*CORE_TABLES, *(feed.period_table for feed in feeds)]
     recorded = warehouse.read(LOAD_RUNS).select(F.col("highest_batch_id").alias("batch_id"))
-    return union_all([recorded, *(warehouse.read(table).select("batch_id") for table in dict.fromkeys(tables))])
+    if warehouse.write_count(LOAD_RUNS):
+        return recorded
+    own_tables = [table for feed in feeds for table in (feed.header_table, feed.period_table)]
+    tables = dict.fromkeys([REQUEST_LOG, *CORE_TABLES, *own_tables])
+    return union_all([recorded, *(warehouse.read(table).select("batch_id") for table in tables)])
 
 
 def _staged_rows(parsed: DataFrame, feeds: Sequence[Feed], lineage: bool) -> DataFrame:
@@ -172,38 +178,36 @@ def _staged_rows(parsed: DataFrame, feeds: Sequence[Feed], lineage: bool) -> Dat
         header = F.struct(*(name for name in table.columns if name in parsed.columns))
         contents[table.name] = F.when(accepted & belongs, header)
     contents[REQUEST_LOG.name] = work_queue.with_outcome(F.col("logged"), lineage)
-    return parsed.select("batch_id", *(value.alias(name) for name, value in contents.items()))
+    return parsed.select(*_BATCH, *(value.alias(name) for name, value in contents.items()))
+
 
+def _publish(warehouse: Warehouse, stage: Folder) -> tuple[int, int]:
+    """Copy a stage into the tables that it has rows for, and tell how many requests it accepts and rejects.
 
-def _publish(warehouse: Warehouse, stage: Folder) -> None:
-    """Copy a stage into the tables. Each append is labelled with the stage's name, so none happens twice."""
+    Each append is labelled with the stage's name, so none happens twice.
+    """
     staged = warehouse.spark.read.parquet(stage.path)
-    outcomes = staged.select(f"{REQUEST_LOG.name}.*")
     contents = [column for column in staged.schema if column.name != REQUEST_LOG.name]
-    periods = {
-        column.name: period_rows(staged, column.name, ["batch_id"]).drop("period_no")
-        for column in contents
-        if isinstance(column.dataType, ArrayType)
-    }
-    headers = {
-        column.name: staged.select(f"{column.name}.*").where(F.col("batch_id").isNotNull())
-        for column in contents
-        if isinstance(column.dataType, StructType)
-    }
-    success = F.col(REQUEST_LOG.name)["success"]
-    run = staged.agg(
-        F.lit(stage.name).alias("run_name"),
-        F.max(F.col(REQUEST_LOG.name)["processed_at"]).alias("processed_at"),
-        F.count_if(success).alias("accepted"),
-        F.count_if(~success).alias("rejected"),
-        F.max("batch_id").alias("highest_batch_id"),
+    periods, headers = (
+        [column.name for column in contents if isinstance(column.dataType, kind)] for kind in (ArrayType, StructType)
     )
-
-    def append(named_rows: tuple[str, DataFrame]) -> None:
-        name, rows = named_rows
-        warehouse.append(Table(name, dict(rows.dtypes)), rows, label=stage.name)
-
-    side_by_side(warehouse.spark, append, [*periods.items(), (LOAD_RUNS.name, run)])
-    side_by_side(warehouse.spark, append, headers.items())
-    warehouse.replace(REQUEST_LOG, outcomes)
+    success = F.col(REQUEST_LOG.name)["success"]
+    figures = {"accepted": F.count_if(success), "rejected": F.count_if(~success), "highest_batch_id": F.max("batch_id")}
+    loads = {name: F.count(f"{name}.delivery_start") for name in periods}
+    loads |= {name: F.count(f"{name}.batch_id") for name in headers}
+    found = staged.agg(*(value.alias(name) for name, value in (figures | loads).items())).first()
+
+    def append(name: str) -> None:
+        if name == LOAD_RUNS.name:
+            table, rows = LOAD_RUNS, _run_record(warehouse, stage.name, **{figure: found[figure] for figure in figures})
+        else:
+            own = staged.where(F.col(name).isNotNull())
+            rows = period_rows(own, name, _BATCH).drop("period_no") if name in periods else own.select(f"{name}.*")
+            table = Table(name, dict(rows.dtypes), day=BATCHES.day)
+        warehouse.append(table, rows, label=stage.name)
+
+    side_by_side(warehouse.spark, append, [LOAD_RUNS.name, *(name for name in periods if found[name])])
+    side_by_side(warehouse.spark, append, [name for name in headers if found[name]])
+    warehouse.replace(REQUEST_LOG, staged.select(f"{REQUEST_LOG.name}.*"))
     stage.write_text(_FINISHED_FILE)
+    return found.accepted, found.rejected

@@ -1,9 +1,12 @@
 """Maintaining the stored feed registry. Only rows that change are written."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.feeds import CAPACITY, FLOW, INDEX, PRICE, VOLUME
+from wattledger.functions.logic import any_of
 from wattledger.operators import registry
 from wattledger.sources.tables import ENDPOINT_CHANGES, ENDPOINTS, URL_BUILDERS
 from wattledger.sources.warehouse import Warehouse
@@ -35,6 +38,32 @@ def insert_missing_endpoints(warehouse: Warehouse, changes: DataFrame) -> DataFr
     return registry.refused_changes(changes)
 
 
+def reconfigure_endpoints(
+    warehouse: Warehouse, chosen: Column, *, is_active: bool | None = None, http_headers: str | None = None
+) -> int:
+    """Switch the endpoints that meet a condition on or off, or set their headers; return how many changed.
+
+    A retired endpoint keeps its id, its log rows and its loads.
+    """
+    if http_headers is not None and not _is_json_object(http_headers):
+        raise ValueError(f"headers must be a JSON object, got {http_headers!r}")
+    given = {"is_active": is_active, "http_headers": http_headers}
+    wanted = {name: F.lit(value) for name, value in given.items() if value is not None}
+    differs = any_of(~F.col(name).eqNullSafe(value) for name, value in wanted.items())
+    changed = warehouse.read(ENDPOINTS).where(chosen & differs).withColumns(wanted)
+    if count := changed.count():
+        warehouse.replace(ENDPOINTS, changed)
+    return count
+
+
+def _is_json_object(text: str) -> bool:
+    try:
+        # Python would accept NaN and Infinity, on which int fails.
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
 def register_url_builders(warehouse: Warehouse, builders: DataFrame) -> None:
     """Add URL builders, or give known ones a new pattern."""
     builders = URL_BUILDERS.conform(builders).distinct()

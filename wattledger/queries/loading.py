@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.feeds import CAPACITY, CORE_TABLES, FLOW, INDEX, INTRADAY, PRICE, VOLUME, Feed
+from wattledger.feeds import CAPACITY, CORE_TABLES, FLOW, INDEX, INTRADAY, PRICE, STANDARD_FEEDS, VOLUME, Feed
 from wattledger.functions.aggregates import wide_sum
 from wattledger.functions.clock import Day
 from wattledger.operators import work_queue
-from wattledger.operators.frames import join_null_safe
-from wattledger.operators.latest import DAY, batch_contents, sized_batches
+from wattledger.operators.frames import join_null_safe, union_all
+from wattledger.operators.latest import DAY, batch_contents, feed_batches, sized_batches
 from wattledger.operators.views import LatestViews
 from wattledger.operators.work_queue import ANY_SUCCESS, StatusRange
-from wattledger.plans import maintenance, processing
+from wattledger.plans import history, maintenance, processing
 from wattledger.plans.drills import stop_before_writing
 from wattledger.queries.workspace import QUEUE_TABLES, unprocessed_requests, workspace
-from wattledger.sources.tables import BATCHES, ENDPOINTS, LINEAGE_COLUMNS, REQUEST_LOG, RESPONSES
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.tables import BATCHES, ENDPOINTS, LINEAGE_COLUMNS, REQUEST_LOG, RESPONSES, Table
+from wattledger.sources.warehouse import Warehouse, open_tables
 
 
 def process_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,3 +190,43 @@ def batch_purge(spark: SparkSession, data_dir: str, before: Day = "2025-10-20")
     both = join_null_safe(found, stock("kept"), group, "left").fillna(0)
     removed = {f"{what}_removed": F.col(f"{what}_found") - F.col(f"{what}_kept") for what in ("batches", "rows")}
     return both.withColumns(removed).drop("batches_found", "rows_found")
+
+
+def history_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the folder's loads into tables by delivery day, and sum up what is stored and what is in quarantine."""
+    warehouse = workspace(spark, data_dir)
+    history.import_history(open_tables(spark, data_dir), warehouse)
+
+    def with_status(table: Table) -> DataFrame:
+        imported = warehouse.read_stored(table).withColumn("status", F.lit("imported"))
+        return union_all([imported, warehouse.read(history.quarantine_of(table))])
+
+    batch = ["status", "feed", "batch_id", "delivery_date"]
+    headers = with_status(BATCHES).select(*batch, "market", F.lit(1).alias("batches"))
+    contents = union_all(
+        with_status(feed.period_table)
+        .withColumn("feed", F.lit(feed.name))
+        .groupBy(*batch)
+        .agg(F.count("*").alias("period_rows"), F.sum(feed.main_measure).alias("measure_sum"))
+        for feed in STANDARD_FEEDS
+    ).join(headers.select("feed", "batch_id", "market"), ["feed", "batch_id"], "left")
+    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("batches", "period_rows"))
+    summed = union_all([headers, contents]).groupBy("status", "feed", *DAY)
+    return summed.agg(*counts, wide_sum("measure_sum").alias("measure_sum"))
+
+
+def raw_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting responses, add each area's state from the kept raw bodies, and sum up the rows by state."""
+    warehouse = workspace(spark, data_dir, *QUEUE_TABLES, *CORE_TABLES)
+    processing.process_responses(warehouse)
+    history.backfill_area_states(warehouse)
+    per_batch = union_all(
+        warehouse.read_stored(feed.period_table)
+        .groupBy("batch_id", "area_code", "area_state")
+        .agg(F.count("*").alias("rows"), F.sum(feed.main_measure).alias("total"))
+        .join(feed_batches(warehouse, feed).select("batch_id", "feed", *DAY), "batch_id")
+        for feed in history.FEEDS_WITH_STATES
+    )
+    return per_batch.groupBy("feed", *DAY, "area_code", "area_state").agg(
+        F.count("*").alias("batches"), F.sum("rows").alias("period_rows"), wide_sum("total").alias("measure_sum")
+    )

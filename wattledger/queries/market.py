@@ -5,6 +5,7 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.analytics import correlation, cross_feed, network, price_history, price_series, price_summaries
+from wattledger.analytics.storage import Battery, arbitrage_profits
 from wattledger.feeds import CAPACITY, FLOW, PRICE, VOLUME, Feed
 from wattledger.functions.clock import Day, parse_day
 from wattledger.models import backtest, forecasts, shapes
@@ -111,6 +112,18 @@ def congestion_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_feed.congestion_rent(open_tables(spark, data_dir))
 
 
+def area_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each area bought beyond its sales, against its net import over all its links."""
+    return cross_feed.energy_balance(open_tables(spark, data_dir))
+
+
+def storage_arbitrage(
+    spark: SparkSession, data_dir: str, power_mw: float = 1.0, capacity_mwh: float = 2.0, efficiency: float = 0.9
+) -> DataFrame:
+    """The most that a battery could have earned in each area and day at the served prices."""
+    return arbitrage_profits(open_tables(spark, data_dir), Battery(power_mw, capacity_mwh, efficiency))
+
+
 def price_coupled_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every period, the groups of linked areas that cleared at one price."""
     return network.coupled_zones(_prices(spark, data_dir), *_history(spark, data_dir, FLOW))

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.feeds import CORE_TABLES, FLOW
-from wattledger.functions.clock import Day
+from wattledger.functions.clock import Day, days_between
 from wattledger.operators import health, log_audits, messages, work_queue
 from wattledger.plans import monitoring
+from wattledger.plans.processing import process_responses
+from wattledger.plans.schedule import run_schedule
 from wattledger.queries.workspace import QUEUE_TABLES, workspace
-from wattledger.sources.tables import ALERTS, ENDPOINTS, OUTBOX, REQUEST_LOG, RESPONSES
+from wattledger.sources.tables import ALERTS, ENDPOINTS, OUTBOX, REQUEST_LOG, RESPONSES, URL_BUILDERS
+from wattledger.sources.transport import UrlReplayTransport
 from wattledger.sources.warehouse import open_tables
 
 
@@ -26,7 +29,18 @@ def _registered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_cycle(spark: SparkSession, data_dir: str, run_day: Day | None = "2025-11-02") -> DataFrame:
     """The whole run after fetching: process, check health, then publish or alert. One row per market."""
-    return monitoring.run_daily_cycle(workspace(spark, data_dir, *QUEUE_TABLES, *CORE_TABLES), run_day)
+    warehouse = workspace(spark, data_dir, *QUEUE_TABLES, *CORE_TABLES)
+    return monitoring.run_daily_cycle(warehouse, run_day).drop("published_sum")
+
+
+def fetch_to_report(
+    spark: SparkSession, data_dir: str, first_day: Day = "2025-11-01", last_day: Day = "2025-11-02"
+) -> DataFrame:
+    """The whole schedule for some days on a fresh log, the folder's responses standing in for the source."""
+    recorded = open_tables(spark, data_dir)
+    transport = UrlReplayTransport(recorded.read(RESPONSES), recorded.read(REQUEST_LOG))
+    warehouse = workspace(spark, data_dir, ENDPOINTS, URL_BUILDERS, *CORE_TABLES)
+    return run_schedule(warehouse, days_between(first_day, last_day), transport)
 
 
 def daily_alerts(spark: SparkSession, data_dir: str, rules: health.Rules = health.DEFAULT_RULES) -> DataFrame:
@@ -50,6 +64,15 @@ def report_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(monitoring.report_table())
 
 
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report, load the waiting responses, restate the report, and return every corrected value."""
+    warehouse = workspace(spark, data_dir, *QUEUE_TABLES, ALERTS, *CORE_TABLES)
+    monitoring.publish_report(warehouse)
+    process_responses(warehouse)
+    monitoring.restate_report(warehouse)
+    return warehouse.read(monitoring.CORRECTIONS).drop("restated_at")
+
+
 def request_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """An issue for every request that is unprocessed, failed or loaded an odd number of rows."""
     return health.request_issues(_log(spark, data_dir))
@@ -88,7 +111,8 @@ def request_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_coverage(spark: SparkSession, data_dir: str, parser: str = FLOW.parser) -> DataFrame:
     """Backfill progress of one parser's endpoints, by outcome and area."""
-    return log_audits.request_coverage(_registered_requests(spark, data_dir).where(F.col("parser_fn") == parser))
+    endpoints = _endpoints(spark, data_dir).where(F.col("parser_fn") == parser)
+    return log_audits.request_coverage(_log(spark, data_dir), endpoints)
 
 
 def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

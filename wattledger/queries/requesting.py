@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.feeds import FLOW
+from wattledger.feeds import FLOW, INDEX
 from wattledger.functions.clock import Day, day_or_today, parse_day
 from wattledger.functions.logic import filled
 from wattledger.operators import planning
@@ -44,6 +44,30 @@ def endpoint_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_registry(spark, data_dir, registering.insert_missing_endpoints)
 
 
+def endpoint_reconfigure(
+    spark: SparkSession,
+    data_dir: str,
+    retired_parser: str = INDEX.parser,
+    headers_parser: str = FLOW.parser,
+    http_headers: str = '{"Accept": "application/json", "Accept-Language": "en"}',
+    run_date: Day | None = RUN_DATE,
+) -> DataFrame:
+    """Retire one parser's endpoints and give another's new headers; show the registry and what is queued from it."""
+    warehouse = workspace(spark, data_dir, *QUEUE_TABLES, URL_BUILDERS)
+    settings = F.struct("is_active", "http_headers")
+    before = warehouse.read(ENDPOINTS).select("endpoint_id", settings.alias("before"))
+    registering.reconfigure_endpoints(warehouse, F.col("parser_fn") == retired_parser, is_active=False)
+    registering.reconfigure_endpoints(warehouse, F.col("parser_fn") == headers_parser, http_headers=http_headers)
+    queued = fetching.queue_daily_requests(warehouse, run_date).withColumnRenamed("http_headers", "queued_headers")
+    return (
+        warehouse.read(ENDPOINTS)
+        .join(before, "endpoint_id")
+        .join(queued, "endpoint_id", "left")
+        .withColumns({"changed": settings != F.col("before"), "queued": F.col("request_id").isNotNull()})
+        .select("endpoint_id", "code", "is_active", "http_headers", "changed", "queued", "url", "queued_headers")
+    )
+
+
 def daily_fetch(spark: SparkSession, data_dir: str, run_date: Day | None = RUN_DATE) -> DataFrame:
     """Queue and log the day's request of every active endpoint, and return the new log rows."""
     queued = fetching.queue_daily_requests(workspace(spark, data_dir, *QUEUE_TABLES, URL_BUILDERS), run_date)
@@ -105,6 +129,12 @@ def backfill_gap_plan(spark: SparkSession, data_dir: str, through: Day = "2025-1
     return planning.gap_plan(*inputs, parse_day(through))
 
 
+def gap_backfill_fetch(spark: SparkSession, data_dir: str, through: Day = "2025-11-01") -> DataFrame:
+    """Queue and log the requests of :func:`backfill_gap_plan`, and return the new log rows."""
+    queued = fetching.queue_gap_requests(workspace(spark, data_dir, *QUEUE_TABLES, URL_BUILDERS, BATCHES), through)
+    return queued.select("endpoint_id", F.col("target_date").alias("missing_date"), "request_id", "url", "http_headers")
+
+
 def response_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every unprocessed request, the folder's responses standing in for the source; list what landed."""
     warehouse = workspace(spark, data_dir, REQUEST_LOG, ENDPOINTS)

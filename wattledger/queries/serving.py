@@ -12,7 +12,7 @@ from wattledger.functions.aggregates import wide_sum
 from wattledger.functions.clock import HOME_ZONE, Day, window_label
 from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY, feed_batches, latest_batch, served_batches
-from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, KEY_COLUMNS, LatestViews, Layout
+from wattledger.operators.views import DEFAULT_LAYOUT, FEED_VIEWS, KEY_COLUMNS, LatestViews, Layout, measure_total
 from wattledger.plans.exporting import export_views
 from wattledger.sources.csv_files import read_export
 from wattledger.sources.scratch import scratch_folder
@@ -106,7 +106,7 @@ def view_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_export(spark, folder, DEFAULT_LAYOUT.table(view))
         measures = [F.col(name) for name in rows.columns if name not in KEY_COLUMNS]
         count = reduce(add, (value.isNotNull().cast("int") for value in measures))
-        total = F.when(count > 0, reduce(add, (F.coalesce(value, F.lit(0)) for value in measures)))
+        total = measure_total(rows)
         return rows.select(F.lit(view).alias("view_name"), *KEY_COLUMNS, count.alias("count"), total.alias("total"))
 
     return (

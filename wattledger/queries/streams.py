@@ -1,13 +1,17 @@
 """The streaming jobs, fed by replaying a folder's tables in several deliveries with restarts in between."""
 
 from collections.abc import Callable, Sequence
+from datetime import time
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.feeds import STANDARD_FEEDS
+from wattledger.feeds import CORE_TABLES, INTRADAY, STANDARD_FEEDS, Feed
+from wattledger.functions.clock import Day, instant_on, parse_day
 from wattledger.operators.latest import sized_batches
+from wattledger.plans.maintenance import purge_superseded
 from wattledger.queries.workspace import unprocessed_requests, workspace
 from wattledger.sources.tables import BATCHES, ENDPOINTS, REQUEST_LOG, RESPONSES, Table
 from wattledger.sources.warehouse import Warehouse, open_tables
@@ -21,21 +25,31 @@ def _replayed(
     start_job: Callable[..., StreamingQuery],
     streamed: Sequence[Table],
     static: Sequence[Table] = (),
+    delivery_of: Column | None = None,
 ) -> Warehouse:
     warehouse = workspace(spark, data_dir, *static)
-    replay(start_job, warehouse, open_tables(spark, data_dir), streamed)
+    replay(start_job, warehouse, open_tables(spark, data_dir), streamed, delivery_of=delivery_of)
     return warehouse
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the responses as a stream, each once; return every request's outcome and what it stored."""
-    warehouse = _replayed(spark, data_dir, loading.start_ingest, [RESPONSES], [REQUEST_LOG, ENDPOINTS])
-    outcomes = (
+def _cuts_reached(name: str, cuts: Sequence) -> Column:
+    """How many of the cuts a column's value has reached; 0 for null."""
+    return sum((F.when(F.col(name) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+
+
+def _taken_requests(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The log rows, with their parser, that the warehouse has processed and the folder has not."""
+    return (
         warehouse.read(REQUEST_LOG)
         .where(F.col("processed_at").isNotNull())
-        .join(unprocessed_requests(spark, data_dir), "request_id", "left_semi")
-        .select("request_id", "success", F.when(~F.col("success"), F.col("note")).alias("note"))
+        .join(unprocessed_requests(warehouse.spark, data_dir).select("request_id", "parser_fn"), "request_id")
+        .withColumn("note", F.when(~F.col("success"), F.col("note")))
     )
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the responses as a stream, each once; return every request's outcome and what it stored."""
+    warehouse = _replayed(spark, data_dir, loading.start_ingest, [RESPONSES], [REQUEST_LOG, ENDPOINTS])
     stored = sized_batches(warehouse).select(
         "request_id",
         "batch_id",
@@ -43,9 +57,49 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("stored_rows").cast("int").alias("record_count"),
         F.col("measure_sum").cast("decimal(38,6)"),
     )
+    outcomes = _taken_requests(warehouse, data_dir).select("request_id", "success", "note")
     return outcomes.join(stored, "request_id", "left")
 
 
+def stream_ingest_to_served(spark: SparkSession, data_dir: str, day: Day = "2025-11-02") -> DataFrame:
+    """Load the responses on top of the history as they landed before a day, in its morning and later.
+
+    Returns the served table, which starts as the history's combined view and is refreshed after each delivery.
+    """
+    warehouse = workspace(spark, data_dir, REQUEST_LOG, ENDPOINTS, *CORE_TABLES)
+    loading.refresh_served(warehouse)
+    by_time = _cuts_reached("created", [instant_on(F.lit(parse_day(day)), at) for at in (time(0), time(12))])
+    replay(loading.start_ingest_to_served, warehouse, open_tables(spark, data_dir), [RESPONSES], delivery_of=by_time)
+    return warehouse.read(loading.served_table())
+
+
+def added_feed_lifecycle(
+    spark: SparkSession, data_dir: str, feed: Feed = INTRADAY, before: Day = "2025-11-04"
+) -> DataFrame:
+    """Stream the responses of the five feeds and a further one in id order, purge, and show what each request left."""
+    feeds = (*STANDARD_FEEDS, feed)
+    thirds = open_tables(spark, data_dir).read(RESPONSES).agg(F.percentile_approx("id", [1 / 3, 2 / 3])).first()[0]
+    start = partial(loading.start_ingest, feeds=feeds)
+    by_id = _cuts_reached("id", thirds or [])
+    warehouse = _replayed(spark, data_dir, start, [RESPONSES], [REQUEST_LOG, ENDPOINTS], by_id)
+    purge_superseded(warehouse, before, feeds)
+    stored = sized_batches(warehouse, feeds).select("request_id", "stored_rows", "measure_sum")
+    return (
+        _taken_requests(warehouse, data_dir)
+        .join(stored, "request_id", "left")
+        .select(
+            "request_id",
+            "parser_fn",
+            "success",
+            "note",
+            F.when(F.col("success"), F.col("record_count")).alias("record_count"),
+            F.col("stored_rows").isNotNull().alias("kept"),
+            F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+            F.col("measure_sum").cast("decimal(38,6)"),
+        )
+    )
+
+
 def stream_latest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a served copy of the combined view current as the batch headers arrive, and return it."""
     period_tables = [feed.period_table for feed in STANDARD_FEEDS]

@@ -11,11 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type carries the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The streams accept data however late it is, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Otherwise a long-running stream would pile up the checkpoints of all its triggers.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream repeats the same plans at every trigger, and they hold more than the default 100 classes.
@@ -31,4 +26,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("wattledger")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        # On a local disk, listing a table's day folders is quicker than starting a job to list them.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

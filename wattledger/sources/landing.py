@@ -4,7 +4,9 @@ Each delivery is a subfolder. Names that start with an underscore are ignored, s
 under such a name and renamed once it is whole.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wattledger.sources.tables import Table
 
@@ -12,6 +14,8 @@ from wattledger.sources.tables import Table
 _FORMAT_OPTIONS = {"json": {"lineSep": "\n", "timeZone": "UTC"}, "parquet": {}}
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 LANDING_FORMATS = tuple(_FORMAT_OPTIONS)
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), 2**31 - 1)
+_DAMAGED = "_damaged"
 
 # A backlog is worked off in steps of this many bytes, which bounds what one trigger shuffles.
 DEFAULT_BYTES_PER_TRIGGER = 64 * 2**30
@@ -24,9 +28,8 @@ def land(rows: DataFrame, delivery: str, file_format: str = "json") -> None:
 
 
 def read_landed(spark: SparkSession, folder: str, table: Table, file_format: str = "json") -> DataFrame:
-    """All landed rows. A JSON line that is not a record comes out with nulls in place of its values."""
-    reader = spark.read.format(file_format).schema(table.ddl).options(**_FORMAT_OPTIONS[file_format])
-    return reader.option("recursiveFileLookup", True).load(folder)
+    """All landed rows, however long. JSON lines that are no such row are left to :func:`damaged_lines`."""
+    return _sound(_load(spark.read, folder, table, file_format), file_format)
 
 
 def stream_landed(
@@ -37,7 +40,25 @@ def stream_landed(
     bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """The landed rows as a stream that grows with each new file."""
-    reader = spark.readStream.format(file_format).schema(table.ddl).options(**_FORMAT_OPTIONS[file_format])
     # By default Spark skips a file that is a week older than the newest, as a late delivery may be.
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_trigger, maxFileAge="36500d")
-    return reader.load(folder)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_trigger, maxFileAge="36500d")
+    return _sound(_load(reader, folder, table, file_format), file_format)
+
+
+def damaged_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Each JSON ``line`` that is not a row of the table, with its ``file`` and whichever columns are readable."""
+    lines = _load(spark.read, folder, table, "json").where(F.col(_DAMAGED).isNotNull())
+    return lines.withColumn("file", F.col("_metadata.file_path")).withColumnRenamed(_DAMAGED, "line")
+
+
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, table: Table, file_format: str) -> DataFrame:
+    options = {**_FORMAT_OPTIONS[file_format], **_NO_LIMITS, "columnNameOfCorruptRecord": _DAMAGED}
+    reader = reader.format(file_format).schema(f"{table.ddl}, {_DAMAGED} string")
+    return reader.options(recursiveFileLookup=True, **options).load(folder)
+
+
+def _sound(lines: DataFrame, file_format: str) -> DataFrame:
+    if file_format != "json":
+        return lines.drop(_DAMAGED)
+    # Spark judges a line only by the columns that a query reads. Dropping empty records makes it read them all.
+    return lines.where(F.col(_DAMAGED).isNull()).drop(_DAMAGED).dropna(how="all")

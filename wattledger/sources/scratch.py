@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from wattledger.sources.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -42,6 +44,16 @@ def written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """Yield a function that is like :func:`written`, but whose tables are removed after the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: written(rows, OwnFolder(folder, "table"))
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them repeatedly. Lost parts are recomputed from lineage."""

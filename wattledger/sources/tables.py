@@ -5,11 +5,13 @@ The period tables of the feeds are declared with the feeds, in :mod:`wattledger.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattledger.functions.clock import civil_date
 from wattledger.functions.measures import DECIMAL
 
 
@@ -19,12 +21,31 @@ class Table:
 
     Compaction sorts by the key, so the column that readers filter on comes first in it. Null is a key value
     like any other. Naming the key columns that are ``never_null`` makes reads that filter on them cheaper.
+
+    A warehouse partitions a table by the date column ``day``. If that is none of the ``columns``, it is the UTC date
+    of the instant ``day_from``, or else comes with the rows that are written. ``annotations`` are columns that a later
+    job fills in. Both are part of :attr:`stored` only. With an ``order``, each key's rows lie together in that order.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     never_null: tuple[str, ...] = ()
+    day: str | None = None
+    day_from: str | None = None
+    annotations: Mapping[str, str] = field(default_factory=dict)
+    order: tuple[str, ...] = ()
+
+    @property
+    def stored(self) -> "Table":
+        """The layout with all columns that are kept in storage."""
+        return replace(self, columns={**self.columns, **self.annotations, **({self.day: "date"} if self.day else {})})
+
+    def with_day(self, rows: DataFrame) -> DataFrame:
+        """Add the day where it follows from an instant. Rows without one count to the first day of 1970."""
+        if not self.day_from:
+            return rows
+        return rows.withColumn(self.day, civil_date(F.coalesce(self.day_from, F.timestamp_seconds(F.lit(0)))))
 
     @property
     def ddl(self) -> str:
@@ -47,7 +68,14 @@ class TableReader(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: Table) -> DataFrame: ...
+    def read(self, table: Table) -> DataFrame:
+        """The table's declared columns."""
+
+    def read_stored(self, table: Table, days: Column | None = None) -> DataFrame:
+        """The same rows with their annotations, and with their day if that is known for all of them.
+
+        ``days`` is a condition on the day. It leaves out whichever rows are known not to meet it.
+        """
 
 
 @dataclass(frozen=True)
@@ -60,6 +88,10 @@ class TableFolder:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
 
+    def read_stored(self, table: Table, days: Column | None = None) -> DataFrame:
+        rows = table.with_day(self.read(replace(table, columns={**table.columns, **table.annotations})))
+        return rows.where(days) if days is not None and table.day in rows.columns else rows
+
 
 URL_BUILDERS = Table("url_builder", {"builder_fn": "string", "url_pattern": "string"}, key=("builder_fn",))
 
@@ -110,8 +142,10 @@ REQUEST_LOG = Table(
         "note": "string",
         **LINEAGE_COLUMNS,
     },
-    key=("request_id",),
-    never_null=("request_id",),
+    key=("request_id", "request_date"),
+    never_null=("request_id", "request_date"),
+    day="request_date",
+    day_from="requested_at",
 )
 
 FETCH_QUEUE = Table(
@@ -163,6 +197,7 @@ BATCHES = Table(
     },
     key=("batch_id",),
     never_null=("batch_id",),
+    day="delivery_date",
 )
 
 LOAD_RUNS = Table(

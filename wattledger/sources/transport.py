@@ -112,6 +112,18 @@ class ReplayTransport(Transport):
         return Answer(**request.context)
 
 
+class UrlReplayTransport(ReplayTransport):
+    """Answers each URL with the response recorded for the last request in ``log`` that asked for it and got one."""
+
+    def __init__(self, recorded: DataFrame, log: DataFrame):
+        super().__init__(recorded)
+        answered = log.join(recorded.select(F.col("id").alias("request_id")).distinct(), "request_id")
+        self._last_requests = answered.groupBy("url").agg(F.max("request_id").alias("request_id"))
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return requests.join(super().prepare(self._last_requests).drop("request_id").hint("merge"), "url", "left")
+
+
 def call_all(requests: DataFrame, transport: Transport, max_in_flight: int) -> DataFrame:
     """Send each ``request_id``, ``url`` and ``http_headers``, at most ``max_in_flight`` at a time in all.
 

@@ -5,27 +5,34 @@ counts once Spark has marked that folder successful. Files are never changed or
 the table it writes, a failed write leaves the table as it was, and a DataFrame keeps showing the state in
 which it was read. Replacing a few days or log rows costs as much as those rows, not as much as the table.
 
+Within a write, a table that has a day is Spark's own partitioned Parquet, so a filter on the day skips all others.
+
 There are no locks. An append may run beside a replace, but a table takes no two writes of one kind at once, and
 no other write during a rewrite.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources.files import MARK_SUCCESS, SUCCESS_FILE, Folder
 from wattledger.sources.tables import Table, TableFolder, TableReader
 
 _HISTORY_FILE = "_history.json"
+_LAYOUT = "partitioned by day"
 _APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
 
 # Stored beside a table's own columns: the number of the write, and a mark on rows that only stand for
 # a key that the write emptied.
 _NUMBER, _VACATED = "_write", "_vacated"
 
+# An extract is stored anew when its source is this many writes ahead of it.
+EXTRACT_LAG = 4
+
 
 class _Write(NamedTuple):
     number: int
@@ -53,6 +60,22 @@ def _live_writes(folder: Folder) -> list[_Write]:
     return [write for write in writes if write.number >= last_rewrite]
 
 
+@dataclass(frozen=True)
+class Extract:
+    """The few rows of a large table that a job needs at every run, such as the log's open requests.
+
+    ``select`` picks them, and must never need a row again that it has once passed over.
+    """
+
+    name: str
+    source: Table
+    select: Callable[[DataFrame], DataFrame]
+
+    @property
+    def table(self) -> Table:
+        return replace(self.source.stored, name=self.name, day=None, day_from=None)
+
+
 class Warehouse:
     """The tables under ``root``, which :meth:`create` has set up."""
 
@@ -62,6 +85,8 @@ class Warehouse:
         if not self.root.has(_HISTORY_FILE):
             raise FileNotFoundError(f"{root} is not a warehouse; create one there first")
         history = json.loads(self.root.read_text(_HISTORY_FILE))
+        if history.get("layout") != _LAYOUT:
+            raise ValueError(f"{root} is not {_LAYOUT}; export its tables with the release that wrote it")
         self._inherited: list[str] = history["tables"]
         self._history = open_tables(spark, history["folder"]) if self._inherited else None
 
@@ -80,52 +105,71 @@ class Warehouse:
         if names and not history:
             raise ValueError("tables can only be inherited from a history")
         source = Folder(spark, history).uri if history else None
-        folder.write_text(_HISTORY_FILE, json.dumps({"folder": source, "tables": names}, indent=2))
+        folder.write_text(_HISTORY_FILE, json.dumps({"layout": _LAYOUT, "folder": source, "tables": names}, indent=2))
         return cls(spark, root)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as they stand now."""
+        return self.read_stored(table).select(*table.columns)
+
+    def read_stored(self, table: Table, days: Column | None = None) -> DataFrame:
+        """The same rows with their annotations, and with their day unless inherited rows lack it.
+
+        ``days`` is a condition on the day. It leaves out whichever rows are known not to meet it.
+        """
         writes = _live_writes(self.root / table.name)
-        inherits = table.name in self._inherited and all(write.mode != _REWRITE for write in writes)
-        if not writes:
-            return self._history.read(table) if inherits else table.empty(self.spark)
+        inherits = self.inherits(table) and all(write.mode != _REWRITE for write in writes)
+        return self._apply(table, self._history.read_stored(table, days) if inherits else None, writes, days)
 
-        rows = self._scan(table, writes).where(F.col(_VACATED).isNull())
-        if inherits:
-            rows = rows.unionByName(self._history.read(table).withColumn(_NUMBER, F.lit(0)), allowMissingColumns=True)
-        # A table's very first write has nothing to replace.
-        replacements = [write for write in (writes if inherits else writes[1:]) if write.mode == _REPLACE]
-        if replacements:
-            newest = self._scan(table, replacements).groupBy(*table.key).agg(F.max(_NUMBER).alias(_NUMBER))
-            # Only through a plain equality does Catalyst carry a reader's filter over to the replaced keys.
-            same_key = [
-                rows[name] == newest[name] if name in table.never_null else rows[name].eqNullSafe(newest[name])
-                for name in table.key
-            ]
-            rows = rows.join(newest, [*same_key, rows[_NUMBER] < newest[_NUMBER]], "left_anti")
-        return rows.drop(_NUMBER, _VACATED)
+    def inherits(self, table: Table) -> bool:
+        """Whether the table was set up to start with the rows of a history."""
+        return table.name in self._inherited
+
+    def version(self, table: Table) -> str:
+        """Names the table's present state. What is derived from the table is written with this as its label."""
+        return str(max((write.number for write in _writes(self.root / table.name)), default=0))
+
+    def news_for(self, derived: Table, source: Table) -> DataFrame | None:
+        """The rows written to ``source`` since ``derived`` was; ``None`` if it must be derived from scratch."""
+        writes = self._writes_since(derived, source)
+        return None if writes is None else self._apply(source, None, writes)
+
+    def read_extract(self, extract: Extract, renew: bool = True) -> DataFrame:
+        """An extract's rows as they stand now, from its stored copy and the source's writes since.
+
+        With ``renew``, the copy is stored anew once a few such writes have come together.
+        """
+        writes = self._writes_since(extract.table, extract.source)
+        if writes is None:
+            behind, rows = int(self.version(extract.source)), self.read_stored(extract.source)
+        else:
+            behind, rows = len(writes), self._apply(extract.source, self.read(extract.table), writes)
+        if not renew or behind < EXTRACT_LAG:
+            return extract.select(rows)
+        self.rewrite(extract.table, extract.select(rows), label=str(writes[-1].number if writes else behind))
+        return self.read(extract.table)
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add rows. An append whose ``label`` the table has already seen is skipped."""
         if not label or all(write.label != label for write in _writes(self.root / table.name)):
-            self._write(table, table.conform(rows), _APPEND, label)
+            self._write(table, _as_stored(table, rows), _APPEND, label)
 
-    def replace(self, table: Table, rows: DataFrame, vacate: DataFrame | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, vacate: DataFrame | None = None, label: str = "") -> None:
         """Put rows in place of all stored rows with the same key.
 
         The keys in ``vacate`` lose their stored rows even where ``rows`` brings none.
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key to replace rows by")
-        rows = table.conform(rows)
+        rows = _as_stored(table, rows)
         if vacate is not None:
-            marks = table.conform(vacate.select(*table.key)).withColumn(_VACATED, F.lit(True))
+            marks = table.stored.conform(vacate.select(*table.key)).withColumn(_VACATED, F.lit(True))
             rows = rows.unionByName(marks, allowMissingColumns=True)
-        self._write(table, rows, _REPLACE)
+        self._write(table, rows, _REPLACE, label)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
+    def rewrite(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(table, table.conform(rows), _REWRITE)
+        self._write(table, _as_stored(table, rows), _REWRITE, label)
 
     def write_count(self, table: Table) -> int:
         """How many writes a reader of the table has to combine."""
@@ -144,15 +188,61 @@ class Warehouse:
             for write in sorted(set(_writes(folder, finished=False)) - set(_live_writes(folder)))
         ]
 
+    def _writes_since(self, derived: Table, source: Table) -> list[_Write] | None:
+        labels = [write.label for write in _writes(self.root / derived.name) if write.label]
+        if not labels:
+            return None
+        writes = [write for write in _writes(self.root / source.name) if write.number > int(labels[-1])]
+        return None if any(write.mode == _REWRITE for write in writes) else writes
+
+    def _apply(
+        self, table: Table, base: DataFrame | None, writes: list[_Write], days: Column | None = None
+    ) -> DataFrame:
+        """The rows that result from making the writes on top of ``base``."""
+        if not writes:
+            return table.stored.empty(self.spark) if base is None else base
+        rows = self._scan(table, writes).where(F.col(_VACATED).isNull()).drop(_VACATED)
+        if days is not None:
+            rows = rows.where(days)
+        if base is not None:
+            rows = base.withColumn(_NUMBER, F.lit(0)).unionByName(rows.select(*base.columns, _NUMBER))
+        # A table's very first write has nothing to replace.
+        replacements = [write for write in (writes[1:] if base is None else writes) if write.mode == _REPLACE]
+        if replacements:
+            newest = self._scan(table, replacements).groupBy(*table.key).agg(F.max(_NUMBER).alias(_NUMBER))
+            # Only through a plain equality does Catalyst carry a reader's filter over to the replaced keys.
+            same_key = [
+                rows[name] == newest[name] if name in table.never_null else rows[name].eqNullSafe(newest[name])
+                for name in table.key
+            ]
+            rows = rows.join(newest, [*same_key, rows[_NUMBER] < newest[_NUMBER]], "left_anti")
+        return rows.drop(_NUMBER)
+
     def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
         paths = [(self.root / table.name / write.folder_name).path for write in writes]
-        return self.spark.read.schema(f"{table.ddl}, {_NUMBER} int, {_VACATED} boolean").parquet(*paths)
+        reader = self.spark.read.schema(f"{table.stored.ddl}, {_NUMBER} int, {_VACATED} boolean")
+        # Otherwise Spark wants all partitions to lie in one folder.
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
 
     def _write(self, table: Table, rows: DataFrame, mode: str, label: str = "") -> None:
         folder = self.root / table.name
         number = 1 + max((write.number for write in _writes(folder, finished=False)), default=0)
         target = folder / _Write(number, mode, label).folder_name
-        rows.withColumn(_NUMBER, F.lit(number)).write.options(**MARK_SUCCESS).parquet(target.path)
+        days = [table.day] if table.day else []
+        if table.order:
+            rows = rows.repartition(*table.key).sortWithinPartitions(*table.key, *map(F.asc_nulls_last, table.order))
+        elif days:
+            # A day gets one file, or several if it is large, and not one from every task.
+            rows = rows.hint("rebalance", *days).sortWithinPartitions(*days, next(iter(table.columns)))
+        rows.withColumn(_NUMBER, F.lit(number)).write.options(**MARK_SUCCESS).partitionBy(days).parquet(target.path)
+
+
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    if table.day_from:
+        return table.with_day(table.stored.conform(rows))
+    if table.day and table.day not in (*table.columns, *rows.columns):
+        raise ValueError(f"rows for {table.name} must come with their {table.day}")
+    return table.stored.conform(rows)
 
 
 def open_tables(spark: SparkSession, path: str) -> TableReader:

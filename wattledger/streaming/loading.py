@@ -1,8 +1,9 @@
 """Loading and serving continuously."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +13,11 @@ from wattledger.functions.measures import DECIMAL
 from wattledger.operators import work_queue
 from wattledger.operators.latest import DAY, DAY_KEY, placed
 from wattledger.operators.payloads import parse_bodies
+from wattledger.operators.pruning import on_days_of
 from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, LatestViews, Layout
-from wattledger.plans.processing import process_responses
-from wattledger.sources.tables import BATCHES, ENDPOINTS, REQUEST_LOG, Table
+from wattledger.plans.processing import OPEN_REQUESTS, process_responses, reserve_batch_ids
+from wattledger.sources.scratch import cached
+from wattledger.sources.tables import BATCHES, ENDPOINTS, LOAD_RUNS, Table
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.runner import start_stream
 
@@ -29,14 +32,16 @@ _AREA_FIGURES = {
     "max_price": DECIMAL,
 }
 # A winning body without prices is remembered as one row with a null area, so that it keeps older bodies out.
-DAILY_PRICES = Table("daily_prices", {**_AREA_FIGURES, "created": "timestamp"}, key=DAY_KEY, never_null=DAY_KEY)
+DAILY_PRICES = Table(
+    "daily_prices", {**_AREA_FIGURES, "created": "timestamp"}, key=DAY_KEY, never_null=DAY_KEY, day="delivery_date"
+)
 
 
 def start_ingest(
     warehouse: Warehouse,
     responses: DataFrame,
     every: str | None = None,
-    feeds: tuple[Feed, ...] = STANDARD_FEEDS,
+    feeds: Sequence[Feed] = STANDARD_FEEDS,
 ) -> StreamingQuery:
     """Process a stream of responses as they land, however late.
 
@@ -45,44 +50,89 @@ def start_ingest(
     response that lands before its request is logged is passed over; a batch run over the folder picks it up.
     """
     return start_stream(
-        responses, warehouse, "ingest", lambda landed: process_responses(warehouse, feeds, responses=landed), every
+        responses, warehouse, "ingest", lambda landed, _: process_responses(warehouse, feeds, responses=landed), every
     )
 
 
 def served_table(layout: Layout = DEFAULT_LAYOUT) -> Table:
-    """The stored copy of the combined view that :func:`start_latest_refresh` maintains."""
+    """The stored copy of the combined view that :func:`refresh_served` maintains."""
     return replace(layout.table(COMBINED_VIEW), name="served_combined")
 
 
+def refresh_served(warehouse: Warehouse, layout: Layout = DEFAULT_LAYOUT) -> None:
+    """Work out again the served days for which any job has stored a header since the last refresh.
+
+    A day whose winning price batch is empty is removed. The first refresh covers all days, and so does the next after
+    headers were deleted or compacted.
+    """
+    table, views, version = served_table(layout), LatestViews(warehouse, layout), warehouse.version(BATCHES)
+    headers = warehouse.news_for(table, BATCHES)
+    if headers is None:
+        warehouse.rewrite(table, views.combined(), label=version)
+    elif headers.inputFiles():
+        with cached(placed(headers).select(*DAY).distinct()) as days:
+            warehouse.replace(table, views.on_days(days).combined(), vacate=days, label=version)
+
+
+def start_ingest_to_served(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    every: str | None = None,
+    feeds: Sequence[Feed] = STANDARD_FEEDS,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> StreamingQuery:
+    """Like :func:`start_ingest`, and refresh the served table after each load.
+
+    The refresh goes by what is stored and not by what the trigger loaded, so a stop between the two loses nothing.
+    """
+
+    def load_and_refresh(landed: DataFrame, _: int) -> None:
+        process_responses(warehouse, feeds, responses=landed)
+        refresh_served(warehouse, layout)
+
+    return start_stream(responses, warehouse, "ingest_to_served", load_and_refresh, every)
+
+
 def start_latest_refresh(
     warehouse: Warehouse, headers: DataFrame, every: str | None = None, layout: Layout = DEFAULT_LAYOUT
 ) -> StreamingQuery:
     """Store a stream of batch headers, whose period rows are already stored, and keep the served table current.
 
-    Only the days that a trigger touches are worked out again, from all their headers so far. Arrival order
-    therefore does not matter, and a day whose winning price batch is empty is removed.
+    A header that is stored already stays as it is, raw body included. A touched day is worked out from all its
+    headers so far, so arrival order does not matter.
     """
 
-    def refresh(arrived: DataFrame) -> None:
-        warehouse.replace(BATCHES, arrived.dropDuplicates(["batch_id"]))
-        days = placed(arrived).select(*DAY).distinct()
-        combined = LatestViews(warehouse, layout).on_days(days).combined()
-        warehouse.replace(served_table(layout), combined, vacate=days)
+    def refresh(arrived: DataFrame, _: int) -> None:
+        if warehouse.write_count(LOAD_RUNS):
+            reserve_batch_ids(warehouse, "latest_refresh", arrived)
+        stored = warehouse.read(BATCHES).where(on_days_of(arrived, "delivery_date"))
+        warehouse.append(BATCHES, arrived.dropDuplicates(["batch_id"]).join(stored, "batch_id", "left_anti"))
+        refresh_served(warehouse, layout)
 
     return start_stream(headers, warehouse, "latest_refresh", refresh, every)
 
 
-def _newer_daily_prices(bodies: DataFrame, stored: DataFrame) -> DataFrame:
-    """Figures per area from each day's last accepted price body, unless the stored one landed later still."""
-    landing_order = F.struct("created", "request_id")
+def _last_price_bodies(bodies: DataFrame) -> DataFrame:
+    """Per market and day, when its ``last`` accepted price body landed, and that body's ``entries``."""
     entries = F.flatten(F.array_compact(F.col(PRICE.period_table_name)[PRICE.area_maps[0].key]))
-    held = stored.groupBy(*DAY).agg(F.max(landing_order).alias("held"))
     return (
         parse_bodies(bodies, [PRICE])
         .where(F.col("error").isNull() & F.col("market").isNotNull())
         .groupBy(*DAY)
-        .agg(F.max(landing_order).alias("last"), F.max_by(entries, landing_order).alias("entries"))
-        .join(held, DAY, "left")
+        .agg(F.max(_landing_order()).alias("last"), F.max_by(entries, _landing_order()).alias("entries"))
+    )
+
+
+def _landing_order() -> Column:
+    return F.struct("created", "request_id")
+
+
+def _newer_daily_prices(last_bodies: DataFrame, stored: DataFrame) -> DataFrame:
+    """Figures per area from each day's last body, unless the stored one landed later still."""
+    touched = stored.where(on_days_of(last_bodies, "delivery_date"))
+    held = touched.groupBy(*DAY).agg(F.max(_landing_order()).alias("held"))
+    return (
+        last_bodies.join(held, DAY, "left")
         .where(F.col("held").isNull() | (F.col("held") < F.col("last")))
         .select(*DAY, "last.*", F.inline_outer("entries"))
         .groupBy(*DAY, "created", "request_id", "area_code")
@@ -101,11 +151,11 @@ def start_daily_prices(warehouse: Warehouse, responses: DataFrame, every: str |
     Per market and day, the accepted body that landed last wins, then the highest id, and replaces all areas.
     """
 
-    def update(landed: DataFrame) -> None:
-        requests = work_queue.unprocessed(warehouse.read(REQUEST_LOG), warehouse.read(ENDPOINTS))
+    def update(landed: DataFrame, _: int) -> None:
+        requests = work_queue.with_parser(warehouse.read_extract(OPEN_REQUESTS, renew=False), warehouse.read(ENDPOINTS))
         for_prices = requests.where(F.col("parser_fn") == PRICE.parser).select("request_id", "parser_fn")
-        bodies = work_queue.with_response(for_prices, landed)
-        warehouse.replace(DAILY_PRICES, _newer_daily_prices(bodies, warehouse.read(DAILY_PRICES)))
+        with cached(_last_price_bodies(work_queue.with_response(for_prices, landed))) as last_bodies:
+            warehouse.replace(DAILY_PRICES, _newer_daily_prices(last_bodies, warehouse.read(DAILY_PRICES)))
 
     return start_stream(responses, warehouse, DAILY_PRICES.name, update, every)
 

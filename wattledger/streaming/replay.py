@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,16 +19,18 @@ def replay(
     source: TableReader,
     tables: Sequence[Table],
     deliveries: int = 3,
+    delivery_of: Column | None = None,
 ) -> None:
     """Land the tables in several deliveries, and after each run ``start_job(warehouse, *streams)`` to its end.
 
-    Every row goes into one delivery, chosen at random. Rows therefore arrive out of order, copies arrive apart,
-    and the job is stopped and resumed between deliveries. The warehouse must not have run the job before.
+    Every row goes into one delivery: number ``delivery_of``, from 0, or else one chosen at random, so that rows arrive
+    out of order and copies apart. The job is stopped and resumed in between. The warehouse must not have run it before.
     """
     scratch = scratch_folder(source.spark, "replay")
     landings = {table: OwnFolder(scratch, "landing") for table in tables}
     for seed, table in enumerate(tables):
-        dealt = source.read(table).withColumn("delivery", F.floor(F.rand(seed) * deliveries))
+        at_random = F.floor(F.rand(seed) * deliveries)
+        dealt = source.read(table).withColumn("delivery", at_random if delivery_of is None else delivery_of)
         dealt.write.partitionBy("delivery").parquet((scratch / table.name).path)
 
     streams = [stream_landed(source.spark, folder.path, table, "parquet") for table, folder in landings.items()]

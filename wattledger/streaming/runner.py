@@ -11,17 +11,16 @@ _CHECKPOINTS = "_streams"
 
 
 def start_stream(
-    rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame], object], every: str | None
+    rows: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
-    """Hand each trigger's new or changed rows to ``store``, which must be safe to repeat.
+    """Hand each trigger's new rows and its number to ``store``, which must be safe to repeat.
 
     With an interval such as ``"1 minute"`` the stream keeps running. Without one it works off what has landed
     and stops. Either way it resumes where the last stream of that name in the warehouse stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: store(batch))
+        rows.writeStream.foreachBatch(store)
         .option("checkpointLocation", (warehouse.root / _CHECKPOINTS / name).path)
         .trigger(**trigger)
         .start()

@@ -1,11 +1,10 @@
 """Live monitoring tables.
 
-A trigger writes only the groups that changed, with their full values, so repeating it does no harm. There are
-no watermarks: backfills arrive months late and must still count.
+Backfills arrive months late and must still count, so there are no watermarks, and without them Spark's own state would
+grow for ever. These streams keep none. A trigger reads the touched days or ids of stored tables and writes the groups
+that changed with their full values, so repeating it does no harm.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,17 +13,15 @@ from wattledger.functions.clock import MICROS_PER_SECOND, epoch_hour, hour_start
 from wattledger.operators import health
 from wattledger.operators.frames import union_all
 from wattledger.operators.log_audits import FETCH_BUFFER_SECONDS
-from wattledger.operators.pruning import matching_rows
+from wattledger.operators.pruning import near_ids_of, on_days_of
 from wattledger.sources.scratch import cached
 from wattledger.sources.tables import ENDPOINTS, HEALTH_COUNTS, Table
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.runner import start_stream
 
+# What each trigger added to an endpoint's day.
 ENDPOINT_STATUS = Table(
-    "live_endpoint_status",
-    {"endpoint_id": "bigint", "request_date": "date", **HEALTH_COUNTS},
-    key=("request_date", "endpoint_id"),
-    never_null=("request_date",),
+    "live_endpoint_status", {"endpoint_id": "bigint", "request_date": "date", **HEALTH_COUNTS}, day="request_date"
 )
 
 LIVE_STATUS = Table(
@@ -46,8 +43,26 @@ RESPONSE_MATCHES = Table(
     never_null=("request_id",),
 )
 
+# Requests that wait for their response, and responses that wait for their request.
+UNMATCHED = Table(
+    "unmatched_id",
+    {
+        "request_id": "bigint",
+        "endpoint_id": "bigint",
+        "requested_at": "timestamp",
+        "status_code": "int",
+        "created": "timestamp",
+        "answered": "boolean",
+    },
+    key=("request_id",),
+    never_null=("request_id",),
+)
+
 RESPONSE_SIZES = Table(
-    "response_size", {"hour_start": "timestamp", "id": "bigint", "status_code": "int", "size": "int"}
+    "response_size",
+    {"hour_start": "timestamp", "id": "bigint", "status_code": "int", "size": "int"},
+    day="landing_date",
+    day_from="hour_start",
 )
 
 RESPONSE_RATES = Table(
@@ -68,19 +83,18 @@ def start_daily_status(
 ) -> StreamingQuery:
     """Keep each market's daily health counts current from a stream that carries each log row once.
 
-    The stream's state counts per endpoint and day. Markets are added up from those counts for the days that a
-    trigger touched, so the registry never meets the log itself and is read afresh each time.
+    Each trigger's counts per endpoint and day are stored once. Markets are added up from those counts for the days
+    that it touched, so the registry never meets the log itself and is read afresh each time.
     """
 
-    def store(changed: DataFrame) -> None:
-        with cached(changed):
-            warehouse.replace(ENDPOINT_STATUS, changed)
-            days = changed.select("request_date").distinct()
-            per_endpoint = matching_rows(warehouse.read(ENDPOINT_STATUS), days, "request_date")
-            counts = health.market_days(per_endpoint, warehouse.read(ENDPOINTS))
-            warehouse.replace(LIVE_STATUS, counts.withColumn("healthy", rules.is_healthy()))
+    def store(arrived: DataFrame, trigger: int) -> None:
+        with cached(health.endpoint_days(arrived, rules)) as added:
+            warehouse.append(ENDPOINT_STATUS, added, label=str(trigger))
+            per_endpoint = warehouse.read(ENDPOINT_STATUS).where(on_days_of(added, "request_date"))
+        counts = health.market_days(per_endpoint, warehouse.read(ENDPOINTS))
+        warehouse.replace(LIVE_STATUS, counts.withColumn("healthy", rules.is_healthy()))
 
-    return start_stream(health.endpoint_days(log, rules), warehouse, LIVE_STATUS.name, store, every)
+    return start_stream(log, warehouse, LIVE_STATUS.name, store, every)
 
 
 def start_response_match(
@@ -92,37 +106,46 @@ def start_response_match(
 ) -> StreamingQuery:
     """Match a stream of requests with a stream of responses, to see which answers missed the buffer.
 
-    An outer join of two streams would need a watermark, and could not take back a ``missing``. Aggregating
-    both streams by id lets either side come first, by any time, and ignores copies.
+    An outer join of two streams would need a watermark, and could not take back a ``missing``. Here
+    either side waits in a table for the other, for however long, and leaves it once matched. Copies are ignored.
     """
     asked = log.where(F.col("requested_at").isNotNull()).select("request_id", "endpoint_id", "requested_at")
     landed = responses.select(
         F.col("id").alias("request_id"), "status_code", "created", F.lit(True).alias("answered")
     )
-    facts = ("endpoint_id", "requested_at", "status_code", "created", "answered")
     arrival = (
         F.when(F.col("answered").isNull(), "missing")
         .when(F.col("created").isNull(), "undated")
         .when(F.col("wait_micros") > buffer_seconds * MICROS_PER_SECOND, "late")
         .otherwise("on_time")
     )
-    matches = (
-        union_all([asked, landed])
-        .groupBy("request_id")
-        .agg(*(F.max(name).alias(name) for name in facts))
-        .where(F.col("requested_at").isNotNull())
-        .withColumn("wait_micros", micros_between("requested_at", "created"))
-        .withColumn("arrival", arrival)
-    )
-    store = partial(warehouse.replace, RESPONSE_MATCHES)
-    return start_stream(matches, warehouse, RESPONSE_MATCHES.name, store, every)
+    is_asked = F.col("requested_at").isNotNull()
+    is_matched = is_asked & F.col("answered").isNotNull()
+
+    def store(arrived: DataFrame, _: int) -> None:
+        nearby, _ = near_ids_of(arrived, "request_id")
+        settled = warehouse.read(RESPONSE_MATCHES).where(nearby & (F.col("arrival") != "missing"))
+        facts = (
+            union_all([arrived.withColumn("is_new", F.lit(True)), warehouse.read(UNMATCHED).where(nearby)])
+            .groupBy("request_id")
+            .agg(*(F.max(name).alias(name) for name in (*UNMATCHED.columns, "is_new") if name != "request_id"))
+            .where("is_new")
+            .join(settled.select("request_id", F.lit(True).alias("was_matched")), "request_id", "left")
+        )
+        is_open = F.col("was_matched").isNull()
+        with cached(facts):
+            timed = facts.where(is_open & is_asked).withColumn("wait_micros", micros_between("requested_at", "created"))
+            warehouse.replace(RESPONSE_MATCHES, timed.withColumn("arrival", arrival))
+            warehouse.replace(UNMATCHED, facts.where(is_open & ~is_matched), vacate=facts.where(is_matched))
+
+    return start_stream(union_all([asked, landed]), warehouse, RESPONSE_MATCHES.name, store, every)
 
 
 def start_response_rates(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count a stream of responses and their bytes per UTC hour and status, each id once.
 
     A body is reduced to its length before anything is shuffled. Copies share their hour, so they are recognised
-    among the stored sizes of the touched hours. Spark's streaming deduplication would keep every id in state
+    among the stored sizes of the touched days. Spark's streaming deduplication would keep every id in state
     for ever, and would send all copies of an id to one task.
     """
     sizes = responses.where(F.col("created").isNotNull()).select(
@@ -132,9 +155,10 @@ def start_response_rates(warehouse: Warehouse, responses: DataFrame, every: str
         F.coalesce(F.octet_length("content"), F.lit(0)).alias("size"),
     )
 
-    def store(landed: DataFrame) -> None:
+    def store(landed: DataFrame, _: int) -> None:
         with cached(landed):
-            seen = matching_rows(warehouse.read(RESPONSE_SIZES), landed.select("hour_start").distinct(), "hour_start")
+            is_touched = on_days_of(RESPONSE_SIZES.with_day(landed), RESPONSE_SIZES.day)
+            seen = warehouse.read_stored(RESPONSE_SIZES).where(is_touched).select(*landed.columns)
             unseen = landed.distinct().join(seen, "id", "left_anti")
             warehouse.append(RESPONSE_SIZES, unseen)
             warehouse.replace(RESPONSE_RATES, _hourly_rates(seen.unionByName(unseen)))
