@@ -23,8 +23,10 @@ from wattledger.llm.skew import with_group_summary
 from wattledger.llm.staging import Stage
 
 # A block has about the square root of its group's members, within these bounds, and about this many shingles at most.
-_MIN_BLOCK, _MAX_BLOCK = 64, 4096
+_MIN_BLOCK, _MAX_BLOCK = 64, 1024
 _BLOCK_SHINGLES = 250_000
+# A stray is copied once per block that it is searched against, so those blocks are this many times as large.
+_TILE_GROWTH = 4
 _OUTPUT_ROWS = 256
 
 
@@ -36,7 +38,7 @@ def spanning_links(
     ``members`` has ``group``, ``doc_id``, ``n_shingles``, ``sketch`` and ``popularity``, by which hubs are chosen.
     Members are similar if their sketches are close and, where ``texts`` is given, their full sets confirm it.
     """
-    blocks = _in_blocks(members, F.lit(0) if texts is None else F.col("n_shingles"))
+    blocks = _in_blocks(members.withColumn("load", F.lit(0) if texts is None else F.col("n_shingles")))
     blocks = blocks.withColumn("text", F.lit(None)) if texts is None else blocks.join(texts, "doc_id")
     own_tiles = {"text": F.col("text").cast("binary"), "tile": F.col("block"), "side": F.col("doc_id")}
     searched = stage(_search(blocks.withColumns(own_tiles), similarity, hand_on=True))
@@ -48,34 +50,36 @@ def _deal(among: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "group"), F.col(among))
 
 
-def _in_blocks(members: DataFrame, load: Column) -> DataFrame:
-    size = F.count("*")
-    block_size = F.least(F.greatest(F.sqrt(size), F.lit(_MIN_BLOCK)), F.lit(_MAX_BLOCK))
-    summary = {
-        "hub": F.max_by("doc_id", F.struct("popularity", "doc_id")),
-        "blocks": F.ceil(F.greatest(size / block_size, F.sum(load) / _BLOCK_SHINGLES)),
-    }
+def _block_count(is_member: Column, growth: int = 1) -> Column:
+    size, load = F.count_if(is_member), F.sum(F.when(is_member, F.col("load")))
+    block_size = growth * F.least(F.greatest(F.sqrt(size), F.lit(_MIN_BLOCK)), F.lit(_MAX_BLOCK))
+    return F.ceil(F.greatest(size / block_size, load / _BLOCK_SHINGLES))
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    summary = {"hub": F.max_by("doc_id", F.struct("popularity", "doc_id")), "blocks": _block_count(F.lit(True))}
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_blocks = F.when(F.col("doc_id") == F.col("hub"), every_block).otherwise(F.array(_deal("blocks")))
     return with_group_summary(members, "group", summary).select(
-        "group", "doc_id", "sketch", "hub", "blocks", F.explode(own_blocks).alias("block")
+        "group", "doc_id", "sketch", "load", "hub", "blocks", F.explode(own_blocks).alias("block")
     )
 
 
 def _in_tiles(searched: DataFrame) -> DataFrame:
-    """Move a group's strays into blocks of their own, numbered first, and pair each of those with every block."""
+    """Deal a group's strays into blocks of their own, numbered first, and pair each of those with every block."""
     is_stray = F.col("root") != F.col("hub")
-    summary = {"stray_blocks": F.ceil(F.max("blocks") * F.count_if(is_stray) / F.count("*"))}
+    sides = {"stray_blocks": is_stray, "hub_blocks": ~is_stray}
+    summary = {name: _block_count(side, _TILE_GROWTH) for name, side in sides.items()}
     rows = with_group_summary(searched, "group", summary, lambda groups: groups.where("stray_blocks > 0"))
-    all_blocks = F.col("stray_blocks") + F.col("blocks")
-    block = F.when(is_stray, _deal("stray_blocks")).otherwise(F.col("stray_blocks") + F.col("block"))
+    all_blocks = F.col("stray_blocks") + F.col("hub_blocks")
+    block = F.when(is_stray, _deal("stray_blocks")).otherwise(F.col("stray_blocks") + _deal("hub_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, all_blocks).otherwise(F.col("stray_blocks")) - 1)
     return (
         rows.withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.least("block", "partner") * all_blocks + F.greatest("block", "partner"))
         .withColumn("side", F.when(F.col("block") == F.col("partner"), F.col("root")).otherwise(F.col("block")))
-        .drop("root", "partner", "stray_blocks")
+        .drop("root", "partner", *summary)
     )
 
 

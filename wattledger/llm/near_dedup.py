@@ -1,6 +1,7 @@
 """Near duplicates: MinHash bands propose, odd sketches screen, and full shingle sets decide.
 
-1. One pass over the texts makes each document's band buckets and odd sketch.
+1. One pass over the texts makes each document's band buckets and odd sketch. Of twins, whose sketches are equal, only
+   the first enters the buckets.
 2. Within each bucket, sketches connect the documents that could be similar enough. No text is moved for this.
 3. That leaves every suspect in exactly one cluster, to which its text is sent once. There the same search runs again
    with every link confirmed on the full sets.
@@ -34,12 +35,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
     docs = one_row_per_id(pick(docs, "doc_id", "text"))
     with staging(docs.sparkSession, "near_dedup") as stage:
         sketched = stage(map_texts(docs, similarity.sketch, "n_shingles long, sketch binary, buckets array<long>"))
-        suspects = stage(_suspects(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")))
+        linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        twins = stage(_twins(linkable))
+        suspects = stage(_suspects(linkable, twins))
 
         in_buckets = suspects.withColumn("group", F.explode("buckets")).drop("buckets")
-        clusters = connected_components(spanning_links(in_buckets, similarity, stage), stage)
-
-        in_clusters = stage(suspects.drop("buckets").join(clusters.toDF("doc_id", "group"), "doc_id"))
+        plausible = spanning_links(in_buckets, similarity, stage).union(twins.select("doc_id", "first_twin"))
+        in_clusters = stage(
+            connected_components(plausible, stage)
+            .withColumnRenamed("component_id", "group")
+            .join(linkable.drop("buckets"), "doc_id")
+            .join(suspects.select("doc_id", "popularity"), "doc_id", "left")
+        )
         components = connected_components(spanning_links(in_clusters, similarity, stage, docs), stage)
 
         return materialize(
@@ -49,18 +56,29 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
         )
 
 
-def _suspects(sketched: DataFrame) -> DataFrame:
+def _twins(sketched: DataFrame) -> DataFrame:
+    """The documents whose sketch another has too, with the id of the ``first_twin`` and the number of ``copies``."""
+    summary = {"first_twin": F.min("doc_id"), "copies": F.count("*")}
+    sketches = sketched.select("doc_id", "sketch")
+    return with_group_summary(sketches, "sketch", summary, lambda groups: groups.where("copies > 1")).drop("sketch")
+
+
+def _suspects(sketched: DataFrame, twins: DataFrame) -> DataFrame:
     """The documents that share a bucket, with those ``buckets`` only, and their summed sizes as ``popularity``.
 
     Close copies meet in dozens of bands, so of the buckets with the very same members only one is kept.
     """
 
     def distinct_shared(buckets: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct("bucket", "salt"), "bucket").alias("first")
-        return buckets.where("size > 1").groupBy("members", "size").agg(first).select("size", "first.*")
+        first = F.min_by(F.struct("bucket", "size", "salt"), "bucket").alias("first")
+        return buckets.where("is_shared").groupBy("members").agg(first).select("first.*")
 
-    banded = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
-    summary = {"size": F.count("*"), "members": F.bit_xor(F.xxhash64("doc_id"))}
+    banded = (
+        sketched.join(twins, "doc_id", "left")
+        .where("first_twin IS NULL OR first_twin = doc_id")
+        .select("doc_id", F.coalesce("copies", F.lit(1)).alias("copies"), F.explode("buckets").alias("bucket"))
+    )
+    summary = {"is_shared": F.count("*") > 1, "size": F.sum("copies"), "members": F.bit_xor(F.xxhash64("doc_id"))}
     return (
         with_group_summary(banded, "bucket", summary, distinct_shared)
         .groupBy("doc_id")
