@@ -10,6 +10,9 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 
+# An id takes about 50 bytes in a hash table, so this bounds a broadcast at some 100 MB.
+_MAX_BROADCAST_IDS = 2_000_000
+
 
 def pick(rows: DataFrame, *names: str) -> DataFrame:
     """Only the named columns, so that no other can clash with an operator's own. Of two of one name, the first."""
@@ -29,3 +32,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     least = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("*")).alias("row"))
     return docs.join(repeated, "doc_id", "left_anti").unionByName(least.select("row.*"))
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``. Their texts are shuffled only if the ids are very many."""
+    ids = pick(ids, "doc_id")
+    return docs.join(F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")

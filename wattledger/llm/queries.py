@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm.corpus import DOCUMENTS, LABELS
+from wattledger.llm.corpus import DOCUMENTS, LABELS, with_ids
 from wattledger.llm.exact_dedup import exact_duplicates
 from wattledger.llm.licenses import scan_licenses
 from wattledger.llm.mixing import Mix, mix_sources
@@ -68,7 +68,7 @@ FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and repetition rules, then the likelihood ratio against the documents labelled as good."""
     docs, labels = _documents(spark, data_dir), TableFolder(spark, data_dir).read(LABELS)
-    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    trusted = with_ids(docs, labels.where("quality = 1"))
     return apply_quality_rules(docs, fit_log_ratios(trusted, docs))
 
 
