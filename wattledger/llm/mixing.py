@@ -113,8 +113,10 @@ def mix_sources(
 
     shards = spark.range(plan.shards, numPartitions=min(plan.shards, shuffle_partitions(docs)))
     lanes = math.isqrt(sum(sources["documents"].to_pylist())) + 1
+    # Spark judges the slots by the few shards that they come from, and would broadcast them.
     spans = (
         map_batches(shards, fill, SLOT_COLUMNS)
+        .hint("merge")
         .join(_packed(documents, block_words, lanes, seed), ["stream", "block"])
         .withColumn("n_words", F.least("n_words", F.col("length") - F.col("position")))
         .where("n_words > 0")
