@@ -15,8 +15,7 @@ from wattledger.llm.near_dedup import near_duplicates
 from wattledger.llm.piece_sampling import encode_sampled
 from wattledger.llm.pieces import Vocabulary
 from wattledger.llm.queries import TOXIC_SCORE, standard_mix, toxicity_model
-from wattledger.llm.staging import staging
-from wattledger.sources.scratch import scratch_folder, written
+from wattledger.sources.scratch import scratch_folder, staging, written
 from wattledger.sources.tables import TableFolder
 
 

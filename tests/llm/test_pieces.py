@@ -27,8 +27,8 @@ def steps(model):
     pieces = {model.id_to_piece(piece).replace("▁", " "): piece for piece in range(259, len(model))}
 
     def at(text: str, start: int) -> list[tuple[int, tuple]]:
-        sizes = range(1, min(16, len(text) - start) + 1)
-        found = [(size, (pieces[text[start : start + size]],)) for size in sizes if text[start : start + size] in pieces]
+        ahead = [text[start : start + size] for size in range(1, min(16, len(text) - start) + 1)]
+        found = [(len(surface), (pieces[surface],)) for surface in ahead if surface in pieces]
         return found + [(1, tuple(3 + value for value in text[start].encode()))] * (text[start] not in pieces)
 
     return at

@@ -23,7 +23,8 @@ def folder(spark, tmp_path_factory) -> str:
     path, texts = tmp_path_factory.mktemp("corpus"), CLEAN + TOXIC + COPIES
     docs = documents(spark, [(doc_id, text, "ab"[doc_id % 2]) for doc_id, text in enumerate(texts)])
     docs.write.parquet(f"{path}/documents.parquet")
-    docs.selectExpr("doc_id", "1 AS quality", "int(text LIKE '%nitwit%') AS toxic").write.parquet(f"{path}/labels.parquet")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "int(text LIKE '%nitwit%') AS toxic")
+    labels.write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.batches import map_batches
 from wattledger.llm.skew import shuffle_partitions
-from wattledger.llm.staging import Stage
+from wattledger.sources.scratch import Stage
 
 _LINKS = "doc_id long, target long"
 _CELL_LINKS = 1_000_000

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wattledger.llm.batches import map_batches
 from wattledger.llm.odd_sketch import Similarity, distances, sketch_matrix
 from wattledger.llm.skew import with_group_summary
-from wattledger.llm.staging import Stage
+from wattledger.sources.scratch import Stage
 
 # A block has about the square root of its group's members, within these bounds, and about this many shingles at most.
 _MIN_BLOCK, _MAX_BLOCK = 64, 1024

@@ -21,7 +21,7 @@ from wattledger.llm.batches import map_texts
 from wattledger.llm.corpus import pick
 from wattledger.llm.linear import fit_linear, sigmoid, squared_hinge_loss
 from wattledger.llm.sentences import Sentences
-from wattledger.llm.staging import Stage, staging
+from wattledger.sources.scratch import Stage, staging
 from wattledger.llm.string_kernel import Landmarks
 
 _CUE_CHARS, _NAMED_CUES = 5, 3
