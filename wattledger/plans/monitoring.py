@@ -22,7 +22,7 @@ from wattledger.operators.ordered import with_serial
 from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, KEY_COLUMNS, LatestViews, Layout, measure_total
 from wattledger.plans.processing import process_responses
 from wattledger.sources.scratch import materialize
-from wattledger.sources.tables import ALERTS, ENDPOINTS, HEALTH_COUNTS, OUTBOX, REQUEST_LOG, Table
+from wattledger.sources.tables import ALERTS, BATCHES, ENDPOINTS, HEALTH_COUNTS, OUTBOX, REQUEST_LOG, Table
 from wattledger.sources.warehouse import Extract, Warehouse
 
 # With this, checking one day reads only that day of the log.
@@ -73,7 +73,7 @@ def restate_report(
     corrections = restatement.corrections(compared)
     if not compared.isEmpty():
         dated = corrections.withColumn("restated_at", F.current_timestamp())
-        warehouse.append(CORRECTIONS, dated, label=warehouse.version(table))
+        warehouse.append(CORRECTIONS, dated, label=f"{warehouse.version(table)}.{warehouse.version(BATCHES)}")
         restated = compared.where(F.col("new").isNotNull()).select("new.*")
         warehouse.replace(table, restated, vacate=compared.select(*DAY).distinct())
     return corrections

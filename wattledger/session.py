@@ -20,13 +20,19 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine tables are small, and the time goes into their many day folders.
+LOCAL_SETTINGS = {
+    # Listing them is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Even a small write then has its files made by all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("wattledger")
     if master:
         builder = builder.master(master)
-    if master and master.startswith("local"):
-        # On a local disk, listing a table's day folders is quicker than starting a job to list them.
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()
