@@ -24,7 +24,7 @@ from wattledger.llm.sentences import Sentences
 from wattledger.sources.scratch import Stage, staging
 from wattledger.llm.string_kernel import Landmarks
 
-_CUE_CHARS, _NAMED_CUES = 5, 3
+_CUE_CHARS, _NAMED_CUES, _SUSPECT_WORDS = 5, 3, 10_000
 # The log likelihood ratio that chance reaches for fewer than one cue in a million.
 _SIGNIFICANT = 12
 # The sizes of the training set: toxic sentences, clean ones at the start, and clean ones added by each search.
@@ -56,7 +56,7 @@ class ToxicityModel:
         """
         columns = "score double, worst_sentence string, worst_word string"
         judge = partial(_judge, self.landmarks, self.coefficients, self.bias)
-        return map_texts(docs, judge, columns, carry=carry, slice_bytes=8 << 20)
+        return map_texts(docs, judge, columns, carry=carry)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int = 3000) -> DataFrame:
@@ -152,8 +152,8 @@ def _cues(word: Column) -> Column:
     return F.transform(starts, lambda start: F.substring(marked, start, _CUE_CHARS))
 
 
-def _rate_words(texts: DataFrame, stage: Stage) -> DataFrame:
-    """Each word that more toxic texts hold than clean ones, with its ``best`` cue.
+def _suspect_words(texts: DataFrame, stage: Stage) -> DataFrame:
+    """Of the words that more toxic texts hold than clean ones, those with the ``best`` cues.
 
     A cue's ``suspicion`` pools the counts of all words that hold it, so a family of rare words stands out together.
     It is ``significant`` by a G-test.
@@ -175,11 +175,13 @@ def _rate_words(texts: DataFrame, stage: Stage) -> DataFrame:
         (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= _SIGNIFICANT).alias("significant"),
         (toxic > (toxic + clean) * toxic_share).alias("is_favoured"),
     )
-    return stage(
+    return (
         cues.where("toxic > clean")
         .join(rated.where("is_favoured"), "cue")
         .groupBy("word")
         .agg(F.max(F.struct("suspicion", "cue", "significant")).alias("best"))
+        .orderBy(F.desc("best"), "word")
+        .limit(_SUSPECT_WORDS)
     )
 
 
@@ -189,19 +191,19 @@ def _toxic_sentences(texts: DataFrame, stage: Stage) -> DataFrame:
     A text names the cues of its few most suspect words. One is accepted if it is significant or the first choice of
     two texts, so a wrongly labelled text teaches nothing, and a much copied one no more than any other.
     """
-    words = stage(
+    suspects = stage(
         texts.where("toxic = 1")
         .select(F.xxhash64("sentences").alias("example"), "sentences")
         .select("example", F.explode("sentences").alias("words"))
-        .select("example", F.array_join("words", " ").alias("text"), "words")
-        .select("example", "text", F.explode("words").alias("word"))
+        .withColumn("word", F.explode("words"))
+        .join(F.broadcast(_suspect_words(texts, stage)), "word")
+        .select("example", F.array_join("words", " ").alias("text"), "word", "best")
     )
-    suspects = words.join(_rate_words(texts, stage), "word")
     choice = F.dense_rank().over(Window.partitionBy("example").orderBy(F.desc("best")))
     named = suspects.select("example", "best", choice.alias("choice")).where(F.col("choice") <= _NAMED_CUES).distinct()
     accepted = named.groupBy("best").agg(F.count_if(F.col("choice") == 1).alias("firsts"))
     return (
-        suspects.join(accepted.where("best.significant OR firsts > 1"), "best")
+        suspects.join(F.broadcast(accepted.where("best.significant OR firsts > 1")), "best")
         .groupBy("text")
         .agg(F.max(F.struct("best", "word"))["word"].alias("word"))
     )
