@@ -59,7 +59,7 @@ def test_gaps_are_queued_as_planned(spark, data_dir):
     planned = f"({all_statements()['backfill_gap_plan']}) JOIN api_endpoint USING (endpoint_id)"
     expected = run_sql(data_dir, f"SELECT endpoint_id, missing_date, url, http_headers FROM {planned}")
     assert_same(queued.drop("request_id"), expected)
-    assert_ids_follow_on(queued, data_dir)
+    assert_ids_follow_on(queued.withColumnRenamed("missing_date", "target_date"), data_dir)
 
 
 def test_appending_leaves_the_old_log_alone_and_outcomes_open(spark, data_dir):

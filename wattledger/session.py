@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The library also works in any other session."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,7 +27,12 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     # Even a small write then has its files made by all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Every sort and aggregation of every task clears one page, by default of 32 MB or more.
+    "spark.buffer.pageSize": "2m",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a chmod process for each file and folder that it makes.
+    LOCAL_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
