@@ -78,6 +78,15 @@ def test_unseen_and_disguised_insults_are_found_and_clean_texts_are_not(spark, m
     assert by_id(model.score(documents(spark, toxic + clean, partitions=8))) == by_id(scored)
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    random = Random(4)
+    toxic = [f"The weather was fine. You nitwit. {prose(random, 5)}" for _ in range(200)]
+    clean = [prose(random, 8) for _ in range(400)] + [with_word(random, "weather", 8) for _ in range(4)]
+    clean += [with_word(random, "the was fine", 8) for _ in range(4)]
+    scored = fit_toxicity(examples(spark, toxic, clean)).score(documents(spark, ["The weather was fine.", "A nitwit."]))
+    assert [score >= 0.3 for score in column(scored, "score")] == [False, True]
+
+
 def test_texts_without_words_score_zero(spark, model):
     assert rows(model.score(documents(spark, [None, "", "?!"]))) == [(place, 0.0, None, None) for place in range(3)]
 

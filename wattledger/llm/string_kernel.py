@@ -19,7 +19,7 @@ from wattledger.llm.sentences import Sentences
 
 LENGTH, MAX_SKIPS, DECAY = 4, 2, 0.9
 # The power makes the faint likeness of unrelated words vanish from a sentence's sum.
-POWER = 2
+POWER = 3
 
 # A subsequence is a 32-bit number: a hash of its characters, above this many bits for how many were skipped.
 _SKIP_BITS = 2
@@ -54,7 +54,7 @@ class Landmarks:
             cells = np.repeat(rows[shared] * width, counts) + self._owners[postings]
             products = np.repeat(weights[shared], counts) * self._weights[postings]
             cosines = np.bincount(cells, products, len(places) * width).reshape(len(places), width)
-            yield places, cosines**POWER
+            yield places, cosines ** (POWER - 1) * cosines
 
     def kernel_matrix(self, words: pa.Array) -> np.ndarray:
         matrix = np.zeros((len(words), len(self.words)), np.float32)

@@ -27,6 +27,8 @@ from wattledger.sources.scratch import Stage, staging
 _CUE_CHARS, _NAMED_CUES, _SUSPECT_WORDS = 5, 3, 10_000
 # The log likelihood ratio that chance reaches for fewer than one cue in a million.
 _SIGNIFICANT = 12
+# A text does not name a cue if another of its cues is more than this many times as suspect.
+_EXPLAINED_AWAY = 3
 # The sizes of the training set: toxic sentences, clean ones at the start, and clean ones added by each search.
 _TOXIC_SENTENCES, _CLEAN_SENTENCES, _HARD_SENTENCES = 1500, 1500, 1500
 _CUE_LANDMARKS, _HARD_LANDMARKS = 256, 96
@@ -199,8 +201,13 @@ def _toxic_sentences(texts: DataFrame, stage: Stage) -> DataFrame:
         .join(F.broadcast(_suspect_words(texts, stage)), "word")
         .select("example", F.array_join("words", " ").alias("text"), "word", "best")
     )
-    choice = F.dense_rank().over(Window.partitionBy("example").orderBy(F.desc("best")))
-    named = suspects.select("example", "best", choice.alias("choice")).where(F.col("choice") <= _NAMED_CUES).distinct()
+    by_suspicion = Window.partitionBy("example").orderBy(F.desc("best"))
+    lead = F.max("best.suspicion").over(by_suspicion) / F.col("best.suspicion")
+    named = (
+        suspects.select("example", "best", F.dense_rank().over(by_suspicion).alias("choice"), lead.alias("lead"))
+        .where((F.col("choice") <= _NAMED_CUES) & (F.col("lead") <= _EXPLAINED_AWAY))
+        .distinct()
+    )
     accepted = named.groupBy("best").agg(F.count_if(F.col("choice") == 1).alias("firsts"))
     return (
         suspects.join(F.broadcast(accepted.where("best.significant OR firsts > 1")), "best")
