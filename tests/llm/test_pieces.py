@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import ODD_TEXTS, by_id, column, documents, prose
-from wattledger.llm.lattice import PrefixLattice
+from wattledger.llm.lattice import TRIE_DEPTH, PrefixLattice
 from wattledger.llm.piece_sampling import decode, encode_sampled
 from wattledger.llm.pieces import DEFAULT_MODEL
 from wattledger.llm.token_counts import count_tokens
@@ -43,6 +44,9 @@ def texts() -> list:
         " " * 40,
         *(prose(random, 40) for _ in range(20)),
         *("".join(random.choices(characters, k=random.randint(1, 40))) for _ in range(200)),
+        *("a" * (TRIE_DEPTH + more) for more in (-2, -1, 0, 1, 1000)),
+        *(f"so {run * 300} on" for run in ("information", "information", "=", "été", "ного")),
+        "".join(random.choices("aeinrst", k=5000)),
     ]
 
 
@@ -80,6 +84,27 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(spark, vocabulary
         assert abs(seen[path] - expected) < 4.5 * math.sqrt(expected) + 1
 
 
+def test_pieces_of_a_long_run_end_at_each_place_as_often_as_their_weight_says(spark, vocabulary, steps):
+    text, alpha, draws = " " + "information" * 60, 0.3, 2000
+    edges = [
+        (start, start + size, math.exp(alpha * vocabulary.log_probs[piece]))
+        for start in range(len(text))
+        for size, (piece,) in steps(text, start)
+    ]
+    before, after = Counter({0: 1.0}), Counter({len(text): 1.0})
+    for start, end, weight in edges:
+        before[end] += before[start] * weight
+    for start, end, weight in reversed(edges):
+        after[start] += weight * after[end]
+
+    sizes = list(map(len, vocabulary.surfaces.to_pylist()))
+    sampled = column(encode_sampled(documents(spark, [text[1:]] * draws), vocabulary, alpha=alpha), "pieces")
+    seen = Counter(end for pieces in sampled for end in accumulate(sizes[piece] for piece in pieces))
+    for end in range(1, len(text)):
+        expected = draws * before[end] * after[end] / after[0]
+        assert abs(seen[end] - expected) < 4.5 * math.sqrt(expected) + 1
+
+
 def test_control_pieces_spell_nothing_and_stray_bytes_are_replaced(vocabulary, model):
     pieces = pa.array([[model.bos_id(), *model.encode("Hi there"), model.eos_id()], [3 + 0xFF], [], None])
     assert vocabulary.decode(pieces).to_pylist() == ["Hi there", "�", "", None]
@@ -104,6 +129,12 @@ def test_a_long_text_counts_as_its_parts_do(spark, vocabulary):
     assert often == 900 * once
 
 
+def test_an_unbroken_run_may_have_any_number_of_tokens(spark, vocabulary):
+    runs = documents(spark, ["information" * times for times in (1, 2, 70_001)])
+    once, twice, often = column(count_tokens(runs, vocabulary), "n_tokens")
+    assert often == once + 70_000 * (twice - once)
+
+
 def test_a_shared_prefix_has_one_node(vocabulary):
     lattice = PrefixLattice(pa.array([b"there", b"the", b"them", b"to"]), vocabulary)
     assert lattice.nodes == len({"", "t", "th", "the", "ther", "there", "them", "to"})

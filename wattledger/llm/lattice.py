@@ -2,7 +2,8 @@
 
 The distinct pre-tokens go into a trie with a node per prefix. A node's forward score depends on its prefix alone, so
 it is computed once however many pre-tokens begin that way. Nodes are numbered depth by depth from the root, node 0,
-which lets one vectorised step score a whole depth.
+which lets one vectorised step score a whole depth. What a very long pre-token has beyond ``TRIE_DEPTH`` is its tail: a
+chain of consecutive nodes, which are scored one by one.
 """
 
 from collections.abc import Iterator
@@ -12,8 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wattledger.llm.arrays import changes, offsets_of, string_bytes
-from wattledger.llm.pieces import Vocabulary, starts_character
+from wattledger.llm.arrays import changes, offsets_of, ranges, string_bytes
+from wattledger.llm.pieces import Vocabulary
+
+# Prefixes of more bytes than this are hardly ever shared, and too few for a vectorised step to pay.
+TRIE_DEPTH = 256
 
 
 class PrefixLattice:
@@ -27,22 +31,26 @@ class PrefixLattice:
         order = pc.sort_indices(pretokens).to_numpy()
         data, offsets = string_bytes(pretokens.take(order))
         node_after, last_bytes = self._insert(data, offsets)
+        self.nodes = 1 + len(last_bytes)
         self.terminals = np.empty(len(order), np.int64)
         self.terminals[order] = node_after[offsets[1:] - 1]
         node_before = np.roll(node_after, 1)
         node_before[offsets[:-1]] = 0
         self._find_edges(data, node_before, last_bytes, vocabulary)
 
-    @property
-    def nodes(self) -> int:
-        return self._depth_starts[-1]
-
     def depths(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """For each depth from 1 on: its nodes, their edges, and where each node's edges start among those."""
         for first, end in pairwise(self._depth_starts):
             starts = self.first_edge[first : end + 1]
             yield slice(first, end), slice(starts[0], starts[-1]), starts[:-1] - starts[0]
 
+    def tails(self) -> Iterator[tuple[int, Iterator[tuple[int, int]]]]:
+        """Each node beyond the depths, after all that lead to it, with the origin and piece of each of its edges."""
+        first_edge, origin, piece = map(memoryview, (self.first_edge, self.origin, self.piece))
+        for node in range(self._depth_starts[-1], self.nodes):
+            edges = slice(first_edge[node], first_edge[node + 1])
+            yield node, zip(origin[edges], piece[edges], strict=True)
+
     def _insert(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The node reached after each byte, and for each node but the root the position of a byte that reaches it.
 
@@ -50,14 +58,16 @@ class PrefixLattice:
         """
         node_after, last_bytes, self._depth_starts = np.empty(len(data), np.int64), [offsets[:0]], [1]
         positions, ends, parents = offsets[:-1], offsets[1:], np.zeros(len(offsets) - 1, np.int64)
-        while len(positions):
+        while len(positions) and len(self._depth_starts) <= TRIE_DEPTH:
             is_new = changes(parents << 8 | data[positions])
-            node_after[positions] = nodes = self.nodes - 1 + np.cumsum(is_new)
+            node_after[positions] = nodes = self._depth_starts[-1] - 1 + np.cumsum(is_new)
             last_bytes.append(positions[is_new])
             self._depth_starts.append(nodes[-1] + 1)
             longer = np.flatnonzero(positions + 1 < ends)
             positions, ends, parents = positions[longer] + 1, ends[longer], nodes[longer]
-        return node_after, np.concatenate(last_bytes)
+        in_tails = ranges(positions, ends - positions)
+        node_after[in_tails] = self._depth_starts[-1] + np.arange(len(in_tails))
+        return node_after, np.concatenate([*last_bytes, in_tails])
 
     def _find_edges(
         self, data: np.ndarray, node_before: np.ndarray, last_bytes: np.ndarray, vocabulary: Vocabulary
@@ -68,7 +78,7 @@ class PrefixLattice:
         characters = np.zeros(len(nodes), np.int8)
         while len(nodes):
             states = vocabulary.endings.step(states, data[positions])
-            characters += starts_character(data[positions])
+            characters += _starts_character(data[positions])
             pieces, origins = vocabulary.endings.piece[states], node_before[positions]
             ended = np.flatnonzero(pieces >= 0)
             found.insert(0, (nodes[ended], pieces[ended], origins[ended]))
@@ -84,3 +94,8 @@ class PrefixLattice:
         for nodes, pieces, origins in found:
             edges = free[nodes]
             self.piece[edges], self.origin[edges], free[nodes] = pieces, origins, edges + 1
+
+
+def _starts_character(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 is the first of a character."""
+    return data & 0xC0 != 0x80

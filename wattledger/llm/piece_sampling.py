@@ -6,6 +6,7 @@ proportion to their weight. Each random number is a hash of the row's key and th
 pieces in any partition and on any retry.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.batches import map_batches, map_texts
 from wattledger.llm.corpus import pick
 from wattledger.llm.hashing import combine, to_uniform
-from wattledger.llm.lattice import PrefixLattice
+from wattledger.llm.lattice import TRIE_DEPTH, PrefixLattice
 from wattledger.llm.pieces import Pretokens, Vocabulary
 
 _DECODED_ROWS = 256
@@ -68,38 +69,68 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, key: Sequence[str] = ("do
 
 def _filter_forward(lattice: PrefixLattice, log_weights: np.ndarray) -> np.ndarray:
     """For each edge, its share of the weight of all paths into its node."""
-    forward, shares = np.zeros(lattice.nodes), np.empty(len(lattice.piece))
-    degrees = np.diff(lattice.first_edge)
+    forward, degrees = np.zeros(lattice.nodes), np.diff(lattice.first_edge)
     for nodes, edges, starts in lattice.depths():
         paths = forward[lattice.origin[edges]] + log_weights[lattice.piece[edges]]
         best = np.maximum.reduceat(paths, starts)
-        weights = np.exp(paths - np.repeat(best, degrees[nodes]))
-        totals = np.add.reduceat(weights, starts)
-        forward[nodes], shares[edges] = best + np.log(totals), weights / np.repeat(totals, degrees[nodes])
+        forward[nodes] = best + np.log(np.add.reduceat(np.exp(paths - np.repeat(best, degrees[nodes])), starts))
+    scores, step_scores = memoryview(forward), memoryview(log_weights)
+    for node, edges in lattice.tails():
+        paths = [scores[origin] + step_scores[piece] for origin, piece in edges]
+        best = max(paths)
+        scores[node] = best + math.log(sum([math.exp(path - best) for path in paths]))
+    shares = np.exp(forward[lattice.origin] + log_weights[lattice.piece] - np.repeat(forward, degrees))
+    # Whatever rounding leaves over goes to a node's last edge.
+    shares[lattice.first_edge[2:] - 1] = np.inf
     return shares
 
 
 def _sample_backward(
     pretokens: Pretokens, lattice: PrefixLattice, log_weights: np.ndarray, row_seeds: np.ndarray, vocabulary: Vocabulary
 ) -> np.ndarray:
-    """For each byte of the slice, the sampled piece that ends with it, or -1. All pre-tokens step back together."""
+    """For each byte of the slice, the sampled piece that ends with it, or -1.
+
+    Very long pre-tokens first walk back through their tails. Then all step back together.
+    """
     shares, lengths = _filter_forward(lattice, log_weights), pc.binary_length(vocabulary.surfaces).to_numpy()
-    # Whatever rounding leaves over goes to a node's last edge.
-    shares[lattice.first_edge[2:] - 1] = np.inf
     ending_at = np.full(pretokens.offsets[-1], -1, np.int32)
     # Adding a position in the slice to these gives the row's seed plus the position in its own text.
     seeds = (row_seeds - pretokens.text_offsets[:-1])[pretokens.rows]
     nodes, positions = lattice.terminals[pretokens.ids], pretokens.offsets[1:] - 1
+
+    tail_sizes = np.diff(pretokens.offsets) - TRIE_DEPTH
+    for long in np.flatnonzero(tail_sizes > 0):
+        back = np.arange(tail_sizes[long])
+        edges = _draw_edges(lattice.first_edge[nodes[long] - back], shares, seeds[long] + (positions[long] - back))
+        visited = _hops(lengths[lattice.piece[edges]])
+        ending_at[positions[long] - visited] = pieces = lattice.piece[edges[visited]]
+        nodes[long] = lattice.origin[edges[visited[-1]]]
+        positions[long] -= lengths[pieces].sum()
+
     while len(nodes):
-        edges = lattice.first_edge[nodes]
-        rest = to_uniform(combine(seeds + positions, 0)) - shares[edges]
-        undecided = np.flatnonzero(rest >= 0)
-        while len(undecided):
-            edges[undecided] += 1
-            rest[undecided] -= shares[edges[undecided]]
-            undecided = undecided[rest[undecided] >= 0]
+        edges = _draw_edges(lattice.first_edge[nodes], shares, seeds + positions)
         ending_at[positions] = pieces = lattice.piece[edges]
         nodes = lattice.origin[edges]
         unfinished = np.flatnonzero(nodes)
         nodes, seeds, positions = nodes[unfinished], seeds[unfinished], (positions - lengths[pieces])[unfinished]
     return ending_at
+
+
+def _draw_edges(edges: np.ndarray, shares: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Move each node's first edge on to the one that the node's seed draws."""
+    rest = to_uniform(combine(seeds, 0)) - shares[edges]
+    undecided = np.flatnonzero(rest >= 0)
+    while len(undecided):
+        edges[undecided] += 1
+        rest[undecided] -= shares[edges[undecided]]
+        undecided = undecided[rest[undecided] >= 0]
+    return edges
+
+
+def _hops(distances: np.ndarray) -> np.ndarray:
+    """The places visited from 0 on, if each says how far away the next is."""
+    visited, place, ahead = bytearray(len(distances)), 0, memoryview(distances)
+    while place < len(ahead):
+        visited[place] = 1
+        place += ahead[place]
+    return np.flatnonzero(visited)

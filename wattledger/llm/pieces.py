@@ -12,9 +12,6 @@ from wattledger.llm.arrays import binary_array, ranges, string_bytes
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 
-# A longer run that pieces could cross everywhere, such as one letter repeated, is cut into pre-tokens of this size.
-MAX_PRETOKEN_CHARS = 512
-
 
 class Vocabulary:
     """The pieces of a model that has byte fallback, read as a unigram language model.
@@ -58,10 +55,6 @@ class Vocabulary:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._inside_piece.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        for long in np.flatnonzero(np.diff(cuts) > MAX_PRETOKEN_CHARS):
-            characters = np.flatnonzero(starts_character(data[cuts[long] : cuts[long + 1]]))
-            is_cut[cuts[long] + characters[::MAX_PRETOKEN_CHARS]] = True
         return Pretokens(data, np.flatnonzero(is_cut), text_offsets)
 
     def decode(self, pieces: pa.ListArray) -> pa.Array:
@@ -72,11 +65,6 @@ class Vocabulary:
         return pa.array(texts, pa.string())
 
 
-def starts_character(data: np.ndarray) -> np.ndarray:
-    """Whether each byte of UTF-8 is the first of a character."""
-    return data & 0xC0 != 0x80
-
-
 class Pretokens:
     """The pre-tokens of a slice of texts, in order.
 

@@ -13,7 +13,7 @@ from wattledger.llm.batches import map_texts
 from wattledger.llm.lattice import PrefixLattice
 from wattledger.llm.pieces import Vocabulary
 
-# A path's cost is one integer: minus its log probability in millionths, above this many bits for its token count.
+# A cost is minus a log probability in millionths. Within the trie it stands above this many bits for the token count.
 _SCORE_UNIT, _COUNT_BITS = 1e-6, 16
 
 
@@ -24,19 +24,28 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     counted whole. Repeated rows and rows with a null id each get their own result, and further input columns are
     ignored.
     """
-    piece_costs = (np.round(-vocabulary.log_probs / _SCORE_UNIT).astype(np.int64) << _COUNT_BITS) + 1
+    piece_costs = np.round(-vocabulary.log_probs / _SCORE_UNIT).astype(np.int64)
 
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
         pretokens = vocabulary.pretokenize(texts)
         lattice = PrefixLattice(pretokens.distinct, vocabulary)
-        forward = np.zeros(lattice.nodes, np.int64)
-        for nodes, edges, starts in lattice.depths():
-            paths = forward[lattice.origin[edges]] + piece_costs[lattice.piece[edges]]
-            forward[nodes] = np.minimum.reduceat(paths, starts)
         costs, tokens = (
-            np.bincount(pretokens.rows, at_terminals[pretokens.ids], len(texts)).astype(np.int64)
-            for at_terminals in np.divmod(forward[lattice.terminals], 1 << _COUNT_BITS)
+            np.bincount(pretokens.rows, at_nodes[lattice.terminals][pretokens.ids], len(texts)).astype(np.int64)
+            for at_nodes in _best_paths(lattice, piece_costs)
         )
         return {"n_pretokens": pretokens.counts, "n_tokens": tokens, "log_prob": -costs * _SCORE_UNIT}
 
     return map_texts(docs, count, "n_pretokens long, n_tokens long, log_prob double")
+
+
+def _best_paths(lattice: PrefixLattice, piece_costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the cost and the token count of the best path into it."""
+    steps, forward = (piece_costs << _COUNT_BITS) + 1, np.zeros(lattice.nodes, np.int64)
+    for nodes, edges, starts in lattice.depths():
+        forward[nodes] = np.minimum.reduceat(forward[lattice.origin[edges]] + steps[lattice.piece[edges]], starts)
+    best = np.divmod(forward, 1 << _COUNT_BITS)
+    costs, tokens, step_costs = map(memoryview, (*best, piece_costs))
+    for node, edges in lattice.tails():
+        paths = [(costs[origin] + step_costs[piece], tokens[origin] + 1) for origin, piece in edges]
+        costs[node], tokens[node] = min(paths)
+    return best
