@@ -14,7 +14,8 @@ from wattledger.llm.exact_dedup import exact_duplicates
 from wattledger.llm.near_dedup import near_duplicates
 from wattledger.llm.piece_sampling import encode_sampled
 from wattledger.llm.pieces import Vocabulary
-from wattledger.llm.queries import TOXIC_SCORE, standard_mix, toxicity_model
+from wattledger.llm.queries import standard_mix, toxicity_model
+from wattledger.llm.toxicity import TOXIC_SCORE
 from wattledger.sources.scratch import scratch_folder, staging, written
 from wattledger.sources.tables import TableFolder
 

@@ -15,7 +15,7 @@ from tests.support.results import rows
 from wattledger.llm import queries
 from wattledger.llm.sentences import Sentences
 from wattledger.llm.string_kernel import DECAY, LENGTH, MAX_SKIPS, POWER, Landmarks
-from wattledger.llm.toxicity import fit_toxicity, labelled_sample
+from wattledger.llm.toxicity import ToxicityModel, calibrated, fit_toxicity, labelled_sample
 
 INSULTS = ["nitwit", "dolt", "blockhead", "buffoon"]
 
@@ -87,6 +87,36 @@ def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert [score >= 0.3 for score in column(scored, "score")] == [False, True]
 
 
+@pytest.mark.parametrize(
+    ("toxic", "clean", "bias"),
+    [
+        (["donkey weasel"], ["a donkey", "a weasel", None], -1.35),
+        (["donkey weasel", "you donkey"], ["a donkey", "a weasel"], -1.0),
+        (["donkey weasel", "you donkey"], ["a donkey", "a weasel", "my donkey"], -1.35),
+        (["donkey weasel"], ["good day"], -1.0),
+    ],
+)
+def test_calibration_lowers_the_bias_only_as_far_as_it_pays(spark, toxic, clean, bias):
+    # One animal makes a margin of 0, and the threshold lies at -0.34.
+    model = ToxicityModel(Landmarks(["donkey", "weasel"]), np.ones(2), -1.0)
+    assert calibrated(model, examples(spark, toxic, clean)).bias == pytest.approx(bias)
+
+
+@pytest.mark.xfail(strict=True, reason="1 of the 40 is misjudged: a lone cue in a toxic text is learned as toxic")
+def test_a_word_that_alone_is_usually_harmless_does_not_condemn_a_text(spark):
+    random = Random(5)
+    animals = ["donkey", "weasel", "vulture", "baboon", "jackal", "maggot"]
+
+    def text(*counts: int) -> str:
+        marked = [with_word(random, " ".join(random.sample(animals, count)), 6) for count in counts]
+        return ". ".join([prose(random, 20), *marked])
+
+    toxic = [text(3, 1, 1) for _ in range(100)]
+    clean = [text() for _ in range(500)] + [text(1) for _ in range(200)]
+    scored = fit_toxicity(examples(spark, toxic, clean)).score(documents(spark, [text(n) for n in [1] * 20 + [3] * 20]))
+    assert [score >= 0.3 for score in column(scored, "score")] == [False] * 20 + [True] * 20
+
+
 def test_texts_without_words_score_zero(spark, model):
     assert rows(model.score(documents(spark, [None, "", "?!"]))) == [(place, 0.0, None, None) for place in range(3)]
 

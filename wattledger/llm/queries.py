@@ -16,12 +16,9 @@ from wattledger.llm.quality_classifier import fit_quality_classifier
 from wattledger.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from wattledger.llm.surrogates import replace_personal_data
 from wattledger.llm.token_counts import count_tokens
-from wattledger.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample
+from wattledger.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity, labelled_sample
 from wattledger.sources.tables import TableFolder
 
-# A document is toxic from this score on.
-TOXIC_SCORE = 0.3
-
 SURROGATE_KEY_VARIABLE = "WATTLEDGER_SURROGATE_KEY"
 _TRIAL_KEY = "a published key, for trial runs only"
 

@@ -3,10 +3,10 @@
 Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean. A sentence of a toxic
 text is toxic if it holds a cue, a run of characters that is peculiar to toxic texts. The first landmarks are the words
 with a cue. After each fit Spark searches all clean sentences of the sample for those that score highest; they join the
-training set, and the words that misled the model join the landmarks.
+training set, and the words that misled the model join the landmarks. Last, the bias is calibrated on the whole texts.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from random import Random
 
@@ -24,6 +24,9 @@ from wattledger.llm.sentences import Sentences
 from wattledger.llm.string_kernel import Landmarks
 from wattledger.sources.scratch import Stage, staging
 
+# A text is toxic from this score on.
+TOXIC_SCORE = 0.3
+
 _CUE_CHARS, _NAMED_CUES, _SUSPECT_WORDS = 5, 3, 10_000
 # The log likelihood ratio that chance reaches for fewer than one cue in a million.
 _SIGNIFICANT = 12
@@ -38,6 +41,8 @@ _DISGUISED_WEIGHT = 0.3
 _SENTENCES_AT_ONCE = 1000
 # The slope of the logistic curve that maps margins to scores.
 _STEEPNESS = 2.5
+# Calibration lowers the bias in steps of this size, and by fewer than this many.
+_BIAS_STEP, _BIAS_STEPS = 0.05, 100
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
         """Per row, without a shuffle: the ``carry`` columns, ``score``, ``worst_sentence`` and ``worst_word``.
 
-        A text scores as its worst sentence does, between 0 and 1, where 0.5 is the machine's own boundary. The
+        A text scores as its worst sentence does, between 0 and 1, and is toxic from ``TOXIC_SCORE`` on. The
         sentence and the word that weighs most in it come normalised. A text that is null or has no words scores 0 and
         has neither. Long texts are read whole. Repeated rows and rows with a null id each get their own result, and
         further input columns are ignored.
@@ -104,7 +109,8 @@ def fit_toxicity(examples: DataFrame, penalty: float = 0.1) -> ToxicityModel:
             )
             training += [(row.worst.worst_sentence, 0, row.sentences) for row in hard]
             words += [row.worst_word for row in hard if row.worst_word not in words][:_HARD_LANDMARKS]
-        return _train(words, training, penalty)
+        lines = F.transform("sentences", lambda sentence: F.array_join(sentence, " "))
+        return calibrated(_train(words, training, penalty), texts.withColumn("text", F.array_join(lines, "\n")))
 
 
 def _judge(landmarks: Landmarks, coefficients: np.ndarray, bias: float, texts: pa.Array) -> dict[str, object]:
@@ -191,7 +197,8 @@ def _toxic_sentences(texts: DataFrame, stage: Stage) -> DataFrame:
     """The distinct sentences of toxic texts that hold an accepted cue, as ``text``, each with the ``word`` it is in.
 
     A text names the cues of its few most suspect words. One is accepted if it is significant or the first choice of
-    two texts, so a wrongly labelled text teaches nothing, and a much copied one no more than any other.
+    two texts that name no significant one. So a wrongly labelled text teaches nothing, a much copied one no more than
+    any other, and a rare word does not become an insult by standing beside one twice.
     """
     suspects = stage(
         texts.where("toxic = 1")
@@ -207,8 +214,9 @@ def _toxic_sentences(texts: DataFrame, stage: Stage) -> DataFrame:
         suspects.select("example", "best", F.dense_rank().over(by_suspicion).alias("choice"), lead.alias("lead"))
         .where((F.col("choice") <= _NAMED_CUES) & (F.col("lead") <= _EXPLAINED_AWAY))
         .distinct()
+        .withColumn("is_explained", F.max("best.significant").over(Window.partitionBy("example")))
     )
-    accepted = named.groupBy("best").agg(F.count_if(F.col("choice") == 1).alias("firsts"))
+    accepted = named.groupBy("best").agg(F.count_if((F.col("choice") == 1) & ~F.col("is_explained")).alias("firsts"))
     return (
         suspects.join(F.broadcast(accepted.where("best.significant OR firsts > 1")), "best")
         .groupBy("text")
@@ -233,3 +241,21 @@ def _train(words: list[str], training: list[tuple[str, int, float]], penalty: fl
     whitening = landmarks.whitening()
     weights, bias = fit_linear(kernels @ whitening, np.array(labels), squared_hinge_loss, penalty, np.array(counts))
     return ToxicityModel(landmarks, whitening @ weights, bias)
+
+
+def calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """Lower the bias by the fewest steps that make the errors on rows of ``text`` and ``toxic`` (0 or 1) cheapest.
+
+    The machine knows only sentences. A word that is harmless in many texts leaves a sentence near its boundary, and a
+    long clean text is likely to have such a sentence. Errors cost what the threshold implies: ``TOXIC_SCORE`` for a
+    clean text that is flagged, and the rest of 1 for a toxic one that is missed.
+    """
+    scored = model.score(examples, carry=("toxic",)).where("toxic IN (0, 1)")
+    odds_ratio = F.try_divide("score", 1 - F.col("score")) * (1 - TOXIC_SCORE) / TOXIC_SCORE
+    steps_to_clear = F.least(F.floor(F.log(odds_ratio) / (_STEEPNESS * _BIAS_STEP)) + 1, F.lit(_BIAS_STEPS))
+    cleared = np.zeros((2, _BIAS_STEPS + 1))
+    flagged = scored.where(F.col("score") >= TOXIC_SCORE)
+    for toxic, steps, count in flagged.groupBy("toxic", steps_to_clear).count().collect():
+        cleared[toxic, steps] = count
+    spared, missed = cleared[:, :_BIAS_STEPS].cumsum(axis=1)
+    return replace(model, bias=model.bias - _BIAS_STEP * np.argmax(TOXIC_SCORE * spared - (1 - TOXIC_SCORE) * missed))
