@@ -102,7 +102,7 @@ def test_calibration_lowers_the_bias_only_as_far_as_it_pays(spark, toxic, clean,
     assert calibrated(model, examples(spark, toxic, clean)).bias == pytest.approx(bias)
 
 
-@pytest.mark.xfail(strict=True, reason="1 of the 40 is misjudged: a lone cue in a toxic text is learned as toxic")
+@pytest.mark.xfail(strict=True, reason="a lone cue in a toxic text is learned as toxic, so the labels contradict")
 def test_a_word_that_alone_is_usually_harmless_does_not_condemn_a_text(spark):
     random = Random(5)
     animals = ["donkey", "weasel", "vulture", "baboon", "jackal", "maggot"]
