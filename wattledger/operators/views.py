@@ -143,7 +143,9 @@ class LatestViews:
         """One feed's latest periods. A period that only other areas report stays, with null measures."""
         measures = self._layout.measures(feed)
         winners, stored, batch = self._sources([feed])
-        rows = _by_period(feed, stored[feed], batch, measures).join(winners.where(F.col("feed") == feed.name), batch)
+        # Period rows compress so well that they look small on disk. The hint keeps Spark from broadcasting them.
+        periods = _by_period(feed, stored[feed], batch, measures).hint("merge")
+        rows = periods.join(winners.where(F.col("feed") == feed.name), batch)
         if feed is FLOW:
             rows = rows.groupBy(*DAY, *_PERIOD).agg(*_pivot(measures, "flow_area"))
         return self._present(rows, measures)
