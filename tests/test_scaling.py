@@ -1,8 +1,18 @@
 """What keeps memory and shuffles bounded on large tables, shown on small ones."""
 
-from tests.support.builders import header, hour
+import re
+
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tests.support.builders import DAY, header, hour
 from tests.support.results import plan_of, rows
-from wattledger.queries import serving
+from wattledger.models.linear import fit_regression
+from wattledger.operators import spreading
+from wattledger.queries import market, serving
 
 
 def test_capacities_that_look_small_on_disk_are_not_broadcast(answer):
@@ -13,3 +23,39 @@ def test_capacities_that_look_small_on_disk_are_not_broadcast(answer):
     )
     assert "Broadcast" not in plan_of(view)
     assert rows(view, "no2_to_uk_mwh", "uk_to_no2_mwh") == [(2, 5)]
+
+
+@pytest.fixture
+def many(spark, monkeypatch) -> int:
+    """A number of rows that needs more tasks than Spark would use by itself, now that a task takes two."""
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2)
+    return 2 * (spark.sparkContext.defaultParallelism + 10)
+
+
+def widest_shuffle(result: DataFrame, first_key: str) -> int:
+    """The most partitions of any shuffle by that key that Spark may not merge."""
+    counts = re.findall(rf"hashpartitioning\({first_key}#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(result))
+    return max(map(int, counts), default=0)
+
+
+def one_price_per_market(count: int) -> dict[str, list]:
+    return {
+        "da_batch": [header(number, market=f"M{number}") for number in range(count)],
+        "da_price_hourly": [hour(number, 0, "UK", number) for number in range(count)],
+    }
+
+
+def test_regression_equals_spark_ml_without_keeping_its_examples(spark, monkeypatch):
+    inputs = {"wave": F.sin("id"), "saw": F.col("id") % 7, "flat": F.lit(2.0)}
+    examples = spark.range(300).withColumns(inputs).withColumn("label", 3 * F.col("wave") - F.col("saw") + F.cos("id"))
+    vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
+    expected = LinearRegression(solver="normal", regParam=0.3).fit(vectors).transform(vectors)
+    monkeypatch.setattr(type(examples), "persist", lambda *_: pytest.fail("the examples were cached"))
+    fitted = fit_regression(examples, F.col("label"), inputs, ridge=0.3)
+    assert expected.agg(F.max(F.abs(fitted - F.col("prediction")))).first()[0] < 1e-9
+    assert examples.select(fit_regression(examples, F.lit(0.1), inputs)).first()[0] == pytest.approx(0.1)
+
+
+def test_forecast_windows_get_more_tasks_with_more_rows(answer, many):
+    forecast = answer(market.price_forecast, DAY, **one_price_per_market(many))
+    assert widest_shuffle(forecast, "market") == many // 2

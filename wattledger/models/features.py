@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.clock import MARKET_ZONE, civil_hour, instant_on, micros_between
+from wattledger.operators.spreading import spread
 
 SERIES = ("market", "area_code")
 
@@ -22,15 +23,18 @@ def is_weekend() -> Column:
     return F.weekday("delivery_date") >= 5
 
 
-def with_history(series: DataFrame, value: Column, keys: Sequence[str] = SERIES) -> DataFrame:
+def with_history(
+    series: DataFrame, value: Column, keys: Sequence[str] = SERIES, row_count: int | None = None
+) -> DataFrame:
     """The rows whose series has a value on the previous delivery date, starting exactly 24 hours earlier.
 
     Adds that value as ``previous``; for the same time of day over the last weeks the ``recent_mean``, the
     ``recent_low`` and the ``usual`` value, which is the mean over like days (weekend or not) if
     ``has_like_days``; and for the whole previous day its ``day_mean``, ``day_low`` and a positive ``scale``.
+    The rows are counted first, unless a rough ``row_count`` is given.
     """
     weekend = is_weekend()
-    rows = series.withColumns(
+    rows = spread(series, series.count() if row_count is None else row_count, *keys).withColumns(
         {
             "_value": value,
             "_number": value.cast("double"),

@@ -25,10 +25,11 @@ def _split(
 ) -> tuple[DataFrame, DataFrame]:
     """Rows with history before the cutoff and from it on. Each side reads only the dates that it needs."""
     day = F.col("delivery_date")
-    recent = series.where(day >= cutoff - timedelta(days=features.HISTORY_DAYS))
+    is_past, is_recent = day < cutoff, day >= cutoff - timedelta(days=features.HISTORY_DAYS)
+    past_count, recent_count = series.agg(F.count_if(is_past), F.count_if(is_recent)).first()
     return (
-        features.with_history(series.where(day < cutoff), value, keys),
-        features.with_history(recent, value, keys).where(day >= cutoff),
+        features.with_history(series.where(is_past), value, keys, past_count),
+        features.with_history(series.where(is_recent), value, keys, recent_count).where(day >= cutoff),
     )
 
 

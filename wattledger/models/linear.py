@@ -1,36 +1,72 @@
-"""Fitting linear models with Spark ML and applying them as plain column expressions.
+"""Fitting linear models on the executors and applying them as plain column expressions.
 
 A fitted model is a few dozen numbers. As an expression it is evaluated in generated code, with no vectors built.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.sources.scratch import cached
+from wattledger.sources.shipping import ship_with_tasks
+
+# A variance below this share of a column's mean square is rounding error.
+_ROUNDING = 1e-12
+
+
+def _numbers(rows: DataFrame, label: Column, features: Mapping[str, Column]) -> DataFrame:
+    return rows.select(*(value.cast("double").alias(name) for name, value in {"label": label, **features}.items()))
 
 
 def _examples(rows: DataFrame, label: Column, features: Mapping[str, Column]) -> DataFrame:
-    columns = (value.cast("double").alias(name) for name, value in {"label": label, **features}.items())
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(rows.select(*columns)).select("label", "features")
+    return assembler.transform(_numbers(rows, label, features)).select("label", "features")
+
 
+def _weighted_sum(weights: np.ndarray, intercept: float, features: Mapping[str, Column]) -> Column:
+    terms = zip(weights.tolist(), features.values(), strict=True)
+    return sum((weight * value.cast("double") for weight, value in terms), F.lit(float(intercept)))
 
-def _weighted_sum(model, features: Mapping[str, Column]) -> Column:
-    terms = zip(model.coefficients.toArray().tolist(), features.values(), strict=True)
-    return sum((weight * value.cast("double") for weight, value in terms), F.lit(model.intercept))
+
+def _task_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The flattened Gram matrix of a constant and the columns, over all of a task's rows."""
+    gram = None
+    for batch in batches:
+        terms = np.array([np.ones(len(batch)), *(column.to_numpy() for column in batch.columns)])
+        gram = terms @ terms.T + (0.0 if gram is None else gram)
+    if gram is not None:
+        yield pa.record_batch({"gram": [gram.ravel()]})
 
 
 def fit_regression(rows: DataFrame, label: Column, features: Mapping[str, Column], ridge: float = 0.002) -> Column:
-    """The ridge regression of ``label`` on the features; 0 if there is nothing to learn from."""
-    with cached(_examples(rows, label, features)) as examples:
-        if not examples.count():
-            return F.lit(0.0)
-        return _weighted_sum(LinearRegression(solver="normal", regParam=ridge).fit(examples), features)
+    """The ridge regression of ``label`` on the features; 0 if there is nothing to learn from.
+
+    The rows are read once and not kept: each task reduces its own to one small matrix. The penalty is that of
+    Spark ML's ``LinearRegression``, on standardised features and label.
+    """
+    ship_with_tasks()
+    grams = _numbers(rows, label, features).mapInArrow(_task_gram, "gram array<double>")
+    totals = grams.groupBy(F.array_size("gram")).agg(Summarizer.sum(array_to_vector("gram")).alias("gram")).collect()
+    if not totals:
+        return F.lit(0.0)
+    gram = totals[0].gram.toArray().reshape(len(features) + 2, -1)
+    means, products = gram[0, 1:] / gram[0, 0], gram[1:, 1:] / gram[0, 0]
+    covariance = products - np.outer(means, means)
+    variance = covariance.diagonal()
+    varies = variance > _ROUNDING * products.diagonal()
+    weights = np.zeros(len(means))
+    if varies[0]:
+        used = np.flatnonzero(varies)[1:]
+        penalty = np.diag(ridge * variance[used] / np.sqrt(variance[0]))
+        weights[used] = np.linalg.lstsq(covariance[np.ix_(used, used)] + penalty, covariance[used, 0])[0]
+    return _weighted_sum(weights[1:], means[0] - weights @ means, features)
 
 
 def fit_probability(rows: DataFrame, event: Column, features: Mapping[str, Column], ridge: float = 0.001) -> Column:
@@ -39,4 +75,4 @@ def fit_probability(rows: DataFrame, event: Column, features: Mapping[str, Colum
         if not examples.count():
             return F.lit(0.5)
         model = LogisticRegression(family="binomial", regParam=ridge, maxIter=50, tol=1e-4).fit(examples)
-    return 1 / (1 + F.exp(-_weighted_sum(model, features)))
+    return 1 / (1 + F.exp(-_weighted_sum(model.coefficients.toArray(), model.intercept, features)))
