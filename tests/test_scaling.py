@@ -1,6 +1,7 @@
 """What keeps memory and shuffles bounded on large tables, shown on small ones."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support.builders import DAY, header, hour
-from tests.support.results import plan_of, rows
+from tests.support.results import plan_of, rows, values
 from wattledger.models.linear import fit_regression
 from wattledger.operators import spreading
+from wattledger.plans import fetching
 from wattledger.queries import market, serving
+from wattledger.sources.tables import REQUEST_LOG
 
 
 def test_capacities_that_look_small_on_disk_are_not_broadcast(answer):
@@ -59,3 +62,11 @@ def test_regression_equals_spark_ml_without_keeping_its_examples(spark, monkeypa
 def test_forecast_windows_get_more_tasks_with_more_rows(answer, many):
     forecast = answer(market.price_forecast, DAY, **one_price_per_market(many))
     assert widest_shuffle(forecast, "market") == many // 2
+
+
+def test_a_long_backfill_is_logged_by_many_tasks(warehouse_of, many):
+    warehouse = warehouse_of(api_endpoint=[(1, "FLOWS")])
+    queued = fetching.queue_backfill(warehouse, F.lit(True), DAY, DAY + timedelta(days=many - 1))
+    assert rows(queued, "request_id", "target_date") == [(1 + day, DAY + timedelta(days=day)) for day in range(many)]
+    per_file = warehouse.read(REQUEST_LOG).select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(values(per_file, "count")) <= 3

@@ -11,6 +11,7 @@ from wattledger.functions.clock import Day, day_or_today, instant_on, parse_day
 from wattledger.operators import planning
 from wattledger.operators.frames import highest_id
 from wattledger.operators.ordered import with_serial
+from wattledger.operators.spreading import tasks_for
 from wattledger.sources.scratch import scratch_folder, written
 from wattledger.sources.tables import (
     BATCHES,
@@ -69,9 +70,11 @@ def _queue(warehouse: Warehouse, plan: DataFrame, first_id: int, requested_at: C
     is_new = F.col("request_id") >= first_id
     warehouse.append(FETCH_QUEUE, plan)
     queued = warehouse.read(FETCH_QUEUE).where(is_new)
-    warehouse.append(REQUEST_LOG, queued.withColumn("requested_at", requested_at))
+    # The whole plan is logged under one day.
+    warehouse.append(REQUEST_LOG, queued.withColumn("requested_at", requested_at), tasks=tasks_for(queued.count()))
     logged = warehouse.read(REQUEST_LOG).where(is_new)
-    return logged.join(queued.select("request_id", "target_date", "http_headers"), "request_id")
+    # Both sides are as long as the plan, however small they look on disk.
+    return logged.join(queued.select("request_id", "target_date", "http_headers").hint("merge"), "request_id")
 
 
 def unfetched_requests(warehouse: Warehouse) -> DataFrame:

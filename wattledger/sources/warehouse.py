@@ -149,10 +149,13 @@ class Warehouse:
         self.rewrite(extract.table, extract.select(rows), label=str(writes[-1].number if writes else behind))
         return self.read(extract.table)
 
-    def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
-        """Add rows. An append whose ``label`` the table has already seen is skipped."""
+    def append(self, table: Table, rows: DataFrame, label: str = "", tasks: int = 1) -> None:
+        """Add rows. An append whose ``label`` the table has already seen is skipped.
+
+        Several ``tasks`` share the rows of a table with days evenly, however many of them fall on one day.
+        """
         if not label or all(write.label != label for write in _writes(self.root / table.name)):
-            self._write(table, _as_stored(table, rows), _APPEND, label)
+            self._write(table, _as_stored(table, rows), _APPEND, label, tasks)
 
     def replace(self, table: Table, rows: DataFrame, vacate: DataFrame | None = None, label: str = "") -> None:
         """Put rows in place of all stored rows with the same key.
@@ -224,7 +227,7 @@ class Warehouse:
         # Otherwise Spark wants all partitions to lie in one folder.
         return reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, label: str = "") -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, label: str = "", tasks: int = 1) -> None:
         folder = self.root / table.name
         number = 1 + max((write.number for write in _writes(folder, finished=False)), default=0)
         target = folder / _Write(number, mode, label).folder_name
@@ -233,7 +236,9 @@ class Warehouse:
             rows = rows.repartition(*table.key).sortWithinPartitions(*table.key, *map(F.asc_nulls_last, table.order))
         elif days:
             # A day gets one file, or several if it is large, and not one from every task.
-            rows = rows.hint("rebalance", *days).sortWithinPartitions(*days, next(iter(table.columns)))
+            order = [*days, next(iter(table.columns))]
+            rows = rows.repartitionByRange(tasks, *order) if tasks > 1 else rows.hint("rebalance", *days)
+            rows = rows.sortWithinPartitions(*order)
         rows.withColumn(_NUMBER, F.lit(number)).write.options(**MARK_SUCCESS).partitionBy(days).parquet(target.path)
 
 
