@@ -70,3 +70,9 @@ def test_a_long_backfill_is_logged_by_many_tasks(warehouse_of, many):
     assert rows(queued, "request_id", "target_date") == [(1 + day, DAY + timedelta(days=day)) for day in range(many)]
     per_file = warehouse.read(REQUEST_LOG).select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(values(per_file, "count")) <= 3
+
+
+def test_the_hourly_grid_gets_more_tasks_with_more_rows(answer, many):
+    grid = answer(market.hourly_price_series, **one_price_per_market(many))
+    assert widest_shuffle(grid, "market") == many // 2
+    assert grid.count() == 24 * many

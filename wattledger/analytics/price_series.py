@@ -11,6 +11,7 @@ from wattledger.functions.aggregates import exact_mean
 from wattledger.functions.clock import MARKET_ZONE, civil_date, civil_hour, epoch_hour, hour_start, instant_on
 from wattledger.functions.measures import MILLION, millionths
 from wattledger.operators.latest import daily_price_figures
+from wattledger.operators.spreading import spread
 from wattledger.sources.tables import TableReader
 
 SERIES = ["market", "area_code"]
@@ -29,7 +30,7 @@ def hourly_grid(prices: DataFrame, max_age_hours: int = 6, zone: str = MARKET_ZO
     day = civil_date(hour_start(F.col("hour")), zone)
     # Most periods last an hour, so the means hardly shrink the data. One shuffle serves them and the window.
     priced = (
-        prices.repartition(*SERIES)
+        spread(prices, prices.count(), *SERIES)
         .groupBy(*SERIES, epoch_hour("delivery_start").alias("hour"))
         .agg(exact_mean("price").alias("price"))
         .withColumns(
