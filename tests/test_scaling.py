@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import DAY, header, hour
 from tests.support.results import plan_of, rows, values
+from wattledger.models import features
 from wattledger.models.linear import fit_regression
 from wattledger.operators import spreading
 from wattledger.plans import fetching
@@ -76,3 +77,14 @@ def test_the_hourly_grid_gets_more_tasks_with_more_rows(answer, many):
     grid = answer(market.hourly_price_series, **one_price_per_market(many))
     assert widest_shuffle(grid, "market") == many // 2
     assert grid.count() == 24 * many
+
+
+def test_the_previous_day_is_added_without_shuffling_a_series_again(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    days = [DAY + timedelta(days=number) for number in range(3)]
+    series = spark.createDataFrame([(name, day) for name in "MN" for day in days], ["market", "delivery_date"])
+    daily = spark.createDataFrame([("M", days[0], 0.5), ("M", None, 0.7)], ["market", "delivery_date", "load"])
+    joined = features.with_previous_day(series.repartition("market"), daily, ["market"])
+    assert not re.search(r"hashpartitioning\(.*delivery_date", plan_of(joined))
+    assert joined.count() == 6
+    assert rows(joined.dropna(), "market", "delivery_date", "load") == [("M", days[1], 0.5)]

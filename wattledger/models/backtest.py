@@ -35,6 +35,9 @@ _RIDGE = 1.0
 
 _CELL = [*DAY, "area_code", "delivery_start"]
 _WEEK = ["market", "week"]
+# What fitting and scoring need of a case: the columns that a series' whole day shares, and the others.
+_OF_DAY = [*_WEEK, "delivery_date", "day_mean", "scale", "net_demand", "full_share"]
+_OF_PERIOD = ["has_like_days", "hour", "price", "known", "previous", "recent_mean", "usual"]
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,8 @@ def _forecast_cases(tables: TableReader) -> DataFrame:
     headers = known_by(tables.read(BATCHES), tables.read(REQUEST_LOG), FORECAST_TIME, days_before=0)
     headers = materialize(headers.select("batch_id", "feed", *DAY, "delivery_area", "is_known"))
     then = _WithHeaders(tables.spark, tables, headers.where("is_known"))
-    cells = known_and_served(headers.where(F.col("feed") == PRICE.name), tables.read(PRICE.period_table))
+    prices = tables.read(PRICE.period_table)
+    cells = known_and_served(headers.where(F.col("feed") == PRICE.name), prices)
     cells = cells.select(*_CELL, F.col("new_price").alias("price"), F.col("old_price").alias("known"))
 
     bought, sold = F.col("buy_mwh").cast("double"), F.col("sell_mwh").cast("double")
@@ -74,32 +78,41 @@ def _forecast_cases(tables: TableReader) -> DataFrame:
         .agg((F.sum("full_periods") / F.sum("periods")).alias("full_share"))
     )
     fundamentals = demand.join(congestion, [*DAY, "area_code"], "full")
-    return features.with_previous_day(features.with_history(cells, F.col("known")), fundamentals, features.SERIES)
+    cases = features.with_history(cells, F.col("known"), row_count=prices.count())
+    return features.with_previous_day(cases, fundamentals, features.SERIES)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
+def _symmetric(triangle: np.ndarray, size: int) -> np.ndarray:
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = triangle
+    return upper + np.triu(upper, 1).T
+
+
 def _partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms = np.column_stack([column.to_numpy() for column in batch.drop_columns(_WEEK).columns])
         places = pa.table(batch.select(_WEEK)).append_column("place", pa.array(np.arange(len(terms))))
         weeks = places.group_by(_WEEK, use_threads=False).aggregate([("place", "list")])
         blocks = (terms[chosen.values.to_numpy()] for chosen in weeks["place_list"])
-        grams = pa.array([(block.T @ block).ravel() for block in blocks])
+        upper = np.triu_indices(terms.shape[1])
+        grams = pa.array([(block.T @ block)[upper] for block in blocks])
         yield from weeks.select(_WEEK).append_column("gram", grams).to_batches()
 
 
 def _weekly_grams(cases: DataFrame, columns: list[Column]) -> DataFrame:
-    """Per market and week, the flattened Gram matrix of the columns over the prices that were known in time.
+    """Per market and week, the upper triangle of the columns' Gram matrix over the prices known in time.
 
     Tasks reduce their own rows, and only the matrices are shuffled. A week without such prices gets zeros.
     """
     terms = (value.alias(f"term_{place}") for place, value in enumerate(columns))
     layout = "market string, week int, gram array<double>"
     partial = cases.where(F.col("known").isNotNull()).select(*_WEEK, *terms).mapInArrow(_partial_grams, layout)
-    zeros = cases.select(*_WEEK).distinct().withColumn("gram", F.array_repeat(F.lit(0.0), len(columns) ** 2))
+    entries = len(columns) * (len(columns) + 1) // 2
+    zeros = cases.select(*_WEEK).distinct().withColumn("gram", F.array_repeat(F.lit(0.0), entries))
     total = vector_to_array(Summarizer.sum(array_to_vector("gram")))
     return partial.unionByName(zeros).groupBy(*_WEEK).agg(total.alias("gram"))
 
@@ -122,7 +135,7 @@ def _weekly_weights(cases: DataFrame, columns: list[Column], widths: list[int])
         for week in weeks:
             prior = pooled_grams[pooled_weeks < week].sum(axis=0)
             gram = own_grams[weeks < week].sum(axis=0) + prior * min(1.0, _POOLED_ROWS / max(prior[0], 1.0))
-            gram = gram.reshape(size, size) + _RIDGE * np.eye(size)
+            gram = _symmetric(gram, size) + _RIDGE * np.eye(size)
             fitted = [np.linalg.solve(gram[:width, :width], gram[:width, -1]) for width in widths]
             fits.append(fitted if prior[0] else None)
         return market.select(_WEEK).append_column("weights", pa.array(fits, pa.list_(pa.list_(pa.float64()))))
@@ -138,8 +151,10 @@ def weekly_scores(tables: TableReader) -> DataFrame:
     """
     ship_with_tasks()
     cases = _forecast_cases(tables).withColumn("week", F.unix_date(F.trunc("delivery_date", "week")))
+    # With a day's rows side by side, what they share takes next to no room in files and shuffles.
+    cases = cases.sortWithinPartitions(*features.SERIES, "delivery_start").select(*_OF_DAY, *_OF_PERIOD)
     with staging(tables.spark, "backtest") as stage:
-        return materialize(_score_weeks(stage(cases.drop("delivery_start", "recent_low", "day_low"))))
+        return materialize(_score_weeks(stage(cases)))
 
 
 def _score_weeks(cases: DataFrame) -> DataFrame:

@@ -71,9 +71,18 @@ def with_history(
 
 
 def with_previous_day(rows: DataFrame, daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns that ``daily`` has for the delivery date before each row's; null where it has none."""
-    shifted = daily.withColumn("delivery_date", F.date_add("delivery_date", 1))
-    return rows.join(shifted, [*keys, "delivery_date"], "left")
+    """Add the columns that ``daily`` has for the delivery date before each row's; null where it has none.
+
+    ``daily`` has one row per series and date. A series' days are joined as one map, so rows that come from
+    :func:`with_history` stay where they are.
+    """
+    names = daily.drop(*keys, "delivery_date").columns
+    entry = F.struct(F.date_add("delivery_date", 1), F.struct(*names))
+    dated = daily.where(F.col("delivery_date").isNotNull())
+    by_series = dated.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_days"))
+    joined = rows.join(by_series.hint("merge"), list(keys), "left")
+    found = joined.withColumn("_found", F.try_element_at("_days", F.col("delivery_date")))
+    return found.select(*rows.columns, "_found.*")
 
 
 def departure(value: str, limit: float = 1.0) -> Column:
