@@ -88,3 +88,10 @@ def test_the_previous_day_is_added_without_shuffling_a_series_again(spark, setti
     assert not re.search(r"hashpartitioning\(.*delivery_date", plan_of(joined))
     assert joined.count() == 6
     assert rows(joined.dropna(), "market", "delivery_date", "load") == [("M", days[1], 0.5)]
+
+
+def test_revisions_get_more_tasks_with_more_rows(answer, many):
+    fetches = one_price_per_market(many) | {"da_batch": [header(number) for number in range(many)]}
+    revisions = answer(market.price_revisions, **fetches)
+    assert widest_shuffle(revisions, "batch_id") == many // 2
+    assert rows(revisions, "old_price", "new_price") == [(number, number + 1) for number in range(many - 1)]

@@ -9,6 +9,7 @@ from wattledger.functions.clock import instant_on
 from wattledger.functions.logic import filled
 from wattledger.operators.latest import DAY, placed
 from wattledger.operators.ordered import with_previous_id
+from wattledger.operators.spreading import spread
 
 _CELL = ["delivery_start", "area_code"]
 
@@ -23,10 +24,11 @@ def _side_by_side(pairs: DataFrame, prices: DataFrame, old_id: str, new_id: str)
         F.struct(F.col(old_id).alias("source_id"), F.lit(False).alias("is_new")),
         F.struct(F.col(new_id).alias("source_id"), F.lit(True).alias("is_new")),
     )
-    is_new = F.col("is_new")
+    is_new, row_count = F.col("is_new"), prices.count()
+    sources = spread(prices, row_count, "batch_id").withColumnRenamed("batch_id", "source_id")
+    dealt = sources.join(pairs.select("*", F.inline(sides)).hint("merge"), "source_id")
     return (
-        prices.withColumnRenamed("batch_id", "source_id")
-        .join(pairs.select("*", F.inline(sides)), "source_id")
+        spread(dealt, row_count, new_id)
         .groupBy(*pairs.columns, *_CELL)
         .agg(
             F.max(F.when(~is_new, F.col("price"))).alias("old_price"),
@@ -71,7 +73,9 @@ def known_and_served(price_batches: DataFrame, prices: DataFrame) -> DataFrame:
     # Most days were not fetched again after the cutoff. Their rows have nothing to be lined up with.
     still_served = F.col("batch_id").eqNullSafe(F.col("latest_id"))
     same = {"old_price": F.col("price"), "new_price": F.col("price"), "in_old": F.lit(True), "in_new": F.lit(True)}
-    unchanged = prices.join(pairs.where(still_served), "batch_id").withColumns(same).drop("price", "delivery_end")
+    # Both kinds of day read the prices from one and the same shuffle.
+    unchanged = spread(prices, prices.count(), "batch_id").join(pairs.where(still_served).hint("merge"), "batch_id")
+    unchanged = unchanged.withColumns(same).drop("price", "delivery_end")
     return unchanged.unionByName(_side_by_side(pairs.where(~still_served), prices, "batch_id", "latest_id"))
 
 
