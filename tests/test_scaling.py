@@ -95,3 +95,9 @@ def test_revisions_get_more_tasks_with_more_rows(answer, many):
     revisions = answer(market.price_revisions, **fetches)
     assert widest_shuffle(revisions, "batch_id") == many // 2
     assert rows(revisions, "old_price", "new_price") == [(number, number + 1) for number in range(many - 1)]
+
+
+def test_spikes_are_ranked_by_more_tasks_with_more_rows(answer, many):
+    spikes = answer(market.price_spikes, 2, **one_price_per_market(many))
+    assert widest_shuffle(spikes, "batch_id") == many // 2
+    assert rows(spikes, "place", "price") == [(1, many - 1), (2, many - 2)]

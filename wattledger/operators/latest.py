@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattledger.feeds import FLOW, PRICE, STANDARD_FEEDS, Feed
 from wattledger.functions.logic import filled
 from wattledger.operators.frames import union_all
+from wattledger.operators.spreading import spread
 from wattledger.sources.tables import TableReader
 
 DAY = ["market", "delivery_date"]
@@ -69,9 +70,10 @@ def served_batches(batches: DataFrame) -> DataFrame:
 def latest_rows(
     tables: TableReader, feed: Feed, per: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The period rows of each :func:`latest_batch` of a feed, with that batch's columns."""
+    """The period rows of each :func:`latest_batch` of a feed, with that batch's columns, partitioned by batch."""
     winners = latest_batch(feed_batches(tables, feed), per, carry)
-    return tables.read(feed.period_table).join(winners, "batch_id")
+    periods = tables.read(feed.period_table)
+    return spread(periods, periods.count(), "batch_id").join(winners.hint("merge"), "batch_id")
 
 
 def current_values(tables: TableReader, feed: Feed, carry: Sequence[str] = ()) -> DataFrame:
