@@ -101,3 +101,14 @@ def test_spikes_are_ranked_by_more_tasks_with_more_rows(answer, many):
     spikes = answer(market.price_spikes, 2, **one_price_per_market(many))
     assert widest_shuffle(spikes, "batch_id") == many // 2
     assert rows(spikes, "place", "price") == [(1, many - 1), (2, many - 2)]
+
+
+def test_the_energy_balance_gets_more_tasks_with_more_rows(answer, many):
+    balance = answer(
+        market.area_energy_balance,
+        da_batch=[header(1, "flow", delivery_area="UK"), header(2, "volume")],
+        da_flow_hourly=[hour(1, number, "NO2", 3, 1) for number in range(many)],
+        da_vol_hourly=[hour(2, number, "UK", 7, 4) for number in range(many)],
+    )
+    assert widest_shuffle(balance, "partner_id") == 3 * many // 2
+    assert rows(balance, "periods", "net_bought_mwh", "net_import_mwh", "max_gap") == [(many, 3 * many, 2 * many, 1)]

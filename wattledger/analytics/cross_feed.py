@@ -16,6 +16,7 @@ from wattledger.functions.clock import MICROS_PER_HOUR, instant_on, micros_betwe
 from wattledger.functions.logic import filled
 from wattledger.functions.measures import DECIMAL
 from wattledger.operators.latest import DAY, current_values, feed_batches, latest_batch, latest_rows
+from wattledger.operators.spreading import spread
 from wattledger.sources.tables import TableReader
 
 _CELL = [*DAY, "area_code", "delivery_start"]
@@ -206,10 +207,16 @@ def energy_balance(tables: TableReader) -> DataFrame:
         return F.struct(F.col(area).alias("area_code"), F.col(other).alias("other"), report.alias("report"))
 
     ends = F.array(end("delivery_area", "connection_area", True), end("connection_area", "delivery_area", False))
-    inflows = (
+    reports = (
         _paired_rows(tables, FLOW, VOLUME)
         .where(filled("flow_import", "flow_export") & (F.col("connection_area") != F.col("delivery_area")))
         .select("partner_id", *DAY, *_SPAN, F.inline(ends))
+    )
+    # One shuffle of each side serves both groupings and the join.
+    row_count = 2 * tables.read(FLOW.period_table).count() + tables.read(VOLUME.period_table).count()
+    volumes = _lasting(_partner_table(tables, VOLUME)).where(filled("buy_mwh", "sell_mwh"))
+    inflows = (
+        spread(reports, row_count, *_PRICE_KEY)
         .groupBy(*_PRICE_KEY, *DAY, "other")
         .agg(F.max_by("report.inflow", "report.is_own").alias("inflow"))
         .groupBy(*_PRICE_KEY, *DAY)
@@ -221,8 +228,7 @@ def energy_balance(tables: TableReader) -> DataFrame:
         return (F.sum(power * _exact_length()) / MICROS_PER_HOUR).cast("decimal(38,6)")
 
     return (
-        _lasting(_partner_table(tables, VOLUME))
-        .where(filled("buy_mwh", "sell_mwh"))
+        spread(volumes, row_count, *_PRICE_KEY)
         .join(inflows, _PRICE_KEY)
         .groupBy(*DAY, "area_code")
         .agg(
