@@ -15,7 +15,7 @@ from wattledger.models import features
 from wattledger.models.linear import fit_regression
 from wattledger.operators import spreading
 from wattledger.plans import fetching
-from wattledger.queries import market, serving
+from wattledger.queries import audits, market, serving
 from wattledger.sources.tables import REQUEST_LOG
 
 
@@ -112,3 +112,14 @@ def test_the_energy_balance_gets_more_tasks_with_more_rows(answer, many):
     )
     assert widest_shuffle(balance, "partner_id") == 3 * many // 2
     assert rows(balance, "periods", "net_bought_mwh", "net_import_mwh", "max_gap") == [(many, 3 * many, 2 * many, 1)]
+
+
+def test_the_mirror_audit_gets_more_tasks_with_more_rows(answer, many):
+    ends = [(1, "NO2", 3, 1), (2, "UK", 1, 5)]
+    gaps = answer(
+        audits.flow_mirror_audit,
+        da_batch=[header(1, "flow", delivery_area="UK"), header(2, "flow", delivery_area="NO2")],
+        da_flow_hourly=[hour(batch, number, *report) for batch, *report in ends for number in range(many)],
+    )
+    assert widest_shuffle(gaps, "market") == many
+    assert rows(gaps, "periods", "mismatches", "max_gap") == [(many, many, 2)]

@@ -18,6 +18,7 @@ from wattledger.functions.clock import (
 from wattledger.functions.logic import any_of, filled
 from wattledger.operators.frames import join_null_safe, union_all
 from wattledger.operators.latest import DAY, area_of, latest_batch, placed
+from wattledger.operators.spreading import spread
 
 # Published day totals have one decimal, so they may be off by half a rounding step.
 TOTAL_TOLERANCE = Decimal("0.05")
@@ -208,7 +209,8 @@ def flow_mirror_gaps(flows: DataFrame) -> DataFrame:
     )
     gap = F.greatest(F.max("into_a") - F.min("into_a"), F.max("into_b") - F.min("into_b"))
     return (
-        reports.groupBy(*link, "delivery_start")
+        spread(reports, flows.count(), *link)
+        .groupBy(*link, "delivery_start")
         .agg(F.count("*").alias("ends"), gap.alias("gap"))
         .where(F.col("ends") == 2)
         .groupBy(*link)
