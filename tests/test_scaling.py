@@ -14,7 +14,8 @@ from tests.support.results import plan_of, rows, values
 from wattledger.models import features
 from wattledger.models.linear import fit_regression
 from wattledger.operators import spreading
-from wattledger.plans import fetching
+from wattledger.operators.views import FEED_VIEWS
+from wattledger.plans import exporting, fetching
 from wattledger.queries import audits, market, serving
 from wattledger.sources.tables import REQUEST_LOG
 
@@ -123,3 +124,10 @@ def test_the_mirror_audit_gets_more_tasks_with_more_rows(answer, many):
     )
     assert widest_shuffle(gaps, "market") == many
     assert rows(gaps, "periods", "mismatches", "max_gap") == [(many, many, 2)]
+
+
+def test_views_exported_side_by_side_broadcast_nothing(folder_of, tmp_path, monkeypatch):
+    exported = []
+    monkeypatch.setattr(exporting, "write_export", lambda view, *_: exported.append(view))
+    exporting.export_views(folder_of(**one_price_per_market(2)), FEED_VIEWS, str(tmp_path)).raise_failures()
+    assert ["Broadcast" in plan_of(view) for view in exported] == [False] * len(FEED_VIEWS)

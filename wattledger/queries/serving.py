@@ -118,6 +118,7 @@ def view_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
             wide_sum("total").alias("value_sum"),
             F.min("delivery_start").alias("first_start"),
             F.max("delivery_end").alias("last_end"),
-            F.count_distinct("time_window_gmt").alias("labels"),
+            # A day's few labels combine where they are read. A distinct count would shuffle every row.
+            F.array_size(F.collect_set("time_window_gmt")).cast("bigint").alias("labels"),
         )
     )
