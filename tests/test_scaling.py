@@ -18,6 +18,7 @@ from wattledger.operators.views import FEED_VIEWS
 from wattledger.plans import exporting, fetching
 from wattledger.queries import audits, market, serving
 from wattledger.sources.tables import REQUEST_LOG
+from wattledger.streaming import loading
 
 
 def test_capacities_that_look_small_on_disk_are_not_broadcast(answer):
@@ -131,3 +132,15 @@ def test_views_exported_side_by_side_broadcast_nothing(folder_of, tmp_path, monk
     monkeypatch.setattr(exporting, "write_export", lambda view, *_: exported.append(view))
     exporting.export_views(folder_of(**one_price_per_market(2)), FEED_VIEWS, str(tmp_path)).raise_failures()
     assert ["Broadcast" in plan_of(view) for view in exported] == [False] * len(FEED_VIEWS)
+
+
+@pytest.mark.parametrize(("limit", "estimate", "join"), [(1, "-1", "BroadcastHashJoin"), (0, "10m", "SortMergeJoin")])
+def test_replaced_days_are_joined_by_their_count(spark, warehouse_of, settings, monkeypatch, limit, estimate, join):
+    warehouse, table = warehouse_of(), loading.served_table()
+    columns = ["market", "delivery_date", "uk_gbp"]
+    warehouse.rewrite(table, spark.createDataFrame([("M", DAY, 1), ("N", DAY, 2)], columns))
+    warehouse.replace(table, spark.createDataFrame([("M", DAY, 3)], columns))
+    settings({"spark.sql.autoBroadcastJoinThreshold": estimate})
+    monkeypatch.setattr("wattledger.sources.warehouse._MAX_BROADCAST_KEYS", limit)
+    assert join in plan_of(warehouse.read(table))
+    assert rows(warehouse.read(table), "market", "uk_gbp") == [("M", 3), ("N", 2)]

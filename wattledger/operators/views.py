@@ -88,7 +88,7 @@ class Layout:
         combined = view == COMBINED_VIEW
         feeds = STANDARD_FEEDS if combined else [_feed_of(view)]
         measures = {item.name: DECIMAL for feed in feeds for item in self.measures(feed, combined)}
-        return Table(view, KEY_COLUMNS | measures, key=DAY_KEY, never_null=DAY_KEY)
+        return Table(view, KEY_COLUMNS | measures, key=DAY_KEY, never_null=DAY_KEY, few_keys=True)
 
 
 def measure_total(rows: DataFrame) -> Column:

@@ -25,6 +25,7 @@ class Table:
     A warehouse partitions a table by the date column ``day``. If that is none of the ``columns``, it is the UTC date
     of the instant ``day_from``, or else comes with the rows that are written. ``annotations`` are columns that a later
     job fills in. Both are part of :attr:`stored` only. With an ``order``, each key's rows lie together in that order.
+    A table has ``few_keys`` if each stands for many rows, so that counting keys costs far less than shuffling rows.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     day_from: str | None = None
     annotations: Mapping[str, str] = field(default_factory=dict)
     order: tuple[str, ...] = ()
+    few_keys: bool = False
 
     @property
     def stored(self) -> "Table":

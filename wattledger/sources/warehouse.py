@@ -33,6 +33,9 @@ _NUMBER, _VACATED = "_write", "_vacated"
 # An extract is stored anew when its source is this many writes ahead of it.
 EXTRACT_LAG = 4
 
+# A replaced key takes about 100 bytes, so this bounds a broadcast at some 20 MB.
+_MAX_BROADCAST_KEYS = 200_000
+
 
 class _Write(NamedTuple):
     number: int
@@ -213,6 +216,10 @@ class Warehouse:
         replacements = [write for write in (writes[1:] if base is None else writes) if write.mode == _REPLACE]
         if replacements:
             newest = self._scan(table, replacements).groupBy(*table.key).agg(F.max(_NUMBER).alias(_NUMBER))
+            if table.few_keys:
+                # Left to its estimates, Spark shuffles all rows, only then finds that it can broadcast the keys,
+                # and has single tasks read back all that a scan of several files put out.
+                newest = newest.hint("broadcast" if newest.count() <= _MAX_BROADCAST_KEYS else "merge")
             # Only through a plain equality does Catalyst carry a reader's filter over to the replaced keys.
             same_key = [
                 rows[name] == newest[name] if name in table.never_null else rows[name].eqNullSafe(newest[name])

@@ -71,7 +71,8 @@ def refresh_served(warehouse: Warehouse, layout: Layout = DEFAULT_LAYOUT) -> Non
         warehouse.rewrite(table, views.combined(), label=version)
     elif headers.inputFiles():
         with cached(placed(headers).select(*DAY).distinct()) as days:
-            warehouse.replace(table, views.on_days(days).combined(), vacate=days, label=version)
+            # Cached rows keep all their shuffle partitions, each of which would become a tiny file.
+            warehouse.replace(table, views.on_days(days).combined(), vacate=days.hint("rebalance"), label=version)
 
 
 def start_ingest_to_served(
