@@ -13,7 +13,7 @@ from tests.support.builders import DAY, header, hour
 from tests.support.results import plan_of, rows, values
 from wattledger.models import features
 from wattledger.models.linear import fit_regression
-from wattledger.operators import spreading
+from wattledger.operators import pruning, spreading
 from wattledger.operators.views import FEED_VIEWS
 from wattledger.plans import exporting, fetching
 from wattledger.queries import audits, market, serving
@@ -144,3 +144,15 @@ def test_replaced_days_are_joined_by_their_count(spark, warehouse_of, settings,
     monkeypatch.setattr("wattledger.sources.warehouse._MAX_BROADCAST_KEYS", limit)
     assert join in plan_of(warehouse.read(table))
     assert rows(warehouse.read(table), "market", "uk_gbp") == [("M", 3), ("N", 2)]
+
+
+def test_rows_of_other_batches_are_dropped_even_if_the_batches_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "_MAX_BROADCAST_KEYS", 10)
+    periods = spark.range(-200, 200).toDF("batch_id")
+    wanted = periods.where("batch_id % 3 = 0")
+    monkeypatch.setattr(pruning, "_MAX_BROADCAST_MASKS", 10)
+    assert rows(pruning.select_batches(wanted).thin_out(periods), "batch_id") == rows(wanted, "batch_id")
+    monkeypatch.setattr(pruning, "_MAX_BROADCAST_MASKS", 2)
+    unthinned = pruning.select_batches(wanted).thin_out(periods)
+    assert "Broadcast" not in plan_of(unthinned)
+    assert wanted.subtract(unthinned).isEmpty()

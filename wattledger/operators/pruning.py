@@ -4,7 +4,7 @@ A join cannot skip files, but literals reach the Parquet reader, which then skip
 every row group outside a range. So the wanted keys are looked at first, and go into a filter beside the join.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ _BUCKETS = 4_096
 _MAX_RANGES = 16
 # A key takes about 100 bytes, so this bounds a broadcast at some 20 MB.
 _MAX_BROADCAST_KEYS = 200_000
+# A mask marks up to 64 neighbouring ids in about 40 bytes, so this bounds a broadcast at the same size.
+_MAX_BROADCAST_MASKS = 500_000
 
 
 def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
@@ -34,18 +36,32 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
     return any_of([*conditions, F.col(day).isNull()] if None in numbers else conditions)
 
 
+def _mask_and_bit() -> tuple[Column, Column]:
+    """The number of the mask that stands for a row's ``batch_id``, and the id's place in that mask."""
+    return F.shiftright("batch_id", 6), F.col("batch_id").bitwiseAND(63).cast("int")
+
+
 @dataclass(frozen=True)
 class BatchSelection:
     """Some batches, ready to be joined, and a condition on ``batch_id`` that holds for at least all of them."""
 
     batches: DataFrame
     in_range: Column
-    count: int
+    most_masks: int
+
+    def where(self, condition: Column) -> "BatchSelection":
+        """Those of the batches that meet a condition."""
+        return replace(self, batches=self.batches.where(condition))
 
     def thin_out(self, periods: DataFrame) -> DataFrame:
         """Drop as many period rows of other batches as is possible without a shuffle."""
         periods = periods.where(self.in_range)
-        return periods.join(self.batches, "batch_id", "left_semi") if self.count <= _MAX_BROADCAST_KEYS else periods
+        if self.most_masks > _MAX_BROADCAST_MASKS:
+            return periods
+        number, bit = _mask_and_bit()
+        marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+        masks = self.batches.groupBy(number.alias("_number")).agg(marks.alias("_mask"))
+        return periods.join(F.broadcast(masks), (number == F.col("_number")) & (F.getbit("_mask", bit) == 1), "semi")
 
 
 def covering_ranges(spans: list[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
@@ -79,4 +95,5 @@ def select_batches(batches: DataFrame) -> BatchSelection:
     """
     batches = materialize(batches)
     in_range, count = near_ids_of(batches, "batch_id")
-    return BatchSelection(_broadcast_if_few(batches, count), in_range, count)
+    most_masks = count if count <= _MAX_BROADCAST_MASKS else batches.select(_mask_and_bit()[0]).distinct().count()
+    return BatchSelection(_broadcast_if_few(batches, count), in_range, most_masks)

@@ -135,6 +135,10 @@ class LatestViews:
         """The views of the given distinct ``market`` and ``delivery_date`` pairs."""
         return LatestViews(self._tables, self._layout, on_days_of(days, "delivery_date"), days.select(*DAY))
 
+    def on_all_days(self) -> "LatestViews":
+        """The whole views, with the served batches worked out beforehand so that no others' rows are shuffled."""
+        return LatestViews(self._tables, self._layout, F.lit(True))
+
     def named(self, view: str) -> DataFrame:
         """One of :data:`VIEW_NAMES`."""
         return self.combined() if view == COMBINED_VIEW else self.of(_feed_of(view))
@@ -142,10 +146,10 @@ class LatestViews:
     def of(self, feed: Feed) -> DataFrame:
         """One feed's latest periods. A period that only other areas report stays, with null measures."""
         measures = self._layout.measures(feed)
-        winners, stored, batch = self._sources([feed])
+        winners, stored, batch = self._sources([feed], F.col("feed") == feed.name)
         # Period rows compress so well that they look small on disk. The hint keeps Spark from broadcasting them.
         periods = _by_period(feed, stored[feed], batch, measures).hint("merge")
-        rows = periods.join(winners.where(F.col("feed") == feed.name), batch)
+        rows = periods.join(winners, batch)
         if feed is FLOW:
             rows = rows.groupBy(*DAY, *_PERIOD).agg(*_pivot(measures, "flow_area"))
         return self._present(rows, measures)
@@ -157,7 +161,8 @@ class LatestViews:
         Stacking the feeds costs one join and one aggregation, where joining five views would cost nine joins.
         """
         measures = {feed: self._layout.measures(feed, combined=True) for feed in STANDARD_FEEDS}
-        winners, stored, batch = self._sources(STANDARD_FEEDS)
+        has_columns = (F.col("feed") != FLOW.name) | F.col("flow_area").isin(*self._layout.areas)
+        winners, stored, batch = self._sources(STANDARD_FEEDS, has_columns)
 
         def contribution(feed: Feed) -> DataFrame:
             rows = stored[feed]
@@ -167,11 +172,12 @@ class LatestViews:
                 rows = rows.where(F.col("area_code").isin(*self._layout.areas))
             return _by_period(feed, rows, batch, measures[feed]).withColumn("feed", F.lit(feed.name))
 
-        winners = winners.where((F.col("feed") != FLOW.name) | F.col("flow_area").isin(*self._layout.areas))
         pivoted = [item for feed in STANDARD_FEEDS if feed is not FLOW for item in measures[feed]]
         rows = (
             union_all(map(contribution, STANDARD_FEEDS))
             .join(winners, [*batch, "feed"])
+            # A batch's rows stay together this way, and compress far better than when dealt out by period.
+            .repartition(*DAY)
             .groupBy(*DAY, *_PERIOD)
             .agg(
                 F.bool_or(F.col("feed") == PRICE.name).alias("priced"),
@@ -199,20 +205,21 @@ class LatestViews:
             headers = headers.where((F.col("feed") != CAPACITY.name) | (F.col("delivery_area") == area))
         return served_batches(headers).select("batch_id", "feed", *DAY, "flow_area")
 
-    def _sources(self, feeds: Sequence[Feed]) -> tuple[DataFrame, dict[Feed, DataFrame], list[str]]:
-        """The served batches, the feeds' period rows, and the columns on which the two meet.
+    def _sources(self, feeds: Sequence[Feed], wanted: Column) -> tuple[DataFrame, dict[Feed, DataFrame], list[str]]:
+        """The ``wanted`` served batches, the feeds' period rows, and the columns on which the two meet.
 
         Headers are read first. A load stores them last, so their rows are then sure to be there.
         """
         winners = self._winners()
         stored = {feed: self._tables.read_stored(feed.period_table, self._dates) for feed in feeds}
         if all("delivery_date" in rows.columns for rows in stored.values()):
-            return winners, stored, ["batch_id", "delivery_date"]
+            return winners.where(wanted), stored, ["batch_id", "delivery_date"]
         if self._dates is None:
-            return winners, stored, ["batch_id"]
+            return winners.where(wanted), stored, ["batch_id"]
         self._selection = self._selection or select_batches(winners)
-        thinned = {feed: self._selection.thin_out(rows) for feed, rows in stored.items()}
-        return self._selection.batches, thinned, ["batch_id"]
+        selection = self._selection.where(wanted)
+        thinned = {feed: selection.thin_out(rows) for feed, rows in stored.items()}
+        return selection.batches, thinned, ["batch_id"]
 
     def _present(self, rows: DataFrame, measures: list[Measure]) -> DataFrame:
         labelled = rows.withColumn("time_window_gmt", window_label(*_PERIOD, self._layout.zone))

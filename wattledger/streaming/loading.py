@@ -68,7 +68,7 @@ def refresh_served(warehouse: Warehouse, layout: Layout = DEFAULT_LAYOUT) -> Non
     table, views, version = served_table(layout), LatestViews(warehouse, layout), warehouse.version(BATCHES)
     headers = warehouse.news_for(table, BATCHES)
     if headers is None:
-        warehouse.rewrite(table, views.combined(), label=version)
+        warehouse.rewrite(table, views.on_all_days().combined(), label=version)
     elif headers.inputFiles():
         with cached(placed(headers).select(*DAY).distinct()) as days:
             # Cached rows keep all their shuffle partitions, each of which would become a tiny file.
