@@ -13,9 +13,10 @@ from tests.support.builders import DAY, header, hour
 from tests.support.results import plan_of, rows, values
 from wattledger.models import features
 from wattledger.models.linear import fit_regression
-from wattledger.operators import pruning, spreading
+from wattledger.operators import pruning, restatement, spreading
 from wattledger.operators.views import FEED_VIEWS
 from wattledger.plans import exporting, fetching
+from wattledger.plans.monitoring import report_table
 from wattledger.queries import audits, market, serving
 from wattledger.sources.tables import REQUEST_LOG
 from wattledger.streaming import loading
@@ -156,3 +157,12 @@ def test_rows_of_other_batches_are_dropped_even_if_the_batches_are_too_many_to_b
     unthinned = pruning.select_batches(wanted).thin_out(periods)
     assert "Broadcast" not in plan_of(unthinned)
     assert wanted.subtract(unthinned).isEmpty()
+
+
+def test_reports_are_compared_by_more_tasks_with_more_rows(spark, many):
+    days = spark.range(many).select(F.col("id").alias("market"), F.lit(DAY).alias("delivery_date"))
+    old = report_table().conform(days)
+    new = report_table().conform(days.withColumn("uk_gbp", F.when(F.col("market") == 1, 5)))
+    compared = restatement.differing_days(old, new)
+    assert widest_shuffle(compared, "market") >= many
+    assert rows(restatement.corrections(compared), "market", "measure", "new_value") == [("1", "uk_gbp", 5)]

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY
+from wattledger.operators.spreading import spread
 from wattledger.operators.views import KEY_COLUMNS
 
 _PERIOD = [*DAY, "delivery_start", "delivery_end"]
+# A report row takes about as much memory as this many period rows.
+_ROW_WEIGHT = 4
 
 CORRECTION_COLUMNS = {
     **{name: KEY_COLUMNS[name] for name in _PERIOD},
@@ -26,14 +29,15 @@ def differing_days(old: DataFrame, new: DataFrame) -> DataFrame:
     ``row_no`` is its place among the day's new rows. One shuffle by market and day, which holds a day's periods at
     most, serves both the pairing and the windows.
     """
-    sides = (rows.select(*_PERIOD, F.struct("*").alias(name)) for name, rows in {"old": old, "new": new}.items())
+    sides = old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
+    # Built after the shuffle, which would otherwise carry every key twice.
+    row, is_new = F.struct(*new.columns), F.col("is_new")
     day = Window.partitionBy(*DAY)
     in_order = day.orderBy(F.col("delivery_start").cast("timestamp"), F.asc_nulls_last("delivery_end"))
     return (
-        union_all(sides)
-        .repartition(*DAY)
+        spread(union_all(sides), len(sides) * old.count() * _ROW_WEIGHT, *DAY)
         .groupBy(*_PERIOD)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .agg(F.max(F.when(~is_new, row)).alias("old"), F.max(F.when(is_new, row)).alias("new"))
         .withColumn("row_no", F.when(F.col("new").isNotNull(), F.count("new").over(in_order)))
         .withColumn("differs", F.bool_or(~F.col("old").eqNullSafe(F.col("new"))).over(day))
         .where("differs")
