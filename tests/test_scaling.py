@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import DAY, header, hour
 from tests.support.results import plan_of, rows, values
+from wattledger.feeds import PRICE
 from wattledger.models import features
 from wattledger.models.linear import fit_regression
 from wattledger.operators import pruning, restatement, spreading
 from wattledger.operators.views import FEED_VIEWS
-from wattledger.plans import exporting, fetching
+from wattledger.plans import exporting, fetching, history
 from wattledger.plans.monitoring import report_table
 from wattledger.queries import audits, market, serving
 from wattledger.sources.tables import REQUEST_LOG
@@ -166,3 +167,16 @@ def test_reports_are_compared_by_more_tasks_with_more_rows(spark, many):
     compared = restatement.differing_days(old, new)
     assert widest_shuffle(compared, "market") >= many
     assert rows(restatement.corrections(compared), "market", "measure", "new_value") == [("1", "uk_gbp", 5)]
+
+
+def test_states_reach_the_period_rows_without_a_shuffle_by_area(warehouse_of, settings, monkeypatch):
+    # The body is made up for the test.
+    raw = '{"areaStates": [{"state": "Final", "areas": ["UK", 7]}, {"state": "Late", "areas": ["UK"]}]}'
+    warehouse = warehouse_of(da_batch=[header(1, raw=raw)], da_price_hourly=[hour(1, 0, "UK", 1), hour(1, 0, "NO2", 2)])
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    seen = []
+    monkeypatch.setattr(warehouse, "rewrite", lambda _, new: seen.append((plan_of(new), new.toArrow())))
+    history.backfill_area_states(warehouse, [PRICE])
+    [(plan, rewritten)] = seen
+    assert not re.search(r"hashpartitioning\(.*area_code", plan)
+    assert rows(rewritten, "area_code", "area_state") == [("NO2", None), ("UK", "Final")]

@@ -10,6 +10,7 @@ from wattledger.feeds import CORE_TABLES, INDEX, PRICE, STANDARD_FEEDS, VOLUME,
 from wattledger.operators.frames import union_all
 from wattledger.operators.inspection import area_states
 from wattledger.operators.latest import DAY, dated_periods, feed_batches
+from wattledger.operators.pruning import near_ids_of
 from wattledger.plans.parallel import side_by_side
 from wattledger.plans.processing import finish_interrupted_runs, reserve_batch_ids
 from wattledger.sources.scratch import staging
@@ -74,10 +75,17 @@ def backfill_area_states(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS_WIT
 
     def backfill(feed: Feed) -> None:
         with staging(warehouse.spark, "area_states") as stage:
-            states = stage(area_states(feed_batches(warehouse, feed)))
-            held = warehouse.read_stored(feed.period_table).select(*key, F.col("area_state").alias("held")).distinct()
+            states = stage(area_states(feed_batches(warehouse, feed))).where(F.col("area_code").isNotNull())
+            nearby = warehouse.read_stored(feed.period_table).where(near_ids_of(states, "batch_id")[0])
+            held = nearby.select(*key, F.col("area_state").alias("held")).distinct()
             if not held.join(states, key).where(~F.col("held").eqNullSafe(F.col("area_state"))).isEmpty():
-                rows = dated_periods(warehouse, feed).drop("area_state").join(states, key, "left")
-                warehouse.rewrite(feed.period_table, rows)
+                warehouse.rewrite(feed.period_table, _with_states(dated_periods(warehouse, feed), states))
 
     side_by_side(warehouse.spark, backfill, feeds)
+
+
+def _with_states(periods: DataFrame, states: DataFrame) -> DataFrame:
+    """Set ``area_state``. Joined by batch alone, the states reuse the shuffle that gave the rows their day."""
+    by_area = F.map_from_entries(F.collect_list(F.struct("area_code", "area_state")))
+    rows = periods.join(states.groupBy("batch_id").agg(by_area.alias("states")), "batch_id", "left")
+    return rows.withColumn("area_state", F.try_element_at("states", F.col("area_code"))).drop("states")
