@@ -180,3 +180,10 @@ def test_states_reach_the_period_rows_without_a_shuffle_by_area(warehouse_of, se
     [(plan, rewritten)] = seen
     assert not re.search(r"hashpartitioning\(.*area_code", plan)
     assert rows(rewritten, "area_code", "area_state") == [("NO2", None), ("UK", "Final")]
+
+
+def test_blocks_are_summed_where_their_batch_lies(answer, many):
+    blocks = answer(market.price_blocks, **one_price_per_market(many))
+    assert widest_shuffle(blocks, "batch_id") == many // 2
+    assert not re.search(r"hashpartitioning\(.*area_code", plan_of(blocks))
+    assert sorted(values(blocks.where("block_name = 'Base'"), "avg_price")) == list(range(many))

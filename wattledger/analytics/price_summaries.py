@@ -62,8 +62,10 @@ def block_prices(
         daily_price_figures(tables, *_partial_figures(), by=[stretch])
         .withColumn("block_name", F.explode(F.array(*holding)))
         .where(F.col("block_name").isNotNull())
-        .groupBy(*_AREA_DAY, "block_name")
+        # A day has one served batch. Naming it spares the copies a shuffle.
+        .groupBy("batch_id", *_AREA_DAY, "block_name")
         .agg(F.sum("periods").alias("periods"), *_merged_figures())
+        .drop("batch_id")
     )
 
 

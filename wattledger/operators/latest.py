@@ -94,11 +94,15 @@ def daily_price_figures(tables: TableReader, *aggregates: Column, by: Sequence[C
     """Aggregates of the :func:`current_prices` per market, day, area and the further keys in ``by``.
 
     Prices are aggregated per batch where they are read, and only those figures are shuffled to find out which
-    batches are served.
+    batches are served. Further keys leave too many figures for that to pay, so the prices are then shuffled instead,
+    once and by the ``batch_id`` that the result keeps.
     """
-    prices = tables.read(PRICE.period_table).where(filled("price"))
+    prices = tables.read(PRICE.period_table)
+    if by:
+        prices = spread(prices, prices.count(), "batch_id")
     winners = latest_batch(feed_batches(tables, PRICE), carry=["currency"])
-    return prices.groupBy("batch_id", "area_code", *by).agg(*aggregates).join(winners, "batch_id").drop("batch_id")
+    figures = prices.where(filled("price")).groupBy("batch_id", "area_code", *by).agg(*aggregates)
+    return figures.join(winners.hint("merge"), "batch_id") if by else figures.join(winners, "batch_id").drop("batch_id")
 
 
 def batch_contents(tables: TableReader, feeds: Iterable[Feed] = STANDARD_FEEDS) -> DataFrame:
