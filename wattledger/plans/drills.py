@@ -17,10 +17,10 @@ class _StoppingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root.path)
         self._stop_at = stop_at
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, label: str = "") -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, label: str = "", tasks: int = 1) -> None:
         if table.name == self._stop_at.name:
             raise _Stopped
-        super()._write(table, rows, mode, label)
+        super()._write(table, rows, mode, label, tasks)
 
 
 def stop_before_writing(table: Table, job: Callable[[Warehouse], object], warehouse: Warehouse) -> bool:
