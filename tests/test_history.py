@@ -1,20 +1,24 @@
 """Importing history by day, reading single days of it, and adding a column from the raw bodies."""
 
+import json
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.builders import DAY, document, header, hour, waiting
-from tests.support.results import assert_same, rows, values
+from tests.support.results import assert_same, plan_of, rows, values
 from tests.support.storage import spoil_other_days
-from wattledger.feeds import CORE_TABLES, FLOW, PRICE
+from wattledger.feeds import CORE_TABLES, FLOW, INDEX, PRICE, VOLUME
+from wattledger.operators.inspection import area_states
 from wattledger.operators.views import VIEW_NAMES, LatestViews
 from wattledger.plans.drills import stop_before_writing
 from wattledger.plans.history import backfill_area_states, import_history, quarantine_of
 from wattledger.plans.maintenance import compact, purge_superseded
 from wattledger.plans.processing import process_responses
 from wattledger.queries.workspace import QUEUE_TABLES, workspace
-from wattledger.sources.tables import BATCHES, TableFolder
+from wattledger.sources.tables import BATCHES, RESPONSES, TableFolder
+from wattledger.sources.warehouse import OwnRows
 
 
 def test_views_are_the_same_after_an_import_and_sql_reads_only_its_day(spark, awkward_dir):
@@ -82,3 +86,48 @@ def test_area_states_come_from_the_first_entry_that_lists_the_area_and_outlast_h
     compact(warehouse, [PRICE.period_table], min_writes=1)
     states = rows(warehouse.read_stored(PRICE.period_table), "batch_id", "area_state")
     assert states == [(2, None), (3, "Final"), (4, None), (5, None)]
+
+
+def uk_is(state: str) -> dict:
+    # This part of a body is made up for the tests.
+    return {"areaStates": [{"state": state, "areas": ["UK", None]}]}
+
+
+def test_inherited_rows_whose_state_stays_are_not_copied(warehouse_of):
+    bodies = {n: (PRICE, document(PRICE, 1, **uk_is(state))) for n, state in enumerate(["Preliminary", "Final"])}
+    # A row that comes twice, one without an area, one of an undated batch and one without a header.
+    inherited = [hour(1, 0, "UK", 1), hour(1, 0, "UK", 1), hour(1, 0, None, 1), hour(2, 0, "UK"), hour(3, 0, "UK", 3)]
+    warehouse = warehouse_of(**waiting(bodies), da_batch=[header(1), header(2, day=None)], da_price_hourly=inherited)
+    table, responses = PRICE.period_table, warehouse.read(RESPONSES)
+    expected = [(1, None), (1, None), (1, None), (2, None), (3, None), (4, "Preliminary")]
+
+    process_responses(warehouse, [PRICE], responses=responses.where("id = 0"))
+    backfill_area_states(warehouse)
+    assert rows(warehouse.read_stored(table), "batch_id", "area_state") == expected
+    assert any(file.endswith(f"/{table.name}.parquet") for file in warehouse.read(table).inputFiles())
+    assert [folder.rpartition("/")[2][:13] for folder in warehouse.retired_folders()] == ["000001-append"]
+
+    # Once they have been copied, a later backfill does not bring them back a second time.
+    compact(warehouse, [table], min_writes=1)
+    process_responses(warehouse, [PRICE])
+    backfill_area_states(warehouse)
+    assert rows(warehouse.read_stored(table), "batch_id", "area_state") == [*expected, (5, "Final")]
+
+
+def test_one_scan_of_the_raw_bodies_gives_each_feed_its_own_states(warehouse_of):
+    warehouse = warehouse_of(
+        da_batch=[header(1, feed, raw=json.dumps(uk_is(f"{feed} state"))) for feed in ("price", "index", "flow", None)],
+        **{feed.period_table_name: [hour(1, 0, "UK", 1), hour(1, 0, None, 2)] for feed in (PRICE, INDEX, VOLUME)},
+    )
+    with patch("wattledger.plans.history.area_states", wraps=area_states) as reading:
+        backfill_area_states(warehouse)
+    assert [plan_of(call.args[0]).count("ReadSchema") for call in reading.call_args_list] == [1]
+    states = [values(warehouse.read_stored(feed.period_table), "area_state") for feed in (PRICE, INDEX, VOLUME)]
+    assert states == [["price state", None], ["index state", None], [None, None]]
+    assert warehouse.write_count(VOLUME.period_table) == 0
+
+
+def test_a_table_whose_rows_can_be_replaced_is_only_rewritten_whole(warehouse_of):
+    own = OwnRows(warehouse_of())
+    with pytest.raises(ValueError, match="rewritten whole"):
+        own.rewrite(BATCHES, own.read(BATCHES))

raw_column_backfill: leave unchanged history where it is

Symptom: Adding area states to a few batches copied every inherited price, index and volume row through two shuffles, and each feed scanned all headers for raw bodies again.
Evidence: At 0.01 GB the query read 5,843,800 rows and shuffled 82 MB. At 0.10 GB it was stopped for disk at 0.74 GB in the middle of the rewrite, after 43,567,476 rows and 813 MB of shuffle, so there is no total for that size.
Fix: Find in one pass over all feeds whose states change, and rewrite only the warehouse's own rows unless an inherited row changes too. In that case the whole table is rewritten, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2179 -> 1532 s, shuffle 8.27 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.31 GB, longest task 66 -> 57 s, peak JVM execution memory of a task 503 -> 1007 MB; at 6 GB of input CPU 8797 -> 6207 s, shuffle 49.31 -> 18.53 GB, spill 0.07 -> 0.10 GB, read 22.53 -> 13.11 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 910 -> 956 MB; with hot keys, at 1 GB of input CPU 2066 -> 1517 s, shuffle 8.07 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.28 GB, longest task 59 -> 57 s, peak JVM execution memory of a task 503 -> 872 MB.

@@ -110,15 +110,16 @@ def all_connection_rows(bodies: DataFrame, feed: Feed) -> DataFrame:
 
 
 def area_states(headers: DataFrame) -> DataFrame:
-    """Per ``batch_id`` and ``area_code``, the ``area_state`` of the first entry in the raw body that lists the area."""
-    bodies = headers.where(F.col("raw").isNotNull()).select("batch_id", F.col("raw").alias("content"))
+    """Per feed, batch and ``area_code``, the ``area_state`` of the first entry in the raw body that lists the area."""
+    batch = ["feed", "batch_id"]
+    bodies = headers.where(F.col("raw").isNotNull()).select(*batch, F.col("raw").alias("content"))
     state = json_string(F.try_variant_get("entry", "$.state", "variant"))
     return (
         with_json(bodies, [_STATES_KEY])
-        .select("batch_id", F.posexplode(json_part("array<variant>", _STATES_KEY)).alias("place", "entry"))
+        .select(*batch, F.posexplode(json_part("array<variant>", _STATES_KEY)).alias("place", "entry"))
         .withColumn("state", state)
         .withColumn("area", F.explode(F.try_variant_get("entry", "$.areas", "array<variant>")))
-        .groupBy("batch_id", json_string(F.col("area")).alias("area_code"))
+        .groupBy(*batch, json_string(F.col("area")).alias("area_code"))
         .agg(F.min_by("state", "place").alias("area_state"))
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattledger.feeds import CORE_TABLES, INDEX, PRICE, STANDARD_FEEDS, VOLUME, Feed
@@ -15,7 +15,7 @@ from wattledger.plans.parallel import side_by_side
 from wattledger.plans.processing import finish_interrupted_runs, reserve_batch_ids
 from wattledger.sources.scratch import staging
 from wattledger.sources.tables import BATCHES, Table, TableReader
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import OwnRows, Warehouse
 
 # Why a header or a period row is in quarantine.
 UNDATED, ORPHAN = "undated", "orphan"
@@ -68,20 +68,40 @@ def _held(warehouse: Warehouse, table: Table) -> DataFrame:
 def backfill_area_states(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS_WITH_STATES) -> None:
     """Store with each period row its ``area_state``, preliminary or final, as its header's raw body gives it.
 
-    Nothing else changes. A table is rewritten only if some row's state does; ``read_stored`` shows the column.
+    Nothing else changes. A table is rewritten only if some row's state does, and its inherited rows stay where they
+    are unless that row is one of them. ``read_stored`` shows the column.
     """
     finish_interrupted_runs(warehouse)
-    key = ["batch_id", "area_code"]
-
-    def backfill(feed: Feed) -> None:
-        with staging(warehouse.spark, "area_states") as stage:
-            states = stage(area_states(feed_batches(warehouse, feed))).where(F.col("area_code").isNotNull())
-            nearby = warehouse.read_stored(feed.period_table).where(near_ids_of(states, "batch_id")[0])
-            held = nearby.select(*key, F.col("area_state").alias("held")).distinct()
-            if not held.join(states, key).where(~F.col("held").eqNullSafe(F.col("area_state"))).isEmpty():
-                warehouse.rewrite(feed.period_table, _with_states(dated_periods(warehouse, feed), states))
-
-    side_by_side(warehouse.spark, backfill, feeds)
+    if not feeds:
+        return
+    headers = union_all(
+        warehouse.read(table).where(F.col("feed").isin([feed.name for feed in feeds if feed.header_table is table]))
+        for table in dict.fromkeys(feed.header_table for feed in feeds)
+    )
+    with staging(warehouse.spark, "area_states") as stage:
+        states = stage(area_states(headers)).where(F.col("area_code").isNotNull())
+        changes = _state_changes(warehouse, feeds, states)
+
+        def backfill(feed: Feed) -> None:
+            tables = warehouse if changes[feed.name].inherited else OwnRows(warehouse)
+            rows = _with_states(dated_periods(tables, feed), states.where(F.col("feed") == feed.name))
+            tables.rewrite(feed.period_table, rows)
+
+        side_by_side(warehouse.spark, backfill, [feed for feed in feeds if feed.name in changes])
+
+
+def _state_changes(warehouse: Warehouse, feeds: Sequence[Feed], states: DataFrame) -> dict[str, Row]:
+    """By name, the feeds in which some row's state changes, and whether that of an ``inherited`` row does."""
+    key = ["feed", "batch_id", "area_code"]
+    stored = union_all(
+        read(feed.period_table).withColumns({"feed": F.lit(feed.name), "inherited": F.lit(inherited)})
+        for read, inherited in [(warehouse.read_inherited, True), (OwnRows(warehouse).read_stored, False)]
+        for feed in feeds
+    )
+    nearby = stored.where(near_ids_of(states, "batch_id")[0])
+    held = nearby.select(*key, "inherited", F.col("area_state").alias("held")).distinct()
+    changed = held.join(states, key).where(~F.col("held").eqNullSafe(F.col("area_state")))
+    return {row.feed: row for row in changed.groupBy("feed").agg(F.bool_or("inherited").alias("inherited")).collect()}
 
 
 def _with_states(periods: DataFrame, states: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ from wattledger.sources.tables import Table, TableFolder, TableReader
 
 _HISTORY_FILE = "_history.json"
 _LAYOUT = "partitioned by day"
-_APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
+_APPEND, _REPLACE, _REWRITE, _REWRITE_OWN = "append", "replace", "rewrite", "rewrite_own"
+# Both supersede all earlier writes, but only the first takes the place of inherited rows too.
+_REWRITES = (_REWRITE, _REWRITE_OWN)
 
 # Stored beside a table's own columns: the number of the write, and a mark on rows that only stand for
 # a key that the write emptied.
@@ -59,7 +61,7 @@ def _writes(folder: Folder, finished: bool = True) -> list[_Write]:
 
 def _live_writes(folder: Folder) -> list[_Write]:
     writes = _writes(folder)
-    last_rewrite = max((write.number for write in writes if write.mode == _REWRITE), default=0)
+    last_rewrite = max((write.number for write in writes if write.mode in _REWRITES), default=0)
     return [write for write in writes if write.number >= last_rewrite]
 
 
@@ -128,6 +130,14 @@ class Warehouse:
         """Whether the table was set up to start with the rows of a history."""
         return table.name in self._inherited
 
+    def reads_in_place(self, table: Table) -> bool:
+        """Whether the table still takes rows from its history, as it does until it is rewritten."""
+        return self.inherits(table) and all(write.mode != _REWRITE for write in _live_writes(self.root / table.name))
+
+    def read_inherited(self, table: Table) -> DataFrame:
+        """The history's rows that :meth:`read_stored` starts from."""
+        return self._history.read_stored(table) if self.reads_in_place(table) else table.stored.empty(self.spark)
+
     def version(self, table: Table) -> str:
         """Names the table's present state. What is derived from the table is written with this as its label."""
         return str(max((write.number for write in _writes(self.root / table.name)), default=0))
@@ -199,7 +209,7 @@ class Warehouse:
         if not labels:
             return None
         writes = [write for write in _writes(self.root / source.name) if write.number > int(labels[-1])]
-        return None if any(write.mode == _REWRITE for write in writes) else writes
+        return None if any(write.mode in _REWRITES for write in writes) else writes
 
     def _apply(
         self, table: Table, base: DataFrame | None, writes: list[_Write], days: Column | None = None
@@ -249,6 +259,26 @@ class Warehouse:
         rows.withColumn(_NUMBER, F.lit(number)).write.options(**MARK_SUCCESS).partitionBy(days).parquet(target.path)
 
 
+class OwnRows:
+    """A warehouse's tables without the rows that it reads in place. A rewrite leaves those where they are."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self._warehouse = warehouse
+
+    def read(self, table: Table) -> DataFrame:
+        return self.read_stored(table).select(*table.columns)
+
+    def read_stored(self, table: Table, days: Column | None = None) -> DataFrame:
+        return self._warehouse._apply(table, None, _live_writes(self._warehouse.root / table.name), days)
+
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        if table.key:
+            raise ValueError(f"{table.name} must be rewritten whole, or inherited rows that were replaced come back")
+        mode = _REWRITE_OWN if self._warehouse.reads_in_place(table) else _REWRITE
+        self._warehouse._write(table, _as_stored(table, rows), mode)
+
+
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     if table.day_from:
         return table.with_day(table.stored.conform(rows))
