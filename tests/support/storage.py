@@ -14,3 +14,10 @@ def spoil_other_days(warehouse: Warehouse, table: Table, *days) -> int:
     for file in files:
         file.write_bytes(b"?" * file.stat().st_size)
     return len(files)
+
+
+def spoil_rows(file: Path) -> None:
+    """Make a Parquet file's rows unreadable, but leave the footer by which a scan can skip them."""
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + b"?" * (footer - 4) + content[footer:])

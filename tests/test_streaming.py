@@ -4,6 +4,7 @@ import json
 import os
 from datetime import date, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import DAY, at, document, header, hour, period, waiting, write_file
 from tests.support.results import assert_same, rows, stated, values
-from tests.support.storage import spoil_other_days
-from wattledger.feeds import PRICE
+from tests.support.storage import spoil_other_days, spoil_rows
+from wattledger.feeds import CORE_TABLES, FLOW, INDEX, PRICE, VOLUME
+from wattledger.operators.views import LatestViews
 from wattledger.plans.drills import stop_before_writing
-from wattledger.plans.processing import OPEN_REQUESTS, process_responses
+from wattledger.plans.maintenance import compact
+from wattledger.plans.processing import OPEN_REQUESTS, finish_interrupted_runs, process_responses
 from wattledger.queries.bodies import response_scan
 from wattledger.queries.loading import ingest_to_combined
 from wattledger.queries.streams import stream_ingest
@@ -132,6 +135,56 @@ def test_a_delivery_reads_only_its_days_and_the_open_requests(spark, warehouse_o
     assert None not in values(warehouse.read(BATCHES).where(F.col("delivery_date") == days[2]), "raw")
 
 
+def test_a_refresh_keeps_the_other_feeds_without_reading_their_history(folder_of, warehouse_on):
+    bodies = [(PRICE, document(PRICE, 0)), (FLOW, document(FLOW, 1, 9)), (PRICE, document(PRICE, 2, 3))]
+    flows = [header(3, "flow", delivery_area="UK"), header(4, "flow", delivery_area="NO2")]
+    history = folder_of(
+        **waiting(dict(enumerate(bodies))),
+        da_batch=[header(1), header(2, "volume"), *flows],
+        da_price_hourly=[hour(1, 0, "UK", 1), hour(1, 0, "NO2", 2)],
+        da_vol_hourly=[hour(2, number, "UK", 7 + number) for number in range(3)],
+        da_flow_hourly=[hour(batch, number, "X", batch) for batch in (3, 4) for number in range(2)],
+    )
+    warehouse = warehouse_on(history.path)
+    loading.refresh_served(warehouse)
+    columns = "uk_gbp", "no2_gbp", "uk_buy_mwh", "uk_total_import_mwh", "no2_total_import_mwh"
+    for request_id, served in enumerate([[], [], [(3, None, 7, 3, 9), (3, None, 8, 3, None)]]):
+        for table in CORE_TABLES:
+            # Only the first run needs the inherited headers, for their highest id.
+            if request_id or table is not BATCHES:
+                spoil_rows(Path(history.path, f"{table.name}.parquet"))
+        process_responses(warehouse, responses=warehouse.read(RESPONSES).where(F.col("id") == request_id))
+        loading.refresh_served(warehouse)
+        assert rows(warehouse.read(loading.served_table()), *columns) == served
+
+
+@pytest.mark.parametrize("compacted", [[], [loading.served_table()], [INDEX.period_table]])
+def test_odd_rows_and_a_load_that_loses_are_served_as_in_the_view(spark, warehouse_of, compacted):
+    def odd_rows(batch_id: int) -> list[tuple]:
+        _, start, end = hour(batch_id, 0)
+        bounds = [(start, end), (start, end), (start, None), (None, end), (None, None), hour(0, batch_id)[1:]]
+        return [(batch_id, *pair, area, batch_id) for pair in bounds for area in ("UK", None)]
+
+    bodies = [(INDEX, document(INDEX, 3)), (PRICE, document(PRICE, market=None)), (FLOW, document(FLOW))]
+    warehouse = warehouse_of(
+        **waiting(dict(enumerate(bodies))),
+        da_batch=[header(1), header(1), header(2, VOLUME.name), header(None, INDEX.name), header(3, None)],
+        da_price_hourly=odd_rows(1),
+        da_vol_hourly=odd_rows(2),
+    )
+    # While the run is interrupted, an empty flow batch outranks the one that it will store.
+    assert stop_before_writing(BATCHES, process_responses, warehouse)
+    warehouse.append(BATCHES, spark.createDataFrame([header(50, FLOW.name, delivery_area="NO2")], BATCHES.ddl))
+    warehouse.rewrite(BATCHES, warehouse.read(BATCHES))
+    loading.refresh_served(warehouse)
+    finish_interrupted_runs(warehouse)
+    compact(warehouse, compacted, min_writes=1)
+    loading.refresh_served(warehouse)
+    served = warehouse.read(loading.served_table())
+    assert rows(served, "uk_idx_gbp", "no2_total_import_mwh") == 2 * [(1.5, None)] + 3 * [(None, None)]
+    assert_same(served, LatestViews(warehouse).combined())
+
+
 def test_dates_at_the_ends_of_the_calendar_do_not_jam_the_refresh(warehouse_of, landing):
     warehouse, headers = warehouse_of(da_price_hourly=[hour(n, 0, "UK", n) for n in (1, 2)]), landing(BATCHES)
     headers.deliver(header(1, day=date.min), header(2, day=date.max))

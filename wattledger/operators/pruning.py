@@ -21,7 +21,8 @@ _MAX_BROADCAST_KEYS = 200_000
 _MAX_BROADCAST_MASKS = 500_000
 
 
-def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` keys for a broadcast, unless they are too many for one."""
     return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
 
 
@@ -96,4 +97,4 @@ def select_batches(batches: DataFrame) -> BatchSelection:
     batches = materialize(batches)
     in_range, count = near_ids_of(batches, "batch_id")
     most_masks = count if count <= _MAX_BROADCAST_MASKS else batches.select(_mask_and_bit()[0]).distinct().count()
-    return BatchSelection(_broadcast_if_few(batches, count), in_range, most_masks)
+    return BatchSelection(broadcast_if_few(batches, count), in_range, most_masks)

@@ -1,8 +1,8 @@
 """The six served views: the latest load of each feed with a column per area, and all of them side by side."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import union_all
 from wattledger.operators.latest import DAY, DAY_KEY, served_batches
 from wattledger.operators.pruning import BatchSelection, on_days_of, select_batches
-from wattledger.sources.tables import BATCHES, Table, TableReader
+from wattledger.sources.tables import BATCHES, HIDDEN, Table, TableReader
 
 FEED_VIEWS = {
     "latest_da_prices": PRICE,
@@ -125,6 +125,8 @@ class LatestViews:
     _dates: Column | None = None
     _market_days: DataFrame | None = None
     _selection: BatchSelection | None = None
+    # Served batches and their period rows, where those are given and need not be looked up.
+    _given: tuple[DataFrame, Mapping[Feed, DataFrame]] | None = None
 
     def on_date(self, day: Day | None = None, run_date: Day | None = None) -> "LatestViews":
         """The views of one delivery day, by default the day after ``run_date``, which defaults to today."""
@@ -139,6 +141,10 @@ class LatestViews:
         """The whole views, with the served batches worked out beforehand so that no others' rows are shuffled."""
         return LatestViews(self._tables, self._layout, F.lit(True))
 
+    def of_batches(self, winners: DataFrame, periods: Mapping[Feed, DataFrame]) -> "LatestViews":
+        """These views with only some of their :meth:`winners`, whose rows are among the feeds' ``periods``."""
+        return replace(self, _given=(winners, periods))
+
     def named(self, view: str) -> DataFrame:
         """One of :data:`VIEW_NAMES`."""
         return self.combined() if view == COMBINED_VIEW else self.of(_feed_of(view))
@@ -154,11 +160,14 @@ class LatestViews:
             rows = rows.groupBy(*DAY, *_PERIOD).agg(*_pivot(measures, "flow_area"))
         return self._present(rows, measures)
 
-    def combined(self) -> DataFrame:
+    def combined(self, keep_unpriced: bool = False, earlier: DataFrame | None = None) -> DataFrame:
         """All feeds side by side, for each period of the latest prices.
 
         Other feeds contribute where market, date, start and end are all equal; a null end matches nothing.
         Stacking the feeds costs one join and one aggregation, where joining five views would cost nine joins.
+
+        ``keep_unpriced`` adds the periods in which only other feeds have values, as ``HIDDEN`` rows. An ``earlier``
+        result of that kind, for the same markets' days, stands in for each feed that has no batch here on a day.
         """
         measures = {feed: self._layout.measures(feed, combined=True) for feed in STANDARD_FEEDS}
         has_columns = (F.col("feed") != FLOW.name) | F.col("flow_area").isin(*self._layout.areas)
@@ -172,20 +181,22 @@ class LatestViews:
                 rows = rows.where(F.col("area_code").isin(*self._layout.areas))
             return _by_period(feed, rows, batch, measures[feed]).withColumn("feed", F.lit(feed.name))
 
-        pivoted = [item for feed in STANDARD_FEEDS if feed is not FLOW for item in measures[feed]]
-        rows = (
+        flows = {item.name: _in_area(item, "flow_area") for item in measures[FLOW]}
+        stacked = (
             union_all(map(contribution, STANDARD_FEEDS))
             .join(winners, [*batch, "feed"])
-            # A batch's rows stay together this way, and compress far better than when dealt out by period.
-            .repartition(*DAY)
-            .groupBy(*DAY, *_PERIOD)
-            .agg(
-                F.bool_or(F.col("feed") == PRICE.name).alias("priced"),
-                *(F.max(item.name).alias(item.name) for item in pivoted),
-                *_pivot(measures[FLOW], "flow_area"),
-            )
+            .withColumns({HIDDEN: F.col("feed") != PRICE.name, **flows})
         )
-        return self._present(rows.where("priced"), pivoted + measures[FLOW])
+        if earlier is not None:
+            stacked = union_all([stacked, self._still_served(earlier, winners)])
+        columns = [item for feed in STANDARD_FEEDS for item in measures[feed]]
+        # A batch's rows stay together this way, and compress far better than when dealt out by period.
+        periods = stacked.repartition(*DAY).groupBy(*DAY, *_PERIOD)
+        rows = periods.agg(F.bool_and(HIDDEN).alias(HIDDEN), *(F.max(item.name).alias(item.name) for item in columns))
+        if not keep_unpriced:
+            return self._present(rows.where(~F.col(HIDDEN)), columns)
+        has_value = F.coalesce(*(item.name for item in columns)).isNotNull()
+        return self._present(rows.where(~F.col(HIDDEN) | has_value), columns, HIDDEN)
 
     def register(self) -> None:
         """Offer all six views by name to the session's SQL."""
@@ -197,8 +208,11 @@ class LatestViews:
         self.register()
         return self._tables.spark.sql(text, args=parameters)
 
-    def _winners(self) -> DataFrame:
+    def winners(self, lowest_id: int | None = None) -> DataFrame:
+        """The batches that these views serve, or those of them from ``lowest_id`` on."""
         headers = self._tables.read_stored(BATCHES, self._dates)
+        if lowest_id is not None:
+            headers = headers.where(F.col("batch_id") >= lowest_id)
         if self._market_days is not None:
             headers = headers.join(self._market_days, DAY, "left_semi")
         if (area := self._layout.capacity_area) is not None:
@@ -210,7 +224,10 @@ class LatestViews:
 
         Headers are read first. A load stores them last, so their rows are then sure to be there.
         """
-        winners = self._winners()
+        if self._given:
+            winners, periods = self._given
+            return winners.where(wanted), dict(periods), ["batch_id"]
+        winners = self.winners()
         stored = {feed: self._tables.read_stored(feed.period_table, self._dates) for feed in feeds}
         if all("delivery_date" in rows.columns for rows in stored.values()):
             return winners.where(wanted), stored, ["batch_id", "delivery_date"]
@@ -221,9 +238,23 @@ class LatestViews:
         thinned = {feed: selection.thin_out(rows) for feed, rows in stored.items()}
         return selection.batches, thinned, ["batch_id"]
 
-    def _present(self, rows: DataFrame, measures: list[Measure]) -> DataFrame:
+    def _still_served(self, earlier: DataFrame, winners: DataFrame) -> DataFrame:
+        """The earlier combined rows, with null for each value that one of the winners replaces."""
+        if self._dates is not None:
+            earlier = earlier.where(self._dates)
+        fills = {HIDDEN: F.col("feed") == PRICE.name} | {
+            item.name: F.col("flow_area") == item.area if feed is FLOW else F.col("feed") == feed.name
+            for feed in STANDARD_FEEDS
+            for item in self._layout.measures(feed, combined=True)
+        }
+        renewed = winners.groupBy(*DAY).agg(*(F.bool_or(value).alias(f"_new_{name}") for name, value in fills.items()))
+        blank = dict.fromkeys(fills) | {HIDDEN: True}
+        kept = (F.when(F.col(f"_new_{name}"), blank[name]).otherwise(F.col(name)).alias(name) for name in fills)
+        return earlier.join(renewed, DAY, "left").select(*DAY, *_PERIOD, *kept)
+
+    def _present(self, rows: DataFrame, measures: list[Measure], *more: str) -> DataFrame:
         labelled = rows.withColumn("time_window_gmt", window_label(*_PERIOD, self._layout.zone))
-        return labelled.select(*KEY_COLUMNS, *(item.name for item in measures))
+        return labelled.select(*KEY_COLUMNS, *(item.name for item in measures), *more)
 
 
 def _by_period(feed: Feed, rows: DataFrame, batch: list[str], measures: list[Measure]) -> DataFrame:
@@ -239,6 +270,9 @@ def _by_period(feed: Feed, rows: DataFrame, batch: list[str], measures: list[Mea
     return rows.select(*batch, *_PERIOD, *(F.col(item.source).alias(item.name) for item in measures))
 
 
+def _in_area(item: Measure, area_column: str) -> Column:
+    return F.when(F.col(area_column) == item.area, F.col(item.source))
+
+
 def _pivot(measures: list[Measure], area_column: str) -> list[Column]:
-    area = F.col(area_column)
-    return [F.max(F.when(area == item.area, F.col(item.source))).alias(item.name) for item in measures]
+    return [F.max(_in_area(item, area_column)).alias(item.name) for item in measures]

@@ -155,14 +155,18 @@ def _used_batch_ids(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """Enough ``batch_id`` values to find the highest one ever used.
 
     Later runs rely on what earlier ones recorded. The first looks through the tables, the period tables too, since
-    inherited rows may have lost their header.
+    inherited rows may have lost their header. It asks only for ids above the headers', so the scans skip all row groups
+    that hold none.
     """
     recorded = warehouse.read(LOAD_RUNS).select(F.col("highest_batch_id").alias("batch_id"))
     if warehouse.write_count(LOAD_RUNS):
         return recorded
     own_tables = [table for feed in feeds for table in (feed.header_table, feed.period_table)]
     tables = dict.fromkeys([REQUEST_LOG, *CORE_TABLES, *own_tables])
-    return union_all([recorded, *(warehouse.read(table).select("batch_id") for table in tables)])
+    known = highest_id(warehouse.read(BATCHES).select("batch_id"))
+    others = union_all(warehouse.read(table).select("batch_id") for table in tables if table is not BATCHES)
+    found = warehouse.spark.range(1, numPartitions=1).select(F.lit(known).alias("batch_id"))
+    return union_all([recorded, found, others.where(F.col("batch_id") > known)])
 
 
 def _staged_rows(parsed: DataFrame, feeds: Sequence[Feed], lineage: bool) -> DataFrame:

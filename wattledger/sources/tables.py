@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from wattledger.functions.clock import civil_date
 from wattledger.functions.measures import DECIMAL
 
+# Rows may be written with this boolean column, never null. Those in which it is true are no part of the table, but are
+# stored with it for the job that maintains it.
+HIDDEN = "_hidden"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:

@@ -16,11 +16,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.sources.files import MARK_SUCCESS, SUCCESS_FILE, Folder
-from wattledger.sources.tables import Table, TableFolder, TableReader
+from wattledger.sources.tables import HIDDEN, Table, TableFolder, TableReader
 
 _HISTORY_FILE = "_history.json"
 _LAYOUT = "partitioned by day"
@@ -28,9 +28,11 @@ _APPEND, _REPLACE, _REWRITE, _REWRITE_OWN = "append", "replace", "rewrite", "rew
 # Both supersede all earlier writes, but only the first takes the place of inherited rows too.
 _REWRITES = (_REWRITE, _REWRITE_OWN)
 
-# Stored beside a table's own columns: the number of the write, and a mark on rows that only stand for
+# Stored beside a table's own columns: the number of the write, and a mark on rows that are hidden or only stand for
 # a key that the write emptied.
 _NUMBER, _VACATED = "_write", "_vacated"
+# In the folder of a write that was given the hidden rows too, even if there were none.
+_HIDDEN_FILE = "_WITH_HIDDEN"
 
 # An extract is stored anew when its source is this many writes ahead of it.
 EXTRACT_LAG = 4
@@ -138,6 +140,20 @@ class Warehouse:
         """The history's rows that :meth:`read_stored` starts from."""
         return self._history.read_stored(table) if self.reads_in_place(table) else table.stored.empty(self.spark)
 
+    def holds_hidden(self, table: Table) -> bool:
+        """Whether all of the table was written with its ``HIDDEN`` rows. Compaction, for one, leaves them out."""
+        folder = self.root / table.name
+        live = {write.folder_name for write in _live_writes(folder)}
+        return bool(live) and live <= set(folder.subfolders(holding=_HIDDEN_FILE)) and not self.reads_in_place(table)
+
+    def read_with_hidden(self, table: Table, keys: DataFrame) -> DataFrame:
+        """All rows that a table which :meth:`holds_hidden` has for some of its ``keys``."""
+        rows = self._scan(_with_hidden(table), _live_writes(self.root / table.name))
+        rows = rows.join(keys, list(table.key), "left_semi")
+        is_newest = F.col(_NUMBER) == F.max(_NUMBER).over(Window.partitionBy(*table.key))
+        current = rows.withColumn("is_newest", is_newest).where(F.col("is_newest") & F.col(HIDDEN).isNotNull())
+        return current.select(*table.columns, HIDDEN)
+
     def version(self, table: Table) -> str:
         """Names the table's present state. What is derived from the table is written with this as its label."""
         return str(max((write.number for write in _writes(self.root / table.name)), default=0))
@@ -147,6 +163,16 @@ class Warehouse:
         writes = self._writes_since(derived, source)
         return None if writes is None else self._apply(source, None, writes)
 
+    def labels(self, table: Table, since: Table | None = None) -> set[str]:
+        """The labels of the table's writes after its last rewrite, or after ``since`` was derived from it."""
+        writes = _live_writes(self.root / table.name) if since is None else self._writes_since(since, table) or []
+        return {write.label for write in writes if write.mode not in _REWRITES}
+
+    def read_labelled(self, table: Table, labels: set[str]) -> DataFrame:
+        """At least the rows that were appended under the labels. The history and other appends are left out."""
+        writes = _live_writes(self.root / table.name)
+        return self._apply(table, None, [write for write in writes if write.mode != _APPEND or write.label in labels])
+
     def read_extract(self, extract: Extract, renew: bool = True) -> DataFrame:
         """An extract's rows as they stand now, from its stored copy and the source's writes since.
 
@@ -256,7 +282,11 @@ class Warehouse:
             order = [*days, next(iter(table.columns))]
             rows = rows.repartitionByRange(tasks, *order) if tasks > 1 else rows.hint("rebalance", *days)
             rows = rows.sortWithinPartitions(*order)
+        if HIDDEN in rows.columns:
+            rows = rows.withColumn(_VACATED, F.when(F.col(HIDDEN) | F.col(HIDDEN).isNull(), True))
         rows.withColumn(_NUMBER, F.lit(number)).write.options(**MARK_SUCCESS).partitionBy(days).parquet(target.path)
+        if HIDDEN in rows.columns:
+            target.write_text(_HIDDEN_FILE)
 
 
 class OwnRows:
@@ -279,7 +309,13 @@ class OwnRows:
         self._warehouse._write(table, _as_stored(table, rows), mode)
 
 
+def _with_hidden(table: Table) -> Table:
+    return replace(table, annotations={**table.annotations, HIDDEN: "boolean"})
+
+
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    if HIDDEN in rows.columns:
+        table = _with_hidden(table)
     if table.day_from:
         return table.with_day(table.stored.conform(rows))
     if table.day and table.day not in (*table.columns, *rows.columns):

@@ -13,10 +13,10 @@ from wattledger.functions.measures import DECIMAL
 from wattledger.operators import work_queue
 from wattledger.operators.latest import DAY, DAY_KEY, placed
 from wattledger.operators.payloads import parse_bodies
-from wattledger.operators.pruning import on_days_of
+from wattledger.operators.pruning import broadcast_if_few, on_days_of
 from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, LatestViews, Layout
 from wattledger.plans.processing import OPEN_REQUESTS, process_responses, reserve_batch_ids
-from wattledger.sources.scratch import cached
+from wattledger.sources.scratch import cached, materialize
 from wattledger.sources.tables import BATCHES, ENDPOINTS, LOAD_RUNS, Table
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.runner import start_stream
@@ -64,15 +64,39 @@ def refresh_served(warehouse: Warehouse, layout: Layout = DEFAULT_LAYOUT) -> Non
 
     A day whose winning price batch is empty is removed. The first refresh covers all days, and so does the next after
     headers were deleted or compacted.
+
+    History that is read in place has no day partitions, so a few scattered days would cost a scan of it all. After
+    processing runs, feeds without a new batch keep their served values instead. Their periods that have no price are
+    stored as hidden rows, since a later price batch may cover them.
     """
     table, views, version = served_table(layout), LatestViews(warehouse, layout), warehouse.version(BATCHES)
     headers = warehouse.news_for(table, BATCHES)
+    # A run labels all its appends alike. The rows of any other header may lie in the history.
+    only_runs = warehouse.labels(BATCHES) <= warehouse.labels(LOAD_RUNS) - {""}
+    reuse = only_runs and any(warehouse.reads_in_place(feed.period_table) for feed in STANDARD_FEEDS)
     if headers is None:
-        warehouse.rewrite(table, views.on_all_days().combined(), label=version)
+        warehouse.rewrite(table, views.on_all_days().combined(keep_unpriced=reuse), label=version)
     elif headers.inputFiles():
-        with cached(placed(headers).select(*DAY).distinct()) as days:
+        figures = F.count("*").alias("loads"), F.min("batch_id").alias("lowest_id")
+        with cached(placed(headers).groupBy(*DAY).agg(*figures)) as days:
+            if reuse and warehouse.holds_hidden(table):
+                rows = _renewed_days(warehouse, layout, headers, days)
+            else:
+                rows = views.on_days(days).combined()
             # Cached rows keep all their shuffle partitions, each of which would become a tiny file.
-            warehouse.replace(table, views.on_days(days).combined(), vacate=days.hint("rebalance"), label=version)
+            warehouse.replace(table, rows, vacate=days.hint("rebalance"), label=version)
+
+
+def _renewed_days(warehouse: Warehouse, layout: Layout, headers: DataFrame, days: DataFrame) -> DataFrame:
+    """The served rows of the new headers' days, with the values of those among the headers that win."""
+    table, views = served_table(layout), LatestViews(warehouse, layout).on_days(days)
+    loads, lowest_id = days.agg(F.coalesce(F.sum("loads"), F.lit(0)), F.min("lowest_id")).first()
+    new_ids = broadcast_if_few(placed(headers).select("batch_id"), loads)
+    winners = materialize(views.winners(lowest_id).join(new_ids, "batch_id", "left_semi"))
+    runs = warehouse.labels(BATCHES, since=table)
+    periods = {feed: warehouse.read_labelled(feed.period_table, runs) for feed in STANDARD_FEEDS}
+    served = warehouse.read_with_hidden(table, broadcast_if_few(days, loads))
+    return views.of_batches(broadcast_if_few(winners, loads), periods).combined(keep_unpriced=True, earlier=served)
 
 
 def start_ingest_to_served(
