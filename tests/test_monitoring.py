@@ -1,15 +1,19 @@
 """Alerts, messages, the report and the daily cycle."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.builders import DAY, at, document, header, hour, waiting
 from tests.support.results import assert_same, rows, stated, values
 from tests.support.storage import spoil_other_days
 from wattledger.feeds import FLOW, PRICE, STANDARD_FEEDS
+from wattledger.operators import restatement
 from wattledger.operators.health import Rules, request_issues
+from wattledger.operators.views import Layout
 from wattledger.plans.drills import stop_before_writing
 from wattledger.plans.monitoring import (
     CORRECTIONS,
@@ -161,6 +165,48 @@ def test_a_restatement_rewrites_only_differing_days_in_delivery_order(spark, war
     assert starts == [f"2025-06-02 {number:02d}:00:00+00:00" for number in range(1, 24)]
 
 
+def test_a_restatement_compares_only_days_whose_loads_changed(spark, warehouse_of):
+    def odd_rows(batch_id: int) -> list[tuple]:
+        _, start, end = hour(batch_id, 0)
+        return [(batch_id, *pair, "UK", batch_id) for pair in [(start, end), (start, end), (start, None), (None, None)]]
+
+    warehouse = warehouse_of(
+        api_endpoint=[ENDPOINT],
+        api_request_log=good_requests(range(1)) + good_requests(range(1, 2), DAY),
+        da_batch=[header(1), header(1), header(None), header(2, day=DAY + timedelta(days=1))],
+        da_price_hourly=[row for batch_id in (1, 2, 3) for row in odd_rows(batch_id)],
+    )
+    publish_report(warehouse)
+    late = [header(3), header(3), header(4, market=None), header(5, day=None)]
+    warehouse.append(BATCHES, spark.createDataFrame(late, BATCHES.ddl))
+    for expected in [[(1, 1, 3), (2, 1, 3), (3, 1, 3)], []]:
+        with patch.object(restatement, "differing_days", wraps=restatement.differing_days) as comparing:
+            assert rows(restate_report(warehouse), "row_no", "old_value", "new_value") == expected
+        for side in comparing.call_args.args:
+            assert values(side, "delivery_date") == [DAY.isoformat()] * len(expected)
+
+
+def test_a_restatement_notices_what_changes_without_a_load(spark, warehouse_of):
+    warehouse = warehouse_of(
+        api_endpoint=[ENDPOINT],
+        api_request_log=good_requests(range(1)),
+        da_batch=[header(1)],
+        da_price_hourly=[hour(1, 0, "UK", 1)],
+    )
+    table, changes = report_table(), ("row_change", "old_value", "new_value")
+    assert rows(restate_report(warehouse), *changes) == [("added", None, 1)]
+
+    warehouse.replace(table, warehouse.read(table).withColumn("uk_gbp", F.lit(9)))
+    assert rows(restate_report(warehouse), *changes) == [("changed", 9, 1)]
+
+    assert restate_report(warehouse, layout=Layout(zone="Europe/Berlin")).isEmpty()
+    assert values(warehouse.read(table), "time_window_gmt") == ["02:00 - 03:00"]
+
+    warehouse.append(ALERTS, spark.createDataFrame([("M", RUN_DAY)], ["market", "alert_date"]))
+    assert rows(restate_report(warehouse), *changes) == [("removed", 1, None)]
+    assert warehouse.read(table).isEmpty()
+
+
 def a_days_responses(price_body) -> dict:
     bodies = [(feed, price_body if feed is PRICE else document(feed, hours=24)) for feed in (*STANDARD_FEEDS, FLOW)]
     return waiting(dict(enumerate(bodies)), requested_at=at(f"{RUN_DAY}T09:05"))

report_restatement: compare only days that can differ

Symptom: A restatement rebuilt every published day and shuffled both whole reports to compare them, although late loads touch few days.
Evidence: At 0.10 GB the query wrote 680 MB of shuffle and read 683, of which 262 went into that comparison. Its largest task held 107 MB.
Fix: Store each published day with a fingerprint of its batches and layout, and rebuild and compare only days whose fingerprint is missing or differs, or that are no longer due. Those days are broadcast only up to a counted limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2471 -> 2072 s, shuffle 8.73 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.67 GB, longest task 56 -> 57 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 9485 -> 7940 s, shuffle 53.32 -> 37.22 GB, spill 2.57 -> 0.39 GB, read 15.18 -> 15.43 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 973 -> 843 MB; with hot keys, at 1 GB of input CPU 1955 -> 2024 s, shuffle 7.62 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.58 GB, longest task 38 -> 49 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.measures import DECIMAL
 from wattledger.operators.frames import union_all
-from wattledger.operators.latest import DAY
+from wattledger.operators.latest import DAY, placed
 from wattledger.operators.spreading import spread
-from wattledger.operators.views import KEY_COLUMNS
+from wattledger.operators.views import KEY_COLUMNS, Layout
 
 _PERIOD = [*DAY, "delivery_start", "delivery_end"]
 # A report row takes about as much memory as this many period rows.
@@ -23,6 +23,28 @@ CORRECTION_COLUMNS = {
 }
 
 
+def with_loads(days: DataFrame, batches: DataFrame, layout: Layout) -> DataFrame:
+    """Add to the markets' days their ``loads``: a 128-bit fingerprint of their batches and the layout.
+
+    Stored batches never change, so a day keeps its report rows for as long as it keeps its fingerprint.
+    """
+    identity = [F.lit(repr(layout)), "batch_id", "feed", "delivery_area", "request_id", "version", "updated_at"]
+    halves = (F.sum(F.xxhash64(F.lit(seed), *identity).cast("decimal(20,0)")).cast("string") for seed in range(2))
+    found = placed(batches).groupBy(*DAY).agg(F.concat_ws(" ", *halves).alias("loads"))
+    return days.join(found, DAY, "left").fillna({"loads": ""})
+
+
+def unsettled_days(published: DataFrame, due: DataFrame) -> DataFrame:
+    """The days that were published, or are due, but not both with the same ``loads``. Dates are text, as in a report.
+
+    A day comes with the ``loads`` that are due, or null if it is not.
+    """
+    due = due.withColumn("delivery_date", F.col("delivery_date").cast("string"))
+    sides = published.withColumnRenamed("loads", "held"), due
+    days = union_all(sides).groupBy(*DAY).agg(F.max("loads").alias("loads"), F.max("held").alias("held"))
+    return days.where(F.col("loads").isNull() | ~F.col("loads").eqNullSafe(F.col("held"))).drop("held")
+
+
 def differing_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every period of the markets' days in which two reports differ, with its ``old`` and its ``new`` row or null.
 

@@ -15,10 +15,11 @@ from wattledger.feeds import STANDARD_FEEDS, Feed
 from wattledger.functions.aggregates import wide_sum
 from wattledger.functions.clock import Day, day_or_today, parse_day
 from wattledger.operators import health, messages, restatement
-from wattledger.operators.frames import highest_id
+from wattledger.operators.frames import highest_id, join_null_safe
 from wattledger.operators.health import DEFAULT_RULES, Rules
 from wattledger.operators.latest import DAY
 from wattledger.operators.ordered import with_serial
+from wattledger.operators.pruning import broadcast_if_few, on_days_of
 from wattledger.operators.views import COMBINED_VIEW, DEFAULT_LAYOUT, KEY_COLUMNS, LatestViews, Layout, measure_total
 from wattledger.plans.processing import process_responses
 from wattledger.sources.scratch import materialize
@@ -35,7 +36,8 @@ def report_table(layout: Layout = DEFAULT_LAYOUT) -> Table:
     """The cumulative report: the combined view with its key columns as text, each market's day in delivery order."""
     combined = layout.table(COMBINED_VIEW)
     columns = {**combined.columns, **dict.fromkeys(KEY_COLUMNS, "string")}
-    return replace(combined, name="daily_report", columns=columns, order=("delivery_start", "delivery_end"))
+    order = "delivery_start", "delivery_end"
+    return replace(combined, name="daily_report", columns=columns, order=order, annotations={"loads": "string"})
 
 
 def check_health(
@@ -65,17 +67,23 @@ def restate_report(
 ) -> DataFrame:
     """Make the report what :func:`publish_report` would publish now; store and return every value that changes.
 
-    Only the markets' days that differ are written. The corrections are stored first, so none is ever made unnoticed.
+    Days that still have the batches from which they were published cannot differ, so only the others are compared, and
+    only those that differ are written. The corrections are stored first, so none is ever made unnoticed.
     """
     run, table = _RunDays.of(warehouse, first_day, last_day), report_table(layout)
-    old = run.within(warehouse.read(table), F.date_sub(F.col("delivery_date").cast("date"), 1))
-    compared = materialize(restatement.differing_days(old, run.report(layout)[1]))
+    day = F.col("delivery_date").cast("date")
+    published, old = (run.within(read(table), F.date_sub(day, 1)) for read in (warehouse.read_keys, warehouse.read))
+    unsettled = materialize(restatement.unsettled_days(published, run.with_loads(run.due_days(), layout)))
+    unsettled = broadcast_if_few(unsettled, unsettled.count())
+    old = join_null_safe(old, unsettled, DAY, "left_semi")
+    new = run.report(unsettled.where(F.col("loads").isNotNull()).withColumn("delivery_date", day), layout)
+    compared = materialize(restatement.differing_days(old, new))
     corrections = restatement.corrections(compared)
     if not compared.isEmpty():
         dated = corrections.withColumn("restated_at", F.current_timestamp())
         warehouse.append(CORRECTIONS, dated, label=f"{warehouse.version(table)}.{warehouse.version(BATCHES)}")
         restated = compared.where(F.col("new").isNotNull()).select("new.*")
-        warehouse.replace(table, restated, vacate=compared.select(*DAY).distinct())
+        warehouse.replace(table, restated, vacate=compared.select(*DAY).distinct().join(unsettled, DAY, "left"))
     return corrections
 
 
@@ -150,15 +158,22 @@ class _RunDays:
         alerts = found.join(earlier, list(ALERTS.key), "left").withColumns(identity)
         self.warehouse.replace(ALERTS, alerts, vacate=days.withColumnRenamed("request_date", "alert_date"))
 
-    def report(self, layout: Layout) -> tuple[DataFrame, DataFrame]:
-        """The markets' delivery days that may be published, and their rows."""
+    def due_days(self) -> DataFrame:
+        """The markets' delivery days that may be published."""
         clear = messages.clear_days(self.status, self._alerts())
-        days = materialize(clear.select("market", F.date_add("run_date", 1).alias("delivery_date")))
-        return days, messages.report_rows(LatestViews(self.warehouse, layout).on_days(days).combined())
+        return materialize(clear.select("market", F.date_add("run_date", 1).alias("delivery_date")))
+
+    def with_loads(self, days: DataFrame, layout: Layout) -> DataFrame:
+        """To be called before :meth:`report`, so that a load in between is never taken for published."""
+        return restatement.with_loads(days, self.warehouse.read_stored(BATCHES, on_days_of(days, BATCHES.day)), layout)
+
+    def report(self, days: DataFrame, layout: Layout) -> DataFrame:
+        return messages.report_rows(LatestViews(self.warehouse, layout).on_days(days).combined())
 
     def store_report(self, layout: Layout) -> None:
-        days, rows = self.report(layout)
-        self.warehouse.replace(report_table(layout), rows, vacate=days)
+        days = self.due_days()
+        loads = self.with_loads(days, layout)
+        self.warehouse.replace(report_table(layout), self.report(days, layout), vacate=loads)
 
     def store_messages(self) -> None:
         self.warehouse.replace(OUTBOX, messages.daily_messages(self.status, self._alerts()))

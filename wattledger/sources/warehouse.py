@@ -154,6 +154,15 @@ class Warehouse:
         current = rows.withColumn("is_newest", is_newest).where(F.col("is_newest") & F.col(HIDDEN).isNotNull())
         return current.select(*table.columns, HIDDEN)
 
+    def read_keys(self, table: Table) -> DataFrame:
+        """Every key that has or had rows, with the annotations that its last write gave it."""
+        rows = self.read_inherited(table).withColumn(_NUMBER, F.lit(0))
+        if writes := _live_writes(self.root / table.name):
+            rows = rows.unionByName(self._scan(table, writes).select(*rows.columns))
+        written = rows.select(*table.key, _NUMBER, *table.annotations).distinct()
+        last = written.groupBy(*table.key).agg(F.max(F.struct(_NUMBER, *table.annotations)).alias("last"))
+        return last.select(*table.key, "last.*").drop(_NUMBER)
+
     def version(self, table: Table) -> str:
         """Names the table's present state. What is derived from the table is written with this as its label."""
         return str(max((write.number for write in _writes(self.root / table.name)), default=0))
@@ -199,13 +208,15 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, vacate: DataFrame | None = None, label: str = "") -> None:
         """Put rows in place of all stored rows with the same key.
 
-        The keys in ``vacate`` lose their stored rows even where ``rows`` brings none.
+        The keys in ``vacate`` lose their stored rows even where ``rows`` brings none. Annotations that come with them
+        are kept for :meth:`read_keys`.
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key to replace rows by")
         rows = _as_stored(table, rows)
         if vacate is not None:
-            marks = table.stored.conform(vacate.select(*table.key)).withColumn(_VACATED, F.lit(True))
+            annotated = [name for name in table.annotations if name in vacate.columns]
+            marks = table.stored.conform(vacate.select(*table.key, *annotated)).withColumn(_VACATED, F.lit(True))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._write(table, rows, _REPLACE, label)
 
